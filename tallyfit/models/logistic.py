@@ -1,0 +1,83 @@
+"""Logistic regression by maximum likelihood, fitted with MLlib's generalised linear model."""
+
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+from typing import Self
+
+import numpy as np
+from pyspark.errors import UnsupportedOperationException
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyfit.functions.columns import column
+from tallyfit.models.design import INTERCEPT, Design, FitError
+from tallyfit.models.linear import LinearModel, factorise_design
+from tallyfit.sources.local import local_table
+from tallyfit.sources.storage import Folder
+
+MAX_ITERATIONS = 25
+# The fit has converged once no coefficient of a standardised term moves by this much.
+CONVERGENCE_TOLERANCE = 1e-8
+
+
+@dataclass(frozen=True)
+class LogisticModel:
+    """A converged model of the chance that a 0/1 label is 1. Coefficient 0 is the intercept."""
+
+    design: Design
+    coefficients: Sequence[float]
+    std_errors: Sequence[float]
+    n_rows: int
+    n_iterations: int
+
+    @classmethod
+    def fit(cls, df: DataFrame, formula: str, max_iterations: int = MAX_ITERATIONS) -> Self:
+        """Fit on the complete rows; raises ``FitError`` if the likelihood has no unique finite maximum."""
+        design = Design.fit(df, formula)
+        factor = factorise_design(df, design)
+        LinearModel(design, factor.regress()).require_identifiable()
+
+        # On terms of unit spread, one tolerance suits every coefficient whatever the columns' units.
+        scales = np.sqrt(factor.n_rows) / np.linalg.norm(factor.centred[:, 1:-1], axis=0)
+        rows = design.complete_rows(df).select(
+            column(design.label).cast("double").alias("label"), array_to_vector(design.features()).alias("terms")
+        )
+        scaled = ElementwiseProduct(scalingVec=scales, inputCol="terms", outputCol="features").transform(rows)
+        training = scaled.select("label", "features").withMetadata("features", {"ml_attr": {"num_attrs": len(scales)}})
+        learner = GeneralizedLinearRegression(family="binomial", maxIter=max_iterations, tol=CONVERGENCE_TOLERANCE)
+        fitted = learner.fit(training)
+
+        summary = fitted.summary
+        no_maximum = FitError(f"no finite maximum in {max_iterations} iterations; the terms may separate the classes")
+        if summary.numIterations >= max_iterations:
+            raise no_maximum
+        try:
+            *term_errors, intercept_error = summary.coefficientStandardErrors
+        except UnsupportedOperationException as singular:
+            raise no_maximum from singular
+        coefficients = [fitted.intercept, *(fitted.coefficients.toArray() * scales).tolist()]
+        std_errors = [intercept_error, *(np.array(term_errors) * scales).tolist()]
+        return cls(design, coefficients, std_errors, factor.n_rows, summary.numIterations)
+
+    def predict(self, df: DataFrame) -> DataFrame:
+        """All rows with the ``probability`` of label 1; null for a missing predictor or unseen level."""
+        return df.withColumn("probability", 1 / (1 + F.exp(-self.design.linear_predictor(self.coefficients))))
+
+    def coefficient_table(self, spark: SparkSession) -> DataFrame:
+        """Each term's estimate on the log-odds scale, its standard error and their ratio."""
+        rows = zip([INTERCEPT, *self.design.terms], self.coefficients, self.std_errors)
+        table = local_table(spark, rows, "term string, estimate double, std_error double")
+        return table.withColumn("z_value", F.try_divide("estimate", "std_error"))
+
+    def save(self, folder: Folder) -> None:
+        """Write the model as a JSON document."""
+        folder.write_manifest(asdict(self))
+
+    @classmethod
+    def load(cls, folder: Folder) -> Self:
+        """Read what ``save`` wrote."""
+        saved = folder.read_manifest()
+        return cls(Design(**saved.pop("design")), **saved)
