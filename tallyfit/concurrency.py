@@ -1,11 +1,11 @@
-"""Submitting independent Spark actions side by side."""
+"""Keeping all of the cluster's cores busy."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -13,3 +13,12 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def fan_out(df: DataFrame, min_tasks: int = 1) -> DataFrame:
+    """The table in at least as many partitions as there are cores, for a step that is costly per row.
+
+    A table that already has enough partitions, as any large one does, is not shuffled.
+    """
+    n_tasks = max(df.sparkSession.sparkContext.defaultParallelism, min_tasks)
+    return df.repartition(n_tasks) if df.rdd.getNumPartitions() < n_tasks else df

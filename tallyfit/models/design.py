@@ -3,6 +3,7 @@
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
 from typing import Self
 
@@ -107,13 +108,13 @@ class Design:
 
     def features(self) -> Column:
         """The terms of a complete row as an array of doubles."""
-        parts = [F.expr("cast(array() as array<double>)")]
+        parts = []
         for are_categories, names in groupby(self.predictors, key=self.levels.__contains__):
             if are_categories:
                 parts.extend(map(self._indicators, names))
             else:
                 parts.append(F.array(*(F.expr(f"double({quoted(name)})") for name in names)))
-        return F.concat(*parts)
+        return reduce(F.concat, parts) if parts else F.array().cast("array<double>")
 
     def encode(self, df: DataFrame) -> DataFrame:
         """The complete rows with ``label`` and ``features``, whose metadata lists the terms."""

@@ -22,7 +22,8 @@ def with_leverage(df: DataFrame, model: LinearModel) -> DataFrame:
     The hat matrix itself is never formed: a row's entry is a sum of squares of a few weighted sums of its own terms.
     """
     fit, features = model.solution, model.design.features()
-    terms = {f"_term_{position}": features[position - 1] if position else F.lit(1.0) for position in fit.kept}
+    # No term of a complete row is null. Saying so drops the null checks that make the code too long for the JIT.
+    terms = {f"_term_{at}": F.coalesce(features[at - 1], F.lit(0.0)) if at else F.lit(1.0) for at in fit.kept}
     coordinates = (
         weighted_sum({name: weight for name, weight in zip(terms, weights) if weight}) for weights in zip(*fit.whitener)
     )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 # A column counts as a combination of others if they explain all of its length but this share.
 DEPENDENCE_TOLERANCE = 1e-10
-# The most triangles per group that meet in one place.
+# How many tasks' triangles are merged in one place.
 FAN_IN = 64
 
 _SCHEMA = "group int, n_rows bigint, cells array<double>"
@@ -149,7 +149,8 @@ def factorise_groups(df: DataFrame, cells: Column, group: Column) -> dict[int, F
     n_tasks = triangles.rdd.getNumPartitions()
     while n_tasks > FAN_IN:
         n_tasks = math.ceil(n_tasks / FAN_IN)
-        triangles = triangles.repartition(n_tasks).mapInArrow(_compress, _SCHEMA)
+        # A triangle travels whole, since a task that is run again may describe its rows by a different one.
+        triangles = triangles.repartition(n_tasks, F.spark_partition_id()).mapInArrow(_compress, _SCHEMA)
     return _fold(triangles.toArrow().to_batches())
 
 

@@ -1,5 +1,6 @@
 """Random forests from MLlib that speak in the table's own column names, levels and class labels."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
@@ -10,7 +11,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.concurrency import concurrently
+from tallyfit.concurrency import concurrently, fan_out
 from tallyfit.functions.columns import column, quoted
 from tallyfit.models.design import Design, FitError, resolve_formula
 from tallyfit.operators.metrics import Label
@@ -20,6 +21,8 @@ from tallyfit.sources.local import local_table
 from tallyfit.sources.storage import Folder
 
 MAX_CLASSES = 100
+# MLlib holds a training row in some twenty times its stored size, so a whole file block is too much for one task.
+MAX_ROWS_PER_TASK = 1_000_000
 TREES = "trees"
 
 _MLLIB_COLUMNS = {"featuresCol": "_features", "labelCol": "_label", "predictionCol": "_prediction"}
@@ -58,7 +61,7 @@ class Forest:
         _require_rows(n_rows, formula)
         learner = RandomForestRegressor(**_learner_options(design, settings))
         label = column(design.label).cast("double").alias("_label")
-        return cls(design, [], n_rows, learner.fit(rows.select(label, _features(design))))
+        return cls(design, [], n_rows, learner.fit(_training_rows(df, design, n_rows).select(label, _features(design))))
 
     @classmethod
     def fit_classification(cls, df: DataFrame, formula: str, settings: ForestSettings = DEFAULT_SETTINGS) -> Self:
@@ -76,7 +79,8 @@ class Forest:
         learner = RandomForestClassifier(**options, probabilityCol="_probabilities", rawPredictionCol="_votes")
         index = (F.array_position(F.lit(classes), label) - 1).cast("double")
         indexed = index.alias("_label", metadata={"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}})
-        return cls(design, classes, n_rows, learner.fit(rows.select(indexed, _features(design))))
+        training = _training_rows(df, design, n_rows).select(indexed, _features(design))
+        return cls(design, classes, n_rows, learner.fit(training))
 
     def predict(self, df: DataFrame, score_for: Label | None = None) -> DataFrame:
         """All rows with a ``prediction`` and, if a class is named in ``score_for``, its probability as ``score``.
@@ -131,6 +135,13 @@ def _require_rows(n_rows: int, formula: str) -> None:
         raise FitError(f"no row is complete for {formula!r}")
 
 
+def _training_rows(df: DataFrame, design: Design, n_rows: int) -> DataFrame:
+    used = [quoted(name) for name in (design.label, *design.predictors)]
+    rows = fan_out(design.complete_rows(df).select(*used), math.ceil(n_rows / MAX_ROWS_PER_TASK))
+    # Bootstrap weights are dealt in row order, which must be the same when a lost partition is computed again.
+    return rows.sortWithinPartitions(F.xxhash64(*used))
+
+
 def _learner_options(design: Design, settings: ForestSettings) -> dict:
     return _MLLIB_COLUMNS | {
         "numTrees": settings.n_trees,

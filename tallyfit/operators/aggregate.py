@@ -1,4 +1,4 @@
-"""Totals, subtotals and per-group summaries. All of them combine rows inside each task before any shuffle."""
+"""Totals, subtotals and per-group summaries."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyfit.functions.columns import column, present, quoted
 from tallyfit.functions.numbers import snap_to_zero
 from tallyfit.operators.missing import drop_incomplete
+from tallyfit.operators.ordering import number_rows
 from tallyfit.operators.reshape import per_column
 
 GRAND_TOTAL = "total"
@@ -61,12 +62,26 @@ def append_totals(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def sorted_lists(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Per group, all present ``values`` of a column in ascending order, and their number ``n_values``."""
+    """Per group, all present ``values`` of a column in ascending order, and their number ``n_values``.
+
+    A list is a single cell, so it has to fit in one task's memory. ``paged_lists`` has no such limit.
+    """
     values = F.sort_array(F.collect_list(present(df, name)))
     lists = df.groupBy(*map(quoted, keys)).agg(values.alias("values"))
     return lists.withColumn("n_values", F.size("values").cast("bigint"))
 
 
+def paged_lists(df: DataFrame, keys: Sequence[str], name: str, page_size: int) -> DataFrame:
+    """The ``values`` that each group has on each page of one long listing, sorted by keys and then by value.
+
+    A group's lists, joined in order of ``page_no``, are its ``sorted_lists`` entry. A group without values has none.
+    """
+    listed = [quoted(key) for key in (*keys, name)]
+    listing = number_rows(drop_incomplete(df.select(*listed), [name]), listed)
+    page_no = F.ceil(F.col("row_no") / page_size).alias("page_no")
+    return listing.groupBy(*listed[:-1], page_no).agg(F.sort_array(F.collect_list(column(name))).alias("values"))
+
+
 def group_lines(df: DataFrame, keys: Sequence[str], response: str, predictor: str) -> DataFrame:
     """Per group, the least-squares line of the response on one predictor, from the rows that have both.
 

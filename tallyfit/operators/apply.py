@@ -1,4 +1,4 @@
-"""Running a caller's own pandas code over the pieces or groups of a large table.
+"""Running a caller's own Python code over the pieces or groups of a large table.
 
 A function returns a pandas frame with the columns of its declared DDL schema, or rows as tuples in that order.
 Output that does not fit the schema fails the job with a message that says how.
@@ -16,28 +16,25 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyfit.functions.columns import column, quoted
+from tallyfit.operators.ordering import sort_evenly
 from tallyfit.sources.local import to_arrow
 
 Rows = pd.DataFrame | Iterable[Sequence]
 PieceFunction = Callable[[pd.DataFrame], Rows]
-GroupFunction = Callable[[tuple, pd.DataFrame], Rows]
+GroupFunction = Callable[[tuple, pd.DataFrame | pa.Table], Rows]
 Combiners = Mapping[str, Callable[[Column], Column]]
 
 MAX_WHOLE_GROUP_ROWS = 5_000_000
 
 
 def map_pieces(df: DataFrame, function: PieceFunction, schema: str) -> DataFrame:
-    """Run a table-to-table function on every piece of the table; it may return any number of rows.
+    """Run a function from pandas frame to rows on every piece of the table; it may return any number of rows.
 
     A piece is one Arrow batch, so its size is bounded by ``spark.sql.execution.arrow.maxRecordsPerBatch``.
     """
-    declared = to_arrow_schema(StructType.fromDDL(schema))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from to_arrow(function(_to_pandas(batch)), declared).to_batches()
-
-    return df.mapInArrow(run, schema)
+    result = StructType.fromDDL(schema)
+    declared = to_arrow_schema(result)
+    return _map_batches(df, lambda piece: to_arrow(function(_to_pandas(piece)), declared), result)
 
 
 def reduce_pieces(
@@ -59,6 +56,8 @@ def apply_groups(
     function: GroupFunction,
     schema: str,
     combine: Combiners | None = None,
+    *,
+    arrow: bool = False,
     max_group_rows: int = MAX_WHOLE_GROUP_ROWS,
 ) -> DataFrame:
     """Run ``function(key, rows)`` on every group. The result has the keys, then the declared columns.
@@ -66,26 +65,38 @@ def apply_groups(
     With ``combine``, a group may be cut into pieces that run in different tasks, and its results are merged into one
     row with the given Spark aggregate per column. No group is then too large. Without it, the function sees each
     group whole, and the job refuses to start if one has more than ``max_group_rows`` rows.
+
+    The rows come as a pandas frame or, with ``arrow``, as an Arrow table, which costs far less per group.
     """
     declared = StructType.fromDDL(schema)
     result = StructType([*(df.schema[key] for key in keys), *declared])
-    declared_arrow = to_arrow_schema(declared)
-    grouping = [quoted(key) for key in keys]
+    declared_arrow, names, grouping = to_arrow_schema(declared), df.columns, [quoted(key) for key in keys]
 
     def run(table: pa.Table) -> pa.Table:
-        return _apply_to_adjacent_groups(table, keys, function, declared_arrow)
+        rows = table if arrow else _to_pandas(table).iloc
+        return _per_run(table.select(keys), lambda key, start, stop: function(key, rows[start:stop]), declared_arrow)
+
+    if combine is not None:
+        return _combine(_map_batches(sort_evenly(df, grouping), run, result), keys, combine)
+    _require_small_groups(df, grouping, max_group_rows)
+    plain = _with_plain_names(df)
+    groups = plain.groupBy(*(plain.columns[names.index(key)] for key in keys))
+    return groups.applyInArrow(lambda table: run(table.rename_columns(names)), result)
 
-    if combine is None:
-        _require_small_groups(df, grouping, max_group_rows)
-        return df.groupBy(*grouping).applyInArrow(run, result)
 
-    def run_on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_plain_names(df: DataFrame) -> DataFrame:
+    # PySpark cannot hand a column to Python if its name holds a dot.
+    return df.toDF(*(f"_{position}" for position in range(len(df.columns))))
+
+
+def _map_batches(df: DataFrame, function: Callable[[pa.Table], pa.Table], result: StructType) -> DataFrame:
+    names = df.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from run(pa.Table.from_batches([batch])).to_batches()
+            yield from function(pa.table(batch.columns, names=names)).to_batches()
 
-    # Ranges of (key, source partition) are of even size: small groups stay together and a dominant one is shared out.
-    ranges = df.withColumn("_source", F.spark_partition_id()).repartitionByRange(*grouping, "_source").drop("_source")
-    return _combine(ranges.sortWithinPartitions(*grouping).mapInArrow(run_on_batches, result), keys, combine)
+    return _with_plain_names(df).mapInArrow(run, result)
 
 
 def _combine(summaries: DataFrame, keys: Sequence[str], combine: Combiners) -> DataFrame:
@@ -100,26 +111,21 @@ def _require_small_groups(df: DataFrame, grouping: Sequence[str], limit: int) ->
         raise ValueError(f"group {tuple(key)} has {size} rows, over the limit of {limit}; pass combine to split it")
 
 
-def _to_pandas(data: pa.RecordBatch | pa.Table) -> pd.DataFrame:
+def _to_pandas(table: pa.Table) -> pd.DataFrame:
     # Integer columns with nulls would otherwise become floats, which cannot hold 64-bit ids.
-    return data.to_pandas(types_mapper={pa.int64(): pd.Int64Dtype(), pa.int32(): pd.Int32Dtype()}.get)
+    return table.to_pandas(types_mapper={pa.int64(): pd.Int64Dtype(), pa.int32(): pd.Int32Dtype()}.get)
 
 
-def _apply_to_adjacent_groups(
-    table: pa.Table, keys: Sequence[str], function: GroupFunction, declared: pa.Schema
-) -> pa.Table:
-    key_table = table.select(keys)
-    codes = np.array([values.combine_chunks().dictionary_encode("encode").indices for values in key_table.columns])
+def _per_run(keys: pa.Table, produce: Callable[[tuple, int, int], Rows], declared: pa.Schema) -> pa.Table:
+    """Call ``produce(key, start, stop)`` for every run of equal keys, and put the key before each row it gives."""
+    codes = np.array([values.combine_chunks().dictionary_encode("encode").indices for values in keys.columns])
     starts = [0, *(np.flatnonzero(np.diff(codes).any(axis=0)) + 1).tolist()]
-    group_keys = zip(*key_table.take(starts).to_pydict().values())
-    frame = _to_pandas(table)
-
     rows, owners = [], []
-    for key, (start, stop) in zip(group_keys, pairwise([*starts, len(table)])):
-        produced = function(key, frame.iloc[start:stop])
+    for key, (start, stop) in zip(zip(*keys.take(starts).to_pydict().values()), pairwise([*starts, len(keys)])):
+        produced = produce(key, start, stop)
         if isinstance(produced, pd.DataFrame):
             produced = zip(*to_arrow(produced, declared).to_pydict().values())
         rows.extend(produced)
         owners.extend([start] * (len(rows) - len(owners)))
-    columns = [*key_table.take(pa.array(owners, pa.int64())).columns, *to_arrow(rows, declared).columns]
-    return pa.table(columns, names=[*keys, *declared.names])
+    columns = [*keys.take(pa.array(owners, pa.int64())).columns, *to_arrow(rows, declared).columns]
+    return pa.table(columns, names=[*keys.column_names, *declared.names])

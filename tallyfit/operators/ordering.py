@@ -19,12 +19,22 @@ Order = Sequence[Column | str]
 MAX_TOP_ROWS = 1_000
 
 
+def sort_evenly(df: DataFrame, order: Order) -> DataFrame:
+    """The table sorted into ranges of even size.
+
+    ``orderBy`` sends all rows that tie to one task. Here their source partition breaks the tie, which shares a
+    dominant value between neighbouring ranges.
+    """
+    ranges = df.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source")
+    return ranges.drop("_source").sortWithinPartitions(*order)
+
+
 def first_rows(df: DataFrame, order: Order, n: int) -> DataFrame:
     """The first ``n`` rows, after a ``row_no`` that counts from 1."""
     if n > MAX_TOP_ROWS:
         return number_rows(df, order).where(F.col("row_no") <= n)
-    row_no = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-    return df.orderBy(*order).limit(n).select(row_no.alias("row_no"), "*")
+    top = df.orderBy(*order).limit(n).coalesce(1).sortWithinPartitions(*order)
+    return top.select((F.monotonically_increasing_id() + 1).alias("row_no"), "*")
 
 
 def rows_at(df: DataFrame, order: Order, positions: Collection[int]) -> DataFrame:
@@ -65,7 +75,7 @@ def running_counts(df: DataFrame, order: Order, counts: Mapping[str, str]) -> Da
 def _sorted_ranges(df: DataFrame, order: Order) -> DataFrame:
     # Range boundaries come from a sample, so the ranges must be frozen before they are measured.
     places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    return checkpoint(df.orderBy(*order).withColumns(places))
+    return checkpoint(sort_evenly(df, order).withColumns(places))
 
 
 def _attach(ranges: DataFrame, per_range: Sequence[tuple], field: str) -> DataFrame:

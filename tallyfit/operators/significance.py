@@ -75,6 +75,7 @@ def one_way_anova(df: DataFrame, columns: Sequence[str], group: str) -> DataFram
     """
     n, mean = F.col("n"), F.col("mean")
     moments = _group_moments(df, columns, column(group))
+    # One row per column, so it can be broadcast.
     overall = moments.groupBy("column_name").agg((F.sum(n * mean) / F.sum(n)).alias("overall_mean"))
     between, within = F.sum(n * (mean - F.col("overall_mean")) ** 2), F.sum((n - 1) * F.col("variance"))
     dof_between, dof_within = F.count("*") - 1, F.sum(n) - F.count("*")

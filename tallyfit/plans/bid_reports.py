@@ -1,10 +1,11 @@
 """Jobs that summarise the bids. Null is a group like any other, and redelivered bids count each time."""
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.operators.aggregate import group_lines, sorted_lists, spread, subtotals
+from tallyfit.operators.aggregate import group_lines, paged_lists, sorted_lists, spread, subtotals
 from tallyfit.operators.apply import apply_groups
 from tallyfit.operators.missing import nan_to_null
 from tallyfit.operators.ordering import first_rows, number_rows
@@ -19,6 +20,7 @@ from tallyfit.sources.tables import AUCTION_CSV, read_table
 
 AMOUNTS = ("bid", "openbid", "price")
 LEADERBOARD_SIZE = 6
+PAGE_SIZE = 100
 
 
 def openbid_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +81,12 @@ def bid_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.withColumnsRenamed({"values": "bids", "n_values": "n_bids"})
 
 
+def bid_list_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lists of ``bid_lists`` on pages of a hundred amounts, so that no bidder is too busy to be listed."""
+    bids = read_table(spark, data_dir, "auction_bids")
+    return paged_lists(bids, ["auctionid", "bidder"], "bid", PAGE_SIZE).withColumnRenamed("values", "bids")
+
+
 def auction_purchase_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every auction's bid count and total, with its number of purchases, which is null if it has none.
 
@@ -96,13 +104,13 @@ def per_item_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def custom_group_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bidder's highest closing price, found by a pandas function: the pattern for your own group logic."""
+    """Every bidder's highest closing price, found by a Python function: the pattern for your own group logic."""
 
-    def highest_price(_key: tuple, rows: pd.DataFrame) -> list[tuple]:
-        return [(rows["price"].max(),)]
+    def highest_price(_key: tuple, rows: pa.Table) -> list[tuple]:
+        return [(pc.max(rows["price"]).as_py(),)]
 
     prices = read_table(spark, data_dir, "auction_bids").select("bidder", "price")
-    return apply_groups(prices, ["bidder"], highest_price, "max_price double", combine={"max_price": F.max})
+    return apply_groups(prices, ["bidder"], highest_price, "max_price double", combine={"max_price": F.max}, arrow=True)
 
 
 def auction_exploration(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -56,6 +56,16 @@ FROM auction_bids
 GROUP BY auctionid, bidder
 """
 
+BID_LIST_PAGES = """
+SELECT auctionid, bidder, page_no, list(bid ORDER BY bid) AS bids
+FROM (
+    SELECT *, (row_number() OVER (ORDER BY auctionid NULLS FIRST, bidder NULLS FIRST, bid) - 1) // 100 + 1 AS page_no
+    FROM auction_bids
+    WHERE NOT isnan(bid)
+)
+GROUP BY auctionid, bidder, page_no
+"""
+
 AUCTION_PURCHASE_JOIN = """
 SELECT auctionid, n_bids, bid_sum, n_purchases
 FROM (SELECT auctionid, count(bid) FILTER (NOT isnan(bid)) AS n_bids, sum(bid) FILTER (NOT isnan(bid)) AS bid_sum

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfit.concurrency import fan_out
 from tallyfit.functions.columns import present
 from tallyfit.functions.numbers import to_int32
 from tallyfit.functions.text import characters, plain_decimal
@@ -87,5 +88,5 @@ def auction_enrich(spark: SparkSession, data_dir: str, output_dir: str | None =
         "bid_doubled": bid * 2,
         "name_distance": F.levenshtein("bidder", "item"),
     }
-    enriched = Folder.at(spark, output_dir).write("enriched_bids", bids.withColumns(derived))
+    enriched = Folder.at(spark, output_dir).write("enriched_bids", fan_out(bids).withColumns(derived))
     return enriched.select("bid_id", "auctionid", "bid", *derived)

@@ -9,7 +9,7 @@ from tallyfit.concurrency import concurrently
 from tallyfit.functions.columns import present
 from tallyfit.operators.reshape import stack_tables
 from tallyfit.sources.csv_load import infer_layout, infer_types, load_csv, rejected_lines
-from tallyfit.sources.formats import FORMATS, read_as, write_as
+from tallyfit.sources.formats import FORMATS, export
 from tallyfit.sources.storage import Folder
 from tallyfit.sources.tables import AUCTION_CSV, HOUSING_CSV, read_table
 
@@ -51,8 +51,8 @@ def multi_format_scan(spark: SparkSession, data_dir: str, output_dir: str | None
     """Store the bids as Parquet, JSON and ORC, check the copies, and give control totals per item from each."""
     bids = read_table(spark, data_dir, "auction_bids")
     out = Folder.at(spark, output_dir)
-    concurrently(spark, *(partial(write_as, bids, out.path_of(name), name) for name in FORMATS))
-    copies = stack_tables("file_format", {name: read_as(spark, out.path_of(name), name, bids.schema) for name in FORMATS})
+    exported = concurrently(spark, *(partial(export, bids, out, name) for name in FORMATS))
+    copies = stack_tables("file_format", dict(zip(FORMATS, exported)))
     totals = out.write(
         "control_totals",
         copies.groupBy("file_format", "item").agg(

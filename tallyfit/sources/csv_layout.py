@@ -26,7 +26,7 @@ _NUMBERS = {"int": WHOLE_NUMBER, "bigint": WHOLE_NUMBER, "double": DECIMAL_NUMBE
 _SHORT_NUMBERS = {"int": r"-?+\d{1,9}+", "bigint": r"-?+\d{1,18}+", "double": r"-?+\d{1,300}+(?:\.\d++)?+"}
 
 _UNREADABLE = "_unreadable"
-_PARSER_OPTIONS = {"escape": '"', "nullValue": NULL_TEXT, "emptyValue": NULL_TEXT}
+_PARSER_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "nullValue": NULL_TEXT, "emptyValue": NULL_TEXT}
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ A table of lines has the columns ``file_name``, ``line_no`` and ``line_text``. L
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyfit.functions.text import matches
@@ -33,7 +33,7 @@ def as_lines(text: DataFrame, names: Iterable[str]) -> DataFrame:
     """
     header = ",".join(f'"?{re.escape(name)}"?' for name in names)
     return text.select(
-        F.col("_metadata.file_name").alias("file_name"),
+        _file_name(),
         F.when(matches(F.col("value"), f"(?iu){header}"), HEADER_LINE_NO).alias("line_no"),
         F.col("value").alias("line_text"),
     )
@@ -52,7 +52,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     lines = checkpoint(
         spark.read.text(path).select(
             "_metadata.file_path",
-            "_metadata.file_name",
+            _file_name(),
             "_metadata.file_block_start",
             F.monotonically_increasing_id().alias("read_order"),
             F.col("value").alias("line_text"),
@@ -67,3 +67,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     line_no = F.col("read_order") + F.col("shift")
     return lines.join(shifts, block).select("file_name", line_no.alias("line_no"), "line_text")
+
+
+def _file_name() -> Column:
+    # Spark reports the name as part of a URI, in which a plus is a plus and not a space.
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfit.concurrency import fan_out
 from tallyfit.functions.columns import quoted
 from tallyfit.functions.numbers import DECIMAL_NUMBER, INT32_RANGE, WHOLE_NUMBER
 from tallyfit.functions.text import matches
@@ -55,7 +56,7 @@ def load_csv(lines: DataFrame, layout: CsvLayout, out: Folder) -> DataFrame:
     The typed table and the quarantine are the two partitions of one output, so the text is read once and both are
     committed together.
     """
-    return loaded_rows(out.write(DELIVERY, judge_lines(lines, layout), partition_by=STATUS), layout)
+    return loaded_rows(out.write(DELIVERY, judge_lines(fan_out(lines), layout), partition_by=STATUS), layout)
 
 
 def rejected_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:

@@ -3,23 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# JSON would otherwise cut timestamps to milliseconds.
-_OPTIONS = {
-    "parquet": {},
-    "json": {
-        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]",
-        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
-    },
-    "orc": {},
-}
-FORMATS = tuple(_OPTIONS)
+from tallyfit.sources.storage import Folder
 
+FORMATS = ("parquet", "json", "orc")
 
-def write_as(df: DataFrame, path: str, file_format: str) -> None:
-    """Store the table in one of ``FORMATS``, replacing an earlier copy."""
-    df.write.save(path, file_format, mode="overwrite", **_OPTIONS[file_format])
+# JSON would otherwise cut timestamps to milliseconds. Reading them back needs no pattern, and is faster without.
+_WRITE_OPTIONS = {
+    "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+}
 
 
 def read_as(spark: SparkSession, path: str, file_format: str, schema: StructType | str | None = None) -> DataFrame:
     """Load a table from one of ``FORMATS``; a damaged record fails the job. JSON without a schema is read twice."""
-    return spark.read.load(path, file_format, schema, mode="FAILFAST", **_OPTIONS[file_format])
+    return spark.read.load(path, file_format, schema, mode="FAILFAST")
+
+
+def export(df: DataFrame, out: Folder, file_format: str) -> DataFrame:
+    """Store the table in one of ``FORMATS``, as an output named after the format, and return the stored copy."""
+    path = out.path_of(file_format)
+    df.write.save(path, file_format, mode="overwrite", **_WRITE_OPTIONS.get(file_format, {}))
+    return read_as(out.spark, path, file_format, df.schema)

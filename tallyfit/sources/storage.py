@@ -88,7 +88,8 @@ class Folder:
     def write(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store the table as Parquet and return the stored copy, which no longer depends on how it was computed."""
         if not self._keeps(name):
-            df.write.save(self.path_of(name), "parquet", "overwrite", partition_by, partitionOverwriteMode="static")
+            writer = (df.coalesce(1) if df.isLocal() else df).write
+            writer.save(self.path_of(name), "parquet", "overwrite", partition_by, partitionOverwriteMode="static")
         return self.read(name, df.schema)
 
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
