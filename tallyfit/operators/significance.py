@@ -74,12 +74,14 @@ def one_way_anova(df: DataFrame, columns: Sequence[str], group: str) -> DataFram
     ``eta_squared`` is the share of the column's variance that the groups explain.
     """
     n, mean = F.col("n"), F.col("mean")
+    inside, outside = (n - 1) * F.col("variance"), n * (mean - F.col("overall_mean")) ** 2
     moments = _group_moments(df, columns, column(group))
-    # One row per column, so it can be broadcast.
-    overall = moments.groupBy("column_name").agg((F.sum(n * mean) / F.sum(n)).alias("overall_mean"))
-    between, within = F.sum(n * (mean - F.col("overall_mean")) ** 2), F.sum((n - 1) * F.col("variance"))
+    # One row per column, so it can be broadcast. Both sides of the join use all the moments and so share one scan.
+    overall = moments.groupBy("column_name").agg(
+        (F.sum(n * mean) / F.sum(n)).alias("overall_mean"), F.sum(inside).alias("within")
+    )
     dof_between, dof_within = F.count("*") - 1, F.sum(n) - F.count("*")
-    f_value = F.try_divide(F.try_divide(between, dof_between), F.try_divide(within, dof_within))
+    f_value = F.try_divide(F.try_divide(F.sum(outside), dof_between), F.try_divide(F.max("within"), dof_within))
     return (
         moments.join(F.broadcast(overall), "column_name")
         .groupBy("column_name")
@@ -87,7 +89,7 @@ def one_way_anova(df: DataFrame, columns: Sequence[str], group: str) -> DataFram
             F.sum(n).alias("n_values"),
             dof_between.alias("dof_between"),
             dof_within.alias("dof_within"),
-            F.when(f_value.isNotNull(), between / (between + within)).alias("eta_squared"),
+            F.when(f_value.isNotNull(), F.sum(outside) / F.sum(outside + inside)).alias("eta_squared"),
             f_value.alias("f_value"),
         )
         .withColumn("p_value", f_p_value(F.col("f_value"), F.col("dof_between"), F.col("dof_within")))

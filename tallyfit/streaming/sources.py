@@ -14,6 +14,7 @@ FILES_PER_BATCH = 1_000
 REPLAY_BATCHES = 3
 
 _REPLAY_FILES = "replayed"
+_MAX_ROWS_PER_REPLAY_FILE = 200_000
 
 
 def arriving_rows(
@@ -40,6 +41,7 @@ def replay_table(data_dir: str, name: str, out: Folder, n_batches: int = REPLAY_
     if len(table.inputFiles()) < max(n_batches, 2):
         path = out.path_of(_REPLAY_FILES)
         if not out.finished(_REPLAY_FILES):
-            table.write.save(path, "parquet", "overwrite", maxRecordsPerFile=math.ceil(table.count() / n_batches))
+            rows_per_file = min(math.ceil(table.count() / n_batches), _MAX_ROWS_PER_REPLAY_FILE)
+            table.write.save(path, "parquet", "overwrite", maxRecordsPerFile=rows_per_file)
         table = out.read(_REPLAY_FILES, table.schema)
     return arriving_rows(out.spark, path, table.schema, math.ceil(len(table.inputFiles()) / n_batches))
