@@ -1,4 +1,4 @@
-"""The command line. Cluster settings come from ``spark-submit`` or ``spark-defaults.conf``, as for any Spark program."""
+"""The command line. Cluster settings come from ``spark-submit`` or ``spark-defaults.conf``."""
 
 import argparse
 import inspect

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tallyfit.functions.columns import column
 from tallyfit.functions.numbers import row_sum, weighted_sum
 from tallyfit.models.design import Design
-from tallyfit.models.linear import LinearModel, factorise_design
+from tallyfit.models.factor import Factor, factorise_groups
+from tallyfit.models.linear import LinearModel, factorise_design, terms_and_label
 from tallyfit.sources.local import local_table
 
 # Customary thresholds: twice the mean leverage, and a Cook's distance of 4 over the number of rows.
@@ -50,9 +51,11 @@ def with_cooks_distance(df: DataFrame, model: LinearModel) -> DataFrame:
 
 def refit_without_influential(df: DataFrame, model: LinearModel) -> LinearModel:
     """The same terms fitted again without the rows whose Cook's distance is over the customary threshold."""
-    influential = F.col("cooks_d") * model.solution.n_rows > INFLUENCE_FACTOR
-    remaining = with_cooks_distance(df, model).where(~influential.eqNullSafe(True))
-    return LinearModel(model.design, factorise_design(remaining, model.design).regress())
+    design = model.design
+    # Grouping by influence works the distance out once per row; a filter would repeat it for each of its uses.
+    influential = F.when(F.col("cooks_d") * model.solution.n_rows > INFLUENCE_FACTOR, 1).otherwise(0)
+    factors = factorise_groups(with_cooks_distance(df, model), terms_and_label(design), influential)
+    return LinearModel(design, factors.get(0, Factor.empty(len(model.terms) + 1)).regress())
 
 
 def inflation_factors(df: DataFrame, formula: str) -> DataFrame:

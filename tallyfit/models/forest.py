@@ -5,20 +5,20 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.concurrency import concurrently, fan_out
+from tallyfit.concurrency import fan_out
 from tallyfit.functions.columns import column, quoted
-from tallyfit.models.design import Design, FitError, resolve_formula
+from tallyfit.models.design import Design, FitError
 from tallyfit.operators.metrics import Label
-from tallyfit.operators.missing import drop_incomplete
 from tallyfit.operators.sampling import DEFAULT_SEED
 from tallyfit.sources.local import local_table
-from tallyfit.sources.storage import Folder
+from tallyfit.sources.storage import Folder, cached
 
 MAX_CLASSES = 100
 # MLlib holds a training row in some twenty times its stored size, so a whole file block is too much for one task.
@@ -56,31 +56,27 @@ class Forest:
     @classmethod
     def fit_regression(cls, df: DataFrame, formula: str, settings: ForestSettings = DEFAULT_SETTINGS) -> Self:
         """Grow a forest for a numeric label on the complete rows."""
-        rows = _complete_rows(df, formula)
-        design, n_rows = concurrently(df.sparkSession, lambda: Design.fit(df, formula), rows.count)
-        _require_rows(n_rows, formula)
+        design = Design.fit(df, formula)
+        n_rows = design.complete_rows(df).count()
         learner = RandomForestRegressor(**_learner_options(design, settings))
-        label = column(design.label).cast("double").alias("_label")
-        return cls(design, [], n_rows, learner.fit(_training_rows(df, design, n_rows).select(label, _features(design))))
+        target = column(design.label).cast("double").alias("_label")
+        return cls(design, [], n_rows, _grow(learner, df, design, n_rows, target))
 
     @classmethod
     def fit_classification(cls, df: DataFrame, formula: str, settings: ForestSettings = DEFAULT_SETTINGS) -> Self:
         """Grow a forest for a text, integer or boolean label on the complete rows."""
-        rows = _complete_rows(df, formula)
-        label = column(resolve_formula(formula, df.columns)[0])
-        class_sizes = rows.groupBy(label).count().orderBy(label).limit(MAX_CLASSES + 1)
-        design, sizes = concurrently(df.sparkSession, lambda: Design.fit(df, formula), class_sizes.collect)
-        classes, n_rows = [name for name, _ in sizes], sum(size for _, size in sizes)
-        _require_rows(n_rows, formula)
-        if len(classes) > MAX_CLASSES:
+        design = Design.fit(df, formula)
+        label = column(design.label)
+        sizes = dict(design.complete_rows(df).groupBy(label).count().orderBy(label).limit(MAX_CLASSES + 1).collect())
+        if len(sizes) > MAX_CLASSES:
             raise FitError(f"label {design.label!r} has over {MAX_CLASSES} classes")
+        classes, n_rows = list(sizes), sum(sizes.values())
 
         options = _learner_options(design, settings)
-        learner = RandomForestClassifier(**options, probabilityCol="_probabilities", rawPredictionCol="_votes")
-        index = (F.array_position(F.lit(classes), label) - 1).cast("double")
-        indexed = index.alias("_label", metadata={"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}})
-        training = _training_rows(df, design, n_rows).select(indexed, _features(design))
-        return cls(design, classes, n_rows, learner.fit(training))
+        learner = RandomForestClassifier(**options, probabilityCol="_chances", rawPredictionCol="_votes")
+        described = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
+        target = (F.array_position(F.lit(classes), label) - 1).cast("double").alias("_label", metadata=described)
+        return cls(design, classes, n_rows, _grow(learner, df, design, n_rows, target))
 
     def predict(self, df: DataFrame, score_for: Label | None = None) -> DataFrame:
         """All rows with a ``prediction`` and, if a class is named in ``score_for``, its probability as ``score``.
@@ -91,12 +87,12 @@ class Forest:
         prediction = F.col("_prediction")
         added = {}
         if score_for in self.classes:
-            added["score"] = vector_to_array(F.col("_probabilities"))[self.classes.index(score_for)]
+            added["score"] = vector_to_array(F.col("_chances"))[self.classes.index(score_for)]
         elif score_for is not None:
             added["score"] = F.lit(0.0)
         added["prediction"] = F.get(F.lit(list(self.classes)), prediction.cast("int")) if self.classes else prediction
         scored = self.trees.transform(df.select("*", _features(self.design)))
-        return scored.withColumns(added).drop("_features", "_prediction", "_probabilities", "_votes")
+        return scored.withColumns(added).drop("_features", "_prediction", "_chances", "_votes")
 
     def importance_table(self, spark: SparkSession) -> DataFrame:
         """Each ``feature`` with its ``importance``, its mean share of a tree's decrease in impurity, highest first."""
@@ -125,21 +121,14 @@ class Forest:
         return cls(Design(**saved["design"]), saved["classes"], saved["n_rows"], kind.load(folder.path_of(TREES)))
 
 
-def _complete_rows(df: DataFrame, formula: str) -> DataFrame:
-    label, predictors = resolve_formula(formula, df.columns)
-    return drop_incomplete(df, [label, *predictors])
-
-
-def _require_rows(n_rows: int, formula: str) -> None:
+def _grow(learner: Estimator, df: DataFrame, design: Design, n_rows: int, target: Column) -> Model:
     if not n_rows:
-        raise FitError(f"no row is complete for {formula!r}")
-
-
-def _training_rows(df: DataFrame, design: Design, n_rows: int) -> DataFrame:
+        raise FitError(f"no row is complete in {design.label!r} and its predictors")
     used = [quoted(name) for name in (design.label, *design.predictors)]
     rows = fan_out(design.complete_rows(df).select(*used), math.ceil(n_rows / MAX_ROWS_PER_TASK))
     # Bootstrap weights are dealt in row order, which must be the same when a lost partition is computed again.
-    return rows.sortWithinPartitions(F.xxhash64(*used))
+    with cached(rows.sortWithinPartitions(F.xxhash64(*used))) as ordered:
+        return learner.fit(ordered.select(target, _features(design)))
 
 
 def _learner_options(design: Design, settings: ForestSettings) -> dict:

@@ -16,7 +16,7 @@ from tallyfit.functions.columns import column
 from tallyfit.models.design import INTERCEPT, Design, FitError
 from tallyfit.models.linear import LinearModel, factorise_design
 from tallyfit.sources.local import local_table
-from tallyfit.sources.storage import Folder
+from tallyfit.sources.storage import Folder, cached
 
 MAX_ITERATIONS = 25
 # The fit has converged once no coefficient of a standardised term moves by this much.
@@ -48,7 +48,8 @@ class LogisticModel:
         scaled = ElementwiseProduct(scalingVec=scales, inputCol="terms", outputCol="features").transform(rows)
         training = scaled.select("label", "features").withMetadata("features", {"ml_attr": {"num_attrs": len(scales)}})
         learner = GeneralizedLinearRegression(family="binomial", maxIter=max_iterations, tol=CONVERGENCE_TOLERANCE)
-        fitted = learner.fit(training)
+        with cached(training):
+            fitted = learner.fit(training)
 
         summary = fitted.summary
         no_maximum = FitError(f"no finite maximum in {max_iterations} iterations; the terms may separate the classes")

@@ -58,11 +58,11 @@ def forward_selection(df: DataFrame, formula: str) -> DataFrame:
     steps = [(0, None, current.aic if factor.n_rows else None)]
     while True:
         trials = {name: factor.regress([*chosen, *positions]) for name, positions in unused.items()}
-        better = {name: trial for name, trial in trials.items() if trial.rank > current.rank and trial.aic < current.aic}
+        better = {name: fit for name, fit in trials.items() if fit.rank > current.rank and fit.aic < current.aic}
         if not better:
             return local_table(df.sparkSession, steps, "step_no int, added string, aic double")
-        lowest = min(trial.aic for trial in better.values())
-        added = next(name for name, trial in better.items() if math.isclose(trial.aic, lowest, rel_tol=_TIE_TOLERANCE))
+        lowest = min(fit.aic for fit in better.values())
+        added = next(name for name, fit in better.items() if math.isclose(fit.aic, lowest, rel_tol=_TIE_TOLERANCE))
         current = better[added]
         chosen += unused.pop(added)
         steps.append((len(steps), added, current.aic))

@@ -87,7 +87,9 @@ FROM (
 )
 """
 
-CUSTOM_GROUP_APPLY = "SELECT bidder, max(price) FILTER (NOT isnan(price)) AS max_price FROM auction_bids GROUP BY bidder"
+CUSTOM_GROUP_APPLY = """
+SELECT bidder, max(price) FILTER (NOT isnan(price)) AS max_price FROM auction_bids GROUP BY bidder
+"""
 
 AUCTION_EXPLORATION = f"""
 SELECT auctionid, item, count(bid) AS n_bids, avg(bid) AS avg_bid

@@ -6,6 +6,7 @@ The study cleans the whole delivery before it splits it, so its fences and fill
 
 import hashlib
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,33 +26,15 @@ from tallyfit.sources.storage import Folder
 from tallyfit.sources.tables import HOUSING_CSV, read_table
 
 
-def housing_prepare(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the delivered tracts ready for modelling: outliers and gaps filled, extra terms derived, rows split."""
-    return run_preparation(read_table(spark, data_dir, "housing_csv"), Folder.at(spark, output_dir))
-
-
-def housing_linear_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Prepare the delivery, save a linear model of home value, and return its predictions for the test tracts."""
-    return run_linear_model(read_table(spark, data_dir, "housing_csv"), Folder.at(spark, output_dir))
+class _Assessment(NamedTuple):
+    """A model's stored test rows, and the stored row of figures about them."""
 
-
-def housing_forest_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Prepare the delivery, grow a forest for home value, and return its predictions for the test tracts."""
-    return run_forest_regression(read_table(spark, data_dir, "housing_csv"), Folder.at(spark, output_dir))
-
-
-def housing_forest_classification(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Prepare the delivery, grow a forest that spots high home values, and return its hits and misses on test tracts."""
-    return run_forest_classification(read_table(spark, data_dir, "housing_csv"), Folder.at(spark, output_dir))
-
-
-def housing_model_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Prepare the delivery once, save and assess all three models, and return their comparison. Restartable."""
-    return run_study(read_table(spark, data_dir, "housing_csv"), Folder.at(spark, output_dir))
+    scored: DataFrame
+    metrics: DataFrame
 
 
 def housing_fit_mape(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """A quick baseline: fit a linear model to the delivery as it is, and return its percentage error on the same rows."""
+    """A quick baseline: fit a linear model to the delivery as it is, and return its percentage error on those rows."""
     return run_baseline(read_table(spark, data_dir, "housing_csv"), Folder.at(spark, output_dir))
 
 
@@ -65,6 +48,11 @@ def run_baseline(lines: DataFrame, out: Folder) -> DataFrame:
     )
 
 
+def housing_prepare(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the delivered tracts ready for modelling: outliers and gaps filled, extra terms derived, rows split."""
+    return run_preparation(read_table(spark, data_dir, "housing_csv"), Folder.at(spark, output_dir))
+
+
 def run_preparation(lines: DataFrame, out: Folder) -> DataFrame:
     """``housing_prepare`` for any table of housing CSV lines."""
     tracts = load_csv(lines, HOUSING_CSV, out).drop("file_name")
@@ -73,40 +61,45 @@ def run_preparation(lines: DataFrame, out: Folder) -> DataFrame:
         lambda: out.learn("cleaner", Cleaner, lambda: Cleaner.fit(tracts, ATTRIBUTES)),
         lambda: out.write_all(input_columns=describe_columns(tracts), input_summary=summarise(tracts, MEASURES)),
     )
-    prepared = assign_split(with_model_terms(cleaner.transform(tracts)), "tract_id")
+    prepared = assign_split(_with_model_terms(cleaner.transform(tracts)), "tract_id")
     return out.write("prepared", prepared, partition_by=SPLIT)
 
 
-def with_model_terms(tracts: DataFrame) -> DataFrame:
-    """Make river position a category, and add three curves of the pupil-teacher ratio for a linear model to bend by."""
-    ratio = F.col("ptratio")
-    return tracts.withColumns(
-        {
-            "chas": F.col("chas").cast("string"),
-            "ptratio_sq": ratio * ratio,
-            "ptratio_log": F.log(ratio),
-            "ptratio_exp": F.exp(real_sqrt(ratio)),
-        }
-    )
+def housing_linear_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Prepare the delivery, save a linear model of home value, and return its predictions for the test tracts."""
+    return run_linear_model(read_table(spark, data_dir, "housing_csv"), Folder.at(spark, output_dir))
 
 
 def run_linear_model(lines: DataFrame, out: Folder) -> DataFrame:
     """``housing_linear_model`` for any table of housing CSV lines."""
-    return _study_linear(run_preparation(lines, out), out / "linear")["scored"].select("tract_id", "medv", "prediction")
+    return _linear_model(run_preparation(lines, out), out / "linear").scored.select("tract_id", "medv", "prediction")
+
+
+def housing_forest_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Prepare the delivery, grow a forest for home value, and return its predictions for the test tracts."""
+    return run_forest_regression(read_table(spark, data_dir, "housing_csv"), Folder.at(spark, output_dir))
 
 
 def run_forest_regression(lines: DataFrame, out: Folder) -> DataFrame:
     """``housing_forest_regression`` for any table of housing CSV lines."""
     prepared = run_preparation(lines, out)
-    results = _assess_value_forest(_fit_value_forest(prepared), prepared, out / "forest_regression")
-    return results["scored"].select("tract_id", "medv", "prediction")
+    return _assess_value_forest(_fit_value_forest(prepared), prepared, out / "forest_regression").scored
+
+
+def housing_forest_classification(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Prepare the delivery, grow a forest that spots high home values, and return its hits and misses in the test."""
+    return run_forest_classification(read_table(spark, data_dir, "housing_csv"), Folder.at(spark, output_dir))
 
 
 def run_forest_classification(lines: DataFrame, out: Folder) -> DataFrame:
     """``housing_forest_classification`` for any table of housing CSV lines."""
     prepared = run_preparation(lines, out)
-    results = _assess_class_forest(_fit_class_forest(prepared), prepared, out / "forest_classification")
-    return results["scored"].select("tract_id", "y", "prediction", "tp", "tn", "fp", "fn")
+    return _assess_class_forest(_fit_class_forest(prepared), prepared, out / "forest_classification").scored
+
+
+def housing_model_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Prepare the delivery once, save and assess all three models, and return their comparison. Restartable."""
+    return run_study(read_table(spark, data_dir, "housing_csv"), Folder.at(spark, output_dir))
 
 
 def run_study(lines: DataFrame, out: Folder) -> DataFrame:
@@ -116,23 +109,19 @@ def run_study(lines: DataFrame, out: Folder) -> DataFrame:
     """
     out = _resume_for(lines, out)
     prepared = run_preparation(lines, out)
-
-    def study_forest(name, fit, assess) -> dict[str, DataFrame]:
-        return assess((out / name).learn("model", Forest, lambda: fit(prepared)), prepared, out / name)
-
     linear, regression, classification, _ = concurrently(
         out.spark,
-        lambda: _study_linear(prepared, out / "linear"),
-        lambda: study_forest("forest_regression", _fit_value_forest, _assess_value_forest),
-        lambda: study_forest("forest_classification", _fit_class_forest, _assess_class_forest),
+        lambda: _linear_model(prepared, out / "linear"),
+        lambda: _saved_value_forest(prepared, out / "forest_regression"),
+        lambda: _saved_class_forest(prepared, out / "forest_classification"),
         lambda: out.write("value_histogram", histogram(prepared, ["medv"], N_BINS)),
     )
     errors = ["n_train", F.col("n_rows").alias("n_scored"), "mse", "mae", "r_squared"]
     hits = ["n_train", F.col("total").alias("n_scored"), "precision_yes", "recall_yes", "accuracy"]
     comparison = {
-        "linear": linear["metrics"].select(*errors, "aic"),
-        "forest_regression": regression["metrics"].select(*errors),
-        "forest_classification": classification["metrics"].select(*hits),
+        "linear": linear.metrics.select(*errors, "aic"),
+        "forest_regression": regression.metrics.select(*errors),
+        "forest_classification": classification.metrics.select(*hits),
     }
     return out.write("comparison", stack_tables("model", comparison))
 
@@ -141,44 +130,68 @@ def _resume_for(lines: DataFrame, out: Folder) -> Folder:
     """Tie the folder to the input's files, so that a restart cannot mix the results of two deliveries."""
     source = {"input_files": hashlib.sha256("\n".join(sorted(lines.inputFiles())).encode()).hexdigest()}
     if not out.has_manifest():
+        if out.finished("*"):
+            raise ValueError(f"{out.path} holds the outputs of another job; choose a new output folder")
         out.write_manifest(source)
     elif out.read_manifest() != source:
         raise ValueError(f"{out.path} holds a study of other input files; choose a new output folder")
     return replace(out, resume=True)
 
 
-def _study_linear(prepared: DataFrame, out: Folder) -> dict[str, DataFrame]:
+def _with_model_terms(tracts: DataFrame) -> DataFrame:
+    """Make river position a category, and add three curves of the pupil-teacher ratio for a linear model to bend by."""
+    ratio = F.col("ptratio")
+    return tracts.withColumns(
+        {
+            "chas": F.col("chas").cast("string"),
+            "ptratio_sq": ratio * ratio,
+            "ptratio_log": F.log(ratio),
+            "ptratio_exp": F.exp(real_sqrt(ratio)),
+        }
+    )
+
+
+def _linear_model(prepared: DataFrame, out: Folder) -> _Assessment:
     model = out.learn("model", LinearModel, lambda: LinearModel.fit(split_part(prepared, TRAIN), VALUE_FORMULA))
-    results = out.write_all(
+    predicted = model.predict(split_part(prepared, TEST)).select("tract_id", "medv", "prediction")
+    scored = out.write_all(
         coefficients=model.coefficient_table(out.spark),
         goodness_of_fit=model.goodness_of_fit(out.spark),
-        scored=with_residuals(model.predict(split_part(prepared, TEST)), "medv", "prediction"),
-    )
-    training = {"n_train": F.lit(model.solution.n_rows).cast("bigint"), "aic": F.lit(model.aic).cast("double")}
-    metrics = regression_summary(results["scored"], "medv", "prediction").withColumns(training)
-    return results | {"metrics": out.write("metrics", metrics)}
+        scored=with_residuals(predicted, "medv", "prediction"),
+    )["scored"]
+    errors = regression_summary(scored, "medv", "prediction").withColumn("aic", F.lit(model.aic).cast("double"))
+    return _Assessment(scored, _write_metrics(errors, model.solution.n_rows, out))
 
 
 def _fit_value_forest(prepared: DataFrame) -> Forest:
     return Forest.fit_regression(split_part(prepared, TRAIN), VALUE_FORMULA)
 
 
+def _saved_value_forest(prepared: DataFrame, out: Folder) -> _Assessment:
+    return _assess_value_forest(out.learn("model", Forest, lambda: _fit_value_forest(prepared)), prepared, out)
+
+
+def _assess_value_forest(forest: Forest, prepared: DataFrame, out: Folder) -> _Assessment:
+    predicted = forest.predict(split_part(prepared, TEST)).select("tract_id", "medv", "prediction")
+    scored = out.write_all(importances=forest.importance_table(out.spark), scored=predicted)["scored"]
+    return _Assessment(scored, _write_metrics(regression_summary(scored, "medv", "prediction"), forest.n_rows, out))
+
+
 def _fit_class_forest(prepared: DataFrame) -> Forest:
     return Forest.fit_classification(with_value_class(split_part(prepared, TRAIN)), CLASS_FORMULA)
 
 
-def _assess_value_forest(forest: Forest, prepared: DataFrame, out: Folder) -> dict[str, DataFrame]:
-    results = out.write_all(
-        importances=forest.importance_table(out.spark), scored=forest.predict(split_part(prepared, TEST))
-    )
-    metrics = regression_summary(results["scored"], "medv", "prediction")
-    return results | {"metrics": out.write("metrics", metrics.withColumn("n_train", F.lit(forest.n_rows).cast("bigint")))}
+def _saved_class_forest(prepared: DataFrame, out: Folder) -> _Assessment:
+    return _assess_class_forest(out.learn("model", Forest, lambda: _fit_class_forest(prepared)), prepared, out)
 
 
-def _assess_class_forest(forest: Forest, prepared: DataFrame, out: Folder) -> dict[str, DataFrame]:
-    predicted = forest.predict(with_value_class(split_part(prepared, TEST)))
-    results = out.write_all(
-        importances=forest.importance_table(out.spark), scored=with_confusion_flags(predicted, "y", "prediction", "Yes")
-    )
-    metrics = classification_summary(results["scored"], "y", "prediction", "Yes")
-    return results | {"metrics": out.write("metrics", metrics.withColumn("n_train", F.lit(forest.n_rows).cast("bigint")))}
+def _assess_class_forest(forest: Forest, prepared: DataFrame, out: Folder) -> _Assessment:
+    predicted = forest.predict(with_value_class(split_part(prepared, TEST))).select("tract_id", "y", "prediction")
+    flagged = with_confusion_flags(predicted, "y", "prediction", positive="Yes")
+    scored = out.write_all(importances=forest.importance_table(out.spark), scored=flagged)["scored"]
+    hits = classification_summary(scored, "y", "prediction", positive="Yes")
+    return _Assessment(scored, _write_metrics(hits, forest.n_rows, out))
+
+
+def _write_metrics(summary: DataFrame, n_train: int, out: Folder) -> DataFrame:
+    return out.write("metrics", summary.drop("grain").withColumn("n_train", F.lit(n_train).cast("bigint")))

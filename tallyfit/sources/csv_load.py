@@ -75,9 +75,8 @@ def infer_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     # A line of nulls changes no figure, but gives every field its row when the delivery is empty.
     blank = lines.sparkSession.range(1, numPartitions=1).select(F.lit(",".join(['""'] * len(names))))
     return (
-        data_lines(lines)
+        fan_out(data_lines(lines).select(text))
         .where(as_text.has_all_fields(text))
-        .select(text)
         .union(blank)
         .select(F.inline(F.array(as_text.parse(text))))
         .select(F.posexplode(F.array(*map(quoted, names))).alias("slot", "value"))

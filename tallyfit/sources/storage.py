@@ -3,7 +3,8 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Protocol, Self, TypeVar
@@ -39,6 +40,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep the table on the executors while a step reads it again and again. A lost part is computed anew."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 class Saveable(Protocol):
     """Something learned from data. ``save`` writes the manifest last, which marks the folder as complete."""
 

@@ -23,6 +23,7 @@ from tallyfit.plans.housing import MEASURES, NUMERIC_VALUE_FORMULA, PREDICTORS
 from tallyfit.sources.csv_load import DELIVERY, LOADED, QUARANTINED, STATUS, judge_lines
 from tallyfit.sources.storage import Folder
 from tallyfit.sources.tables import AUCTION_CSV, read_table
+from tallyfit.streaming.redelivery import first_deliveries
 from tallyfit.streaming.sinks import UpsertTable, append_to
 from tallyfit.streaming.sources import replay_table
 
@@ -53,7 +54,7 @@ def running_bidder_totals(bids: DataFrame) -> DataFrame:
     """Totals per bidder, in which a bid counts once however late it is delivered again."""
     return (
         nan_to_null(bids.select("bid_id", "bidder", "bid", "price"), ["bid", "price"])
-        .dropDuplicates(["bid_id"])
+        .transform(first_deliveries, "bid_id")
         .groupBy("bidder")
         .agg(F.count("*").alias("n_bids"), F.sum("bid").alias("bid_sum"), F.max("price").alias("max_price"))
     )
@@ -87,7 +88,7 @@ def monthly_errors(appraisals: DataFrame) -> DataFrame:
     return (
         drop_incomplete(appraisals, ["appraised_at", "medv", "estimate"])
         .select("appraisal_id", month_start, "appraiser", "medv", "estimate")
-        .dropDuplicates(["appraisal_id"])
+        .transform(first_deliveries, "appraisal_id")
         .groupBy("month_start", "appraiser")
         .agg(*mean_errors("medv", "estimate"))
     )

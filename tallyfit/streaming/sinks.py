@@ -58,7 +58,8 @@ class UpsertTable:
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Store one batch's new and changed rows."""
         if batch_id and batch_id % self.snapshot_every == 0:
-            changes = self._latest(self._history(batch_id - 1).unionByName(changes.withColumn("batch", F.lit(batch_id))))
+            newest = changes.withColumn("batch", F.lit(batch_id))
+            changes = self._latest(self._history(batch_id - 1).unionByName(newest))
         changes.write.mode("overwrite").parquet(self._path_of(batch_id))
 
     def read(self) -> DataFrame:

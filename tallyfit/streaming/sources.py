@@ -3,6 +3,7 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tallyfit.sources.csv_layout import CsvLayout
@@ -21,14 +22,14 @@ def arriving_rows(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The rows of Parquet files as they appear at the path, under a declared schema."""
-    return spark.readStream.load(path, "parquet", schema, maxFilesPerTrigger=files_per_batch)
+    return _reader(spark, files_per_batch).schema(schema).parquet(path)
 
 
 def arriving_lines(
     spark: SparkSession, path: str, layout: CsvLayout, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The lines of CSV files as they appear at the path."""
-    return as_lines(spark.readStream.load(path, "text", maxFilesPerTrigger=files_per_batch), layout.fields)
+    return as_lines(_reader(spark, files_per_batch).text(path), layout.fields)
 
 
 def replay_table(data_dir: str, name: str, out: Folder, n_batches: int = REPLAY_BATCHES) -> DataFrame:
@@ -45,3 +46,8 @@ def replay_table(data_dir: str, name: str, out: Folder, n_batches: int = REPLAY_
             table.write.save(path, "parquet", "overwrite", maxRecordsPerFile=rows_per_file)
         table = out.read(_REPLAY_FILES, table.schema)
     return arriving_rows(out.spark, path, table.schema, math.ceil(len(table.inputFiles()) / n_batches))
+
+
+def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    # By default Spark silently skips a file dated over a week before the newest one, as a late delivery may be.
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

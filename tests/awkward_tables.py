@@ -26,7 +26,7 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 # The last two sort one way by code point and the other way in UTF-16.
-_NAMES = [None, "", " ", "ann", "Ann", "ann ", "café", "café", 'say "hi", ok', "ｚ", "\U0001f600"]
+_NAMES = [None, "", " ", "ann", "Ann", "ann ", "caf\u00e9", "cafe\u0301", 'say "hi", ok', "\uff5a", "\U0001f600"]
 
 
 def write(folder: Path, tables: dict[str, list[tuple]]) -> str:
@@ -58,7 +58,7 @@ def _bids(rng):
             "busy" if bid_id % 3 == 0 else rng.choice(_NAMES),
             _spoil(rng, rng.choice([0.99, 10.0, 25.5]), 0.1),
             _spoil(rng, rng.randrange(100, 9000) / 100, 0.1),
-            rng.choice([*_NAMES, "a b\tc d", "long " * 400]),
+            rng.choice([*_NAMES, "a b\tc\u00a0d", "long " * 400]),
             rng.choice([None, start, start + timedelta(microseconds=1), start + timedelta(days=200)]),
         )
         for bid_id in range(1, 300)
@@ -71,7 +71,7 @@ def _bids(rng):
 
 def _tract(rng, tract_id):
     rooms, poverty = round(rng.gauss(6, 0.8), 2), round(rng.uniform(2, 25), 2)
-    level = rng.choice(["Old Town", "Old Town", "Mill, East", "", "ｚ", "\U0001f600", None, None, None])
+    level = rng.choice(["Old Town", "Old Town", "Mill, East", "", "\uff5a", "\U0001f600", None, None, None])
     value = round(-8 + 6 * rooms - 0.6 * poverty + (level == "Old Town") + rng.gauss(0, 1), 1)
     measures = (
         round(rng.lognormvariate(-1, 1), 4),
@@ -101,7 +101,7 @@ def _tracts(rng):
 
 def _csv_lines(layout, rows, broken):
     buffer = io.StringIO()
-    csv.writer(buffer, lineterminator="\n").writerows([["NA" if cell != cell else cell for cell in row] for row in rows])
+    csv.writer(buffer, lineterminator="\n").writerows(["NA" if cell is NAN else cell for cell in row] for row in rows)
     texts = [*buffer.getvalue().split("\n")[:-1], *broken, *broken[:2]]
     header = ",".join(layout.fields)
     files = {"a.csv": [header, *texts[::2]], "header only.csv": [header], "b.csv": [header, *texts[1::2], header]}
@@ -139,7 +139,7 @@ def _auction_lines(rng):
         "1, 2,a,3,4,x",
         "1,2.,a,.3,4,x",
         "1,NaN,a,3,4,x",
-        "١,2,a,3,4,x",
+        "\u0661,2,a,3,4,x",
         "1,2, padded ,3,4,back\\slash",
         f"{2**63 - 1},1e308,#,3,4,NA ",
         "," * 30_000,
@@ -150,14 +150,14 @@ def _auction_lines(rng):
 def _purchases(rng):
     dates = [None, "", "2024-02-29", "2023-02-29", "04/02/2024", "4/2/2024", "23/07/2024", " 2024-01-01"]
     dates += ["2024-01-01\n", "0000-01-01", "0001-01-01", "1582-10-10", "2011-12-30", "12/31/9999", "2024-01-01T00"]
-    tags = [None, "", ",", "a,b,,", "a, a,A,a", "雑貨", ",".join(map(str, range(400)))]
+    tags = [None, "", ",", "a,b,,", "a, a,A,a", "\u96d1\u8ca8", ",".join(map(str, range(400)))]
     rows = [(n, rng.choice([None, 0, 1643075711, 42]), date, tags[n % len(tags)]) for n, date in enumerate(dates)]
     return rows + rows[2:5]
 
 
 def _date_pairs():
     dates = [None, "", "29-02-2024", "29-02-2023", "31-04-2020", "1-2-2020", "01-02-2020 ", "01/02/2020", "pending"]
-    dates += ["01-01-0001", "01-01-0000", "10-10-1582", "30-12-2011", "31-12-2099", "٠١-01-2020"]
+    dates += ["01-01-0001", "01-01-0000", "10-10-1582", "30-12-2011", "31-12-2099", "\u0660\u0661-01-2020"]
     rows = [(n * 100 + m, first, second) for n, first in enumerate(dates) for m, second in enumerate(dates)]
     return rows + rows[30:35]
 
@@ -167,7 +167,7 @@ def _appraisals(rng):
     rows = []
     for appraisal_id in range(200):
         value = rng.choice([None, NAN, 0.0, 20.0, *range(10, 32)])
-        estimate = _spoil(rng, float(rng.randint(-4, 4) + (value if value and value == value else 20)), 0.1)
+        estimate = _spoil(rng, float(rng.randint(-4, 4) + (value if value and value is not NAN else 20)), 0.1)
         verdict = rng.choice(["Yes", "Yes", "No", "No", "yes", "No ", None])
         rows.append((appraisal_id, 1, rng.choice(_NAMES[:5]), value, estimate, verdict, rng.choice(times)))
     rows += [(300 + n, 1, "never yes", 0.1, float(n), "No", times[1]) for n in range(7)]
@@ -186,7 +186,10 @@ def _patients(rng):
 
 
 def _flowers(rng):
-    rows = [(n, *(_spoil(rng, rng.randrange(1, 80) / 10, 0.15) for _ in range(4)), rng.choice(_NAMES)) for n in range(60)]
+    rows = [
+        (flower_id, *(_spoil(rng, rng.randrange(1, 80) / 10, 0.15) for _ in range(4)), rng.choice(_NAMES))
+        for flower_id in range(60)
+    ]
     return rows + [(2**62 + 1, 1.0, -1.0, 0.0, None, None), (-1, None, NAN, None, NAN, "")]
 
 

@@ -49,13 +49,13 @@ def least_squares(matrix: pd.DataFrame, label: pd.Series) -> Fit:
     coefficients = inverse @ y
     fitted, leverage = x @ coefficients, np.einsum("ij,ji->i", x, inverse)
     n, rank, rss = len(y), round(leverage.sum()), float(((y - fitted) ** 2).sum())
-    variance = rss / (n - rank)
+    variance, freedom = rss / (n - rank), np.where(leverage < 1 - 1e-9, 1 - leverage, np.nan)
     return Fit(
         coefficients=coefficients,
         std_errors=np.sqrt(variance * (inverse**2).sum(axis=1)),
         fitted=fitted,
         leverage=leverage,
-        cooks=(y - fitted) ** 2 * leverage / (rank * variance * np.where(leverage < 1 - 1e-9, 1 - leverage, np.nan) ** 2),
+        cooks=(y - fitted) ** 2 * leverage / (rank * variance * freedom**2),
         rss=rss,
         rank=rank,
         aic=n * (math.log(2 * math.pi * rss / n) + 1) + 2 * (rank + 1),

@@ -1,5 +1,6 @@
 """The command line, on real CSV files."""
 
+import os
 from itertools import groupby
 
 import pytest
@@ -86,10 +87,11 @@ def test_any_csv_file_loads_under_inferred_types(inbox, out):
     assert_same_rows(loaded, [(1, 2.0, None), (3_000_000_000, 2.5, "a, b")])
 
 
-def test_ingest_takes_each_arriving_file_once(inbox, out):
+def test_ingest_takes_each_arriving_file_once_however_old(inbox, out):
     header = ",".join(AUCTION_CSV.fields)
-    for name in ("first file.csv", "second+100%.csv"):
+    for name, modified in (("first file.csv", 1.7e9), ("second+100%.csv", 1.6e9)):
         (inbox / name).write_text(f"{header}\n1,2,ann,1,3,lamp\n1,2,ann,1,3,lamp\ncut\n")
+        os.utime(inbox / name, (modified, modified))
         main(["ingest", "auction", "--input", str(inbox), "--output", out.path])
     loaded = loaded_rows(out.read(DELIVERY), AUCTION_CSV).groupBy("file_name").count()
     assert_same_rows(loaded, [("first file.csv", 2), ("second+100%.csv", 2)])

@@ -69,13 +69,14 @@ def judge_by_hand(line):
 
 def random_line(rng):
     def text():
-        pieces = ["a", "NA", " ", "\t", ",", '"', '""', "\\", "#", "é", "\U0001f600", "\0", "\x1f", " ", "﻿"]
+        pieces = ["a", "NA", " ", "\t", ",", '"', '""', "\\", "#", *"\u00e9\U0001f600\0\x1f\u2028\ufeff"]
         return "".join(rng.choices(pieces, k=rng.randrange(4)))
 
     def number():
         limits = [sign * 2**bits + step for sign in (1, -1) for bits in (31, 63) for step in (-1, 0)]
-        odd = ["", "NA", "na", "+0", "0" * 25 + "1", "1.", ".5", "1.50", "1e3", "1E-400", "1e309", "9" * 310, " 1", "1f"]
-        return str(rng.randrange(99) if rng.random() < 0.7 else rng.choice([*limits, *odd, "NaN", "Inf", "0x1", "١"]))
+        odd = ["", "NA", "na", "+0", "0" * 25 + "1", "1.", ".5", "1.50", "1e3", "1E-400", "1e309", "9" * 310]
+        odd += [" 1", "1f", "NaN", "Inf", "0x1", "\u0661"]
+        return str(rng.randrange(99) if rng.random() < 0.7 else rng.choice(limits + odd))
 
     def enclose(value):
         needs_quotes = bool(set(value) & set(',"')) and rng.random() < 0.9

@@ -135,7 +135,8 @@ def test_principal_components_and_scores(spark, data_dir, tracts):
         for j, name in enumerate(PREDICTORS)
     ]
     assert_same_rows(housing_models.pca_components(spark, data_dir), loadings, absolute=1e-10)
-    assert_same_rows(housing_models.pca_scores(spark, data_dir), zip(rows.index, *axes[:2] @ standard.T), absolute=1e-10)
+    scores = zip(rows.index, *axes[:2] @ standard.T)
+    assert_same_rows(housing_models.pca_scores(spark, data_dir), scores, absolute=1e-10)
 
 
 def test_forests_rank_the_real_signal_first(spark, data_dir, complete):

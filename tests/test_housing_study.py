@@ -136,3 +136,9 @@ def test_restarted_study_keeps_finished_outputs(spark, awkward_dir, sample_dir,
 
     with pytest.raises(ValueError, match="other input files"):
         housing_study.housing_model_study(spark, sample_dir, out.path)
+
+
+def test_study_does_not_adopt_the_outputs_of_another_job(spark, awkward_dir, out):
+    out.write("prepared", spark.range(1))
+    with pytest.raises(ValueError, match="another job"):
+        housing_study.housing_model_study(spark, awkward_dir, out.path)

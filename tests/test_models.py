@@ -77,8 +77,8 @@ def test_known_coefficients_are_recovered(spark, table):
 
 
 def test_summaries_agree_with_mllib(spark, table):
-    formula = "y ~ a + blend + kind"
-    theirs = Pipeline(stages=[RFormula(formula=formula), GeneralizedLinearRegression()]).fit(table.drop("b.b")).stages[1]
+    formula, rows = "y ~ a + blend + kind", table.drop("b.b")
+    _, theirs = Pipeline(stages=[RFormula(formula=formula), GeneralizedLinearRegression()]).fit(rows).stages
     ours = LinearModel.fit(table, formula)
     summary, terms = theirs.summary, [*ours.terms[1:], ours.terms[0]]
     figures = ([*theirs.coefficients, theirs.intercept], summary.coefficientStandardErrors, summary.tValues)
@@ -91,7 +91,8 @@ def test_many_tasks_merge_in_stages_to_the_same_fit(table, monkeypatch):
     monkeypatch.setattr(factor, "FAN_IN", 3)
     staged = LinearModel.fit(table.repartition(20), "y ~ a + kind").solution
     assert staged.n_rows == whole.n_rows == 300
-    assert (*staged.coefficients, staged.residual_ss) == pytest.approx((*whole.coefficients, whole.residual_ss), rel=1e-11)
+    assert staged.coefficients == pytest.approx(whole.coefficients, rel=1e-11)
+    assert staged.residual_ss == pytest.approx(whole.residual_ss, rel=1e-11)
 
 
 def test_nearly_collinear_terms_far_from_zero_all_stay(spark):
@@ -141,7 +142,8 @@ def test_a_reloaded_linear_model_scores_odd_rows_without_a_label(spark, table, o
     model = LinearModel.fit(table, "exact ~ a + `b.b` + kind")
     model.save(out)
     assert LinearModel.load(out) == model
-    rows = [(1, 1.0, 2, "common"), (2, math.nan, 2, "rare"), (3, 1.0, None, "rare"), (4, 1.0, 2, "new"), (5, 1.0, 2, None)]
+    rows = [(1, 1.0, 2, "common"), (2, math.nan, 2, "rare"), (3, 1.0, None, "rare")]
+    rows += [(4, 1.0, 2, "new"), (5, 1.0, 2, None)]
     scored = LinearModel.load(out).predict(spark.createDataFrame(rows, "id int, a double, `b.b` int, kind string"))
     assert_same_rows(scored.select("id", "prediction"), enumerate([8.0, None, None, None, None], start=1))
 

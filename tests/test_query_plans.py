@@ -59,7 +59,8 @@ def test_applying_what_was_learned_needs_no_shuffle_and_no_python(plan_of, name)
 
 
 @pytest.mark.parametrize(
-    ("name", "pushed"), [("auction_subset_union", "EqualTo(auctionid,1643075711)"), ("bid_amount_set_filter", "In(bid,")]
+    ("name", "pushed"),
+    [("auction_subset_union", "EqualTo(auctionid,1643075711)"), ("bid_amount_set_filter", "In(bid,")],
 )
 def test_filters_reach_the_scan(plan_of, name, pushed):
     scans = re.findall("PushedFilters: .*", plan_of(name))

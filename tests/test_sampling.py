@@ -33,7 +33,8 @@ def test_a_sample_is_independent_of_the_split(table):
 
 def test_each_stratum_has_its_own_fraction(table):
     kept = dict(sample_by(table, "id", "stratum", {0: 1, 1: 0.2, None: 0.6}).groupBy("stratum").count().collect())
-    assert kept == {0: N_ROWS / 4, 1: pytest.approx(0.05 * N_ROWS, rel=0.1), None: pytest.approx(0.15 * N_ROWS, rel=0.1)}
+    assert kept.pop(0) == N_ROWS / 4
+    assert kept == pytest.approx({1: 0.05 * N_ROWS, None: 0.15 * N_ROWS}, rel=0.1)
 
 
 def test_the_split_can_be_worked_out_without_spark(table):

@@ -2,7 +2,16 @@
 
 import pytest
 
-from tallyfit.plans import bid_reports, bid_rows, deliveries, deliveries_sql, flowers, flowers_sql, housing_cleaning, views
+from tallyfit.plans import (
+    bid_reports,
+    bid_rows,
+    deliveries,
+    deliveries_sql,
+    flowers,
+    flowers_sql,
+    housing_cleaning,
+    views,
+)
 from tallyfit.plans.housing_cleaning_sql import TRAIN_TEST_SPLIT
 from tallyfit.sources.formats import export
 from tallyfit.sources.tables import AUCTION_CSV

@@ -72,6 +72,17 @@ def test_totals_survive_restarts_redelivery_and_snapshots(bids, deliver, out):
     assert {Path(file).parent.name for file in current.inputFiles()} == {"batch=2", "batch=3"}
 
 
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(bids, deliver, out):
+    deliver(*[(1, "ann", 10.0, NEW_YEAR)] * 5000, (2, "ann", 1.0, NEW_YEAR))
+    totals = jobs.running_bidder_totals(bids)
+    table = UpsertTable(out, "bidders", totals.schema, ["bidder"])
+    stream = table.follow(totals)
+    stream.awaitTermination()
+    assert_same_rows(table.read(), [("ann", 2, 11.0, 10.0)])
+    (state,) = [operator for operator in stream.lastProgress.stateOperators if operator.operatorName == "dedupe"]
+    assert state.customMetrics["numDroppedDuplicateRows"] == 0
+
+
 def test_a_bid_that_is_months_late_corrects_its_own_day(bids, deliver, out):
     days = jobs.daily_item_bids(bids)
     table = UpsertTable(out, "days", days.schema, ["bid_day", "item"])
