@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyfit.catalog import CSV_JOBS, TABLE_JOBS
 from tallyfit.plans.views import DEFAULT_VIEWS, adhoc_sql
-from tallyfit.sources.csv_load import DELIVERY, STATUS, judge_lines
+from tallyfit.sources.csv_load import DELIVERY, STATUS, judge_lines, quarantined_lines
 from tallyfit.sources.storage import Folder
 from tallyfit.sources.tables import AUCTION_CSV, HOUSING_CSV
 from tallyfit.streaming.sinks import append_to
 from tallyfit.streaming.sources import arriving_lines
 
 _LAYOUTS = {"auction": AUCTION_CSV, "housing": HOUSING_CSV}
+_CELL_WIDTH = 40
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -76,16 +77,29 @@ def _sql(args: argparse.Namespace) -> None:
 
 
 def _csv(args: argparse.Namespace) -> None:
-    CSV_JOBS[args.job](args.input, Folder(_session(), args.output)).show()
+    out = Folder(_session(), args.output)
+    try:
+        CSV_JOBS[args.job](args.input, out).show(truncate=_CELL_WIDTH)
+    finally:
+        if out.finished(DELIVERY):
+            _report_quarantine(out.read(DELIVERY))
 
 
 def _ingest(args: argparse.Namespace) -> None:
     out, layout = Folder(_session(), args.output), _LAYOUTS[args.layout]
     judged = judge_lines(arriving_lines(out.spark, args.input, layout), layout)
     append_to(judged, out, DELIVERY, partition_by=STATUS, every=args.every).awaitTermination()
+    _report_quarantine(out.read(DELIVERY, judged.schema))
+
+
+def _report_quarantine(delivery: DataFrame) -> None:
+    reasons = dict(quarantined_lines(delivery).groupBy("reject_reason").count().collect())
+    print(f"{sum(reasons.values())} of {delivery.count()} data lines were quarantined")
+    for reason, n_lines in sorted(reasons.items()):
+        print(f"    {reason}: {n_lines}")
 
 
 def _deliver(result: DataFrame, output_dir: str | None) -> None:
     if output_dir:
         result = Folder(result.sparkSession, output_dir).write("result", result)
-    result.show()
+    result.show(truncate=_CELL_WIDTH)

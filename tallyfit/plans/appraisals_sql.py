@@ -29,14 +29,14 @@ GROUP BY ROLLUP (appraiser)
 """
 
 KS_STATISTIC = f"""
-WITH gaps AS (
-    SELECT estimate, medv > 20 AS is_yes,
-           abs(count(*) FILTER (medv > 20) OVER so_far * count(*) FILTER (medv <= 20) OVER ()
-               - count(*) FILTER (medv <= 20) OVER so_far * count(*) FILTER (medv > 20) OVER ()) AS gap
-    FROM ({_CHECKABLE})
+WITH scores AS (
+    SELECT estimate, count(*) FILTER (medv > 20) AS high, count(*) - high AS low FROM ({_CHECKABLE}) GROUP BY estimate
+), gaps AS (
+    SELECT *, abs(sum(high) OVER so_far * sum(low) OVER () - sum(low) OVER so_far * sum(high) OVER ()) AS gap
+    FROM scores
     WINDOW so_far AS (ORDER BY estimate)
 )
-SELECT count(*) FILTER (is_yes) AS n_yes, count(*) FILTER (NOT is_yes) AS n_no,
+SELECT coalesce(sum(high), 0)::BIGINT AS n_yes, coalesce(sum(low), 0)::BIGINT AS n_no,
        max(gap) / nullif(n_yes * n_no, 0) AS ks,
        if(ks IS NULL, NULL, first(estimate ORDER BY gap DESC, estimate)) AS at_score
 FROM gaps

@@ -29,13 +29,17 @@ def as_lines(text: DataFrame, names: Iterable[str]) -> DataFrame:
     """Turn a batch or streaming read of text files into a table of lines, in one pass and without a shuffle.
 
     A task that starts in the middle of a file cannot know line numbers. Headers are therefore recognised by the
-    field names they list, in any case, and all other lines have a null ``line_no``.
+    field names they list, in any case, and all other lines have a null ``line_no``. A header that lists them in
+    another order fails the job, because that file's values would land in the wrong columns.
     """
-    header = ",".join(f'"?{re.escape(name)}"?' for name in names)
+    line, fields = F.col("value"), [f'"?{re.escape(name)}"?' for name in names]
+    header, shuffled_header = ",".join(fields), ",".join([f"(?:{'|'.join(fields)})"] * len(fields))
+    complaint = F.format_string("%s lists its fields in another order than declared: %s", _file_name(), line)
+    line_no = F.when(matches(line, f"(?iu){header}"), HEADER_LINE_NO).otherwise(F.raise_error(complaint))
     return text.select(
-        _file_name(),
-        F.when(matches(F.col("value"), f"(?iu){header}"), HEADER_LINE_NO).alias("line_no"),
-        F.col("value").alias("line_text"),
+        _file_name().alias("file_name"),
+        F.when(matches(line, f"(?iu){shuffled_header}"), line_no).alias("line_no"),
+        line.alias("line_text"),
     )
 
 
@@ -52,7 +56,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     lines = checkpoint(
         spark.read.text(path).select(
             "_metadata.file_path",
-            _file_name(),
+            _file_name().alias("file_name"),
             "_metadata.file_block_start",
             F.monotonically_increasing_id().alias("read_order"),
             F.col("value").alias("line_text"),
@@ -71,4 +75,4 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _file_name() -> Column:
     # Spark reports the name as part of a URI, in which a plus is a plus and not a space.
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))

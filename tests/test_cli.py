@@ -8,7 +8,7 @@ import pytest
 from tallyfit.catalog import TABLE_JOBS
 from tallyfit.cli import main
 from tallyfit.plans import bid_reports_sql, deliveries_sql, housing_study_sql, typed_text_sql
-from tallyfit.sources.csv_load import DELIVERY, loaded_rows, quarantined_lines
+from tallyfit.sources.csv_load import DELIVERY, loaded_rows
 from tallyfit.sources.tables import AUCTION_CSV
 from tests import awkward_tables, brute_force
 from tests.helpers import assert_matches_sql, assert_same_rows, query
@@ -87,7 +87,7 @@ def test_any_csv_file_loads_under_inferred_types(inbox, out):
     assert_same_rows(loaded, [(1, 2.0, None), (3_000_000_000, 2.5, "a, b")])
 
 
-def test_ingest_takes_each_arriving_file_once_however_old(inbox, out):
+def test_ingest_takes_each_arriving_file_once_however_old(inbox, out, capsys):
     header = ",".join(AUCTION_CSV.fields)
     for name, modified in (("first file.csv", 1.7e9), ("second+100%.csv", 1.6e9)):
         (inbox / name).write_text(f"{header}\n1,2,ann,1,3,lamp\n1,2,ann,1,3,lamp\ncut\n")
@@ -95,4 +95,4 @@ def test_ingest_takes_each_arriving_file_once_however_old(inbox, out):
         main(["ingest", "auction", "--input", str(inbox), "--output", out.path])
     loaded = loaded_rows(out.read(DELIVERY), AUCTION_CSV).groupBy("file_name").count()
     assert_same_rows(loaded, [("first file.csv", 2), ("second+100%.csv", 2)])
-    assert quarantined_lines(out.read(DELIVERY)).count() == 2
+    assert capsys.readouterr().out.endswith("2 of 6 data lines were quarantined\n    field_count: 2\n")

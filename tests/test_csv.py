@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tallyfit.plans import deliveries
@@ -164,6 +165,14 @@ def test_headers_are_recognised_without_numbering(spark, tmp_path, files):
     assert_same_rows(data_lines(lines).select("file_name", "line_text"), expected)
 
 
+def test_a_file_with_its_fields_in_another_order_is_not_loaded(spark, tmp_path, out):
+    (tmp_path / "swapped.csv").write_text("price,bid\n99,5\n")
+    layout = CsvLayout({"bid": "double", "price": "double"})
+    with pytest.raises(SparkRuntimeException, match="swapped.csv lists its fields in another order"):
+        load_csv(read_lines(spark, str(tmp_path / "swapped.csv"), layout.fields), layout, out)
+    assert not out.finished(DELIVERY)
+
+
 def test_unknown_field_types_are_refused():
     with pytest.raises(ValueError, match="date"):
         CsvLayout({"day": "date"})
