@@ -7,6 +7,9 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Keeps a small table on a large cluster from being ground into thousands of tiny files.
+MAX_FAN_OUT = 16
+
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run the actions at once, so that one's last tasks don't leave the cluster idle, and return their results."""
@@ -16,9 +19,10 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 
 def fan_out(df: DataFrame, min_tasks: int = 1) -> DataFrame:
-    """The table in at least as many partitions as there are cores, for a step that is costly per row.
+    """Spread a table over idle cores, and over at least ``min_tasks`` tasks, for a step that is costly per row.
 
-    A table that already has enough partitions, as any large one does, is not shuffled.
+    A table that already has enough partitions is not shuffled.
     """
-    n_tasks = max(df.sparkSession.sparkContext.defaultParallelism, min_tasks)
-    return df.repartition(n_tasks) if df.rdd.getNumPartitions() < n_tasks else df
+    n_partitions = df.rdd.getNumPartitions()
+    n_tasks = max(min(df.sparkSession.sparkContext.defaultParallelism, MAX_FAN_OUT * n_partitions), min_tasks)
+    return df.repartition(n_tasks) if n_partitions < n_tasks else df

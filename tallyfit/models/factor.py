@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfit.models.design import FitError
+
 # A column counts as a combination of others if they explain all of its length but this share.
 DEPENDENCE_TOLERANCE = 1e-10
 # How many tasks' triangles are merged in one place.
@@ -151,7 +153,10 @@ def factorise_groups(df: DataFrame, cells: Column, group: Column) -> dict[int, F
         n_tasks = math.ceil(n_tasks / FAN_IN)
         # A triangle travels whole, since a task that is run again may describe its rows by a different one.
         triangles = triangles.repartition(n_tasks, F.spark_partition_id()).mapInArrow(_compress, _SCHEMA)
-    return _fold(triangles.toArrow().to_batches())
+    factors = _fold(triangles.toArrow().to_batches())
+    if not all(np.isfinite(factor.triangle).all() for factor in factors.values()):
+        raise FitError("the table holds infinite values")
+    return factors
 
 
 def _fold(batches: Iterable[pa.RecordBatch]) -> dict[int, Factor]:

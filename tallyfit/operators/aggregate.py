@@ -55,9 +55,10 @@ def column_sums(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return per_column(df, columns, col_sum=F.sum)
 
 
-def append_totals(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The table plus one row with the sums of the columns, told apart by a first column ``is_total``."""
-    totals = df.agg(F.lit(True).alias("is_total"), *(F.sum(present(df, name)).alias(name) for name in columns))
+def append_totals(df: DataFrame, sums: DataFrame) -> DataFrame:
+    """The table plus one row that holds its ``column_sums``, told apart by a first column ``is_total``."""
+    cells = (F.lit(total).cast(sums.schema["col_sum"].dataType).alias(name) for name, total in sums.collect())
+    totals = df.sparkSession.range(1, numPartitions=1).select(F.lit(True).alias("is_total"), *cells)
     return df.select(F.lit(False).alias("is_total"), "*").unionByName(totals, allowMissingColumns=True)
 
 

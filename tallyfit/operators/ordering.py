@@ -69,7 +69,10 @@ def running_counts(df: DataFrame, order: Order, counts: Mapping[str, str]) -> Da
     for slot, (name, count) in enumerate(counts.items()):
         added[name] = F.col("_starts")[slot] + F.coalesce(F.sum(quoted(count)).over(so_far), F.lit(0))
         added[f"{name}_total"] = F.lit(totals[slot]).cast("bigint")
-    return _attach(ranges, starts, "_starts array<bigint>").withColumns(added).drop("_range", "_place", "_starts")
+    # Left to itself, the window would hash several ranges into one task and leave other tasks empty.
+    one_range_each = ranges.repartitionById(starts[-1][0] + 1 if starts else 1, "_range")
+    counted = _attach(one_range_each, starts, "_starts array<bigint>").withColumns(added)
+    return counted.drop("_range", "_place", "_starts")
 
 
 def _sorted_ranges(df: DataFrame, order: Order) -> DataFrame:

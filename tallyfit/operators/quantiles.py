@@ -4,6 +4,8 @@ One pass counts every column's values in logarithmic buckets, which tells the bu
 position. Each further pass cuts only those buckets into thousands of narrower ones, until the position is at the
 edge of a bucket or among equal values. Measured data takes two passes and arbitrary doubles about five at most.
 Only bucket counts leave a task, and their number does not depend on the number of rows.
+
+Values are compared as doubles, so integers beyond 2**53 lose their last digits.
 """
 
 import math

@@ -34,6 +34,8 @@ def stack_cells(df: DataFrame, cells: Iterable[Column]) -> DataFrame:
 def aggregate_rows(df: DataFrame, names: Sequence[str], rows: Iterable[Sequence]) -> DataFrame:
     """Lay out whole-table aggregates and constants as a table with the given column names, in a single scan."""
     structs = [F.struct(*map(F.lit, row)) for row in rows]
+    if not structs:
+        raise ValueError("there are no columns to summarise")
     return df.agg(F.array(*structs).alias("rows")).select(F.inline("rows")).toDF(*names)
 
 

@@ -4,7 +4,7 @@ Rows are first counted per score, so tied scores move together and a very common
 whose score or class is missing are left out.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import present
@@ -47,28 +47,39 @@ def gains_table(df: DataFrame, score: str, is_yes: Column, n_bands: int = 10) ->
     ``yes_captured`` and ``no_captured`` are the shares of each class in this band or a higher one, and ``lift`` is
     the band's Yes rate over the overall one. Tied scores stay in one band, so a band may be absent.
     """
-    n_rows = F.col("yes_total") + F.col("no_total")
-    n_higher = n_rows - F.col("yes") - F.col("no")
-    size = F.sum(F.col("yes_here") + F.col("no_here"))
-    captured = {
-        name: F.try_divide(F.max(F.col(f"{name}_total") - F.col(name) + F.col(f"{name}_here")), F.max(f"{name}_total"))
-        for name in ("yes", "no")
-    }
-    return (
-        _score_curve(df, score, is_yes)
-        .groupBy((F.floor(n_higher * n_bands / n_rows) + 1).cast("int").alias("band"))
-        .agg(
-            F.min("score").alias("min_score"),
-            F.max("score").alias("max_score"),
-            size.alias("n_rows"),
-            F.sum("yes_here").alias("n_yes"),
-            captured["yes"].alias("yes_captured"),
-            captured["no"].alias("no_captured"),
-            F.try_divide(F.sum("yes_here") / size, F.max(F.col("yes_total") / n_rows)).alias("lift"),
-        )
+
+    def captured(side: str) -> Column:
+        total, below = F.col(f"{side}_total"), F.col(side) - F.col(f"{side}_here")
+        return F.max(F.try_divide(total - below, total)).alias(f"{side}_captured")
+
+    n_rows, n_yes = F.sum("n_here"), F.sum("yes_here")
+    return _bands(df, score, is_yes, n_bands).agg(
+        F.min("score").alias("min_score"),
+        F.max("score").alias("max_score"),
+        n_rows.alias("n_rows"),
+        n_yes.alias("n_yes"),
+        captured("yes"),
+        captured("no"),
+        F.try_divide(n_yes / n_rows, F.max(F.col("yes_total") / F.col("n_total"))).alias("lift"),
+    )
+
+
+def calibration_table(df: DataFrame, probability: str, is_yes: Column, n_bands: int = 10) -> DataFrame:
+    """The bands of ``gains_table``, with ``n_yes`` beside the ``expected_yes`` that the probabilities promise."""
+    return _bands(df, probability, is_yes, n_bands).agg(
+        F.sum("n_here").alias("n_rows"),
+        F.sum("yes_here").alias("n_yes"),
+        F.sum(F.col("n_here") * F.col("score")).alias("expected_yes"),
     )
 
 
+def _bands(df: DataFrame, score: str, is_yes: Column, n_bands: int) -> GroupedData:
+    sizes = {"n_here": F.col("yes_here") + F.col("no_here"), "n_total": F.col("yes_total") + F.col("no_total")}
+    n_higher = F.col("n_total") - F.col("yes") - F.col("no")
+    band = (F.floor(n_higher * n_bands / F.col("n_total")) + 1).cast("int")
+    return _score_curve(df, score, is_yes).withColumns(sizes).groupBy(band.alias("band"))
+
+
 def _class_sizes() -> tuple[Column, Column]:
     return F.coalesce(F.sum("yes_here"), F.lit(0)), F.coalesce(F.sum("no_here"), F.lit(0))
 

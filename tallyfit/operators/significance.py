@@ -38,6 +38,18 @@ def chi_square(df: DataFrame, first: str, second: str) -> DataFrame:
     )
 
 
+def hosmer_lemeshow(calibration: DataFrame) -> DataFrame:
+    """Whether a logistic model's ``calibration_table`` on its own training rows is further off than chance explains."""
+    n_rows, expected = F.col("n_rows"), F.col("expected_yes")
+    misfit = F.try_divide((F.col("n_yes") - expected) ** 2, expected * (1 - expected / n_rows))
+    dof = F.greatest(F.count("*") - 2, F.lit(0))
+    return calibration.agg(
+        F.coalesce(F.sum(n_rows), F.lit(0)).alias("n_rows"),
+        F.when(dof > 0, F.sum(misfit)).alias("statistic"),
+        dof.cast("int").alias("dof"),
+    ).withColumn("p_value", chi_square_p_value(F.col("statistic"), F.col("dof")))
+
+
 def welch_t(df: DataFrame, columns: Sequence[str], is_positive: Column) -> DataFrame:
     """Per column, Welch's two-sided test of the positive rows' mean minus the negative rows' mean.
 

@@ -24,8 +24,8 @@ def column_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 def flower_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The measurements with a sum for every row and one extra row of column sums, which are also stored."""
     flowers = nan_to_null(read_table(spark, data_dir, "flowers").select("flower_id", *MEASUREMENTS), MEASUREMENTS)
-    Folder.at(spark, output_dir).write("column_sums", column_sums(flowers, MEASUREMENTS))
-    return append_totals(flowers, MEASUREMENTS).withColumn("row_sum", row_sum(map(F.col, MEASUREMENTS)))
+    sums = Folder.at(spark, output_dir).write("column_sums", column_sums(flowers, MEASUREMENTS))
+    return append_totals(flowers, sums).withColumn("row_sum", row_sum(map(F.col, MEASUREMENTS)))
 
 
 def custom_partition_map(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ from tallyfit.operators.impute import median_fills
 from tallyfit.operators.metrics import classification_summary
 from tallyfit.operators.missing import placeholders_to_null
 from tallyfit.operators.sampling import train_and_test
-from tallyfit.operators.separation import ks_distance
-from tallyfit.operators.significance import welch_t, with_rounded_p_value
+from tallyfit.operators.separation import calibration_table, ks_distance
+from tallyfit.operators.significance import hosmer_lemeshow, welch_t, with_rounded_p_value
 from tallyfit.sources.local import local_table
 from tallyfit.sources.storage import Folder
 from tallyfit.sources.tables import read_table
@@ -39,6 +39,14 @@ def patient_logistic_regression(spark: SparkSession, data_dir: str, output_dir:
     return model.coefficient_table(spark).withColumn("n_rows", F.lit(model.n_rows).cast("bigint"))
 
 
+def hosmer_lemeshow_test(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Whether the logistic model's risks can be taken at face value; stores observed and expected cases by decile."""
+    screenings = _usable(read_table(spark, data_dir, "patients"))
+    risks = LogisticModel.fit(screenings, OUTCOME_FORMULA).predict(screenings)
+    calibration = calibration_table(risks, "probability", F.col("outcome") == 1)
+    return with_rounded_p_value(hosmer_lemeshow(Folder.at(spark, output_dir).write("calibration", calibration)))
+
+
 def patient_classification(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save a forest that predicts diabetes, with its fill values and metrics, and return the scored test patients."""
     return run_classification(read_table(spark, data_dir, "patients"), Folder.at(spark, output_dir))

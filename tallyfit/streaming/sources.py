@@ -14,8 +14,8 @@ from tallyfit.sources.tables import read_table, table_path
 FILES_PER_BATCH = 1_000
 REPLAY_BATCHES = 3
 
-_REPLAY_FILES = "replayed"
-_MAX_ROWS_PER_REPLAY_FILE = 200_000
+_REPLAY_COPY = "replayed"
+_MAX_ROWS_PER_COPIED_FILE = 200_000
 
 
 def arriving_rows(
@@ -32,20 +32,20 @@ def arriving_lines(
     return as_lines(_reader(spark, files_per_batch).text(path), layout.fields)
 
 
-def replay_table(data_dir: str, name: str, out: Folder, n_batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of about ``n_batches`` batches, to catch a streaming job up on history.
+def replay_table(data_dir: str, name: str, out: Folder) -> DataFrame:
+    """A stored table as a stream of several batches of bounded size, to catch a streaming job up on history.
 
-    A batch is made of whole files, so a table with too few is first cut into more. That happens once per output
-    folder, and a restarted job therefore meets the same files again.
+    A batch is made of whole files, so a table with too few is copied into more. That happens once per output folder,
+    and a restarted job therefore meets the same files again.
     """
     table, path = read_table(out.spark, data_dir, name), table_path(data_dir, name)
-    if len(table.inputFiles()) < max(n_batches, 2):
-        path = out.path_of(_REPLAY_FILES)
-        if not out.finished(_REPLAY_FILES):
-            rows_per_file = min(math.ceil(table.count() / n_batches), _MAX_ROWS_PER_REPLAY_FILE)
-            table.write.save(path, "parquet", "overwrite", maxRecordsPerFile=rows_per_file)
-        table = out.read(_REPLAY_FILES, table.schema)
-    return arriving_rows(out.spark, path, table.schema, math.ceil(len(table.inputFiles()) / n_batches))
+    if len(table.inputFiles()) < REPLAY_BATCHES and not out.finished(_REPLAY_COPY):
+        rows_per_file = min(math.ceil(table.count() / REPLAY_BATCHES), _MAX_ROWS_PER_COPIED_FILE)
+        table.write.save(out.path_of(_REPLAY_COPY), "parquet", "overwrite", maxRecordsPerFile=rows_per_file)
+    if out.finished(_REPLAY_COPY):
+        table, path = out.read(_REPLAY_COPY, table.schema), out.path_of(_REPLAY_COPY)
+    files_per_batch = min(math.ceil(len(table.inputFiles()) / REPLAY_BATCHES), FILES_PER_BATCH)
+    return arriving_rows(out.spark, path, table.schema, files_per_batch)
 
 
 def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:

@@ -5,7 +5,7 @@ from math import nan
 import pytest
 from pyspark.sql import functions as F
 
-from tallyfit.operators.aggregate import append_totals, spread, subtotals
+from tallyfit.operators.aggregate import append_totals, column_sums, spread, subtotals
 from tallyfit.operators.metrics import classification_summary, regression_summary, with_confusion_flags, with_residuals
 from tallyfit.operators.reshape import pick_columns
 from tallyfit.operators.separation import area_under_roc, ks_distance
@@ -33,7 +33,7 @@ def test_grain_tells_a_subtotal_from_a_null_key(table):
 
 def test_one_totals_row_whatever_the_partitions(table):
     rows = table("id int, x double", (1, 1.5), (2, nan), (3, 2.0)).repartition(3)
-    assert_same_rows(append_totals(rows, ["x"]).where("is_total"), [(True, None, 3.5)])
+    assert_same_rows(append_totals(rows, column_sums(rows, ["x"])).where("is_total"), [(True, None, 3.5)])
 
 
 def test_one_value_has_no_variance(table):

@@ -122,6 +122,11 @@ def test_too_few_rows_give_nulls_or_a_clear_error(spark, table, n_rows):
         model.require_identifiable()
 
 
+def test_an_infinite_value_is_refused(table):
+    with pytest.raises(FitError, match="infinite"):
+        LinearModel.fit(table.withColumn("a", F.when(F.col("id") == 5, math.inf).otherwise(F.col("a"))), "y ~ a")
+
+
 def test_a_row_with_a_level_of_its_own_has_full_leverage_and_no_distance(table):
     rows = table.withColumn("kind", F.when(F.col("id") == 5, "alone").otherwise(F.col("kind")))
     result = with_cooks_distance(rows, LinearModel.fit(rows, "y ~ a + kind")).toPandas()

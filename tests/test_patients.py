@@ -41,6 +41,18 @@ def test_logistic_regression(spark, data_dir, screenings, out):
     assert report.converged and 1 < report.n_iterations < 15
 
 
+def test_hosmer_lemeshow_test(spark, data_dir, screenings, out):
+    rows = screenings.dropna()
+    matrix = brute_force.design_matrix(rows, PREDICTORS)
+    risk = 1 / (1 + np.exp(-(matrix * brute_force.logistic(matrix, rows.outcome)[0]).sum(axis=1)))
+    band = (10 * (risk.rank(ascending=False, method="min") - 1) // len(rows) + 1).astype(int)
+    size, observed, expected = band.groupby(band).size(), rows.outcome.groupby(band).sum(), risk.groupby(band).sum()
+    statistic = ((observed - expected) ** 2 / expected + (observed - expected) ** 2 / (size - expected)).sum()
+    result = patients.hosmer_lemeshow_test(spark, data_dir, out.path)
+    assert_same_rows(result, [(len(rows), statistic, 8, brute_force.chi_square_tail(statistic, 8))], absolute=6e-7)
+    assert_same_rows(out.read("calibration"), zip(size.index, size, observed, expected))
+
+
 def test_classifier_learns_from_training_rows_only(spark, data_dir, screenings, out):
     trains = brute_force.is_training(screenings.patient_id)
     scored = patients.patient_classification(spark, data_dir, out.path).toPandas()
