@@ -24,6 +24,11 @@ def present(df: DataFrame, name: str) -> Column:
     return column(name)
 
 
+def lookup(values: Iterable, position: Column | str) -> Column:
+    """The one of a few constants that stands at a row's position, counted from 0."""
+    return F.get(F.lit(list(values)), position)
+
+
 def kind_of(data_type: DataType) -> str:
     """``numeric``, ``text`` or ``other``. Dates and booleans are ``other``, so they are never averaged."""
     if isinstance(data_type, NumericType):

@@ -1,6 +1,8 @@
 """Which rows and which terms make a linear model fragile."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import column
@@ -58,6 +60,18 @@ def refit_without_influential(df: DataFrame, model: LinearModel) -> LinearModel:
     return LinearModel(design, factors.get(0, Factor.empty(len(model.terms) + 1)).regress())
 
 
+def coefficient_shifts(spark: SparkSession, before: LinearModel, after: LinearModel) -> DataFrame:
+    """Each term's estimate in two fits of the same terms, and the fits' sizes. A fit that is not unique gives nulls."""
+
+    def estimates(model: LinearModel) -> Sequence[float | None]:
+        return model.solution.coefficients if model.solution.is_unique else [None] * len(model.terms)
+
+    sizes = (before.solution.n_rows, after.solution.n_rows)
+    rows = [(*shift, *sizes) for shift in zip(before.terms, estimates(before), estimates(after))]
+    schema = "term string, estimate_before double, estimate_after double, n_before bigint, n_after bigint"
+    return local_table(spark, rows, schema)
+
+
 def inflation_factors(df: DataFrame, formula: str) -> DataFrame:
     """Per ``term``, the ``r_squared`` with which the other terms predict it, and its variance inflation ``vif``.
 

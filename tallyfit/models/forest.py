@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.concurrency import fan_out
-from tallyfit.functions.columns import column, quoted
+from tallyfit.functions.columns import column, lookup, quoted
 from tallyfit.models.design import Design, FitError
 from tallyfit.operators.metrics import Label
 from tallyfit.operators.sampling import DEFAULT_SEED
@@ -90,7 +90,7 @@ class Forest:
             added["score"] = vector_to_array(F.col("_chances"))[self.classes.index(score_for)]
         elif score_for is not None:
             added["score"] = F.lit(0.0)
-        added["prediction"] = F.get(F.lit(list(self.classes)), prediction.cast("int")) if self.classes else prediction
+        added["prediction"] = lookup(self.classes, prediction.cast("int")) if self.classes else prediction
         scored = self.trees.transform(df.select("*", _features(self.design)))
         return scored.withColumns(added).drop("_features", "_prediction", "_chances", "_votes")
 

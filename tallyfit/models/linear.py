@@ -93,7 +93,9 @@ class LinearModel:
         )
 
     def save(self, folder: Folder) -> None:
-        """Write the levels, the coefficients and all that the summaries need as a JSON document."""
+        """Write both summary tables for people to read, then the levels and the solution as a JSON document."""
+        spark = folder.spark
+        folder.write_all(coefficients=self.coefficient_table(spark), goodness_of_fit=self.goodness_of_fit(spark))
         folder.write_manifest(asdict(self))
 
     @classmethod

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.functions.columns import column, present, quoted
+from tallyfit.functions.columns import column, lookup, present, quoted
 from tallyfit.functions.numbers import snap_to_zero
 from tallyfit.operators.missing import drop_incomplete
 from tallyfit.operators.ordering import number_rows
 from tallyfit.operators.reshape import per_column
+from tallyfit.sources.local import constants
 
 GRAND_TOTAL = "total"
 ZERO_TOLERANCE = 1e-9
@@ -45,7 +46,7 @@ def subtotals(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFr
         blanks = [F.lit(None).cast(df.schema[key].dataType).alias(key) for key in keys]
         return df.agg(F.lit(GRAND_TOTAL).alias("grain"), *blanks, *aggregates)
     grains = ["_".join(keys[:length]) or GRAND_TOTAL for length in range(len(keys), -1, -1)]
-    grain = F.get(F.lit(grains), F.bit_count(F.grouping_id()))
+    grain = lookup(grains, F.bit_count(F.grouping_id()))
     rolled = df.rollup(*map(quoted, keys)).agg(*aggregates, grain.alias("grain"))
     return rolled.select("grain", *map(quoted, rolled.columns[:-1]))
 
@@ -58,7 +59,7 @@ def column_sums(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def append_totals(df: DataFrame, sums: DataFrame) -> DataFrame:
     """The table plus one row that holds its ``column_sums``, told apart by a first column ``is_total``."""
     cells = (F.lit(total).cast(sums.schema["col_sum"].dataType).alias(name) for name, total in sums.collect())
-    totals = df.sparkSession.range(1, numPartitions=1).select(F.lit(True).alias("is_total"), *cells)
+    totals = constants(df.sparkSession, F.lit(True).alias("is_total"), *cells)
     return df.select(F.lit(False).alias("is_total"), "*").unionByName(totals, allowMissingColumns=True)
 
 

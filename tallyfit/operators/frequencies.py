@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.functions.columns import column, quoted
+from tallyfit.functions.columns import column, lookup, quoted
 from tallyfit.operators.reshape import stack_cells
+from tallyfit.sources.local import constants
 
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -15,7 +16,7 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         stack_cells(df, map(column, columns))
         .groupBy("slot", "value")
         .agg(F.count("*").alias("n_rows"))
-        .select(F.get(F.lit(list(columns)), "slot").alias("column_name"), "value", "n_rows")
+        .select(lookup(columns, "slot").alias("column_name"), "value", "n_rows")
     )
 
 
@@ -24,7 +25,7 @@ def modes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Null never wins, however frequent. A column without values gives null and 0.
     """
-    nothing = df.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(columns))), F.lit(None), F.lit(0))
+    nothing = constants(df.sparkSession, F.explode(F.lit(list(columns))), F.lit(None), F.lit(0))
     best = F.min(F.struct((-F.col("n_rows")).alias("rank"), "value"))
     return (
         value_counts(df, columns)

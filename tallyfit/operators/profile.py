@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.functions.columns import kind_of, numeric_columns, present
+from tallyfit.functions.columns import kind_of, lookup, numeric_columns, present
 from tallyfit.operators.quantiles import exact_quantiles
 from tallyfit.operators.reshape import aggregate_rows, per_column, stack_cells
 from tallyfit.sources.local import local_table
@@ -63,9 +63,10 @@ def histogram(df: DataFrame, columns: Sequence[str], n_bins: int) -> DataFrame:
         width=lambda value: (F.max(value).cast("double") - F.min(value)) / n_bins,
     ).collect()
     value = F.col("value")
-    low = F.get(F.lit([span.low for span in spans]), "slot").cast("double")
-    width = F.get(F.lit([span.width for span in spans]), "slot").cast("double")
+    low = lookup((span.low for span in spans), "slot").cast("double")
+    width = lookup((span.width for span in spans), "slot").cast("double")
 
+    # Dividing only finds the nearest edge. Comparing with that edge decides the bin, free of the division's error.
     nearest_edge = F.coalesce(F.rint(F.try_divide(value - low, width)), F.lit(0.0))
     bin_no = F.when(value <= low + nearest_edge * width + EDGE_TOLERANCE, nearest_edge - 1).otherwise(nearest_edge)
     counts = (
@@ -78,7 +79,7 @@ def histogram(df: DataFrame, columns: Sequence[str], n_bins: int) -> DataFrame:
         local_table(df.sparkSession, bins, "slot int, bin_no int")
         .join(counts, ["slot", "bin_no"], "left")
         .select(
-            F.get(F.lit(list(columns)), "slot").alias("column_name"),
+            lookup(columns, "slot").alias("column_name"),
             "bin_no",
             (low + (F.col("bin_no") + 0.5) * width).alias("centre"),
             F.coalesce("count", F.lit(0)).alias("n_values"),

@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.functions.columns import present, quoted
+from tallyfit.functions.columns import lookup, present, quoted
 from tallyfit.operators.reshape import stack_cells
 
 DEFAULT_RELATIVE_ERROR = 1e-4
@@ -70,12 +70,15 @@ class _Bucket(NamedTuple):
     last: int
 
     def value_at(self, position: int, slack: float) -> float | None:
+        """A value known to lie within ``slack`` places of the position, or None if the bucket must be cut first."""
         if self.low == self.high or position - self.first <= slack:
             return self.low
         return self.high if self.last - position <= slack else None
 
 
 class _Count(NamedTuple):
+    """What a pass reports about a bucket: its smallest and largest value, and how many it holds."""
+
     low: float
     high: float
     size: int
@@ -142,8 +145,8 @@ def _count_by_magnitude(df: DataFrame, columns: Sequence[str]) -> list[list[_Cou
 
 def _count_within(df: DataFrame, buckets: Sequence[_Bucket]) -> list[list[_Count]]:
     value = F.col("value")
-    low = F.get(F.lit([bucket.low for bucket in buckets]), "slot")
-    high = F.get(F.lit([bucket.high for bucket in buckets]), "slot")
+    low = lookup((bucket.low for bucket in buckets), "slot")
+    high = lookup((bucket.high for bucket in buckets), "slot")
     inside = _values(df, [bucket.column for bucket in buckets]).where(value.between(low, high))
     return _count(inside, len(buckets), F.floor((value - low) / (high - low) * _BUCKETS_PER_CUT))
 

@@ -40,11 +40,10 @@ def assign_split(
     total = sum(weights.values())
     if total <= 0 or min(weights.values()) < 0:
         raise ValueError(f"split weights must be non-negative with a positive sum, not {dict(weights)}")
-    *bounded, (last, _) = zip(weights, accumulate(weights.values()))
-    part = F.lit(last)
-    for name, reached in reversed(bounded):
-        part = F.when(_split_ticket(key, seed) < reached / total * _N_TICKETS, name).otherwise(part)
-    return df.withColumn(SPLIT, part)
+    *names, last_name = weights
+    limits = (reached / total * _N_TICKETS for reached in accumulate(weights.values()))
+    parts = (F.when(_split_ticket(key, seed) < limit, name) for name, limit in zip(names, limits))
+    return df.withColumn(SPLIT, F.coalesce(*parts, F.lit(last_name)))
 
 
 def split_part(df: DataFrame, name: str) -> DataFrame:

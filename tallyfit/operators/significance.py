@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.functions.columns import column, present
+from tallyfit.functions.columns import column, lookup, present
 from tallyfit.functions.distributions import chi_square_p_value, f_p_value, t_p_value
 from tallyfit.operators.aggregate import varies
 from tallyfit.operators.frequencies import crosstab
 from tallyfit.operators.missing import drop_incomplete
+from tallyfit.sources.local import constants
 
 P_VALUE_DECIMALS = 6
 
@@ -61,7 +62,8 @@ def welch_t(df: DataFrame, columns: Sequence[str], is_positive: Column) -> DataF
         for figure in ("n", "mean", "variance")
         for side, is_side in sides.items()
     ]
-    names = df.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(columns))).alias("column_name"))
+    # Listing the names gives a row even to a column without values.
+    names = constants(df.sparkSession, F.explode(F.lit(list(columns))).alias("column_name"))
     moments = _group_moments(df, columns, is_positive).unionByName(names, allowMissingColumns=True)
 
     n_pos, n_neg = F.col("n_pos"), F.col("n_neg")
@@ -121,5 +123,5 @@ def _group_moments(df: DataFrame, columns: Sequence[str], group: Column) -> Data
             F.avg(value).alias("mean"),
             F.when(varies(value), F.var_samp(value)).otherwise(0.0).alias("variance"),
         )
-        .withColumn("column_name", F.get(F.lit(list(columns)), "slot"))
+        .withColumn("column_name", lookup(columns, "slot"))
     )

@@ -8,7 +8,13 @@ from tallyfit.concurrency import concurrently
 from tallyfit.functions.columns import present
 from tallyfit.models.components import PrincipalComponents
 from tallyfit.models.design import Design
-from tallyfit.models.diagnostics import inflation_factors, refit_without_influential, with_cooks_distance, with_leverage
+from tallyfit.models.diagnostics import (
+    coefficient_shifts,
+    inflation_factors,
+    refit_without_influential,
+    with_cooks_distance,
+    with_leverage,
+)
 from tallyfit.models.forest import Forest
 from tallyfit.models.forest_rules import node_table
 from tallyfit.models.linear import LinearModel
@@ -86,13 +92,7 @@ def influence_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric linear model's coefficients with and without the influential tracts; null if not unique."""
     tracts = read_table(spark, data_dir, "housing")
     model = LinearModel.fit(tracts, NUMERIC_VALUE_FORMULA)
-    fits = (model.solution, refit_without_influential(tracts, model).solution)
-    rows = [
-        (term, *(fit.coefficients[position] if fit.is_unique else None for fit in fits), *(fit.n_rows for fit in fits))
-        for position, term in enumerate(model.terms)
-    ]
-    schema = "term string, estimate_before double, estimate_after double, n_before bigint, n_after bigint"
-    return local_table(spark, rows, schema)
+    return coefficient_shifts(spark, model, refit_without_influential(tracts, model))
 
 
 def pca_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +127,8 @@ def forest_tree_rules(spark: SparkSession, data_dir: str, output_dir: str | None
         forests[name].save(out / name)
         return node_table(out / name)
 
-    return stack_tables("model", dict(zip(forests, concurrently(spark, *(partial(explain, name) for name in forests)))))
+    tables = concurrently(spark, *(partial(explain, name) for name in forests))
+    return stack_tables("model", dict(zip(forests, tables)))
 
 
 def _fit_forests(tracts: DataFrame) -> dict[str, Forest]:

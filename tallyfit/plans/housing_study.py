@@ -42,7 +42,7 @@ def run_baseline(lines: DataFrame, out: Folder) -> DataFrame:
     """``housing_fit_mape`` for any table of housing CSV lines."""
     tracts = load_csv(lines, HOUSING_CSV, out).drop("file_name")
     model = LinearModel.fit(tracts, VALUE_FORMULA)
-    out.write_all(coefficients=model.coefficient_table(out.spark), goodness_of_fit=model.goodness_of_fit(out.spark))
+    model.save(out / "model")
     return regression_summary(model.predict(tracts), "medv", "prediction").select(
         tracts.agg(F.count("*")).scalar().alias("n_rows"), F.col("n_rows").alias("n_fitted"), "n_zero_actual", "mape"
     )
@@ -154,11 +154,7 @@ def _with_model_terms(tracts: DataFrame) -> DataFrame:
 def _linear_model(prepared: DataFrame, out: Folder) -> _Assessment:
     model = out.learn("model", LinearModel, lambda: LinearModel.fit(split_part(prepared, TRAIN), VALUE_FORMULA))
     predicted = model.predict(split_part(prepared, TEST)).select("tract_id", "medv", "prediction")
-    scored = out.write_all(
-        coefficients=model.coefficient_table(out.spark),
-        goodness_of_fit=model.goodness_of_fit(out.spark),
-        scored=with_residuals(predicted, "medv", "prediction"),
-    )["scored"]
+    scored = out.write("scored", with_residuals(predicted, "medv", "prediction"))
     errors = regression_summary(scored, "medv", "prediction").withColumn("aic", F.lit(model.aic).cast("double"))
     return _Assessment(scored, _write_metrics(errors, model.solution.n_rows, out))
 

@@ -34,6 +34,7 @@ def welch_t_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_logistic_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How each measurement shifts the log-odds of diabetes among fully measured patients; stores how the fit went."""
     model = LogisticModel.fit(_usable(read_table(spark, data_dir, "patients")), OUTCOME_FORMULA)
+    # A fit that does not converge raises an error, so this one did.
     convergence = local_table(spark, [(model.n_iterations, True)], "n_iterations int, converged boolean")
     Folder.at(spark, output_dir).write("convergence", convergence)
     return model.coefficient_table(spark).withColumn("n_rows", F.lit(model.n_rows).cast("bigint"))

@@ -24,19 +24,19 @@ WHERE amount IS NOT NULL AND NOT isnan(amount)
 GROUP BY measure, category
 """
 
-DELIVERED_TRACTS_VIEW = "delivered_tracts"
+TRACTS_VIEW = "delivered_tracts"
 
 _HOUSING_REPORTS = {
-    "large_lots": "SELECT * FROM delivered_tracts WHERE zn > 5",
-    "low_industry": """
+    "large_lots": f"SELECT * FROM {TRACTS_VIEW} WHERE zn > 5",
+    "low_industry": f"""
         SELECT chas, sum(crim) AS crim_sum, avg(zn) AS zn_avg
-        FROM delivered_tracts
+        FROM {TRACTS_VIEW}
         WHERE indus <= 5
         GROUP BY chas
     """,
-    "joined": """
-        WITH crime AS (SELECT chas, sum(crim) AS crim_sum FROM delivered_tracts GROUP BY chas),
-             zoning AS (SELECT chas, avg(zn) AS zn_avg FROM delivered_tracts GROUP BY chas)
+    "joined": f"""
+        WITH crime AS (SELECT chas, sum(crim) AS crim_sum FROM {TRACTS_VIEW} GROUP BY chas),
+             zoning AS (SELECT chas, avg(zn) AS zn_avg FROM {TRACTS_VIEW} GROUP BY chas)
         SELECT chas, crim_sum, zn_avg FROM crime LEFT JOIN zoning USING (chas)
     """,
 }
@@ -65,6 +65,6 @@ def housing_sql_report(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def run_sql_report(lines: DataFrame, out: Folder) -> DataFrame:
     """``housing_sql_report`` for any table of housing CSV lines."""
-    load_csv(lines, HOUSING_CSV, out).drop("file_name").createOrReplaceTempView(DELIVERED_TRACTS_VIEW)
+    load_csv(lines, HOUSING_CSV, out).drop("file_name").createOrReplaceTempView(TRACTS_VIEW)
     stored = out.write_all(**{name: out.spark.sql(statement) for name, statement in _HOUSING_REPORTS.items()})
     return stack_tables("report", {name: stored[name] for name in ("low_industry", "joined")})

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.concurrency import fan_out
-from tallyfit.functions.columns import quoted
+from tallyfit.functions.columns import lookup, quoted
 from tallyfit.functions.numbers import DECIMAL_NUMBER, INT32_RANGE, WHOLE_NUMBER
 from tallyfit.functions.text import matches
 from tallyfit.sources.csv_layout import CsvLayout
 from tallyfit.sources.csv_lines import data_lines
+from tallyfit.sources.local import constants
 from tallyfit.sources.storage import Folder
 
 DELIVERY = "delivery"
@@ -73,7 +74,7 @@ def infer_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     as_text = CsvLayout(dict.fromkeys(names, "string"))
     text = F.col("line_text")
     # A line of nulls changes no figure, but gives every field its row when the delivery is empty.
-    blank = lines.sparkSession.range(1, numPartitions=1).select(F.lit(",".join(['""'] * len(names))))
+    blank = constants(lines.sparkSession, F.lit(",".join(['""'] * len(names))))
     return (
         fan_out(data_lines(lines).select(text))
         .where(as_text.has_all_fields(text))
@@ -84,8 +85,8 @@ def infer_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
         .agg(F.max(_type_rank(F.col("value"))).alias("rank"), F.count("value").alias("n_values"))
         .select(
             (F.col("slot") + 1).alias("column_no"),
-            F.get(F.lit(list(names)), "slot").alias("column_name"),
-            F.coalesce(F.get(F.lit(list(_TYPES_NARROWEST_FIRST)), "rank"), F.lit("string")).alias("inferred_type"),
+            lookup(names, "slot").alias("column_name"),
+            F.coalesce(lookup(_TYPES_NARROWEST_FIRST, "rank"), F.lit("string")).alias("inferred_type"),
             "n_values",
         )
     )

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,11 @@ def local_table(
     return df
 
 
+def constants(spark: SparkSession, *expressions: Column) -> DataFrame:
+    """Expressions selected from no table, as SQL does without a ``FROM``."""
+    return spark.range(1, numPartitions=1).select(*expressions)
+
+
 def to_arrow(rows: Iterable[Sequence] | pd.DataFrame, schema: pa.Schema) -> pa.Table:
     """Tuples (by position) or a pandas frame (by name) as an Arrow table; raises ``ValueError`` on a misfit."""
     if isinstance(rows, pd.DataFrame):

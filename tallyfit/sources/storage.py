@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyfit.concurrency import concurrently
+from tallyfit.sources.local import constants
 
 _SUCCESS_MARKER = "_SUCCESS"
 _MANIFEST = "manifest"
@@ -117,8 +118,7 @@ class Folder:
 
     def write_manifest(self, content: dict) -> None:
         """Describe what this folder holds in a JSON document."""
-        document = self.spark.range(1, numPartitions=1).select(F.lit(json.dumps(content)))
-        document.write.mode("overwrite").text(self.path_of(_MANIFEST))
+        constants(self.spark, F.lit(json.dumps(content))).write.mode("overwrite").text(self.path_of(_MANIFEST))
 
     def learn(self, name: str, kind: type[Learned], fit: Callable[[], Learned]) -> Learned:
         """Fit something, save it under the name and return the copy loaded from there."""

@@ -205,3 +205,17 @@ ROWS = {
     "flowers": _flowers(random.Random(8)),
     "geyser_log": [(1.5, 44.0), (1.5, 44.0), (None, NAN)],
 }
+
+# Tables of one row, one class, and columns that are constant or hold no value at all.
+_BARREN_TRACTS = [
+    (n, 0.1, NAN if n % 2 else None, 5.0 if n == 1001 else None, None, 0.5, 6.0, 1.0, 4.0, n % 3, 7, n % 3 - 1.0, 9.0)
+    + (20.0, None)
+    for n in range(1000, 1012)
+]
+BARREN_ROWS = ROWS | {
+    "auction_bids": [(1, None, NAN, None, 2.5, None, None, None)],
+    "housing": _BARREN_TRACTS,
+    "housing_csv": _csv_lines(HOUSING_CSV, _BARREN_TRACTS, []),
+    "appraisals": [(1, 1, None, 0.0, 3.0, "No", None)],
+    "flowers": [(1, 2.0, NAN, None, 0.0, None)],
+}

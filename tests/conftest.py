@@ -43,6 +43,11 @@ def awkward_dir(tmp_path_factory):
     return awkward_tables.write(tmp_path_factory.mktemp("awkward"), awkward_tables.ROWS)
 
 
+@pytest.fixture(scope="session")
+def barren_dir(tmp_path_factory):
+    return awkward_tables.write(tmp_path_factory.mktemp("barren"), awkward_tables.BARREN_ROWS)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return awkward_tables.write(tmp_path_factory.mktemp("empty"), dict.fromkeys(awkward_tables.ROWS, []))

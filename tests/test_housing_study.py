@@ -52,7 +52,7 @@ def test_baseline_percentage_error(spark, data_dir, out):
     misses = ((complete.medv - least_squares(matrix, complete.medv).fitted) / complete.medv)[complete.medv != 0]
     expected = (len(tracts), len(complete), len(complete) - len(misses), misses.abs().mean())
     assert_same_rows(housing_study.housing_fit_mape(spark, data_dir, out.path), [expected])
-    assert out.read("coefficients").count() == len(matrix.columns)
+    assert (out / "model").read("coefficients").count() == len(matrix.columns)
 
 
 def test_linear_model(spark, data_dir, split, out):

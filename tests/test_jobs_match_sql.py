@@ -15,6 +15,26 @@ def sql_for(name):
 
 
 JOBS_WITH_SQL = [name for name in TABLE_JOBS if sql_for(name)]
+JOBS_THAT_LEARN_OR_DIVIDE = [
+    "classification_metrics",
+    "clean_test_from_train",
+    "column_histograms",
+    "column_modes",
+    "decile_gains",
+    "exact_medians",
+    "flower_totals",
+    "formula_features",
+    "housing_prepare",
+    "impute_mean_mode",
+    "ks_statistic",
+    "mask_outliers",
+    "openbid_stats",
+    "regression_metrics",
+    "roc_auc",
+    "summary_quartiles",
+    "summary_stats",
+    "top_bidders",
+]
 
 
 @pytest.mark.parametrize("name", JOBS_WITH_SQL)
@@ -25,3 +45,8 @@ def test_job_matches_its_sql(spark, data_dir, name):
 @pytest.mark.parametrize("name", JOBS_WITH_SQL)
 def test_job_matches_its_sql_on_empty_tables(spark, empty_dir, name):
     assert_matches_sql(TABLE_JOBS[name](spark, empty_dir), empty_dir, sql_for(name))
+
+
+@pytest.mark.parametrize("name", JOBS_THAT_LEARN_OR_DIVIDE)
+def test_job_matches_its_sql_on_constant_and_valueless_columns(spark, barren_dir, name):
+    assert_matches_sql(TABLE_JOBS[name](spark, barren_dir), barren_dir, sql_for(name))

@@ -147,6 +147,7 @@ def test_a_reloaded_linear_model_scores_odd_rows_without_a_label(spark, table, o
     model = LinearModel.fit(table, "exact ~ a + `b.b` + kind")
     model.save(out)
     assert LinearModel.load(out) == model
+    assert_same_rows(out.read("goodness_of_fit"), model.goodness_of_fit(spark))
     rows = [(1, 1.0, 2, "common"), (2, math.nan, 2, "rare"), (3, 1.0, None, "rare")]
     rows += [(4, 1.0, 2, "new"), (5, 1.0, 2, None)]
     scored = LinearModel.load(out).predict(spark.createDataFrame(rows, "id int, a double, `b.b` int, kind string"))

@@ -52,7 +52,7 @@ def test_exploration_reports(spark, data_dir, out):
 
 
 def test_sql_report_replaces_an_older_view_and_stores_the_filtered_rows(spark, awkward_dir, out):
-    spark.range(1).createOrReplaceTempView(views.DELIVERED_TRACTS_VIEW)
+    spark.range(1).createOrReplaceTempView(views.TRACTS_VIEW)
     views.housing_sql_report(spark, awkward_dir, out.path)
     assert_matches_sql(out.read("large_lots"), awkward_dir, f"FROM ({deliveries_sql.HOUSING_CSV_LOAD}) WHERE zn > 5")
 
