@@ -110,7 +110,7 @@ class Forest:
 
     def save(self, folder: Folder) -> None:
         """Write the trees in MLlib's own format, then the names that give them meaning."""
-        self.trees.write().overwrite().save(folder.path_of(TREES))
+        self.trees.write().overwrite().save(folder.claim(TREES))
         folder.write_manifest({"design": asdict(self.design), "classes": self.classes, "n_rows": self.n_rows})
 
     @classmethod

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import column
 
-DEFAULT_SEED = 123
 SPLIT = "split_name"
 TRAIN, TEST = "train", "test"
+# The seed and the shares that every standard job uses.
+DEFAULT_SEED = 123
 TRAIN_TEST_WEIGHTS = {TRAIN: 0.7, TEST: 0.3}
 
 _N_TICKETS = 2**32

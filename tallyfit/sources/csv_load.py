@@ -103,7 +103,7 @@ def _type_rank(value: Column) -> Column:
     whole = value.try_cast("bigint")
     whole_rank = F.when(whole.between(*INT32_RANGE), rank("int")).when(whole.isNotNull(), rank("bigint"))
     return (
-        F.when(matches(value, WHOLE_NUMBER), whole_rank.otherwise(rank("double")))
+        F.when(~value.contains(".") & matches(value, WHOLE_NUMBER), whole_rank.otherwise(rank("double")))
         .when(matches(value, DECIMAL_NUMBER), rank("double"))
         .when(value.isNotNull(), rank("string"))
     )

@@ -3,7 +3,7 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
@@ -17,6 +17,8 @@ from tallyfit.concurrency import concurrently
 from tallyfit.sources.local import constants
 
 _SUCCESS_MARKER = "_SUCCESS"
+# What Spark leaves in a folder that it wrote, or began to write, a table or model to.
+_SPARK_TRACES = "{_SUCCESS,_temporary,part-*,*=*,treesMetadata}"
 _MANIFEST = "manifest"
 
 
@@ -86,11 +88,16 @@ class Folder:
         """The full path of the named output."""
         return f"{self.path}/{name}"
 
+    def claim(self, name: str) -> str:
+        """The path to write the named output to. Refuses one that holds anything but an earlier output."""
+        occupied = self._find(f"{name}/*") or any(entry.isFile() for entry in self._find(name))
+        if occupied and not self._find(f"{name}/{_SPARK_TRACES}"):
+            raise FileExistsError(f"{self.path_of(name)} is not an earlier output and will not be replaced")
+        return self.path_of(name)
+
     def finished(self, pattern: str) -> list[str]:
         """Names of the outputs that match the glob pattern and were written to the end."""
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(self.path_of(pattern), _SUCCESS_MARKER)
-        file_system = markers.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
-        return [status.getPath().getParent().getName() for status in file_system.globStatus(markers) or []]
+        return [marker.getPath().getParent().getName() for marker in self._find(f"{pattern}/{_SUCCESS_MARKER}")]
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """A table that was written here."""
@@ -98,9 +105,10 @@ class Folder:
 
     def write(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store the table as Parquet and return the stored copy, which no longer depends on how it was computed."""
-        if not self._keeps(name):
+        if not (self.resume and self.finished(name)):
+            # A few rows from the caller's memory would otherwise be spread over one file per core.
             writer = (df.coalesce(1) if df.isLocal() else df).write
-            writer.save(self.path_of(name), "parquet", "overwrite", partition_by, partitionOverwriteMode="static")
+            writer.save(self.claim(name), "parquet", "overwrite", partition_by, partitionOverwriteMode="static")
         return self.read(name, df.schema)
 
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
@@ -118,7 +126,7 @@ class Folder:
 
     def write_manifest(self, content: dict) -> None:
         """Describe what this folder holds in a JSON document."""
-        constants(self.spark, F.lit(json.dumps(content))).write.mode("overwrite").text(self.path_of(_MANIFEST))
+        constants(self.spark, F.lit(json.dumps(content))).write.mode("overwrite").text(self.claim(_MANIFEST))
 
     def learn(self, name: str, kind: type[Learned], fit: Callable[[], Learned]) -> Learned:
         """Fit something, save it under the name and return the copy loaded from there."""
@@ -127,5 +135,7 @@ class Folder:
             fit().save(folder)
         return kind.load(folder)
 
-    def _keeps(self, name: str) -> bool:
-        return self.resume and bool(self.finished(name))
+    def _find(self, pattern: str) -> Sequence:
+        """Hadoop's status records for a glob pattern; PySpark has no call of its own that lists files."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path_of(pattern))
+        return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path) or []

@@ -215,7 +215,8 @@ def test_importances_stay_with_their_names_when_one_is_zero(spark, table):
 def test_a_reloaded_forest_predicts_the_same_labels_for_every_row(table, out):
     rows = table.withColumn("size", F.expr("CASE WHEN a > 0.5 THEN 'high' WHEN a < -0.5 THEN 'low' ELSE 'mid' END"))
     forest = Forest.fit_classification(rows.where("id < 200"), "size ~ a + kind", SMALL_FOREST)
-    forest.save(out)
+    for _ in range(2):
+        forest.save(out)
     unseen = rows.where("id >= 200").withColumns({"kind": F.lit("new"), "a": F.when(F.col("id") > 201, F.col("a"))})
     scored = Forest.load(out).predict(unseen, score_for="high")
     assert scored.columns == [*rows.columns, "score", "prediction"]

@@ -47,6 +47,16 @@ def test_writing_replaces_only_the_named_output_and_resuming_keeps_it(spark, out
     assert sorted(out.finished("*")) == ["first", "second"]
 
 
+@pytest.mark.parametrize("own_file", ["delivery", "delivery/june.csv"])
+def test_what_spark_did_not_write_is_never_replaced(spark, out, own_file):
+    path = Path(out.path, own_file)
+    path.parent.mkdir(parents=True)
+    path.write_text("mine")
+    with pytest.raises(FileExistsError, match="not an earlier output"):
+        out.write("delivery", spark.range(1))
+    assert path.read_text() == "mine"
+
+
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_formats_lose_nothing(spark, out, file_format):
     rows = [
