@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyfit.catalog import CSV_JOBS, TABLE_JOBS
 from tallyfit.plans.views import DEFAULT_VIEWS, adhoc_sql
-from tallyfit.sources.csv_load import DELIVERY, STATUS, judge_lines, quarantined_lines
+from tallyfit.sources.csv_load import DELIVERY, STATUS, judge_lines, lines_by_reason
 from tallyfit.sources.storage import Folder
 from tallyfit.sources.tables import AUCTION_CSV, HOUSING_CSV
 from tallyfit.streaming.sinks import append_to
@@ -82,19 +82,20 @@ def _csv(args: argparse.Namespace) -> None:
         CSV_JOBS[args.job](args.input, out).show(truncate=_CELL_WIDTH)
     finally:
         if out.finished(DELIVERY):
-            _report_quarantine(out.read(DELIVERY))
+            _report_quarantine(out)
 
 
 def _ingest(args: argparse.Namespace) -> None:
     out, layout = Folder(_session(), args.output), _LAYOUTS[args.layout]
     judged = judge_lines(arriving_lines(out.spark, args.input, layout), layout)
     append_to(judged, out, DELIVERY, partition_by=STATUS, every=args.every).awaitTermination()
-    _report_quarantine(out.read(DELIVERY, judged.schema))
+    _report_quarantine(out)
 
 
-def _report_quarantine(delivery: DataFrame) -> None:
-    reasons = dict(quarantined_lines(delivery).groupBy("reject_reason").count().collect())
-    print(f"{sum(reasons.values())} of {delivery.count()} data lines were quarantined")
+def _report_quarantine(out: Folder) -> None:
+    reasons = lines_by_reason(out)
+    n_loaded, n_quarantined = reasons.pop(None, 0), sum(reasons.values())
+    print(f"{n_quarantined} of {n_loaded + n_quarantined} data lines were quarantined")
     for reason, n_lines in sorted(reasons.items()):
         print(f"    {reason}: {n_lines}")
 

@@ -4,6 +4,7 @@ A row's fate is a hash of the seed and its key. Unlike with ``DataFrame.sample``
 on row order, on retried tasks or on which other rows exist. Rows that share a key stay together.
 """
 
+import math
 from collections.abc import Hashable, Mapping
 from itertools import accumulate
 
@@ -42,8 +43,8 @@ def assign_split(
     if total <= 0 or min(weights.values()) < 0:
         raise ValueError(f"split weights must be non-negative with a positive sum, not {dict(weights)}")
     *names, last_name = weights
-    limits = (reached / total * _N_TICKETS for reached in accumulate(weights.values()))
-    parts = (F.when(_split_ticket(key, seed) < limit, name) for name, limit in zip(names, limits))
+    ticket, reached = _split_ticket(key, seed), accumulate(weights.values())
+    parts = (F.when(_is_among_lowest(ticket, weight / total), name) for name, weight in zip(names, reached))
     return df.withColumn(SPLIT, F.coalesce(*parts, F.lit(last_name)))
 
 
@@ -60,7 +61,7 @@ def train_and_test(df: DataFrame, key: str, seed: int = DEFAULT_SEED) -> tuple[D
 
 def fold_of(key: str, n_folds: int, seed: int = DEFAULT_SEED) -> Column:
     """A row's cross-validation fold, from 0."""
-    return (_split_ticket(key, seed) % n_folds).cast("int")
+    return (F.conv(_split_ticket(key, seed), 16, 10).cast("bigint") % n_folds).cast("int")
 
 
 def _winning_tickets(fraction: float) -> float:
@@ -72,7 +73,13 @@ def _winning_tickets(fraction: float) -> float:
 def _split_ticket(key: str, seed: int) -> Column:
     """The first eight hex digits of the MD5 of ``<seed>:<key>``, which any other tool can work out again."""
     text = F.concat_ws(":", F.lit(str(seed)), column(key).cast("string"))
-    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
+    return F.substring(F.md5(text), 1, 8)
+
+
+def _is_among_lowest(ticket: Column, share: float) -> Column:
+    # Hex digits sort as the numbers they spell, and comparing them is much cheaper than converting them.
+    limit = math.ceil(share * _N_TICKETS)
+    return ticket < f"{limit:08x}" if limit < _N_TICKETS else F.lit(True)
 
 
 def _sample_ticket(key: str, seed: int) -> Column:

@@ -60,6 +60,11 @@ def load_csv(lines: DataFrame, layout: CsvLayout, out: Folder) -> DataFrame:
     return loaded_rows(out.write(DELIVERY, judge_lines(fan_out(lines), layout), partition_by=STATUS), layout)
 
 
+def lines_by_reason(out: Folder) -> dict[str | None, int]:
+    """How many lines of the stored delivery were quarantined for each reason; None counts the loaded ones."""
+    return dict(out.read(DELIVERY, "reject_reason string").groupBy("reject_reason").count().collect())
+
+
 def rejected_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """The invalid data lines, unchanged, with a ``reason``. Valid lines are not even typed."""
     judged = data_lines(lines).withColumn("reason", layout.reject_reason(F.col("line_text")))

@@ -20,6 +20,5 @@ def read_as(spark: SparkSession, path: str, file_format: str, schema: StructType
 
 def export(df: DataFrame, out: Folder, file_format: str) -> DataFrame:
     """Store the table in one of ``FORMATS``, as an output named after the format, and return the stored copy."""
-    path = out.claim(file_format)
-    df.write.save(path, file_format, mode="overwrite", **_WRITE_OPTIONS.get(file_format, {}))
-    return read_as(out.spark, path, file_format, df.schema)
+    out.store(file_format, df, file_format, **_WRITE_OPTIONS.get(file_format, {}))
+    return read_as(out.spark, out.path_of(file_format), file_format, df.schema)

@@ -20,6 +20,8 @@ _SUCCESS_MARKER = "_SUCCESS"
 # What Spark leaves in a folder that it wrote, or began to write, a table or model to.
 _SPARK_TRACES = "{_SUCCESS,_temporary,part-*,*=*,treesMetadata}"
 _MANIFEST = "manifest"
+# Replacing and resuming rely on these, whatever the cluster's own defaults are.
+_WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -103,12 +105,15 @@ class Folder:
         """A table that was written here."""
         return self.spark.read.load(self.path_of(name), "parquet", schema)
 
+    def store(self, name: str, df: DataFrame, file_format: str = "parquet", **options: object) -> None:
+        """Write the named output in any of Spark's file formats, replacing an earlier one."""
+        df.write.save(self.claim(name), file_format, "overwrite", **_WRITE_OPTIONS, **options)
+
     def write(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store the table as Parquet and return the stored copy, which no longer depends on how it was computed."""
         if not (self.resume and self.finished(name)):
             # A few rows from the caller's memory would otherwise be spread over one file per core.
-            writer = (df.coalesce(1) if df.isLocal() else df).write
-            writer.save(self.claim(name), "parquet", "overwrite", partition_by, partitionOverwriteMode="static")
+            self.store(name, df.coalesce(1) if df.isLocal() else df, partitionBy=partition_by)
         return self.read(name, df.schema)
 
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
@@ -126,7 +131,7 @@ class Folder:
 
     def write_manifest(self, content: dict) -> None:
         """Describe what this folder holds in a JSON document."""
-        constants(self.spark, F.lit(json.dumps(content))).write.mode("overwrite").text(self.claim(_MANIFEST))
+        self.store(_MANIFEST, constants(self.spark, F.lit(json.dumps(content))), "text")
 
     def learn(self, name: str, kind: type[Learned], fit: Callable[[], Learned]) -> Learned:
         """Fit something, save it under the name and return the copy loaded from there."""

@@ -60,22 +60,23 @@ class UpsertTable:
         if batch_id and batch_id % self.snapshot_every == 0:
             newest = changes.withColumn("batch", F.lit(batch_id))
             changes = self._latest(self._history(batch_id - 1).unionByName(newest))
-        changes.write.mode("overwrite").parquet(self._path_of(batch_id))
+        self._folder.store(f"batch={batch_id}", changes)
 
     def read(self) -> DataFrame:
         """The table as of the last batch that was stored completely."""
-        stored = [int(folder.removeprefix("batch=")) for folder in (self.out / self.name).finished("batch=*")]
+        stored = [int(folder.removeprefix("batch=")) for folder in self._folder.finished("batch=*")]
         if not stored:
             return local_table(self.out.spark, [], self.schema.toDDL())
         return self._latest(self._history(max(stored)))
 
-    def _path_of(self, batch_id: int) -> str:
-        return self.out.path_of(f"{self.name}/batch={batch_id}")
+    @property
+    def _folder(self) -> Folder:
+        return self.out / self.name
 
     def _history(self, batch_id: int) -> DataFrame:
         since_snapshot = range(batch_id - batch_id % self.snapshot_every, batch_id + 1)
-        reader = self.out.spark.read.schema(self.schema).option("basePath", self.out.path_of(self.name))
-        return reader.parquet(*map(self._path_of, since_snapshot))
+        reader = self.out.spark.read.schema(self.schema).option("basePath", self._folder.path)
+        return reader.parquet(*(self._folder.path_of(f"batch={number}") for number in since_snapshot))
 
     def _latest(self, history: DataFrame) -> DataFrame:
         values = [F.max_by(quoted(name), "batch").alias(name) for name in self.schema.names if name not in self.keys]

@@ -41,7 +41,7 @@ def replay_table(data_dir: str, name: str, out: Folder) -> DataFrame:
     table, path = read_table(out.spark, data_dir, name), table_path(data_dir, name)
     if len(table.inputFiles()) < REPLAY_BATCHES and not out.finished(_REPLAY_COPY):
         rows_per_file = min(math.ceil(table.count() / REPLAY_BATCHES), _MAX_ROWS_PER_COPIED_FILE)
-        table.write.save(out.claim(_REPLAY_COPY), "parquet", "overwrite", maxRecordsPerFile=rows_per_file)
+        out.store(_REPLAY_COPY, table, maxRecordsPerFile=rows_per_file)
     if out.finished(_REPLAY_COPY):
         table, path = out.read(_REPLAY_COPY, table.schema), out.path_of(_REPLAY_COPY)
     files_per_batch = min(math.ceil(len(table.inputFiles()) / REPLAY_BATCHES), FILES_PER_BATCH)

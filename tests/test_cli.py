@@ -87,6 +87,11 @@ def test_any_csv_file_loads_under_inferred_types(inbox, out):
     assert_same_rows(loaded, [(1, 2.0, None), (3_000_000_000, 2.5, "a, b")])
 
 
+def test_an_empty_delivery_is_reported_as_such(inbox, out, capsys):
+    run_on_csv("housing_csv_load", inbox, out)
+    assert capsys.readouterr().out.endswith("0 of 0 data lines were quarantined\n")
+
+
 def test_ingest_takes_each_arriving_file_once_however_old(inbox, out, capsys):
     header = ",".join(AUCTION_CSV.fields)
     for name, modified in (("first file.csv", 1.7e9), ("second+100%.csv", 1.6e9)):

@@ -37,7 +37,8 @@ def test_a_single_machine_makes_its_own_shared_folder():
     assert Path(session.sparkContext.setCheckpointDir.call_args.args[0]).is_dir()
 
 
-def test_writing_replaces_only_the_named_output_and_resuming_keeps_it(spark, out):
+def test_writing_replaces_only_the_named_output_and_resuming_keeps_it(spark, out, configure):
+    configure("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     out.write_all(first=spark.range(1), second=spark.range(2))
     notes = Path(out.path, "notes.txt")
     notes.write_text("mine")
