@@ -14,6 +14,8 @@ from tallyfit.sources.local import constants
 
 GRAND_TOTAL = "total"
 ZERO_TOLERANCE = 1e-9
+# A list of this many doubles takes over a gigabyte of one task's memory while it is built.
+MAX_LIST_LENGTH = 50_000_000
 
 
 def varies(value: Column) -> Column:
@@ -63,11 +65,23 @@ def append_totals(df: DataFrame, sums: DataFrame) -> DataFrame:
     return df.select(F.lit(False).alias("is_total"), "*").unionByName(totals, allowMissingColumns=True)
 
 
-def sorted_lists(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+def require_small_groups(df: DataFrame, keys: Sequence[str], limit: int, remedy: str) -> None:
+    """Raise ``ValueError`` if a group has more rows than the limit. Call it before gathering groups into tasks."""
+    if df.count() <= limit:
+        return
+    oversized = df.groupBy(*map(quoted, keys)).agg(F.count("*").alias("_size")).where(F.col("_size") > limit).first()
+    if oversized:
+        *key, size = oversized
+        raise ValueError(f"group {tuple(key)} has {size} rows, over the limit of {limit}; {remedy}")
+
+
+def sorted_lists(df: DataFrame, keys: Sequence[str], name: str, max_length: int = MAX_LIST_LENGTH) -> DataFrame:
     """Per group, all present ``values`` of a column in ascending order, and their number ``n_values``.
 
-    A list is a single cell, so it has to fit in one task's memory. ``paged_lists`` has no such limit.
+    A list is a single cell and is never cut short, so a group of over ``max_length`` rows is refused up front
+    instead of exhausting an executor later. ``paged_lists`` has no such limit.
     """
+    require_small_groups(df, keys, max_length, "use paged_lists")
     values = F.sort_array(F.collect_list(present(df, name)))
     lists = df.groupBy(*map(quoted, keys)).agg(values.alias("values"))
     return lists.withColumn("n_values", F.size("values").cast("bigint"))
@@ -76,7 +90,8 @@ def sorted_lists(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
 def paged_lists(df: DataFrame, keys: Sequence[str], name: str, page_size: int) -> DataFrame:
     """The ``values`` that each group has on each page of one long listing, sorted by keys and then by value.
 
-    A group's lists, joined in order of ``page_no``, are its ``sorted_lists`` entry. A group without values has none.
+    A page holds ``page_size`` values. A group's lists, joined in order of ``page_no``, are its ``sorted_lists`` entry;
+    a group without values has none.
     """
     listed = [quoted(key) for key in (*keys, name)]
     listing = number_rows(drop_incomplete(df.select(*listed), [name]), listed)

@@ -11,11 +11,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyfit.functions.columns import column, quoted
+from tallyfit.operators.aggregate import require_small_groups
 from tallyfit.operators.ordering import sort_evenly
 from tallyfit.sources.local import to_arrow
 
@@ -78,7 +78,7 @@ def apply_groups(
 
     if combine is not None:
         return _combine(_map_batches(sort_evenly(df, grouping), run, result), keys, combine)
-    _require_small_groups(df, grouping, max_group_rows)
+    require_small_groups(df, keys, max_group_rows, "pass combine to split it")
     plain = _with_plain_names(df)
     groups = plain.groupBy(*(plain.columns[names.index(key)] for key in keys))
     return groups.applyInArrow(lambda table: run(table.rename_columns(names)), result)
@@ -104,13 +104,6 @@ def _combine(summaries: DataFrame, keys: Sequence[str], combine: Combiners) -> D
     return summaries.groupBy(*map(quoted, keys)).agg(*merged)
 
 
-def _require_small_groups(df: DataFrame, grouping: Sequence[str], limit: int) -> None:
-    oversized = df.groupBy(*grouping).agg(F.count("*").alias("_size")).where(F.col("_size") > limit).first()
-    if oversized:
-        *key, size = oversized
-        raise ValueError(f"group {tuple(key)} has {size} rows, over the limit of {limit}; pass combine to split it")
-
-
 def _to_pandas(table: pa.Table) -> pd.DataFrame:
     # Integer columns with nulls would otherwise become floats, which cannot hold 64-bit ids.
     return table.to_pandas(types_mapper={pa.int64(): pd.Int64Dtype(), pa.int32(): pd.Int32Dtype()}.get)

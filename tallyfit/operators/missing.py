@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FloatType
+from pyspark.sql.types import IntegralType
 
 from tallyfit.functions.columns import numeric_columns, present, quoted, text_columns
 from tallyfit.functions.numbers import row_sum
@@ -48,15 +48,14 @@ def compare_drop_policies(df: DataFrame, columns: Sequence[str], min_values: Map
 def fill_missing(df: DataFrame, fills: Mapping[str, Fill]) -> DataFrame:
     """Give the missing cells of each named column its own fill value; a fill of None leaves them null.
 
-    Unlike ``DataFrame.fillna``, a float widens an integer column to double instead of being cut to fit.
+    Columns keep their types, except that a float widens an integer column to double. ``DataFrame.fillna`` would cut
+    it to fit.
     """
     filled = {}
     for name, fill in fills.items():
         data_type = df.schema[name].dataType
-        value = F.lit(fill)
-        if isinstance(fill, int) or isinstance(data_type, FloatType):
-            value = value.cast(data_type)
-        filled[name] = F.coalesce(present(df, name), value)
+        widens = isinstance(fill, float) and isinstance(data_type, IntegralType)
+        filled[name] = F.coalesce(present(df, name), F.lit(fill) if widens else F.lit(fill).cast(data_type))
     return df.withColumns(filled)
 
 

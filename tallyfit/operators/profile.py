@@ -35,7 +35,7 @@ def summarise(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample standard deviation, minimum and maximum of each numeric column."""
     figures = {"n_values": F.count, "mean": F.avg, "stddev": F.stddev_samp, "minimum": F.min, "maximum": F.max}
     summary = per_column(df, numeric_columns(df, columns), **figures)
-    return summary.withColumns({name: F.col(name).cast("double") for name in ("minimum", "maximum")})
+    return summary.withColumns({name: F.col(name).cast("double") for name in ("mean", "minimum", "maximum")})
 
 
 def quartiles(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

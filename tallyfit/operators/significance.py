@@ -16,7 +16,7 @@ P_VALUE_DECIMALS = 6
 
 
 def with_rounded_p_value(df: DataFrame) -> DataFrame:
-    """The table with ``p_value`` cut to the precision that reports show."""
+    """The table with ``p_value`` rounded to the precision that reports show."""
     return df.withColumn("p_value", F.round("p_value", P_VALUE_DECIMALS))
 
 

@@ -63,7 +63,12 @@ def multi_format_scan(spark: SparkSession, data_dir: str, output_dir: str | None
             F.bit_xor(F.xxhash64(*bids.columns)).alias("checksum"),
         ),
     )
-    fingerprints = totals.groupBy("file_format").agg(F.sum("n_rows"), F.bit_xor("checksum")).collect()
-    if len({row[1:] for row in fingerprints}) > 1 or len(fingerprints) not in (0, len(FORMATS)):
-        raise RuntimeError(f"the stored copies of the bids differ: {fingerprints}")
+    _require_equal_copies(totals)
     return totals.drop("checksum")
+
+
+def _require_equal_copies(totals: DataFrame) -> None:
+    found = totals.groupBy("file_format").agg(F.sum("n_rows"), F.bit_xor("checksum")).collect()
+    fingerprints = dict.fromkeys(FORMATS) | {name: (n_rows, checksum) for name, n_rows, checksum in found}
+    if len(set(fingerprints.values())) > 1:
+        raise RuntimeError(f"the stored copies of the bids differ in row count or checksum: {fingerprints}")

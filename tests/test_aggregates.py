@@ -5,7 +5,7 @@ from math import nan
 import pytest
 from pyspark.sql import functions as F
 
-from tallyfit.operators.aggregate import append_totals, column_sums, spread, subtotals
+from tallyfit.operators.aggregate import append_totals, column_sums, paged_lists, sorted_lists, spread, subtotals
 from tallyfit.operators.metrics import classification_summary, regression_summary, with_confusion_flags, with_residuals
 from tallyfit.operators.reshape import pick_columns
 from tallyfit.operators.separation import area_under_roc, ks_distance
@@ -36,6 +36,18 @@ def test_one_totals_row_whatever_the_partitions(table):
     assert_same_rows(append_totals(rows, column_sums(rows, ["x"])).where("is_total"), [(True, None, 3.5)])
 
 
+@pytest.mark.usefixtures("many_tasks")
+def test_a_group_too_long_for_one_list_is_refused_but_can_be_paged_whole(spark):
+    rows = spark.range(900, numPartitions=9).selectExpr("if(id % 3 = 0, -1, id % 50) AS k", "id % 7 AS x")
+    with pytest.raises(ValueError, match="300 rows.*paged_lists"):
+        sorted_lists(rows, ["k"], "x", max_length=299)
+    joined = {}
+    for key, _, values in paged_lists(rows, ["k"], "x", page_size=40).orderBy("page_no").collect():
+        assert len(values) <= 40
+        joined.setdefault(key, []).extend(values)
+    assert joined == {key: values for key, values, _ in sorted_lists(rows, ["k"], "x", max_length=300).collect()}
+
+
 def test_one_value_has_no_variance(table):
     assert_same_rows(spread(table("x double", (2.0,), (nan,)), "x"), [(1, 2.0, None, None, 2.0, 2.0, 0.0)])
 
