@@ -4,7 +4,8 @@ from pathlib import Path
 README = Path(__file__).parents[1] / "README.md"
 
 
-def test_the_example_runs(spark, awkward_dir, out):
-    (example,) = re.findall(r"```python\n(.*?)```", README.read_text(encoding="utf-8"), re.DOTALL)
-    exec(example, {"spark": spark, "data_dir": awkward_dir, "output_dir": out.path})
-    assert (out / "linear").has_manifest()
+def test_the_examples_run(spark, awkward_dir, out):
+    folders = {"data_dir": awkward_dir, "inbox_dir": f"{awkward_dir}/auction_bids.parquet", "output_dir": out.path}
+    for example in re.findall(r"```python\n(.*?)```", README.read_text(encoding="utf-8"), re.DOTALL):
+        exec(example, {"spark": spark, **folders})
+    assert (out / "linear").has_manifest() and (out / "bidders").finished("batch=*")
