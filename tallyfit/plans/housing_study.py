@@ -4,7 +4,6 @@ The study cleans the whole delivery before it splits it, so its fences and fill
 ``housing_cleaning.clean_test_from_train`` shows the stricter order.
 """
 
-import hashlib
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -22,7 +21,7 @@ from tallyfit.operators.reshape import stack_tables
 from tallyfit.operators.sampling import SPLIT, TEST, TRAIN, assign_split, split_part
 from tallyfit.plans.housing import ATTRIBUTES, CLASS_FORMULA, MEASURES, N_BINS, VALUE_FORMULA, with_value_class
 from tallyfit.sources.csv_load import load_csv
-from tallyfit.sources.storage import Folder
+from tallyfit.sources.storage import Folder, input_fingerprint
 from tallyfit.sources.tables import HOUSING_CSV, read_table
 
 
@@ -127,8 +126,8 @@ def run_study(lines: DataFrame, out: Folder) -> DataFrame:
 
 
 def _resume_for(lines: DataFrame, out: Folder) -> Folder:
-    """Tie the folder to the input's files, so that a restart cannot mix the results of two deliveries."""
-    source = {"input_files": hashlib.sha256("\n".join(sorted(lines.inputFiles())).encode()).hexdigest()}
+    """Tie the folder to the input's files as they are now, so that a restart cannot mix the results of two deliveries."""
+    source = {"input_files": input_fingerprint(lines)}
     if not out.has_manifest():
         if out.finished("*"):
             raise ValueError(f"{out.path} holds the outputs of another job; choose a new output folder")

@@ -1,7 +1,8 @@
 """Where jobs keep their results and intermediate data: folders on storage that every executor can reach."""
 
+import hashlib
 import json
-import tempfile
+import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -17,23 +18,36 @@ from tallyfit.concurrency import concurrently
 from tallyfit.sources.local import constants
 
 _SUCCESS_MARKER = "_SUCCESS"
-# What Spark leaves in a folder that it wrote, or began to write, a table or model to.
-_SPARK_TRACES = "{_SUCCESS,_temporary,part-*,*=*,treesMetadata}"
+# The files that Spark leaves in a folder that it wrote, or began to write, a table or model to, by relative path.
+_SPARK_FILE = re.compile(
+    r"((data|metadata|treesMetadata|[^/]+=[^/]*)/)*"
+    r"(_temporary/.*|\.?(_SUCCESS|part-\d{5,}-[0-9a-f-]{36}[-.]c\d{3,}(\.\w+)?\.(parquet|orc|json|txt))(\.crc)?)"
+)
 _MANIFEST = "manifest"
 # Replacing and resuming rely on these, whatever the cluster's own defaults are.
 _WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave that unset."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyfit-"))
-    return context.getCheckpointDir()
+    """The folder named by ``spark.checkpoint.dir`` or, where the session has none, one inside its warehouse."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/tallyfit-scratch"
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a single file, and not a folder or nothing."""
+    return any(entry.isFile() for entry in _glob(spark, path))
+
+
+def input_fingerprint(df: DataFrame) -> str:
+    """A digest of the name, size and modification time of every file that the table is read from."""
+    jvm, digest = df.sparkSession._jvm, hashlib.sha256()
+    settings = _hadoop_settings(df.sparkSession)
+    for uri in sorted(df.inputFiles()):
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+        status = path.getFileSystem(settings).getFileStatus(path)
+        digest.update(f"{uri} {status.getLen()} {status.getModificationTime()}\n".encode())
+    return digest.hexdigest()
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -92,14 +106,16 @@ class Folder:
 
     def claim(self, name: str) -> str:
         """The path to write the named output to. Refuses one that holds anything but an earlier output."""
-        occupied = self._find(f"{name}/*") or any(entry.isFile() for entry in self._find(name))
-        if occupied and not self._find(f"{name}/{_SPARK_TRACES}"):
-            raise FileExistsError(f"{self.path_of(name)} is not an earlier output and will not be replaced")
-        return self.path_of(name)
+        path = self.path_of(name)
+        for file in _files_below(self.spark, path):
+            if not _SPARK_FILE.fullmatch(file):
+                raise FileExistsError(f"{path}/{file} is not an earlier output, so nothing there will be replaced")
+        return path
 
     def finished(self, pattern: str) -> list[str]:
         """Names of the outputs that match the glob pattern and were written to the end."""
-        return [marker.getPath().getParent().getName() for marker in self._find(f"{pattern}/{_SUCCESS_MARKER}")]
+        markers = _glob(self.spark, self.path_of(f"{pattern}/{_SUCCESS_MARKER}"))
+        return [marker.getPath().getParent().getName() for marker in markers]
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """A table that was written here."""
@@ -140,7 +156,22 @@ class Folder:
             fit().save(folder)
         return kind.load(folder)
 
-    def _find(self, pattern: str) -> Sequence:
-        """Hadoop's status records for a glob pattern; PySpark has no call of its own that lists files."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path_of(pattern))
-        return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path) or []
+
+def _hadoop_settings(spark: SparkSession):
+    """The session's settings for Hadoop's file systems; PySpark has no call of its own that lists files."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
+def _glob(spark: SparkSession, pattern: str) -> Sequence:
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return path.getFileSystem(_hadoop_settings(spark)).globStatus(path) or []
+
+
+def _files_below(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The relative path of every file at any depth. A file in the folder's place has the empty path."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    file_system = path.getFileSystem(_hadoop_settings(spark))
+    if file_system.exists(path):
+        root, files = file_system.makeQualified(path).toString(), file_system.listFiles(path, True)
+        while files.hasNext():
+            yield files.next().getPath().toString().removeprefix(root).lstrip("/")

@@ -2,7 +2,9 @@
 
 import os
 from pathlib import Path
+from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyfit.models.forest import Forest
@@ -142,3 +144,13 @@ def test_study_does_not_adopt_the_outputs_of_another_job(spark, awkward_dir, out
     out.write("prepared", spark.range(1))
     with pytest.raises(ValueError, match="another job"):
         housing_study.housing_model_study(spark, awkward_dir, out.path)
+
+
+def test_study_notices_an_input_that_was_replaced_in_place(spark, awkward_dir, tmp_path, out, monkeypatch):
+    lines, path = pq.read_table(f"{awkward_dir}/housing_csv.parquet"), tmp_path / "my data" / "housing_csv.parquet"
+    path.parent.mkdir()
+    monkeypatch.setattr(housing_study, "run_preparation", Mock(side_effect=ConnectionError("stopped")))
+    for n_lines, outcome in ((100, "stopped"), (200, "other input files")):
+        pq.write_table(lines[:n_lines], path)
+        with pytest.raises((ConnectionError, ValueError), match=outcome):
+            housing_study.housing_model_study(spark, str(path.parent), out.path)

@@ -13,28 +13,18 @@ from tallyfit.sources.storage import Folder, shared_dir
 from tests.helpers import assert_same_rows, query
 
 
-def session_without_shared_folder(master):
-    session = Mock()
-    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
-    session.sparkContext.master = master
-    return session
-
-
 def test_unnamed_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = Folder.at(spark, None), Folder.at(spark, None)
     assert first.path != second.path and first.path.startswith(shared_dir(spark))
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
-def test_a_cluster_never_falls_back_on_a_local_folder(master):
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_dir(session_without_shared_folder(master))
-
-
-def test_a_single_machine_makes_its_own_shared_folder():
-    session = session_without_shared_folder("local[2]")
-    shared_dir(session)
-    assert Path(session.sparkContext.setCheckpointDir.call_args.args[0]).is_dir()
+@pytest.mark.parametrize("master", ["local[2]", "yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
+def test_the_shared_folder_is_the_configured_one_or_else_in_the_warehouse(master):
+    session = Mock(conf={"spark.sql.warehouse.dir": "hdfs:///warehouse"})
+    session.sparkContext.master, session.sparkContext.getCheckpointDir.return_value = master, None
+    assert shared_dir(session) == "hdfs:///warehouse/tallyfit-scratch"
+    session.conf["spark.checkpoint.dir"] = "hdfs:///shared"
+    assert shared_dir(session) == "hdfs:///shared"
 
 
 def test_writing_replaces_only_the_named_output_and_resuming_keeps_it(spark, out, configure):
@@ -48,7 +38,7 @@ def test_writing_replaces_only_the_named_output_and_resuming_keeps_it(spark, out
     assert sorted(out.finished("*")) == ["first", "second"]
 
 
-@pytest.mark.parametrize("own_file", ["delivery", "delivery/june.csv"])
+@pytest.mark.parametrize("own_file", ["delivery", "delivery/june.csv", "delivery/k=5.txt", "delivery/part-1.csv"])
 def test_what_spark_did_not_write_is_never_replaced(spark, out, own_file):
     path = Path(out.path, own_file)
     path.parent.mkdir(parents=True)
@@ -58,6 +48,19 @@ def test_what_spark_did_not_write_is_never_replaced(spark, out, own_file):
     assert path.read_text() == "mine"
 
 
+@pytest.mark.parametrize("own_file", ["notes.txt", "k=0/notes.txt", "drafts/_SUCCESS"])
+def test_an_earlier_output_with_a_foreign_file_in_it_is_not_replaced(spark, out, own_file):
+    table = spark.range(2).selectExpr("id", "id AS k")
+    for _ in range(2):
+        out.write("delivery", table, partition_by="k")
+    path = Path(out.path, "delivery", own_file)
+    path.parent.mkdir(exist_ok=True)
+    path.write_text("mine")
+    with pytest.raises(FileExistsError, match=own_file):
+        out.write("delivery", table, partition_by="k")
+    assert path.read_text() == "mine" and out.finished("delivery")
+
+
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_formats_lose_nothing(spark, out, file_format):
     rows = [
