@@ -3,9 +3,12 @@
 A table of lines has the columns ``file_name``, ``line_no`` and ``line_text``. Lines numbered 1 are headers.
 """
 
+import csv
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,32 +23,66 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~F.col("line_no").eqNullSafe(HEADER_LINE_NO))
 
 
-def header_names(spark: SparkSession, path: str) -> list[str]:
-    """The field names in the header of the CSV files at the path."""
-    return spark.read.csv(path, header=True, escape='"').columns
-
-
-def as_lines(text: DataFrame, names: Iterable[str]) -> DataFrame:
+def as_lines(text: DataFrame) -> DataFrame:
     """Turn a batch or streaming read of text files into a table of lines, in one pass and without a shuffle.
 
-    A task that starts in the middle of a file cannot know line numbers. Headers are therefore recognised by the
-    field names they list, in any case, and all other lines have a null ``line_no``. A header that lists them in
-    another order fails the job, because that file's values would land in the wrong columns.
+    A file's first line is its header, whatever it says. A task that starts in the middle of a file cannot know
+    line numbers, so all other lines have a null ``line_no``.
     """
-    line, fields = F.col("value"), [f'"?{re.escape(name)}"?' for name in names]
-    header, shuffled_header = ",".join(fields), ",".join([f"(?:{'|'.join(fields)})"] * len(fields))
-    complaint = F.format_string("%s lists its fields in another order than declared: %s", _file_name(), line)
-    line_no = F.when(matches(line, f"(?iu){header}"), HEADER_LINE_NO).otherwise(F.raise_error(complaint))
+
+    @F.arrow_udf("boolean")
+    def differs_from_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = None
+        for batch in batches:
+            blocks = batch.to_numpy()
+            yield pa.array(np.append(blocks[0] != previous, blocks[1:] != blocks[:-1]))
+            previous = blocks[-1]
+
+    # A task reads its blocks one after the other. Only a number for the block crosses to Python, never the text.
+    block_start = F.col("_metadata.file_block_start")
+    opens_block = differs_from_previous.asNondeterministic()(F.xxhash64("_metadata.file_path", block_start))
     return text.select(
         _file_name().alias("file_name"),
-        F.when(matches(line, f"(?iu){shuffled_header}"), line_no).alias("line_no"),
-        line.alias("line_text"),
+        F.when(opens_block & (block_start == 0), HEADER_LINE_NO).alias("line_no"),
+        F.col("value").alias("line_text"),
     )
 
 
-def read_lines(spark: SparkSession, path: str, names: Iterable[str]) -> DataFrame:
-    """The lines of the CSV files at the path, as ``as_lines`` gives them."""
-    return as_lines(spark.read.text(path), names)
+def read_lines(spark: SparkSession, path: str, names: Iterable[str] | None = None) -> DataFrame:
+    """The lines of the CSV files at the path, as ``as_lines`` gives them, checked against any declared names."""
+    lines = as_lines(spark.read.text(path))
+    return lines if names is None else refuse_reordered_headers(lines, names)
+
+
+def header_fields(lines: DataFrame) -> list[str]:
+    """The unquoted fields of one of the headers. A delivery without any line has one field without a name."""
+    header = lines.where(F.col("line_no") == HEADER_LINE_NO).select("line_text").first()
+    return next(csv.reader([header.line_text if header else ""])) or [""]
+
+
+def column_names(fields: Sequence[str], taken: Iterable[str] = ()) -> list[str]:
+    """Header fields as column names. One that is blank, repeated or taken gets its position, from 1, appended."""
+    names, used = [], {"", *map(str.lower, taken)}
+    for position, name in enumerate(fields, start=1):
+        while name.lower() in used:
+            name = f"{name or 'column'}_{position}"
+        names.append(name)
+        used.add(name.lower())
+    return names
+
+
+def refuse_reordered_headers(lines: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Fail the job on a header that lists the names in another order, since values would land in the wrong columns."""
+    line, fields = F.col("line_text"), _field_patterns(names)
+    in_any_order = ",".join([f"(?:{'|'.join(fields)})"] * len(fields))
+    reordered = matches(line, in_any_order) & ~matches(line, ",".join(fields))
+    return _refuse_headers(lines, reordered, "lists its fields in another order than declared")
+
+
+def refuse_other_headers(lines: DataFrame, fields: Iterable[str]) -> DataFrame:
+    """Fail the job on a header that does not list exactly these fields. Case and quoting may differ."""
+    other = ~matches(F.col("line_text"), ",".join(_field_patterns(fields)))
+    return _refuse_headers(lines, other, "has another header than the rest of the delivery")
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -73,6 +110,17 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.join(shifts, block).select("file_name", line_no.alias("line_no"), "line_text")
 
 
+def _field_patterns(names: Iterable[str]) -> list[str]:
+    return ['(?iu:"?' + re.escape(name).replace('"', '""?') + '"?)' for name in names]
+
+
+def _refuse_headers(lines: DataFrame, is_wrong: Column, problem: str) -> DataFrame:
+    line_no = F.col("line_no")
+    failure = F.raise_error(F.format_string(f"%s {problem}: %s", "file_name", "line_text"))
+    checked = F.when(line_no.eqNullSafe(HEADER_LINE_NO) & is_wrong, failure).otherwise(line_no)
+    return lines.withColumn("line_no", checked)
+
+
 def _file_name() -> Column:
     # Spark reports the name as part of a URI, in which a plus is a plus and not a space.
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))

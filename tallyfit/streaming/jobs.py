@@ -1,8 +1,8 @@
 """Streaming jobs.
 
 Each ``stream_...`` job replays a stored table and returns the table that the stream leaves behind. Given the same
-``output_dir`` again, it resumes where it stopped. For live data, pass a stream from ``sources`` through the function
-that follows the job, and on into a sink.
+``output_dir`` again, it resumes where it stopped and takes in the files that the table has gained. For live data,
+pass a stream from ``sources`` through the function that follows the job, and on into a sink.
 
 No job sets a watermark: rows arrive weeks late and are redelivered after months, and all of them must count rightly.
 """
@@ -31,7 +31,7 @@ from tallyfit.streaming.sources import replay_table
 def stream_auction_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append arriving auction lines to a typed table or its quarantine, and return control totals per file."""
     out = Folder.at(spark, output_dir)
-    judged = judge_lines(replay_table(data_dir, "auction_csv", out), AUCTION_CSV)
+    judged = judge_lines(replay_table(spark, data_dir, "auction_csv"), AUCTION_CSV)
     append_to(judged, out, DELIVERY, partition_by=STATUS).awaitTermination()
     return (
         out.read(DELIVERY, judged.schema)
@@ -46,8 +46,8 @@ def stream_auction_csv_ingest(spark: SparkSession, data_dir: str, output_dir: st
 
 def stream_bidder_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep every bidder's number of bids, total amount and highest closing price up to date."""
-    out = Folder.at(spark, output_dir)
-    return _catch_up(running_bidder_totals(replay_table(data_dir, "auction_bids", out)), out, "bidders", ["bidder"])
+    totals = running_bidder_totals(replay_table(spark, data_dir, "auction_bids"))
+    return _catch_up(totals, Folder.at(spark, output_dir), "bidders", ["bidder"])
 
 
 def running_bidder_totals(bids: DataFrame) -> DataFrame:
@@ -62,8 +62,8 @@ def running_bidder_totals(bids: DataFrame) -> DataFrame:
 
 def stream_daily_item_bids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the number and the mean of the bids per item and day up to date."""
-    out = Folder.at(spark, output_dir)
-    return _catch_up(daily_item_bids(replay_table(data_dir, "auction_bids", out)), out, "days", ["bid_day", "item"])
+    days = daily_item_bids(replay_table(spark, data_dir, "auction_bids"))
+    return _catch_up(days, Folder.at(spark, output_dir), "days", ["bid_day", "item"])
 
 
 def daily_item_bids(bids: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def daily_item_bids(bids: DataFrame) -> DataFrame:
 def stream_error_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep every firm's monthly forecast error up to date, earlier months included."""
     out = Folder.at(spark, output_dir)
-    errors = monthly_errors(replay_table(data_dir, "appraisals", out))
+    errors = monthly_errors(replay_table(spark, data_dir, "appraisals"))
     return _catch_up(errors, out, "errors", ["month_start", "appraiser"])
 
 
@@ -98,13 +98,12 @@ def stream_housing_scoring(spark: SparkSession, data_dir: str, output_dir: str |
     """Save a linear model of home value with its predictors' means, then score arriving tracts with the saved copy."""
     out = replace(Folder.at(spark, output_dir), resume=True)
     known = drop_incomplete(read_table(spark, data_dir, "housing"), MEASURES)
-    model, cleaner, tracts = concurrently(
+    model, cleaner = concurrently(
         spark,
         lambda: out.learn("model", LinearModel, lambda: LinearModel.fit(known, NUMERIC_VALUE_FORMULA)),
         lambda: out.learn("cleaner", Cleaner, lambda: Cleaner(fences={}, fills=mean_fills(known, PREDICTORS))),
-        lambda: replay_table(data_dir, "housing", out),
     )
-    scored = scored_tracts(tracts, model, cleaner)
+    scored = scored_tracts(replay_table(spark, data_dir, "housing"), model, cleaner)
     append_to(scored, out, "scored").awaitTermination()
     return out.read("scored", scored.schema)
 

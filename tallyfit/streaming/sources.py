@@ -7,16 +7,13 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tallyfit.sources.csv_layout import CsvLayout
-from tallyfit.sources.csv_lines import as_lines
-from tallyfit.sources.storage import Folder
+from tallyfit.sources.csv_lines import as_lines, refuse_reordered_headers
+from tallyfit.sources.storage import is_file
 from tallyfit.sources.tables import read_table, table_path
 
 FILES_PER_BATCH = 1_000
 REPLAY_BATCHES = 3
 
-_REPLAY_COPY = "replayed"
-_MAX_ROWS_PER_COPIED_FILE = 200_000
-
 
 def arriving_rows(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int = FILES_PER_BATCH
@@ -29,23 +26,19 @@ def arriving_lines(
     spark: SparkSession, path: str, layout: CsvLayout, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The lines of CSV files as they appear at the path."""
-    return as_lines(_reader(spark, files_per_batch).text(path), layout.fields)
+    return refuse_reordered_headers(as_lines(_reader(spark, files_per_batch).text(path)), layout.fields)
 
 
-def replay_table(data_dir: str, name: str, out: Folder) -> DataFrame:
-    """A stored table as a stream of several batches of bounded size, to catch a streaming job up on history.
+def replay_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A stored table as a stream of its own files: those it has now, in several batches, and any that come later.
 
-    A batch is made of whole files, so a table with too few is copied into more. That happens once per output folder,
-    and a restarted job therefore meets the same files again.
+    Nothing is copied. A batch is made of whole files, so a table that is a single file is a single batch.
     """
-    table, path = read_table(out.spark, data_dir, name), table_path(data_dir, name)
-    if len(table.inputFiles()) < REPLAY_BATCHES and not out.finished(_REPLAY_COPY):
-        rows_per_file = min(math.ceil(table.count() / REPLAY_BATCHES), _MAX_ROWS_PER_COPIED_FILE)
-        out.store(_REPLAY_COPY, table, maxRecordsPerFile=rows_per_file)
-    if out.finished(_REPLAY_COPY):
-        table, path = out.read(_REPLAY_COPY, table.schema), out.path_of(_REPLAY_COPY)
-    files_per_batch = min(math.ceil(len(table.inputFiles()) / REPLAY_BATCHES), FILES_PER_BATCH)
-    return arriving_rows(out.spark, path, table.schema, files_per_batch)
+    table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
+    files_per_batch = min(max(math.ceil(len(table.inputFiles()) / REPLAY_BATCHES), 1), FILES_PER_BATCH)
+    # Spark streams only from a folder or a pattern, so a single file is named by a pattern that nothing else matches.
+    source = f"{path[:-1]}[{path[-1]}]" if is_file(spark, path) else path
+    return arriving_rows(spark, source, table.schema, files_per_batch)
 
 
 def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:

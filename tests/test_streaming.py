@@ -4,15 +4,17 @@ import os
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyfit.models.linear import LinearModel
+from tallyfit.operators.cleaner import Cleaner
 from tallyfit.sources.local import local_table
-from tallyfit.sources.tables import SCHEMAS
-from tallyfit.streaming import jobs
+from tallyfit.sources.tables import SCHEMAS, read_table
+from tallyfit.streaming import jobs, jobs_sql
 from tallyfit.streaming.sinks import UpsertTable
-from tallyfit.streaming.sources import REPLAY_BATCHES, arriving_rows
-from tests.helpers import assert_same_rows, rows_of
+from tallyfit.streaming.sources import arriving_rows
+from tests.helpers import assert_matches_sql, assert_same_rows
 
 NEW_YEAR, AUTUMN = datetime(2024, 1, 1, 23, 59), datetime(2024, 10, 1)
 
@@ -99,19 +101,34 @@ def test_starting_a_stream_leaves_the_session_as_it_was(spark, bids, out):
     assert spark.conf.getAll == before
 
 
+@pytest.mark.parametrize("n_files", [1, 2, 3])
 @pytest.mark.parametrize(
-    "job",
+    ("job", "table"),
     [
-        jobs.stream_auction_csv_ingest,
-        jobs.stream_bidder_totals,
-        jobs.stream_daily_item_bids,
-        jobs.stream_error_monitor,
-        jobs.stream_housing_scoring,
+        (jobs.stream_auction_csv_ingest, "auction_csv"),
+        (jobs.stream_bidder_totals, "auction_bids"),
+        (jobs.stream_daily_item_bids, "auction_bids"),
+        (jobs.stream_error_monitor, "appraisals"),
+        (jobs.stream_housing_scoring, "housing"),
     ],
 )
-def test_a_restart_after_a_crash_changes_nothing(spark, data_root, out, job, monkeypatch):
-    data_dir = str(data_root / "sf0.001")
-    uninterrupted = rows_of(job(spark, data_dir, out.path))
-    assert forget_last_commit(out.path) == REPLAY_BATCHES - 1
+def test_after_a_crash_and_a_new_file_a_job_has_the_batch_answer(
+    spark, awkward_dir, tmp_path, out, configure, monkeypatch, job, table, n_files
+):
+    configure("spark.sql.shuffle.partitions", "2")
+    rows, folder = pq.read_table(f"{awkward_dir}/{table}.parquet"), tmp_path / "data" / f"{table}.parquet"
+    data_dir, size = str(folder.parent), len(rows) // (n_files + 1)
+    folder.mkdir(parents=True)
+    for number in range(n_files):
+        pq.write_table(rows.slice(number * size, size), folder / f"{number}.parquet")
+    job(spark, data_dir, out.path)
+    assert forget_last_commit(out.path) == n_files - 1
+
+    pq.write_table(rows.slice(n_files * size), folder / "late.parquet")
     monkeypatch.delattr(LinearModel, "fit")
-    assert_same_rows(job(spark, data_dir, out.path), uninterrupted)
+    resumed = job(spark, data_dir, out.path)
+    if job is jobs.stream_housing_scoring:
+        saved = LinearModel.load(out / "model"), Cleaner.load(out / "cleaner")
+        assert_same_rows(resumed, jobs.scored_tracts(read_table(spark, data_dir, table), *saved))
+    else:
+        assert_matches_sql(resumed, data_dir, getattr(jobs_sql, job.__name__.upper()))
