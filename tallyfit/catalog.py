@@ -9,6 +9,7 @@ from tallyfit.plans import (
     appraisals,
     bid_reports,
     bid_rows,
+    csv_study,
     deliveries,
     flowers,
     housing_cleaning,
@@ -20,8 +21,8 @@ from tallyfit.plans import (
     views,
 )
 from tallyfit.sources.csv_layout import CsvLayout
-from tallyfit.sources.csv_lines import header_names, read_lines, read_numbered_lines
-from tallyfit.sources.csv_load import infer_layout, load_csv, rejected_lines
+from tallyfit.sources.csv_lines import read_lines, read_numbered_lines
+from tallyfit.sources.csv_load import load_any_csv, load_csv, rejected_lines
 from tallyfit.sources.storage import Folder
 from tallyfit.sources.tables import AUCTION_CSV, DATE_PAIRS_CSV, HOUSING_CSV, PATIENTS_CSV
 from tallyfit.streaming import jobs as streaming_jobs
@@ -39,6 +40,7 @@ _JOB_MODULES = (
     housing_cleaning,
     housing_models,
     housing_study,
+    csv_study,
     patients,
     appraisals,
     streaming_jobs,
@@ -72,15 +74,9 @@ def _checker(layout: CsvLayout) -> CsvJob:
     return lambda path, out: out.write("rejected_lines", rejected_lines(read_numbered_lines(out.spark, path), layout))
 
 
-def _load_with_inferred_types(path: str, out: Folder) -> DataFrame:
-    names = header_names(out.spark, path)
-    lines = read_lines(out.spark, path, names)
-    return load_csv(lines, infer_layout(lines, names), out)
-
-
 # The jobs that start from CSV files with a header. Each takes the files' path and an output folder.
 CSV_JOBS: dict[str, CsvJob] = {
-    "csv_inferred_load": _load_with_inferred_types,
+    "csv_inferred_load": lambda path, out: load_any_csv(read_lines(out.spark, path), out),
     "auction_csv_check": _checker(AUCTION_CSV),
     "auction_csv_load": _loader(AUCTION_CSV),
     "auction_exploration": _on_lines(AUCTION_CSV, bid_reports.run_exploration),

@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfit.catalog import CSV_JOBS, TABLE_JOBS
+from tallyfit.plans.csv_study import run_formula_study
 from tallyfit.plans.views import DEFAULT_VIEWS, adhoc_sql
+from tallyfit.sources.csv_lines import read_lines
 from tallyfit.sources.csv_load import DELIVERY, STATUS, judge_lines, lines_by_reason
 from tallyfit.sources.storage import Folder
 from tallyfit.sources.tables import AUCTION_CSV, HOUSING_CSV
@@ -50,6 +52,10 @@ def _parser() -> argparse.ArgumentParser:
     csv.add_argument("job", choices=CSV_JOBS, metavar="job", help=", ".join(CSV_JOBS))
     csv.set_defaults(command=_csv)
 
+    study = commands.add_parser("study", parents=[delivered], help="fit and assess a linear model on any CSV files")
+    study.add_argument("formula", help="such as 'price ~ size + town' or 'price ~ . - id'")
+    study.set_defaults(command=_study)
+
     ingest = commands.add_parser("ingest", parents=[delivered], help="load CSV files as they arrive, exactly once")
     ingest.add_argument("layout", choices=_LAYOUTS)
     ingest.add_argument("--every", help="keep watching at an interval such as '1 minute' instead of stopping when done")
@@ -85,6 +91,13 @@ def _csv(args: argparse.Namespace) -> None:
             _report_quarantine(out)
 
 
+def _study(args: argparse.Namespace) -> None:
+    out = Folder(_session(), args.output)
+    run_formula_study(read_lines(out.spark, args.input), args.formula, out)
+    out.read("metrics").show()
+    _report_quarantine(out)
+
+
 def _ingest(args: argparse.Namespace) -> None:
     out, layout = Folder(_session(), args.output), _LAYOUTS[args.layout]
     judged = judge_lines(arriving_lines(out.spark, args.input, layout), layout)

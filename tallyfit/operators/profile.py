@@ -12,6 +12,8 @@ from tallyfit.sources.local import local_table
 
 EDGE_TOLERANCE = 1e-9
 
+_SUMMARY = {"mean": F.avg, "stddev": F.stddev_samp, "minimum": F.min, "maximum": F.max}
+
 
 def describe_columns(df: DataFrame) -> DataFrame:
     """One row per column with its position, name, type and kind, and the size of the table."""
@@ -33,9 +35,19 @@ def count_missing(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
 
 def summarise(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample standard deviation, minimum and maximum of each numeric column."""
-    figures = {"n_values": F.count, "mean": F.avg, "stddev": F.stddev_samp, "minimum": F.min, "maximum": F.max}
-    summary = per_column(df, numeric_columns(df, columns), **figures)
-    return summary.withColumns({name: F.col(name).cast("double") for name in ("mean", "minimum", "maximum")})
+    summary = per_column(df, numeric_columns(df, columns), n_values=F.count, **_SUMMARY)
+    return summary.withColumns({name: F.col(name).cast("double") for name in _SUMMARY})
+
+
+def profile_columns(df: DataFrame) -> DataFrame:
+    """Each column's position, type and number of missing cells, with its summary if it is numeric, in one scan."""
+    rows, n_rows = [], F.count("*")
+    for position, field in enumerate(df.schema, start=1):
+        value = present(df, field.name)
+        number = (value if kind_of(field.dataType) == "numeric" else F.lit(None)).cast("double")
+        figures = (aggregate(number) for aggregate in _SUMMARY.values())
+        rows.append((position, field.name, field.dataType.simpleString(), n_rows, n_rows - F.count(value), *figures))
+    return aggregate_rows(df, ["column_no", "column_name", "data_type", "n_rows", "n_missing", *_SUMMARY], rows)
 
 
 def quartiles(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyfit.concurrency import concurrently
 from tallyfit.functions.columns import present
 from tallyfit.operators.reshape import stack_tables
-from tallyfit.sources.csv_load import infer_layout, infer_types, load_csv, rejected_lines
+from tallyfit.sources.csv_load import infer_types, load_any_csv, load_csv, rejected_lines
 from tallyfit.sources.formats import FORMATS, export
 from tallyfit.sources.storage import Folder
 from tallyfit.sources.tables import AUCTION_CSV, HOUSING_CSV, read_table
@@ -36,9 +36,8 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_inferred_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the auction delivery under inferred types, so that only lines with a broken shape are set aside."""
-    lines = read_table(spark, data_dir, "auction_csv")
-    return load_csv(lines, infer_layout(lines, list(AUCTION_CSV.fields)), Folder.at(spark, output_dir))
+    """Store the auction delivery under its header's names and inferred types; only misshapen lines are set aside."""
+    return load_any_csv(read_table(spark, data_dir, "auction_csv"), Folder.at(spark, output_dir))
 
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +59,8 @@ def multi_format_scan(spark: SparkSession, data_dir: str, output_dir: str | None
             F.count("bidder").alias("n_with_bidder"),
             F.sum(present(copies, "bid")).alias("bid_sum"),
             F.max("bid_time").alias("last_bid_time"),
-            F.bit_xor(F.xxhash64(*bids.columns)).alias("checksum"),
+            # A sum, since under exclusive or the two copies of a redelivered row would cancel out.
+            F.sum(F.xxhash64(*bids.columns).cast("decimal(20, 0)")).alias("checksum"),
         ),
     )
     _require_equal_copies(totals)
@@ -68,7 +68,7 @@ def multi_format_scan(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def _require_equal_copies(totals: DataFrame) -> None:
-    found = totals.groupBy("file_format").agg(F.sum("n_rows"), F.bit_xor("checksum")).collect()
+    found = totals.groupBy("file_format").agg(F.sum("n_rows"), F.sum("checksum")).collect()
     fingerprints = dict.fromkeys(FORMATS) | {name: (n_rows, checksum) for name, n_rows, checksum in found}
     if len(set(fingerprints.values())) > 1:
         raise RuntimeError(f"the stored copies of the bids differ in row count or checksum: {fingerprints}")

@@ -10,7 +10,7 @@ from tallyfit.functions.columns import lookup, quoted
 from tallyfit.functions.numbers import DECIMAL_NUMBER, INT32_RANGE, WHOLE_NUMBER
 from tallyfit.functions.text import matches
 from tallyfit.sources.csv_layout import CsvLayout
-from tallyfit.sources.csv_lines import data_lines
+from tallyfit.sources.csv_lines import column_names, data_lines, header_fields, refuse_other_headers
 from tallyfit.sources.local import constants
 from tallyfit.sources.storage import Folder
 
@@ -22,8 +22,11 @@ QUARANTINED = "quarantined"
 _TYPES_NARROWEST_FIRST = ("int", "bigint", "double", "string")
 
 
-def judge_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """One row per data line, of a table or a stream: its typed fields if it is valid, else its text and the reason."""
+def judge_lines(lines: DataFrame, layout: CsvLayout, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per data line, of a table or a stream: its typed fields if it is valid, else its text and the reason.
+
+    ``carry`` names further columns of the lines that are to stay with them.
+    """
     text = F.col("line_text")
     valid = F.col("reject_reason").isNull()
     return (
@@ -33,6 +36,7 @@ def judge_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
         .select(
             "file_name",
             "line_no",
+            *carry,
             "record.*",
             F.when(~valid, text).alias("line_text"),
             "reject_reason",
@@ -41,9 +45,9 @@ def judge_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     )
 
 
-def loaded_rows(judged: DataFrame, layout: CsvLayout) -> DataFrame:
+def loaded_rows(judged: DataFrame, layout: CsvLayout, carry: Sequence[str] = ()) -> DataFrame:
     """The typed rows among judged lines, each with the file it came from."""
-    return judged.where(F.col(STATUS) == LOADED).select("file_name", *map(quoted, layout.fields))
+    return judged.where(F.col(STATUS) == LOADED).select("file_name", *carry, *map(quoted, layout.fields))
 
 
 def quarantined_lines(judged: DataFrame) -> DataFrame:
@@ -51,13 +55,22 @@ def quarantined_lines(judged: DataFrame) -> DataFrame:
     return judged.where(F.col(STATUS) == QUARANTINED).select("file_name", "line_no", "line_text", "reject_reason")
 
 
-def load_csv(lines: DataFrame, layout: CsvLayout, out: Folder) -> DataFrame:
+def load_csv(lines: DataFrame, layout: CsvLayout, out: Folder, carry: Sequence[str] = ()) -> DataFrame:
     """Store a delivery and return its typed rows. An invalid line is set aside and never fails the job.
 
     The typed table and the quarantine are the two partitions of one output, so the text is read once and both are
     committed together.
     """
-    return loaded_rows(out.write(DELIVERY, judge_lines(fan_out(lines), layout), partition_by=STATUS), layout)
+    stored = out.write(DELIVERY, judge_lines(fan_out(lines), layout, carry), partition_by=STATUS)
+    return loaded_rows(stored, layout, carry)
+
+
+def load_any_csv(lines: DataFrame, out: Folder, carry: Sequence[str] = ()) -> DataFrame:
+    """``load_csv`` for a delivery of which nothing is declared: names come from its header, types from all values."""
+    fields = header_fields(lines)
+    lines = refuse_other_headers(lines, fields)
+    names = column_names(fields, taken=[*lines.columns, "reject_reason", STATUS])
+    return load_csv(lines, infer_layout(lines, names), out, carry)
 
 
 def lines_by_reason(out: Folder) -> dict[str | None, int]:

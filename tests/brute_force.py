@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 
 
-def ticket(key: int) -> int:
+def ticket(key: int | str) -> int:
     """The number that decides a key's split and fold."""
     return int(hashlib.md5(f"123:{key}".encode()).hexdigest()[:8], 16)
 
@@ -23,12 +23,12 @@ def levels_of(values: pd.Series) -> list[str]:
 
 def design_matrix(rows: pd.DataFrame, numeric, levels=None) -> pd.DataFrame:
     """Ones, the numeric columns and the level indicators; NaN throughout for a row with an unknown level."""
-    matrix = pd.DataFrame({"(Intercept)": 1.0, **{name: rows[name].astype(float) for name in numeric}}, rows.index)
+    terms = {"(Intercept)": 1.0, **{name: rows[name].astype(float) for name in numeric}}
+    is_known = pd.Series(True, rows.index)
     for name, known in (levels or {}).items():
-        for level in known[:-1]:
-            matrix[f"{name}_{level}"] = (rows[name] == level).astype(float)
-        matrix[~rows[name].isin(known)] = np.nan
-    return matrix
+        terms |= {f"{name}_{level}": (rows[name] == level).astype(float) for level in known[:-1]}
+        is_known &= rows[name].isin(known)
+    return pd.DataFrame(terms, rows.index).where(is_known, axis=0)
 
 
 class Fit(NamedTuple):
@@ -79,6 +79,26 @@ def logistic(matrix: pd.DataFrame, label: pd.Series) -> tuple[np.ndarray, np.nda
     return coefficients, np.sqrt(np.diag(np.linalg.inv(information)))
 
 
+def log_link(matrix: pd.DataFrame, label: pd.Series, family: str) -> tuple:
+    """Coefficients, standard errors, dispersion, deviance and null deviance of a Poisson or gamma fit."""
+    x, y = matrix.to_numpy(), label.to_numpy(float)
+    coefficients = np.append(np.log(y.mean()), np.zeros(x.shape[1] - 1))
+    for _ in range(200):
+        mean = np.exp(x @ coefficients)
+        weights = mean if family == "poisson" else 1.0
+        information = x.T * weights @ x
+        coefficients += np.linalg.solve(information, x.T @ (weights * (y / mean - 1)))
+
+    def deviance(fitted):
+        if family == "poisson":
+            return 2 * (y * np.log(np.maximum(y, 1e-300) / fitted) - y + fitted).sum()
+        return 2 * (y / fitted - 1 - np.log(y / fitted)).sum()
+
+    dispersion = 1.0 if family == "poisson" else ((y / mean - 1) ** 2).sum() / (len(y) - x.shape[1])
+    std_errors = np.sqrt(dispersion * np.diag(np.linalg.inv(information)))
+    return coefficients, std_errors, dispersion, deviance(mean), deviance(y.mean())
+
+
 def auc(score: pd.Series, is_yes: pd.Series) -> float:
     yes, no = score[is_yes].to_numpy()[:, None], score[~is_yes].to_numpy()
     return (yes > no).mean() + (yes == no).mean() / 2

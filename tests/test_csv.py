@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyfit.plans import deliveries
 from tallyfit.sources.csv_layout import CsvLayout
 from tallyfit.sources.csv_lines import data_lines, read_lines, read_numbered_lines
-from tallyfit.sources.csv_load import DELIVERY, infer_types, judge_lines, load_csv, quarantined_lines
+from tallyfit.sources.csv_load import DELIVERY, infer_types, judge_lines, load_any_csv, load_csv, quarantined_lines
 from tallyfit.sources.local import local_table
 from tallyfit.sources.tables import read_table
 from tests.helpers import assert_same_rows, query
@@ -158,6 +158,7 @@ def test_lines_are_numbered_across_blocks(spark, tmp_path, files):
     assert_same_rows(read_numbered_lines(spark, str(tmp_path)), expected)
 
 
+@pytest.mark.usefixtures("many_tasks")
 def test_headers_are_recognised_without_numbering(spark, tmp_path, files):
     lines = read_lines(spark, str(tmp_path), ["id", "text"])
     assert lines.select(F.spark_partition_id()).distinct().count() > len(files)
@@ -173,6 +174,38 @@ def test_a_file_with_its_fields_in_another_order_is_not_loaded(spark, tmp_path,
     assert not out.finished(DELIVERY)
 
 
+def test_only_the_first_line_of_a_file_is_a_header_whatever_the_others_say(spark, tmp_path, out):
+    texts = ["bid,price", "1,2", "bid,bid", "bid,price", "price,bid", "", "3,4"]
+    (tmp_path / "bids.csv").write_text("\n".join(texts) + "\n")
+    layout = CsvLayout({"bid": "int", "price": "int"})
+    loaded = load_csv(read_lines(spark, str(tmp_path / "bids.csv"), layout.fields), layout, out)
+    assert_same_rows(loaded.drop("file_name"), [(1, 2), (3, 4)])
+    assert_same_rows(quarantined_lines(out.read(DELIVERY)).select("line_text"), zip(texts[2:6]))
+
+
+@pytest.mark.parametrize(
+    ("header", "names"),
+    [
+        ('"","x","y"', ["column_1", "x", "y"]),
+        ("x,X,x", ["x", "X_2", "x_3"]),
+        ('file_name,"a ""b"", c",1.5', ["file_name_1", 'a "b", c', "1.5"]),
+    ],
+    ids=["blank", "repeated", "taken and quoted"],
+)
+def test_any_header_gives_usable_names_and_is_not_data(spark, tmp_path, out, header, names):
+    (tmp_path / "sheet.csv").write_text(f'{header}\n"1",2,2.5\n"2",3,4\n')
+    loaded = load_any_csv(read_lines(spark, str(tmp_path / "sheet.csv")), out).drop("file_name")
+    assert loaded.dtypes == list(zip(names, ["int", "int", "double"]))
+    assert_same_rows(loaded, [(1, 2, 2.5), (2, 3, 4.0)])
+
+
+def test_files_with_different_headers_are_not_loaded_as_one_table(spark, tmp_path, out):
+    for name, header in (("a.csv", "x,y"), ("b.csv", "x,z")):
+        (tmp_path / name).write_text(f"{header}\n1,2\n")
+    with pytest.raises(SparkRuntimeException, match="another header"):
+        load_any_csv(read_lines(spark, f"{tmp_path}/*.csv"), out)
+
+
 def test_unknown_field_types_are_refused():
     with pytest.raises(ValueError, match="date"):
         CsvLayout({"day": "date"})

@@ -15,6 +15,7 @@ from tallyfit.plans import (
 from tallyfit.plans.housing_cleaning_sql import TRAIN_TEST_SPLIT
 from tallyfit.sources.formats import export
 from tallyfit.sources.tables import AUCTION_CSV
+from tests import awkward_tables
 from tests.helpers import assert_matches_sql, assert_same_rows, query
 
 EXPLORATION_REPORTS = {
@@ -94,10 +95,12 @@ def test_both_sets_are_stored_whole_with_their_sizes(spark, awkward_dir, out):
     assert_matches_sql(out.read("set_sizes"), awkward_dir, sizes)
 
 
-def test_a_copy_that_differs_in_any_column_is_noticed(spark, awkward_dir, monkeypatch):
+@pytest.mark.parametrize("n_deliveries", [1, 2])
+def test_a_copy_that_differs_in_any_column_is_noticed_also_in_a_repeated_row(spark, tmp_path, monkeypatch, n_deliveries):
     def lossy_export(df, out, file_format):
         return export(df.fillna(0, "openbid") if file_format == "json" else df, out, file_format)
 
+    bids = [(1, 1, 2.0, "ann", None, 3.0, "lamp", None)] * n_deliveries
     monkeypatch.setattr(deliveries, "export", lossy_export)
     with pytest.raises(RuntimeError, match="copies of the bids differ"):
-        deliveries.multi_format_scan(spark, awkward_dir)
+        deliveries.multi_format_scan(spark, awkward_tables.write(tmp_path, {"auction_bids": bids}))
