@@ -2,20 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import column, lookup, present, quoted
 from tallyfit.functions.numbers import snap_to_zero
 from tallyfit.operators.missing import drop_incomplete
-from tallyfit.operators.ordering import number_rows
 from tallyfit.operators.reshape import per_column
 from tallyfit.sources.local import constants
 
 GRAND_TOTAL = "total"
 ZERO_TOLERANCE = 1e-9
-# A list of this many doubles takes over a gigabyte of one task's memory while it is built.
-MAX_LIST_LENGTH = 50_000_000
 
 
 def varies(value: Column) -> Column:
@@ -47,6 +44,11 @@ def subtotals(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFr
         # A rollup of no rows would lack even the grand total.
         blanks = [F.lit(None).cast(df.schema[key].dataType).alias(key) for key in keys]
         return df.agg(F.lit(GRAND_TOTAL).alias("grain"), *blanks, *aggregates)
+    return named_rollup(df, keys, *aggregates)
+
+
+def named_rollup(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``subtotals`` of a table that is known to have rows."""
     grains = ["_".join(keys[:length]) or GRAND_TOTAL for length in range(len(keys), -1, -1)]
     grain = lookup(grains, F.bit_count(F.grouping_id()))
     rolled = df.rollup(*map(quoted, keys)).agg(*aggregates, grain.alias("grain"))
@@ -65,38 +67,34 @@ def append_totals(df: DataFrame, sums: DataFrame) -> DataFrame:
     return df.select(F.lit(False).alias("is_total"), "*").unionByName(totals, allowMissingColumns=True)
 
 
-def require_small_groups(df: DataFrame, keys: Sequence[str], limit: int, remedy: str) -> None:
-    """Raise ``ValueError`` if a group has more rows than the limit. Call it before gathering groups into tasks."""
-    if df.count() <= limit:
-        return
-    oversized = df.groupBy(*map(quoted, keys)).agg(F.count("*").alias("_size")).where(F.col("_size") > limit).first()
-    if oversized:
-        *key, size = oversized
-        raise ValueError(f"group {tuple(key)} has {size} rows, over the limit of {limit}; {remedy}")
-
-
-def sorted_lists(df: DataFrame, keys: Sequence[str], name: str, max_length: int = MAX_LIST_LENGTH) -> DataFrame:
+def sorted_lists(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Per group, all present ``values`` of a column in ascending order, and their number ``n_values``.
 
-    A list is a single cell and is never cut short, so a group of over ``max_length`` rows is refused up front
-    instead of exhausting an executor later. ``paged_lists`` has no such limit.
+    Equal values are counted where they lie, so a group's task receives each distinct value once. The list is still
+    a single cell; for groups too long for one, there is ``paged_lists``.
     """
-    require_small_groups(df, keys, max_length, "use paged_lists")
-    values = F.sort_array(F.collect_list(present(df, name)))
-    lists = df.groupBy(*map(quoted, keys)).agg(values.alias("values"))
+    lists = _counted_values(df, keys, name).groupBy(*map(quoted, keys)).agg(_spelled_out().alias("values"))
     return lists.withColumn("n_values", F.size("values").cast("bigint"))
 
 
 def paged_lists(df: DataFrame, keys: Sequence[str], name: str, page_size: int) -> DataFrame:
-    """The ``values`` that each group has on each page of one long listing, sorted by keys and then by value.
+    """Each group's ``sorted_lists`` entry, cut into pages of ``page_size`` ``values`` with a ``page_no`` from 1.
 
-    A page holds ``page_size`` values. A group's lists, joined in order of ``page_no``, are its ``sorted_lists`` entry;
-    a group without values has none.
+    A group without values has one empty page. Pages are worked out from counts, and only then spelled out.
     """
-    listed = [quoted(key) for key in (*keys, name)]
-    listing = number_rows(drop_incomplete(df.select(*listed), [name]), listed)
-    page_no = F.ceil(F.col("row_no") / page_size).alias("page_no")
-    return listing.groupBy(*listed[:-1], page_no).agg(F.sort_array(F.collect_list(column(name))).alias("values"))
+    grouping, page_no = [quoted(key) for key in keys], F.col("page_no")
+    end = F.sum("_n").over(Window.partitionBy(*grouping).orderBy("_value"))
+    first_page = F.expr(f"_start DIV {page_size:d} + 1")
+    last_page = F.greatest(first_page, F.expr(f"(_end - 1) DIV {page_size:d} + 1"))
+    return (
+        _counted_values(df, keys, name)
+        .withColumns({"_start": end - F.col("_n"), "_end": end})
+        .withColumn("page_no", F.explode(F.sequence(first_page, last_page)))
+        .withColumn("_n", F.least("_end", page_no * page_size) - F.greatest("_start", (page_no - 1) * page_size))
+        .repartition(*grouping, page_no)
+        .groupBy(*grouping, page_no)
+        .agg(_spelled_out().alias("values"))
+    )
 
 
 def group_lines(df: DataFrame, keys: Sequence[str], response: str, predictor: str) -> DataFrame:
@@ -115,3 +113,15 @@ def group_lines(df: DataFrame, keys: Sequence[str], response: str, predictor: st
     reported = [snap_to_zero(value, ZERO_TOLERANCE).alias(name) for name, value in figures.items()]
     observations = drop_incomplete(df, [response, predictor])
     return observations.groupBy(*map(quoted, keys)).agg(F.count("*").alias("n_rows"), *reported)
+
+
+def _counted_values(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """How often each group has each ``_value``. A missing value counts zero times, but keeps its group in being."""
+    cells = df.select(*map(quoted, keys), present(df, name).alias("_value"))
+    return cells.groupBy(*map(quoted, cells.columns)).agg(F.count("_value").alias("_n"))
+
+
+def _spelled_out() -> Column:
+    """Aggregate: the counted values as one ascending list."""
+    runs = F.sort_array(F.collect_list(F.struct("_value", "_n")))
+    return F.flatten(F.transform(runs, lambda run: F.array_repeat(run["_value"], run["_n"].cast("int"))))

@@ -15,17 +15,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyfit.functions.columns import column, quoted
-from tallyfit.operators.aggregate import require_small_groups
-from tallyfit.operators.ordering import sort_evenly
 from tallyfit.sources.local import to_arrow
 
 Rows = pd.DataFrame | Iterable[Sequence]
 PieceFunction = Callable[[pd.DataFrame], Rows]
 GroupFunction = Callable[[tuple, pd.DataFrame | pa.Table], Rows]
+BatchedGroupFunction = Callable[[tuple, Iterator[pd.DataFrame | pa.Table]], Iterable[Rows]]
 Combiners = Mapping[str, Callable[[Column], Column]]
 
-MAX_WHOLE_GROUP_ROWS = 5_000_000
-
 
 def map_pieces(df: DataFrame, function: PieceFunction, schema: str) -> DataFrame:
     """Run a function from pandas frame to rows on every piece of the table; it may return any number of rows.
@@ -42,7 +39,8 @@ def reduce_pieces(
 ) -> DataFrame:
     """Summarise every piece, then merge the summaries that agree on ``by`` with one Spark aggregate per column.
 
-    The function is also given one empty piece, so that an empty table still has an answer.
+    With ``by``, one call can summarise all the groups in its piece, which is far cheaper than ``apply_groups`` where
+    groups are many and small. The function is also given one empty piece, so that an empty table has an answer.
     """
     declared = StructType.fromDDL(schema)
     nothing = to_arrow(summarise(_to_pandas(to_arrow_schema(df.schema).empty_table())), to_arrow_schema(declared))
@@ -58,30 +56,57 @@ def apply_groups(
     combine: Combiners | None = None,
     *,
     arrow: bool = False,
-    max_group_rows: int = MAX_WHOLE_GROUP_ROWS,
 ) -> DataFrame:
     """Run ``function(key, rows)`` on every group. The result has the keys, then the declared columns.
 
-    With ``combine``, a group may be cut into pieces that run in different tasks, and its results are merged into one
-    row with the given Spark aggregate per column. No group is then too large. Without it, the function sees each
-    group whole, and the job refuses to start if one has more than ``max_group_rows`` rows.
+    With ``combine``, the function runs on each piece of a group where that piece lies. Only its results are shuffled,
+    and merged into one row with the given Spark aggregate per column, so no group is too large. Without it, the
+    function is given each group whole; ``apply_group_batches`` is for groups that do not fit in memory.
 
     The rows come as a pandas frame or, with ``arrow``, as an Arrow table, which costs far less per group.
     """
-    declared = StructType.fromDDL(schema)
-    result = StructType([*(df.schema[key] for key in keys), *declared])
-    declared_arrow, names, grouping = to_arrow_schema(declared), df.columns, [quoted(key) for key in keys]
+    if combine is None:
+
+        def on_whole_group(key: tuple, batches: Iterator[pa.Table]) -> Iterator[Rows]:
+            rows = pa.concat_tables(batches)
+            yield function(key, rows if arrow else _to_pandas(rows))
+
+        return apply_group_batches(df, keys, on_whole_group, schema, arrow=True)
+
+    declared = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(table: pa.Table) -> pa.Table:
         rows = table if arrow else _to_pandas(table).iloc
-        return _per_run(table.select(keys), lambda key, start, stop: function(key, rows[start:stop]), declared_arrow)
+        return _per_run(table.select(keys), lambda key, start, stop: function(key, rows[start:stop]), declared)
+
+    in_runs = df.sortWithinPartitions(*map(quoted, keys))
+    return _combine(_map_batches(in_runs, run, _keyed_schema(df, keys, schema)), keys, combine)
+
+
+def apply_group_batches(
+    df: DataFrame, keys: Sequence[str], function: BatchedGroupFunction, schema: str, *, arrow: bool = False
+) -> DataFrame:
+    """Run the generator ``function(key, batches)`` once on every group, for logic that cannot be combined.
+
+    A group of any size arrives as an iterator of bounded batches, in no set order, and the function yields its rows
+    in as many parts as it likes. The result has the keys, then the declared columns.
+    """
+    declared, names = to_arrow_schema(StructType.fromDDL(schema)), df.columns
+
+    def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = (pa.table(batch.columns, names=names) for batch in batches)
+        for rows in function(tuple(part.as_py() for part in key), tables if arrow else map(_to_pandas, tables)):
+            produced = to_arrow(rows, declared)
+            columns = [*(pa.repeat(part, len(produced)) for part in key), *produced.columns]
+            yield from pa.table(columns, names=[*keys, *declared.names]).to_batches()
 
-    if combine is not None:
-        return _combine(_map_batches(sort_evenly(df, grouping), run, result), keys, combine)
-    require_small_groups(df, keys, max_group_rows, "pass combine to split it")
     plain = _with_plain_names(df)
     groups = plain.groupBy(*(plain.columns[names.index(key)] for key in keys))
-    return groups.applyInArrow(lambda table: run(table.rename_columns(names)), result)
+    return groups.applyInArrow(run, _keyed_schema(df, keys, schema))
+
+
+def _keyed_schema(df: DataFrame, keys: Sequence[str], schema: str) -> StructType:
+    return StructType([*(df.schema[key] for key in keys), *StructType.fromDDL(schema)])
 
 
 def _with_plain_names(df: DataFrame) -> DataFrame:

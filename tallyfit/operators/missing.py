@@ -35,7 +35,9 @@ def drop_sparse(df: DataFrame, columns: Sequence[str], min_values: int = 1) -> D
 
 def drop_incomplete(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows with a value in every listed column."""
-    return drop_sparse(df, columns, len(columns))
+    # Spelled out, the null tests reach the scan, which can then skip whole row groups.
+    not_null = " AND ".join(["true", *(f"{quoted(name)} IS NOT NULL" for name in columns)])
+    return drop_sparse(df.where(not_null), columns, len(columns))
 
 
 def compare_drop_policies(df: DataFrame, columns: Sequence[str], min_values: Mapping[str, int]) -> DataFrame:

@@ -11,6 +11,7 @@ Values are compared as doubles, so integers beyond 2**53 lose their last digits.
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
+from fractions import Fraction
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -48,6 +49,12 @@ def observed_quantiles(
     return _quantiles(df, columns, probabilities, lambda p, n: math.floor(p * (n - 1)), relative_error)
 
 
+def cut_points(df: DataFrame, columns: Sequence[str], n_parts: int) -> dict[str, Quantiles]:
+    """The values that end each but the last of so many equal parts: those at sorted position ``ceil(k * n / parts)``."""
+    shares = [Fraction(part, n_parts) for part in range(1, n_parts)]
+    return _quantiles(df, columns, shares, lambda share, n: math.ceil(share * n) - 1, relative_error=0.0)
+
+
 def approx_group_medians(
     df: DataFrame, keys: Sequence[str], column: str, relative_error: float = DEFAULT_RELATIVE_ERROR
 ) -> DataFrame:
@@ -147,7 +154,10 @@ def _count_within(df: DataFrame, buckets: Sequence[_Bucket]) -> list[list[_Count
     value = F.col("value")
     low = lookup((bucket.low for bucket in buckets), "slot")
     high = lookup((bucket.high for bucket in buckets), "slot")
-    inside = _values(df, [bucket.column for bucket in buckets]).where(value.between(low, high))
+    # A row with no cell in any of the buckets is dropped before it is taken apart into cells.
+    hits = (f"double({quoted(name)}) BETWEEN {least!r}D AND {most!r}D" for name, least, most, *_ in buckets)
+    rows = df.where(" OR ".join(hits))
+    inside = _values(rows, [bucket.column for bucket in buckets]).where(value.between(low, high))
     return _count(inside, len(buckets), F.floor((value - low) / (high - low) * _BUCKETS_PER_CUT))
 
 

@@ -5,7 +5,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.operators.aggregate import group_lines, paged_lists, sorted_lists, spread, subtotals
+from tallyfit.operators.aggregate import GRAND_TOTAL, group_lines, named_rollup, paged_lists, sorted_lists, spread
 from tallyfit.operators.apply import apply_groups
 from tallyfit.operators.missing import nan_to_null
 from tallyfit.operators.ordering import first_rows, number_rows
@@ -14,7 +14,7 @@ from tallyfit.operators.profile import count_missing, describe_columns
 from tallyfit.operators.quantiles import approx_group_medians, exact_quantiles
 from tallyfit.operators.reshape import stack_tables
 from tallyfit.sources.csv_load import load_csv
-from tallyfit.sources.local import local_table
+from tallyfit.sources.local import constants, local_table
 from tallyfit.sources.storage import Folder
 from tallyfit.sources.tables import AUCTION_CSV, read_table
 
@@ -48,7 +48,7 @@ def approx_item_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bids_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bids were placed on each item."""
-    return _rows_per_item(read_table(spark, data_dir, "auction_bids"))
+    return read_table(spark, data_dir, "auction_bids").groupBy("item").agg(F.count("*").alias("n_rows"))
 
 
 def bidder_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,14 +65,14 @@ def top_bidders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bidder_item_ranking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the total of every bidder and item, numbered and sorted from largest to smallest."""
-    totals = _bidder_item_totals(_read_bids(spark, data_dir))
+    totals = _bidder_item_totals(_by_bidder_and_item(_read_bids(spark, data_dir)))
     ranking = number_rows(totals, _largest_first("bid_sum", "bidder", "item")).select(*totals.columns, "row_no")
     return Folder.at(spark, output_dir).write("ranking", ranking)
 
 
 def price_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean closing price per bidder and item, per bidder, and overall."""
-    return _price_rollup(_read_bids(spark, data_dir))
+    return _price_rollup(_by_bidder_and_item(_read_bids(spark, data_dir)))
 
 
 def bid_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,12 +124,18 @@ def run_exploration(lines: DataFrame, out: Folder) -> DataFrame:
     reports = out.write_all(
         columns=describe_columns(bids).join(count_missing(bids).drop("n_rows"), "column_name"),
         opening_bids=spread(bids, "openbid"),
-        largest_totals=_leaders(_bidder_item_totals(bids), "bid_sum", "bidder", "item"),
-        busiest_bidders=_leaders(_bidder_totals(bids).select("bidder", "n_named"), "n_named", "bidder"),
-        mean_prices=_price_rollup(bids),
-        highest_prices=bids.groupBy("bidder").agg(F.max("price").alias("max_price")),
-        rows_per_item=_rows_per_item(bids),
         auctions=bids.groupBy("auctionid", "item").agg(F.count("bid").alias("n_bids"), F.avg("bid").alias("avg_bid")),
+        bidder_items=_by_bidder_and_item(bids),
+    )
+    # The other five reports follow from this one, without another look at the bids.
+    pairs = reports["bidder_items"]
+    n_named = F.sum(F.when(F.col("bidder").isNotNull(), F.col("n_rows")).otherwise(0)).alias("n_named")
+    out.write_all(
+        largest_totals=_leaders(_bidder_item_totals(pairs), "bid_sum", "bidder", "item"),
+        busiest_bidders=_leaders(pairs.groupBy("bidder").agg(n_named), "n_named", "bidder"),
+        mean_prices=_price_rollup(pairs),
+        highest_prices=pairs.groupBy("bidder").agg(F.max("max_price").alias("max_price")),
+        rows_per_item=pairs.groupBy("item").agg(F.sum("n_rows").alias("n_rows")),
     )
     return reports["auctions"]
 
@@ -157,13 +163,24 @@ def _bidder_totals(bids: DataFrame) -> DataFrame:
     )
 
 
-def _bidder_item_totals(bids: DataFrame) -> DataFrame:
-    return bids.groupBy("bidder", "item").agg(_in_cents(F.sum("bid")))
+def _by_bidder_and_item(bids: DataFrame) -> DataFrame:
+    """Figures that add up to coarser ones. Spark computes only those that are used."""
+    return bids.groupBy("bidder", "item").agg(
+        F.count("*").alias("n_rows"),
+        F.sum("bid").alias("bid_sum"),
+        F.count("price").alias("n_prices"),
+        F.sum("price").alias("price_sum"),
+        F.max("price").alias("max_price"),
+    )
 
 
-def _rows_per_item(bids: DataFrame) -> DataFrame:
-    return bids.groupBy("item").agg(F.count("*").alias("n_rows"))
+def _bidder_item_totals(pairs: DataFrame) -> DataFrame:
+    return pairs.select("bidder", "item", _in_cents(F.col("bid_sum")))
 
 
-def _price_rollup(bids: DataFrame) -> DataFrame:
-    return subtotals(bids, ["bidder", "item"], F.count("*").alias("n_rows"), F.avg("price").alias("avg_price"))
+def _price_rollup(pairs: DataFrame) -> DataFrame:
+    # A pair of no bids changes no figure, but gives an empty table its grand total.
+    padded = pairs.unionByName(constants(pairs.sparkSession, F.lit(0).alias("n_rows")), allowMissingColumns=True)
+    avg_price = F.try_divide(F.sum("price_sum"), F.sum("n_prices")).alias("avg_price")
+    rolled = named_rollup(padded, ["bidder", "item"], F.sum("n_rows").alias("n_rows"), avg_price)
+    return rolled.where((F.col("n_rows") > 0) | (F.col("grain") == GRAND_TOTAL))

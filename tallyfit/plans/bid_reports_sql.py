@@ -56,14 +56,9 @@ FROM auction_bids
 GROUP BY auctionid, bidder
 """
 
-BID_LIST_PAGES = """
-SELECT auctionid, bidder, page_no, list(bid ORDER BY bid) AS bids
-FROM (
-    SELECT *, (row_number() OVER (ORDER BY auctionid NULLS FIRST, bidder NULLS FIRST, bid) - 1) // 100 + 1 AS page_no
-    FROM auction_bids
-    WHERE NOT isnan(bid)
-)
-GROUP BY auctionid, bidder, page_no
+BID_LIST_PAGES = f"""
+SELECT auctionid, bidder, page_no, bids[100 * page_no - 99 : 100 * page_no] AS bids
+FROM (SELECT *, unnest(generate_series(1, greatest((n_bids + 99) // 100, 1))) AS page_no FROM ({BID_LISTS}))
 """
 
 AUCTION_PURCHASE_JOIN = """

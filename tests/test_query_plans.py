@@ -50,7 +50,7 @@ def plan_of(spark, awkward_dir, capsys):
 def test_no_cross_join_and_no_window_over_a_whole_table(plan_of, name):
     plan = plan_of(name)
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
-    assert set(re.findall(r"windowspecdefinition\((\w+)", plan)) <= {"_range"}
+    assert set(re.findall(r"windowspecdefinition\((\w+)", plan)) <= {"_range", "auctionid"}
 
 
 @pytest.mark.parametrize("name", ROW_BY_ROW_JOBS)
@@ -60,7 +60,11 @@ def test_applying_what_was_learned_needs_no_shuffle_and_no_python(plan_of, name)
 
 @pytest.mark.parametrize(
     ("name", "pushed"),
-    [("auction_subset_union", "EqualTo(auctionid,1643075711)"), ("bid_amount_set_filter", "In(bid,")],
+    [
+        ("auction_subset_union", "EqualTo(auctionid,1643075711)"),
+        ("bid_amount_set_filter", "In(bid,"),
+        ("drop_incomplete_rows", "IsNotNull("),
+    ],
 )
 def test_filters_reach_the_scan(plan_of, name, pushed):
     scans = re.findall("PushedFilters: .*", plan_of(name))
@@ -72,6 +76,7 @@ def test_filters_reach_the_scan(plan_of, name, pushed):
     [
         ("openbid_stats", "openbid:double"),
         ("top_bidders", "bid:double,bidder:string"),
+        ("price_rollup", "bidder:string,price:double,item:string"),
         ("custom_group_apply", "bidder:string,price:double"),
         ("regression_metrics", "appraiser:string,medv:double,estimate:double"),
     ],
@@ -84,3 +89,7 @@ def test_scans_read_only_the_columns_they_need(plan_of, name, columns):
 def test_branches_of_one_job_share_one_scan(plan_of, name):
     executed = plan_of(name, run=True).partition("== Initial Plan ==")[0]
     assert executed.count("Scan parquet") == 1
+
+
+def test_the_rollup_multiplies_aggregates_and_not_bids(plan_of):
+    assert "HashAggregate" in plan_of("price_rollup").partition("Expand")[2].partition("Scan parquet")[0]
