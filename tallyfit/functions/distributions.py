@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Past this many degrees of freedom a tail moves by less than 1e-8, while the beta function starts to lose digits.
-_SATURATED_DOF = 1e8
+# From this ratio of its degrees of freedom on, the gamma form of an F tail has more correct digits than the beta form.
+_LOPSIDED = 1e7
 
 
 def chi_square_p_value(statistic: Column, dof: Column) -> Column:
@@ -13,10 +13,15 @@ def chi_square_p_value(statistic: Column, dof: Column) -> Column:
 
 
 def f_p_value(statistic: Column, dof_between: Column, dof_within: Column) -> Column:
-    """Upper tail of the F distribution."""
-    within = F.when(dof_within > _SATURATED_DOF, _SATURATED_DOF).otherwise(dof_within)
-    position = F.try_divide(within, within + dof_between * statistic)
-    return _special("Beta", "regularizedBeta", position, within / 2, dof_between / 2)
+    """Upper tail of the F distribution, for any degrees of freedom.
+
+    When those within vastly outnumber those between, the beta function's argument rounds towards 1. Bartlett's
+    chi-square form, whose error falls with the square of that ratio, has no such trouble.
+    """
+    odds = F.try_divide(dof_between * statistic, dof_within)
+    by_beta = _special("Beta", "regularizedBeta", 1 / (1 + odds), dof_within / 2, dof_between / 2)
+    by_gamma = chi_square_p_value((dof_within + dof_between / 2 - 1) * F.log1p(odds), dof_between)
+    return F.when(dof_within > _LOPSIDED * dof_between, by_gamma).otherwise(by_beta)
 
 
 def t_p_value(statistic: Column, dof: Column) -> Column:

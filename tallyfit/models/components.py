@@ -1,8 +1,7 @@
-"""How numeric columns move together: their correlations and principal components, from one pass."""
+"""The principal components of numeric columns, from one pass."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -10,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import quoted
-from tallyfit.functions.distributions import t_p_value
 from tallyfit.functions.numbers import weighted_sum
 from tallyfit.models.factor import factorise
 from tallyfit.operators.missing import drop_incomplete
@@ -47,18 +45,6 @@ def _standardise(df: DataFrame, columns: Sequence[str]) -> _Standardised:
     )
 
 
-def correlation_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's correlation for each pair of non-constant columns, with its two-sided test against zero."""
-    found = _standardise(df, columns)
-    rows = [
-        (first, second, found.n_rows, found.correlations[i, j])
-        for (i, first), (j, second) in combinations(enumerate(found.columns), 2)
-    ]
-    table = local_table(df.sparkSession, rows, "column_a string, column_b string, n_rows bigint, correlation double")
-    r, dof = F.col("correlation"), F.nullif(F.col("n_rows") - 2, F.lit(0))
-    return table.withColumn("p_value", t_p_value(r * F.sqrt(F.try_divide(dof, 1 - r * r)), dof))
-
-
 @dataclass(frozen=True)
 class PrincipalComponents:
     """The eigenvectors of the columns' correlation matrix, one per row of ``loadings``, largest eigenvalue first."""

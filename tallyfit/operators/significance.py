@@ -1,16 +1,17 @@
 """Classical significance tests, each computed from aggregates. Figures that the data cannot support are null."""
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.functions.columns import column, lookup, present
+from tallyfit.functions.columns import column, lookup, present, quoted
 from tallyfit.functions.distributions import chi_square_p_value, f_p_value, t_p_value
 from tallyfit.operators.aggregate import varies
 from tallyfit.operators.frequencies import crosstab
 from tallyfit.operators.missing import drop_incomplete
-from tallyfit.sources.local import constants
+from tallyfit.sources.local import constants, local_table
 
 P_VALUE_DECIMALS = 6
 
@@ -85,7 +86,7 @@ def welch_t(df: DataFrame, columns: Sequence[str], is_positive: Column) -> DataF
 def one_way_anova(df: DataFrame, columns: Sequence[str], group: str) -> DataFrame:
     """Per column, the F test of whether its mean differs between the non-null groups.
 
-    ``eta_squared`` is the share of the column's variance that the groups explain.
+    ``eta_squared`` is the share of the column's variance that the groups explain. Every column has its row.
     """
     n, mean = F.col("n"), F.col("mean")
     inside, outside = (n - 1) * F.col("variance"), n * (mean - F.col("overall_mean")) ** 2
@@ -96,18 +97,44 @@ def one_way_anova(df: DataFrame, columns: Sequence[str], group: str) -> DataFram
     )
     dof_between, dof_within = F.count("*") - 1, F.sum(n) - F.count("*")
     f_value = F.try_divide(F.try_divide(F.sum(outside), dof_between), F.try_divide(F.max("within"), dof_within))
-    return (
+    has_shares = (dof_between > 0) & (varies(mean) | (F.max("within") > 0))
+    tests = (
         moments.join(F.broadcast(overall), "column_name")
         .groupBy("column_name")
         .agg(
             F.sum(n).alias("n_values"),
             dof_between.alias("dof_between"),
             dof_within.alias("dof_within"),
-            F.when(f_value.isNotNull(), F.sum(outside) / F.sum(outside + inside)).alias("eta_squared"),
+            F.when(has_shares, F.try_divide(F.sum(outside), F.sum(outside + inside))).alias("eta_squared"),
             f_value.alias("f_value"),
         )
         .withColumn("p_value", f_p_value(F.col("f_value"), F.col("dof_between"), F.col("dof_within")))
     )
+    names = local_table(df.sparkSession, [(name,) for name in columns], "column_name string")
+    return names.join(tests, "column_name", "left").fillna(0, ["n_values", "dof_between", "dof_within"])
+
+
+def correlation_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For every two columns, Pearson's correlation over the rows that have both, with its two-sided test."""
+    pairs = list(combinations(columns, 2))
+    if not pairs:
+        raise ValueError("a correlation needs two columns")
+    cells = ", ".join(f"struct(double({quoted(a)}) AS a, double({quoted(b)}) AS b)" for a, b in pairs)
+    a, b = F.col("pair.a"), F.col("pair.b")
+    ratio = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+    correlation = F.when(varies(a) & varies(b), F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio))
+    found = (
+        df.selectExpr(f"posexplode(array({cells})) AS (slot, pair)")
+        .where(a.isNotNull() & b.isNotNull() & ~F.isnan(a) & ~F.isnan(b))
+        .groupBy("slot")
+        .agg(F.count("*").alias("n_rows"), correlation.alias("correlation"))
+    )
+    listed = [(slot, *pair) for slot, pair in enumerate(pairs)]
+    names = local_table(df.sparkSession, listed, "slot int, column_a string, column_b string")
+    r, dof = F.col("correlation"), F.when(F.col("n_rows") > 2, F.col("n_rows") - 2)
+    by_t = t_p_value(r * F.sqrt(F.try_divide(dof, 1 - r * r)), dof)
+    p_value = F.when((F.abs(r) == 1) & dof.isNotNull(), 0.0).otherwise(by_t)
+    return names.join(found, "slot", "left").drop("slot").fillna(0, ["n_rows"]).withColumn("p_value", p_value)
 
 
 def _group_moments(df: DataFrame, columns: Sequence[str], group: Column) -> DataFrame:
@@ -120,7 +147,7 @@ def _group_moments(df: DataFrame, columns: Sequence[str], group: Column) -> Data
         .groupBy("slot", "group")
         .agg(
             F.count("*").alias("n"),
-            F.avg(value).alias("mean"),
+            F.when(varies(value), F.avg(value)).otherwise(F.min(value).cast("double")).alias("mean"),
             F.when(varies(value), F.var_samp(value)).otherwise(0.0).alias("variance"),
         )
         .withColumn("column_name", lookup(columns, "slot"))

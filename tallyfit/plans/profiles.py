@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.models.components import correlation_table
 from tallyfit.operators.frequencies import crosstab, modes
 from tallyfit.operators.missing import nan_to_null
 from tallyfit.operators.profile import count_missing, describe_columns, histogram, quartiles, summarise
 from tallyfit.operators.reshape import stack_tables
-from tallyfit.operators.significance import chi_square, one_way_anova, with_rounded_p_value
+from tallyfit.operators.significance import chi_square, correlation_table, one_way_anova, with_rounded_p_value
 from tallyfit.plans.housing import HIGH_VALUE, MEASURES, N_BINS
 from tallyfit.sources.tables import read_table, table_path
 
@@ -77,5 +76,5 @@ def anova_f_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correlation_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of every two housing measures over the complete tracts, with its significance."""
+    """The correlation of every two housing measures over the tracts that have both, with its significance."""
     return with_rounded_p_value(correlation_table(read_table(spark, data_dir, "housing"), MEASURES))

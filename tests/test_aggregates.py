@@ -9,7 +9,7 @@ from tallyfit.operators.aggregate import append_totals, column_sums, paged_lists
 from tallyfit.operators.metrics import classification_summary, regression_summary, with_confusion_flags, with_residuals
 from tallyfit.operators.reshape import pick_columns
 from tallyfit.operators.separation import area_under_roc, ks_distance
-from tallyfit.operators.significance import chi_square, one_way_anova, welch_t
+from tallyfit.operators.significance import chi_square, correlation_table, one_way_anova, welch_t
 from tests.helpers import assert_same_rows
 
 
@@ -37,15 +37,17 @@ def test_one_totals_row_whatever_the_partitions(table):
 
 
 @pytest.mark.usefixtures("many_tasks")
-def test_a_group_too_long_for_one_list_is_refused_but_can_be_paged_whole(spark):
-    rows = spark.range(900, numPartitions=9).selectExpr("if(id % 3 = 0, -1, id % 50) AS k", "id % 7 AS x")
-    with pytest.raises(ValueError, match="300 rows.*paged_lists"):
-        sorted_lists(rows, ["k"], "x", max_length=299)
-    joined = {}
-    for key, _, values in paged_lists(rows, ["k"], "x", page_size=40).orderBy("page_no").collect():
-        assert len(values) <= 40
-        joined.setdefault(key, []).extend(values)
-    assert joined == {key: values for key, values, _ in sorted_lists(rows, ["k"], "x", max_length=300).collect()}
+def test_pages_start_at_one_in_every_group_and_join_up_to_its_list(spark):
+    rows = spark.range(900, numPartitions=9).selectExpr("if(id % 3 = 0, NULL, id % 50) AS k", "id % 7 AS x")
+    rows = rows.withColumn("x", F.expr("if(k <=> 1, NULL, x)"))
+    pages = {}
+    for key, page_no, values in paged_lists(rows, ["k"], "x", page_size=20).orderBy("page_no").collect():
+        pages.setdefault(key, []).append(values)
+        assert page_no == len(pages[key])
+    assert pages[1] == [[]] and list(map(len, pages[None])) == [20] * 15
+    lists = {key: values for key, values, _ in sorted_lists(rows, ["k"], "x").collect()}
+    assert {key: sum(own, []) for key, own in pages.items()} == lists
+    assert lists[None] == sorted(n % 7 for n in range(0, 900, 3))
 
 
 def test_one_value_has_no_variance(table):
@@ -110,3 +112,16 @@ def test_anova_needs_two_groups_and_some_spread(table):
     rows = table("g int, flat double, alone double", (1, 0.1, 1.0), (1, 0.1, 2.0), (2, 0.1, None), (2, 0.1, None))
     expected = [("flat", 4, 1, 2, None, None, None), ("alone", 2, 0, 1, None, None, None)]
     assert_same_rows(one_way_anova(rows, ["flat", "alone"], "g"), expected)
+
+
+def test_anova_lists_a_column_without_values_and_one_that_the_groups_explain_fully(table):
+    rows = table("g int, none double, steps double", (1, None, 0.1), (1, nan, 0.1), (2, None, 0.7), (2, None, 0.7))
+    expected = [("none", 0, 0, 0, None, None, None), ("steps", 4, 1, 2, 1.0, None, None)]
+    assert_same_rows(one_way_anova(rows, ["none", "steps"], "g"), expected)
+
+
+def test_every_pair_is_correlated_over_its_own_complete_rows(table):
+    rows = [(1, 1.0, 0.1, None), (2, 3.0, 0.1, None), (3, 2.0, 0.1, None), (4, nan, 0.1, None)]
+    found = correlation_table(table("a int, b double, flat double, none double", *rows), ["a", "b", "flat", "none"])
+    undefined = [("a", "flat", 4), ("b", "flat", 3), ("a", "none", 0), ("b", "none", 0), ("flat", "none", 0)]
+    assert_same_rows(found, [("a", "b", 3, 0.5, 2 / 3), *((*pair, None, None) for pair in undefined)])
