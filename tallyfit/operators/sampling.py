@@ -1,7 +1,8 @@
 """Repeatable samples and splits.
 
 A row's fate is a hash of the seed and its key. Unlike with ``DataFrame.sample``, it does not depend on partitioning,
-on row order, on retried tasks or on which other rows exist. Rows that share a key stay together.
+on row order, on retried tasks or on which other rows exist. Rows that share a key stay together. A table that has
+no key gets one from ``with_row_keys``.
 """
 
 import math
@@ -11,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.functions.columns import column
+from tallyfit.functions.columns import column, quoted
 
 SPLIT = "split_name"
 TRAIN, TEST = "train", "test"
@@ -19,20 +20,64 @@ TRAIN, TEST = "train", "test"
 DEFAULT_SEED = 123
 TRAIN_TEST_WEIGHTS = {TRAIN: 0.7, TEST: 0.3}
 
+ROW_KEY = "_row_key"
+
 _N_TICKETS = 2**32
+# The copies of one row are dealt to tasks in blocks of this many.
+_COPIES_PER_BLOCK = 10_000
+
+
+def with_row_keys(df: DataFrame, n_partitions: int | None = None) -> DataFrame:
+    """The table with ``ROW_KEY``, a hash of a row's values and its number among the rows equal to it.
+
+    Equal rows thus get their own draws. Neither the keys nor, given ``n_partitions``, the partition that each row
+    lands in depend on how the input was ordered or divided. Equal rows are counted first and spelled out again
+    afterwards, so a row with any number of copies is no burden on one task.
+    """
+    cells = [quoted(name) for name in df.columns]
+    # A hash skips nulls, so it must be told where they are.
+    content = F.xxhash64(*cells, *map(F.isnull, cells))
+    blocks = (
+        df.groupBy(*cells)
+        .agg(F.count("*").alias("_n_copies"))
+        .withColumn("_first", F.explode(F.sequence(F.lit(1), "_n_copies", F.lit(_COPIES_PER_BLOCK))))
+    )
+    block = F.xxhash64(content, "_first")
+    dealt = blocks.repartition(n_partitions, block) if n_partitions else blocks.repartition(block)
+    copies = F.explode(F.sequence("_first", F.least(F.col("_first") + _COPIES_PER_BLOCK - 1, "_n_copies")))
+    return dealt.withColumn("_copy_no", copies).select(*cells, F.xxhash64(content, "_copy_no").alias(ROW_KEY))
+
+
+def is_sampled(key: str, fraction: float, seed: int = DEFAULT_SEED) -> Column:
+    """True for each row independently with the given probability."""
+    return _sample_ticket(key, seed) < _winning_tickets(fraction)
+
+
+def is_sampled_by(key: str, stratum: str, fractions: Mapping[Hashable, float], seed: int = DEFAULT_SEED) -> Column:
+    """True for each row with the probability of its stratum, which may be None, and never for an unlisted stratum."""
+    limits = [F.when(column(stratum).eqNullSafe(value), _winning_tickets(share)) for value, share in fractions.items()]
+    return _sample_ticket(key, seed) < F.coalesce(*limits, F.lit(0.0))
 
 
 def sample(df: DataFrame, key: str, fraction: float, seed: int = DEFAULT_SEED) -> DataFrame:
     """Keep each row independently with the given probability."""
-    return df.where(_sample_ticket(key, seed) < _winning_tickets(fraction))
+    return df.where(is_sampled(key, fraction, seed))
 
 
 def sample_by(
     df: DataFrame, key: str, stratum: str, fractions: Mapping[Hashable, float], seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Keep each row with the probability of its stratum, which may be None. Unlisted strata are dropped."""
-    limits = [F.when(column(stratum).eqNullSafe(value), _winning_tickets(share)) for value, share in fractions.items()]
-    return df.where(_sample_ticket(key, seed) < F.coalesce(*limits, F.lit(0.0)))
+    return df.where(is_sampled_by(key, stratum, fractions, seed))
+
+
+def resample(df: DataFrame, key: str, fraction: float, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Sample with replacement: a row comes a Poisson number of times with this mean, with a ``draw_no`` from 1."""
+    if not 0 <= fraction < math.inf:
+        raise ValueError(f"the mean number of draws must be finite and not negative, not {fraction}")
+    luck = F.shiftrightunsigned(F.xxhash64(F.lit(seed), column(key), F.lit("resample")), 11) / 2**53
+    n_draws = F.size(F.filter(F.lit(_poisson_steps(fraction)), lambda step: step <= luck))
+    return df.withColumn("draw_no", F.explode(F.array_remove(F.sequence(F.lit(0), n_draws), 0)))
 
 
 def assign_split(
@@ -64,6 +109,14 @@ def fold_of(key: str, n_folds: int, seed: int = DEFAULT_SEED) -> Column:
     return (F.conv(_split_ticket(key, seed), 16, 10).cast("bigint") % n_folds).cast("int")
 
 
+def _poisson_steps(mean: float) -> list[float]:
+    """The chance of at most 0, 1, 2 and so on draws, up to where a double can no longer tell it from certainty."""
+    if not mean:
+        return [1.0]
+    counts = range(math.ceil(mean + 10 * math.sqrt(mean) + 12))
+    return list(accumulate(math.exp(count * math.log(mean) - mean - math.lgamma(count + 1)) for count in counts))
+
+
 def _winning_tickets(fraction: float) -> float:
     if not 0 <= fraction <= 1:
         raise ValueError(f"a sampling fraction must lie between 0 and 1, not {fraction}")

@@ -19,7 +19,16 @@ from tallyfit.operators.outliers import blank_outliers
 from tallyfit.operators.profile import count_missing
 from tallyfit.operators.quantiles import DEFAULT_RELATIVE_ERROR
 from tallyfit.operators.reshape import aggregate_rows, stack_tables
-from tallyfit.operators.sampling import SPLIT, TRAIN_TEST_WEIGHTS, assign_split, sample, sample_by, train_and_test
+from tallyfit.operators.sampling import (
+    DEFAULT_SEED,
+    SPLIT,
+    TRAIN_TEST_WEIGHTS,
+    assign_split,
+    resample,
+    sample,
+    sample_by,
+    train_and_test,
+)
 from tallyfit.plans.housing import ATTRIBUTES, MEASURES, PREDICTORS, with_value_class
 from tallyfit.sources.storage import Folder
 from tallyfit.sources.tables import read_table
@@ -93,6 +102,14 @@ def sample_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample_by(read_table(spark, data_dir, "housing"), "tract_id", "chas", RIVER_FRACTIONS)
 
 
+def sample_with_replacement(
+    spark: SparkSession, data_dir: str, fraction: float = SAMPLE_FRACTION, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """A repeatable sample of the tracts in which one can come several times, as resampling needs."""
+    draws = resample(read_table(spark, data_dir, "housing"), "tract_id", fraction, seed)
+    return draws.select("tract_id", "draw_no", *ATTRIBUTES)
+
+
 def train_test_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a 70% training set, a 30% test set and their sizes, and return the side of every tract."""
     tracts = read_table(spark, data_dir, "housing")

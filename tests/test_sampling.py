@@ -3,8 +3,17 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyfit.operators.sampling import assign_split, sample, sample_by, train_and_test
+from tallyfit.operators.sampling import (
+    ROW_KEY,
+    assign_split,
+    resample,
+    sample,
+    sample_by,
+    train_and_test,
+    with_row_keys,
+)
 from tests import brute_force
+from tests.helpers import assert_same_rows
 
 N_ROWS = 20_000
 
@@ -52,6 +61,25 @@ def test_parts_cover_the_table_in_proportion(table, weights):
     assert {name: size / N_ROWS for name, size in sizes.items()} == pytest.approx(shares, abs=0.015)
 
 
+def test_equal_rows_get_keys_and_partitions_of_their_own_whatever_the_layout(spark):
+    rows = spark.range(60_004).selectExpr("if(id < 2, NULL, 1) AS `a.a`", "if(id IN (2, 3), NULL, 1) AS b")
+
+    def placement(df):
+        keyed = with_row_keys(df, n_partitions=4).groupBy("`a.a`", "b", F.spark_partition_id().alias("task"))
+        return keyed.agg(F.count("*").alias("n_rows"), F.bit_xor(ROW_KEY))
+
+    assert with_row_keys(rows).select(ROW_KEY).distinct().count() == 60_004
+    assert_same_rows(placement(rows.coalesce(1)), placement(rows.repartition(7)))
+    assert placement(rows).where("n_rows > 40000").isEmpty()
+
+
+def test_resampling_ignores_layout_and_takes_any_mean(table):
+    few = table.where("id < 50")
+    assert_same_rows(resample(few, "id", 2), resample(few.repartition(7), "id", 2))
+    assert resample(few, "id", 0).isEmpty()
+    assert resample(few, "id", 1_000).count() == pytest.approx(50_000, rel=0.02)
+
+
 def test_impossible_fractions_are_refused(table):
     with pytest.raises(ValueError, match="fraction"):
         sample(table, "id", 70)
