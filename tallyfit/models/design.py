@@ -1,8 +1,10 @@
 """From a formula and a table to the numbers that a model sees."""
 
+import json
 import re
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+import zlib
+from collections.abc import Hashable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import groupby
 from typing import Self
@@ -12,13 +14,12 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import column, present, quoted, text_columns
 from tallyfit.functions.numbers import row_sum, weighted_sum
-from tallyfit.operators.frequencies import value_counts
 from tallyfit.operators.missing import drop_incomplete
 
 INTERCEPT = "(Intercept)"
 
-# Levels become part of the model, so a text column with more of them than this is refused as a category.
-MAX_LEVELS = 4096
+# How many levels a row's own is compared with, on average, when it is looked up.
+_LEVELS_PER_BUCKET = 16
 
 _NAME = r"(`[^`]+`|[\w.]+)"
 _FORMULA = re.compile(rf"\s*{_NAME}\s*~(\s*{_NAME}(?:\s*[+-]\s*{_NAME})*)\s*")
@@ -50,6 +51,18 @@ def resolve_formula(formula: str, columns: Sequence[str]) -> tuple[str, list[str
     return label, predictors
 
 
+def count_levels(rows: DataFrame, names: Sequence[str]) -> dict[str, dict[Hashable, int]]:
+    """How many rows have each value of each named column, from one scan. The columns must hold no nulls."""
+    counts = {name: {} for name in names}
+    if names:
+        columns = [column(name) for name in names]
+        for *values, n_rows in rows.groupingSets([[each] for each in columns], *columns).count().collect():
+            for name, value in zip(names, values):
+                if value is not None:
+                    counts[name][value] = n_rows
+    return counts
+
+
 @dataclass(frozen=True)
 class Design:
     """A model's label and predictors, with the levels of its text predictors from most to least frequent.
@@ -63,18 +76,29 @@ class Design:
 
     @classmethod
     def fit(cls, df: DataFrame, formula: str) -> Self:
-        """Resolve the formula and learn the levels from the complete rows. Ties go by code point."""
+        """Resolve the formula and learn the levels, however many, from the complete rows."""
         label, predictors = resolve_formula(formula, df.columns)
-        levels = {name: [] for name in text_columns(df, predictors)}
-        if levels:
-            counts = value_counts(drop_incomplete(df, [label, *predictors]), list(levels))
-            found = counts.orderBy(F.desc("n_rows"), "value").limit(MAX_LEVELS + 1).collect()
-            if len(found) > MAX_LEVELS:
-                raise FitError(f"the text columns {list(levels)} have over {MAX_LEVELS} levels; is one of them an id?")
-            for row in found:
-                levels[row.column_name].append(row.value)
+        counts = count_levels(drop_incomplete(df, [label, *predictors]), text_columns(df, predictors))
+        return cls.from_counts(label, predictors, counts)
+
+    @classmethod
+    def from_counts(cls, label: str, predictors: Sequence[str], counts: Mapping[str, Mapping]) -> Self:
+        """The design whose categories are the counted predictors. Levels that are equally frequent go by code point."""
+        counted = {name: counts[name] for name in predictors if name in counts}
+        levels = {name: sorted(sorted(sizes), key=sizes.get, reverse=True) for name, sizes in counted.items()}
         return cls(label, predictors, levels)
 
+    @property
+    def widest_category(self) -> str | None:
+        """The first of the text predictors with the most levels, unless none has even two."""
+        categories = [name for name, levels in self.levels.items() if len(levels) > 1]
+        return max(categories, key=lambda name: len(self.levels[name]), default=None)
+
+    def without(self, predictor: str) -> Self:
+        """The same design less one predictor."""
+        levels = {name: levels for name, levels in self.levels.items() if name != predictor}
+        return replace(self, predictors=[name for name in self.predictors if name != predictor], levels=levels)
+
     def terms_of(self, predictor: str) -> list[str]:
         """Names of the terms that one predictor gives."""
         if predictor in self.levels:
@@ -100,11 +124,20 @@ class Design:
         return drop_incomplete(df, [self.label, *self.predictors])
 
     def by_level(self, predictor: str, values: Sequence[float]) -> Column:
-        """The value that stands at the position of a row's level; null for a null or unseen level."""
-        if not self.levels[predictor]:
-            return F.lit(None).cast("double")
-        table = F.map_from_arrays(F.lit(list(self.levels[predictor])), F.lit(list(values)))
-        return F.try_element_at(table, column(predictor))
+        """The value that stands at the position of a row's level; null for a null or unseen level.
+
+        Spark searches a constant map from its start, so the levels are first dealt into small buckets by a hash.
+        """
+        n_buckets = len(self.levels[predictor]) // _LEVELS_PER_BUCKET + 1
+        names, numbers = ([[] for _ in range(n_buckets)] for _ in range(2))
+        for level, value in zip(self.levels[predictor], values):
+            home = zlib.crc32(level.encode()) % n_buckets
+            names[home].append(level)
+            numbers[home].append(float(value))
+        bucket = (F.crc32(column(predictor)) % n_buckets).cast("int") if n_buckets > 1 else F.lit(0)
+        own_names = F.get(F.from_json(F.lit(json.dumps(names)), "array<array<string>>"), bucket)
+        own_numbers = F.get(F.from_json(F.lit(json.dumps(numbers)), "array<array<double>>"), bucket)
+        return F.get(own_numbers, (F.array_position(own_names, column(predictor)) - 1).cast("int"))
 
     def features(self) -> Column:
         """The terms of a complete row as an array of doubles."""

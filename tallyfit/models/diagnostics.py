@@ -1,14 +1,16 @@
-"""Which rows and which terms make a linear model fragile."""
+"""Which rows and which terms make a linear model fragile, and whether its assumptions hold."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import column
+from tallyfit.functions.distributions import chi_square_p_value
 from tallyfit.functions.numbers import row_sum, weighted_sum
 from tallyfit.models.design import Design
-from tallyfit.models.factor import Factor, factorise_groups
+from tallyfit.models.factor import Factor, factorise, factorise_groups
 from tallyfit.models.linear import LinearModel, factorise_design, terms_and_label
 from tallyfit.sources.local import local_table
 
@@ -24,16 +26,22 @@ def with_leverage(df: DataFrame, model: LinearModel) -> DataFrame:
 
     The hat matrix itself is never formed: a row's entry is a sum of squares of a few weighted sums of its own terms.
     """
-    fit, features = model.solution, model.design.features()
+    fit, design, features = model.solution, model.design, model.design.features()
+    weights = {at: row for at, row in zip(fit.kept, fit.whitener) if any(row)}
     # No term of a complete row is null. Saying so drops the null checks that make the code too long for the JIT.
-    terms = {f"_term_{at}": F.coalesce(features[at - 1], F.lit(0.0)) if at else F.lit(1.0) for at in fit.kept}
-    coordinates = (
-        weighted_sum({name: weight for name, weight in zip(terms, weights) if weight}) for weights in zip(*fit.whitener)
-    )
+    terms = {f"_term_{at}": F.coalesce(features[at - 1], F.lit(0.0)) if at else F.lit(1.0) for at in weights}
+    coordinates = [
+        weighted_sum({name: weight for name, weight in zip(terms, axis) if weight}) for axis in zip(*weights.values())
+    ]
+    from_level = F.lit(0.0)
+    if fit.level_sizes:
+        from_level = 1 / design.by_level(design.widest_category, fit.level_sizes)
+        centres = (design.by_level(design.widest_category, axis) for axis in zip(*fit.level_centres))
+        coordinates = [coordinate - centre for coordinate, centre in zip(coordinates, centres)]
     return (
-        model.design.complete_rows(df)
+        design.complete_rows(df)
         .withColumns(terms)
-        .withColumn("leverage", row_sum([F.lit(0.0), *(F.pow(coordinate, 2) for coordinate in coordinates)]))
+        .withColumn("leverage", row_sum([from_level, *(F.pow(coordinate, 2) for coordinate in coordinates)]))
         .withColumn("is_high", F.col("leverage") * fit.n_rows > HIGH_LEVERAGE_FACTOR * fit.rank)
         .drop(*terms)
     )
@@ -85,3 +93,29 @@ def inflation_factors(df: DataFrame, formula: str) -> DataFrame:
         own = factor.unexplained(position, [other for other in range(len(design.terms) + 1) if other != position])
         rows.append((term, 1 - own / total if total else None, total / own if own else None))
     return local_table(df.sparkSession, rows, "term string, r_squared double, vif double")
+
+
+def residual_tests(df: DataFrame, model: LinearModel) -> DataFrame:
+    """Two tests on the rows that a model was fitted to, from one more pass over them.
+
+    ``normality`` is the Jarque-Bera test of the residuals, and ``constant_variance`` the studentised Breusch-Pagan
+    test. A test that the rows cannot support, as after a perfect fit, has no statistic.
+    """
+    fit, design = model.solution, model.design
+    normality = constant_variance = None
+    if fit.dispersion:
+        scaled = (column(design.label) - model.prediction()) / math.sqrt(fit.dispersion)
+        rows, residual = design.complete_rows(df).withColumn("_residual", scaled), F.col("_residual")
+        factor = factorise(rows, F.concat(design.features(), F.array(residual, residual**2)), len(design.terms) + 2)
+        # The cross products of the residuals and their squares are the sums of their second to fourth powers.
+        (m2, m3), (_, m4) = factor.triangle[:, -2:].T @ factor.triangle[:, -2:] / fit.n_rows
+        normality = fit.n_rows * (m3**2 / m2**3 / 6 + (m4 / m2**2 - 3) ** 2 / 24)
+        squares = factor.regress(fit.kept[1:])
+        if fit.rank > 1 and squares.total_ss:
+            constant_variance = fit.n_rows * max(1 - squares.residual_ss / squares.total_ss, 0.0)
+    tests = [
+        ("normality", fit.n_rows, normality, 2),
+        ("constant_variance", fit.n_rows, constant_variance, max(fit.rank - 1, 0)),
+    ]
+    table = local_table(df.sparkSession, tests, "test_name string, n_rows bigint, statistic double, dof int")
+    return table.withColumn("p_value", chi_square_p_value(F.col("statistic"), F.col("dof")))

@@ -9,7 +9,7 @@ terms, and yields neither the rank nor the matrix that leverage needs.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -27,6 +27,8 @@ FAN_IN = 64
 
 _SCHEMA = "group int, n_rows bigint, cells array<double>"
 
+Compressor = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 @dataclass(frozen=True)
 class LeastSquares:
@@ -35,10 +37,15 @@ class LeastSquares:
     n_rows: int
     coefficients: Sequence[float]
     kept: Sequence[int]
-    # The inverse of the kept columns' triangle. It maps a row to coordinates whose squares add up to its leverage.
+    # One row per kept column. It maps a table's row to coordinates whose squares add up to its leverage.
     whitener: Sequence[Sequence[float]]
+    # Each kept column's standard error if the error variance were 1.
+    unit_errors: Sequence[float]
     residual_ss: float
     total_ss: float
+    # If a category was absorbed: each level's rows, and the point from which their coordinates are measured.
+    level_sizes: Sequence[int] | None = None
+    level_centres: Sequence[Sequence[float]] | None = None
 
     @property
     def rank(self) -> int:
@@ -72,7 +79,7 @@ class LeastSquares:
         """The classical standard error of each kept column's coefficient."""
         if self.dispersion is None:
             return {}
-        return {kept: math.sqrt(self.dispersion) * math.hypot(*row) for kept, row in zip(self.kept, self.whitener)}
+        return {kept: math.sqrt(self.dispersion) * error for kept, error in zip(self.kept, self.unit_errors)}
 
 
 @dataclass(frozen=True)
@@ -124,11 +131,13 @@ class Factor:
         reduced = np.linalg.qr(self.triangle[:, [*kept, label]], mode="r")
         coefficients = np.zeros(label)
         coefficients[kept] = np.linalg.solve(reduced[:-1, :-1], reduced[:-1, -1])
+        whitener = np.linalg.inv(reduced[:-1, :-1]).tolist()
         return LeastSquares(
             n_rows=self.n_rows,
             coefficients=coefficients.tolist(),
             kept=kept,
-            whitener=np.linalg.inv(reduced[:-1, :-1]).tolist(),
+            whitener=whitener,
+            unit_errors=[math.hypot(*row) for row in whitener],
             residual_ss=self.unexplained(label, kept),
             total_ss=self.unexplained(label, [0]),
         )
@@ -146,24 +155,39 @@ def factorise(df: DataFrame, cells: Column, n_cells: int) -> Factor:
 
 def factorise_groups(df: DataFrame, cells: Column, group: Column) -> dict[int, Factor]:
     """One factor for each of a few numbered groups, such as folds, from a single pass that shuffles no rows."""
+    return _fold(compress_table(df, cells, group, _compress))
+
+
+def compress_table(df: DataFrame, cells: Column, group: Column, compress: Compressor) -> list[pa.RecordBatch]:
+    """Compress every task's rows, then those results in a tree of merges on the executors, until one is left."""
     rows = df.select(group.cast("int"), F.lit(1).cast("bigint"), F.concat(F.array(F.lit(1.0)), cells))
-    triangles = rows.toDF("group", "n_rows", "cells").mapInArrow(_compress, _SCHEMA)
-    n_tasks = triangles.rdd.getNumPartitions()
-    while n_tasks > FAN_IN:
+    compressed = rows.toDF("group", "n_rows", "cells").mapInArrow(compress, _SCHEMA)
+    n_tasks = compressed.rdd.getNumPartitions()
+    while n_tasks > 1:
         n_tasks = math.ceil(n_tasks / FAN_IN)
         # A triangle travels whole, since a task that is run again may describe its rows by a different one.
-        triangles = triangles.repartition(n_tasks, F.spark_partition_id()).mapInArrow(_compress, _SCHEMA)
-    factors = _fold(triangles.toArrow().to_batches())
-    if not all(np.isfinite(factor.triangle).all() for factor in factors.values()):
+        compressed = compressed.repartition(n_tasks, F.spark_partition_id()).mapInArrow(compress, _SCHEMA)
+    batches = list(filter(len, compressed.toArrow().to_batches()))
+    if not all(np.isfinite(unpack(batch)[2]).all() for batch in batches):
         raise FitError("the table holds infinite values")
-    return factors
+    return batches
+
+
+def unpack(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's group, the number of table rows that it stands for, and its cells."""
+    cells = batch["cells"].flatten().to_numpy().reshape(len(batch), -1)
+    return batch["group"].to_numpy(), batch["n_rows"].to_numpy(), cells
+
+
+def pack(groups: Sequence[int], counts: Sequence[int], cells: np.ndarray) -> pa.RecordBatch:
+    """The reverse of ``unpack``."""
+    return pa.record_batch({"group": pa.array(groups, pa.int32()), "n_rows": counts, "cells": list(cells)})
 
 
 def _fold(batches: Iterable[pa.RecordBatch]) -> dict[int, Factor]:
     factors = {}
     for batch in filter(len, batches):
-        groups, counts = batch["group"].to_numpy(), batch["n_rows"].to_numpy()
-        rows = batch["cells"].flatten().to_numpy().reshape(len(batch), -1)
+        groups, counts, rows = unpack(batch)
         for group in np.unique(groups).tolist():
             own = groups == group
             so_far = factors.get(group) or Factor.empty(rows.shape[1])
@@ -175,5 +199,4 @@ def _compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a partition by the rows of its triangles. They have the input's shape, so they compress again."""
     for group, factor in _fold(batches).items():
         width = len(factor.triangle)
-        groups, counts = pa.array([group] * width, pa.int32()), [factor.n_rows] + [0] * (width - 1)
-        yield pa.record_batch({"group": groups, "n_rows": counts, "cells": list(factor.triangle)})
+        yield pack([group] * width, [factor.n_rows] + [0] * (width - 1), factor.triangle)

@@ -12,17 +12,17 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.concurrency import fan_out
-from tallyfit.functions.columns import column, lookup, quoted
-from tallyfit.models.design import Design, FitError
+from tallyfit.functions.columns import column, lookup, quoted, text_columns
+from tallyfit.models.design import Design, FitError, count_levels, resolve_formula
 from tallyfit.operators.metrics import Label
-from tallyfit.operators.sampling import DEFAULT_SEED
+from tallyfit.operators.missing import drop_incomplete
+from tallyfit.operators.sampling import DEFAULT_SEED, ROW_KEY, with_row_keys
 from tallyfit.sources.local import local_table
 from tallyfit.sources.storage import Folder, cached
 
-MAX_CLASSES = 100
 # MLlib holds a training row in some twenty times its stored size, so a whole file block is too much for one task.
-MAX_ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 500_000
+MIN_TASKS = 8
 TREES = "trees"
 
 _MLLIB_COLUMNS = {"featuresCol": "_features", "labelCol": "_label", "predictionCol": "_prediction"}
@@ -45,7 +45,8 @@ DEFAULT_SETTINGS = ForestSettings()
 class Forest:
     """A fitted forest. ``classes`` is empty for regression.
 
-    A text predictor stays one feature that trees split by sets of levels, so it also has one importance.
+    A text predictor stays one feature that trees split by sets of levels, so it also has one importance. The same
+    rows and seed give the same forest, however the rows are divided and however many cores there are.
     """
 
     design: Design
@@ -56,8 +57,7 @@ class Forest:
     @classmethod
     def fit_regression(cls, df: DataFrame, formula: str, settings: ForestSettings = DEFAULT_SETTINGS) -> Self:
         """Grow a forest for a numeric label on the complete rows."""
-        design = Design.fit(df, formula)
-        n_rows = design.complete_rows(df).count()
+        design, _, n_rows = _survey(df, formula, has_classes=False)
         learner = RandomForestRegressor(**_learner_options(design, settings))
         target = column(design.label).cast("double").alias("_label")
         return cls(design, [], n_rows, _grow(learner, df, design, n_rows, target))
@@ -65,13 +65,8 @@ class Forest:
     @classmethod
     def fit_classification(cls, df: DataFrame, formula: str, settings: ForestSettings = DEFAULT_SETTINGS) -> Self:
         """Grow a forest for a text, integer or boolean label on the complete rows."""
-        design = Design.fit(df, formula)
+        design, classes, n_rows = _survey(df, formula, has_classes=True)
         label = column(design.label)
-        sizes = dict(design.complete_rows(df).groupBy(label).count().orderBy(label).limit(MAX_CLASSES + 1).collect())
-        if len(sizes) > MAX_CLASSES:
-            raise FitError(f"label {design.label!r} has over {MAX_CLASSES} classes")
-        classes, n_rows = list(sizes), sum(sizes.values())
-
         options = _learner_options(design, settings)
         learner = RandomForestClassifier(**options, probabilityCol="_chances", rawPredictionCol="_votes")
         described = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
@@ -121,13 +116,22 @@ class Forest:
         return cls(Design(**saved["design"]), saved["classes"], saved["n_rows"], kind.load(folder.path_of(TREES)))
 
 
+def _survey(df: DataFrame, formula: str, has_classes: bool) -> tuple[Design, list[Label], int]:
+    """The design, the classes in order and the number of complete rows, from one scan."""
+    label, predictors = resolve_formula(formula, df.columns)
+    rows = drop_incomplete(df, [label, *predictors])
+    counts = count_levels(rows, text_columns(df, predictors) + ([label] if has_classes else []))
+    n_rows = sum(next(iter(counts.values())).values()) if counts else rows.count()
+    return Design.from_counts(label, predictors, counts), sorted(counts.get(label, ())), n_rows
+
+
 def _grow(learner: Estimator, df: DataFrame, design: Design, n_rows: int, target: Column) -> Model:
     if not n_rows:
         raise FitError(f"no row is complete in {design.label!r} and its predictors")
     used = [quoted(name) for name in (design.label, *design.predictors)]
-    rows = fan_out(design.complete_rows(df).select(*used), math.ceil(n_rows / MAX_ROWS_PER_TASK))
-    # Bootstrap weights are dealt in row order, which must be the same when a lost partition is computed again.
-    with cached(rows.sortWithinPartitions(F.xxhash64(*used))) as ordered:
+    # Bootstrap weights are dealt by partition and row order, so both must follow from the rows' values alone.
+    rows = with_row_keys(design.complete_rows(df).select(*used), max(math.ceil(n_rows / ROWS_PER_TASK), MIN_TASKS))
+    with cached(rows.sortWithinPartitions(ROW_KEY).drop(ROW_KEY)) as ordered:
         return learner.fit(ordered.select(target, _features(design)))
 
 

@@ -1,15 +1,15 @@
-"""Logistic regression by maximum likelihood, fitted with MLlib's generalised linear model."""
+"""Generalised linear models by maximum likelihood, fitted with MLlib."""
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark.errors import UnsupportedOperationException
 from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionTrainingSummary
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import column
@@ -18,24 +18,59 @@ from tallyfit.models.linear import LinearModel, factorise_design
 from tallyfit.sources.local import local_table
 from tallyfit.sources.storage import Folder, cached
 
-MAX_ITERATIONS = 25
-# The fit has converged once no coefficient of a standardised term moves by this much.
+# The fit has converged once no coefficient of a standardised term moves by this much in a step.
 CONVERGENCE_TOLERANCE = 1e-8
 
 
+class _Family(NamedTuple):
+    link: str
+    max_iterations: int
+    # What the prediction for some row looks like when the coefficients are running off to infinity.
+    runaway: str
+
+
+FAMILIES = {
+    "gaussian": _Family("identity", 100, "false"),
+    "binomial": _Family("logit", 25, "least(prediction, 1 - prediction) < 1e-9"),
+    "poisson": _Family("log", 25, "prediction < 1e-9"),
+    "gamma": _Family("inverse", 100, "false"),
+}
+_INVERSE_LINKS = {
+    "identity": lambda linear: linear,
+    "log": F.exp,
+    "inverse": lambda linear: F.try_divide(F.lit(1.0), linear),
+    "sqrt": lambda linear: linear * linear,
+    "logit": lambda linear: 1 / (1 + F.exp(-linear)),
+    "cloglog": lambda linear: -F.expm1(-F.exp(linear)),
+}
+
+
 @dataclass(frozen=True)
-class LogisticModel:
-    """A converged model of the chance that a 0/1 label is 1. Coefficient 0 is the intercept."""
+class GeneralisedLinearModel:
+    """A converged fit. Coefficient 0 is the intercept, and the deviances are not scaled by the dispersion."""
 
     design: Design
+    family: str
+    link: str
     coefficients: Sequence[float]
     std_errors: Sequence[float]
     n_rows: int
     n_iterations: int
+    dispersion: float
+    deviance: float
+    null_deviance: float
 
     @classmethod
-    def fit(cls, df: DataFrame, formula: str, max_iterations: int = MAX_ITERATIONS) -> Self:
-        """Fit on the complete rows; raises ``FitError`` if the likelihood has no unique finite maximum."""
+    def fit(
+        cls, df: DataFrame, formula: str, family: str, link: str | None = None, max_iterations: int | None = None
+    ) -> Self:
+        """Fit on the complete rows in one of ``FAMILIES``, by default with the family's canonical link.
+
+        Raises ``FitError`` if the likelihood has no unique finite maximum, or if the iterations run out before it.
+        """
+        if family not in FAMILIES or link not in (None, *_INVERSE_LINKS):
+            raise ValueError(f"the family must be one of {list(FAMILIES)} and the link one of {list(_INVERSE_LINKS)}")
+        link, max_iterations = link or FAMILIES[family].link, max_iterations or FAMILIES[family].max_iterations
         design = Design.fit(df, formula)
         factor = factorise_design(df, design)
         LinearModel(design, factor.regress()).require_identifiable()
@@ -47,28 +82,29 @@ class LogisticModel:
         )
         scaled = ElementwiseProduct(scalingVec=scales, inputCol="terms", outputCol="features").transform(rows)
         training = scaled.select("label", "features").withMetadata("features", {"ml_attr": {"num_attrs": len(scales)}})
-        learner = GeneralizedLinearRegression(family="binomial", maxIter=max_iterations, tol=CONVERGENCE_TOLERANCE)
+        # MLlib stops only after a step within the tolerance, so a spare step tells convergence from running out.
+        learner = GeneralizedLinearRegression(
+            family=family, link=link, maxIter=max_iterations + 1, tol=CONVERGENCE_TOLERANCE
+        )
         with cached(training):
             fitted = learner.fit(training)
-
-        summary = fitted.summary
-        no_maximum = FitError(f"no finite maximum in {max_iterations} iterations; the terms may separate the classes")
-        if summary.numIterations >= max_iterations:
-            raise no_maximum
-        try:
-            *term_errors, intercept_error = summary.coefficientStandardErrors
-        except UnsupportedOperationException as singular:
-            raise no_maximum from singular
+            summary = fitted.summary
+            *term_errors, intercept_error = _errors_at_maximum(summary, FAMILIES[family], max_iterations)
+            figures = (summary.numIterations, summary.dispersion, summary.deviance, summary.nullDeviance)
         coefficients = [fitted.intercept, *(fitted.coefficients.toArray() * scales).tolist()]
         std_errors = [intercept_error, *(np.array(term_errors) * scales).tolist()]
-        return cls(design, coefficients, std_errors, factor.n_rows, summary.numIterations)
+        return cls(design, family, link, coefficients, std_errors, factor.n_rows, *figures)
+
+    def prediction(self) -> Column:
+        """The label's expected value; null for a missing predictor or unseen level."""
+        return _INVERSE_LINKS[self.link](self.design.linear_predictor(self.coefficients))
 
     def predict(self, df: DataFrame) -> DataFrame:
-        """All rows with the ``probability`` of label 1; null for a missing predictor or unseen level."""
-        return df.withColumn("probability", 1 / (1 + F.exp(-self.design.linear_predictor(self.coefficients))))
+        """All rows with a ``prediction``. The label need not be there."""
+        return df.withColumn("prediction", self.prediction())
 
     def coefficient_table(self, spark: SparkSession) -> DataFrame:
-        """Each term's estimate on the log-odds scale, its standard error and their ratio."""
+        """Each term's estimate on the scale of the link, its standard error and their ratio."""
         rows = zip([INTERCEPT, *self.design.terms], self.coefficients, self.std_errors)
         table = local_table(spark, rows, "term string, estimate double, std_error double")
         return table.withColumn("z_value", F.try_divide("estimate", "std_error"))
@@ -82,3 +118,30 @@ class LogisticModel:
         """Read what ``save`` wrote."""
         saved = folder.read_manifest()
         return cls(Design(**saved.pop("design")), **saved)
+
+
+class LogisticModel(GeneralisedLinearModel):
+    """The binomial model of the chance that a 0/1 label is 1, with coefficients on the log-odds scale."""
+
+    @classmethod
+    def fit(cls, df: DataFrame, formula: str, max_iterations: int | None = None) -> Self:
+        """Fit on the complete rows; raises ``FitError`` if the terms separate the classes."""
+        return super().fit(df, formula, "binomial", "logit", max_iterations)
+
+    def predict(self, df: DataFrame) -> DataFrame:
+        """All rows with the ``probability`` of label 1."""
+        return df.withColumn("probability", self.prediction())
+
+
+def _errors_at_maximum(
+    summary: GeneralizedLinearRegressionTrainingSummary, family: _Family, max_iterations: int
+) -> list[float]:
+    no_maximum = FitError("the likelihood has no finite maximum; the terms may separate some labels from the others")
+    if summary.numIterations > max_iterations:
+        if summary.predictions.where(family.runaway).isEmpty():
+            raise FitError(f"the fit was still moving after {max_iterations} iterations; allow more")
+        raise no_maximum
+    try:
+        return summary.coefficientStandardErrors
+    except UnsupportedOperationException as singular:
+        raise no_maximum from singular

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import column
 from tallyfit.functions.distributions import t_p_value
+from tallyfit.models.absorbed import regress_by_level
 from tallyfit.models.design import INTERCEPT, Design, FitError
 from tallyfit.models.factor import Factor, LeastSquares, factorise
 from tallyfit.sources.local import local_table
@@ -33,9 +34,19 @@ class LinearModel:
 
     @classmethod
     def fit(cls, df: DataFrame, formula: str) -> Self:
-        """Fit on the complete rows. A term that is a combination of earlier ones is left out."""
+        """Fit on the complete rows. A term that is a combination of earlier ones is left out.
+
+        The category with the most levels is absorbed: it costs one number per row whatever its width, and counts as
+        earlier than all other terms.
+        """
         design = Design.fit(df, formula)
-        return cls(design, factorise_design(df, design).regress())
+        category = design.widest_category
+        if category is None:
+            return cls(design, factorise_design(df, design).regress())
+        rest, indicators = design.without(category), design.positions[category]
+        level = design.by_level(category, range(len(indicators) + 1))
+        rows = design.complete_rows(df)
+        return cls(design, regress_by_level(rows, terms_and_label(rest), len(rest.terms) + 1, level, indicators))
 
     @property
     def terms(self) -> list[str]:
@@ -51,7 +62,8 @@ class LinearModel:
         """Raise ``FitError`` unless every term has an estimate of its own and a standard error."""
         if self.solution.n_rows <= len(self.terms):
             raise FitError(f"{self.solution.n_rows} complete rows are too few for {len(self.terms)} terms")
-        dependent = [term for position, term in enumerate(self.terms) if position not in self.solution.kept]
+        kept = set(self.solution.kept)
+        dependent = [term for position, term in enumerate(self.terms) if position not in kept]
         if dependent:
             raise FitError(f"the terms {dependent} are linearly dependent on earlier ones")
         return self
@@ -68,9 +80,9 @@ class LinearModel:
 
     def coefficient_table(self, spark: SparkSession) -> DataFrame:
         """Each term's estimate, standard error, t value and two-sided p value; null for a term that was left out."""
-        fit, errors = self.solution, self.solution.std_errors
+        fit, kept, errors = self.solution, set(self.solution.kept), self.solution.std_errors
         rows = [
-            (term, fit.coefficients[position] if position in fit.kept else None, errors.get(position))
+            (term, fit.coefficients[position] if position in kept else None, errors.get(position))
             for position, term in enumerate(self.terms)
         ]
         return (

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyfit.concurrency import concurrently
 from tallyfit.functions.columns import present
 from tallyfit.models.components import PrincipalComponents
+from tallyfit.models.dependence import partial_dependence
 from tallyfit.models.design import Design
 from tallyfit.models.diagnostics import (
     coefficient_shifts,
     inflation_factors,
     refit_without_influential,
+    residual_tests,
     with_cooks_distance,
     with_leverage,
 )
@@ -95,6 +97,12 @@ def influence_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     return coefficient_shifts(spark, model, refit_without_influential(tracts, model))
 
 
+def residual_assumption_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the numeric linear model's residuals are normal and of constant variance, as its p values assume."""
+    tracts = read_table(spark, data_dir, "housing")
+    return with_rounded_p_value(residual_tests(tracts, LinearModel.fit(tracts, NUMERIC_VALUE_FORMULA)))
+
+
 def pca_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The principal components of the numeric predictors, with their loadings and explained variance."""
     return PrincipalComponents.fit(read_table(spark, data_dir, "housing"), PREDICTORS).loading_table(spark)
@@ -131,6 +139,18 @@ def forest_tree_rules(spark: SparkSession, data_dir: str, output_dir: str | None
     return stack_tables("model", dict(zip(forests, tables)))
 
 
+def forest_partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the two forests' mean predictions move as each predictor is set to each of its deciles or levels."""
+    tracts = drop_incomplete(read_table(spark, data_dir, "housing"), ["medv"])
+    forests = _fit_forests(tracts)
+    curves = concurrently(
+        spark,
+        lambda: partial_dependence(tracts, forests["regression"]),
+        lambda: partial_dependence(with_value_class(tracts), forests["classification"], score_for="Yes"),
+    )
+    return stack_tables("model", dict(zip(forests, curves)))
+
+
 def _fit_forests(tracts: DataFrame) -> dict[str, Forest]:
     regression, classification = concurrently(
         tracts.sparkSession,

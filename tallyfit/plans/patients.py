@@ -1,16 +1,30 @@
 """Jobs on the diabetes screenings."""
 
+from collections.abc import Hashable, Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.concurrency import concurrently
 from tallyfit.models.forest import Forest
-from tallyfit.models.logistic import LogisticModel
+from tallyfit.models.glm import GeneralisedLinearModel, LogisticModel
 from tallyfit.operators.cleaner import Cleaner
 from tallyfit.operators.impute import median_fills
 from tallyfit.operators.metrics import classification_summary
 from tallyfit.operators.missing import placeholders_to_null
-from tallyfit.operators.sampling import train_and_test
+from tallyfit.operators.reshape import aggregate_rows, stack_tables
+from tallyfit.operators.sampling import (
+    DEFAULT_SEED,
+    ROW_KEY,
+    SPLIT,
+    TRAIN_TEST_WEIGHTS,
+    assign_split,
+    is_sampled,
+    is_sampled_by,
+    train_and_test,
+    with_row_keys,
+)
 from tallyfit.operators.separation import calibration_table, ks_distance
 from tallyfit.operators.significance import hosmer_lemeshow, welch_t, with_rounded_p_value
 from tallyfit.sources.local import local_table
@@ -23,6 +37,11 @@ ZERO_MEANS_MISSING = ("plas", "pres", "skin", "test", "mass")
 
 OUTCOME_FORMULA = f"outcome ~ {' + '.join(PREDICTORS)}"
 DECISION_THRESHOLD = 0.5
+# A count and a skewed positive measurement, each in the family that suits it.
+FAMILY_FORMULAS = {"poisson": "preg ~ age + outcome", "gamma": "test ~ plas + mass + age"}
+
+SAMPLE_FRACTION = 0.7
+OUTCOME_FRACTIONS = {0: 0.7, 1: 0.7}
 
 
 def welch_t_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +59,53 @@ def patient_logistic_regression(spark: SparkSession, data_dir: str, output_dir:
     return model.coefficient_table(spark).withColumn("n_rows", F.lit(model.n_rows).cast("bigint"))
 
 
+def glm_family_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Log-link models of pregnancies (Poisson) and insulin (gamma), term by term; stores how the fits went."""
+    screenings = placeholders_to_null(read_table(spark, data_dir, "patients"), ZERO_MEANS_MISSING, 0)
+    plausible = screenings.select(*(F.when(F.col(name) >= 0, F.col(name)).alias(name) for name in screenings.columns))
+    fit = partial(GeneralisedLinearModel.fit, plausible, link="log")
+    models = concurrently(spark, *(partial(fit, formula, family) for family, formula in FAMILY_FORMULAS.items()))
+    # A fit that does not converge raises an error, so these did.
+    went = [(model.family, model.n_iterations, True) for model in models]
+    convergence = local_table(spark, went, "family string, n_iterations int, converged boolean")
+    Folder.at(spark, output_dir).write("convergence", convergence)
+
+    def terms_of(model: GeneralisedLinearModel) -> DataFrame:
+        figures = {name: F.lit(getattr(model, name)) for name in ("dispersion", "deviance", "null_deviance")}
+        terms = model.coefficient_table(spark).drop("z_value")
+        return terms.withColumns({"n_rows": F.lit(model.n_rows).cast("bigint"), **figures})
+
+    return stack_tables("family", {model.family: terms_of(model) for model in models})
+
+
+def keyless_sample_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Sample, stratify and split the screenings as they come without ids, and store how many rows each draw chose."""
+    screenings = read_table(spark, data_dir, "patients").drop("patient_id")
+    return run_keyless_draws(screenings, Folder.at(spark, output_dir), SAMPLE_FRACTION, "outcome", OUTCOME_FRACTIONS)
+
+
+def run_keyless_draws(
+    df: DataFrame,
+    out: Folder,
+    fraction: float,
+    stratum: str,
+    stratum_fractions: Mapping[Hashable, float],
+    split_weights: Mapping[str, float] = TRAIN_TEST_WEIGHTS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """``keyless_sample_split`` for any table: every row with ``in_sample``, ``in_stratified`` and its side."""
+    flags = {
+        "in_sample": is_sampled(ROW_KEY, fraction, seed),
+        "in_stratified": is_sampled_by(ROW_KEY, stratum, stratum_fractions, seed),
+    }
+    drawn = assign_split(with_row_keys(df).withColumns(flags), ROW_KEY, split_weights, seed)
+    draws = out.write("draws", drawn.drop(ROW_KEY))
+    chosen = {name: F.col(name) for name in flags} | {name: F.col(SPLIT) == name for name in split_weights}
+    sizes = ((name, F.count_if(is_chosen)) for name, is_chosen in chosen.items())
+    out.write("draw_sizes", aggregate_rows(draws, ["draw", "n_rows"], sizes))
+    return draws
+
+
 def hosmer_lemeshow_test(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whether the logistic model's risks can be taken at face value; stores observed and expected cases by decile."""
     screenings = _usable(read_table(spark, data_dir, "patients"))

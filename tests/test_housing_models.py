@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyfit.models.forest import Forest
 from tallyfit.plans import housing_models
-from tallyfit.plans.housing import ATTRIBUTES, MEASURES, PREDICTORS
+from tallyfit.plans.housing import ATTRIBUTES, MEASURES, PREDICTORS, VALUE_FORMULA
+from tallyfit.sources.tables import read_table
 from tallyfit.streaming.jobs import stream_housing_scoring
 from tests import brute_force
 from tests.brute_force import design_matrix, least_squares, levels_of
@@ -174,3 +175,40 @@ def test_leaf_rules_reproduce_the_forest(spark, awkward_dir, out):
     assert len(per_tree) == 60 and (per_tree.size() == 2 * per_tree.sum() - 1).all()
     assert set(nodes[nodes.model == "classification"].predicted_class) == {"Yes", "No"}
     assert pd.isna(nodes.split_feature).equals(nodes.is_leaf)
+
+
+def test_residual_assumption_tests(spark, data_dir, measured):
+    residuals, n = measured.medv - numeric_fit(measured).fitted, len(measured)
+    m2, m3, m4 = ((residuals**power).mean() for power in (2, 3, 4))
+    squares = least_squares(design_matrix(measured, PREDICTORS), residuals**2)
+    normality = n * (m3**2 / m2**3 / 6 + (m4 / m2**2 - 3) ** 2 / 24)
+    constant_variance = n - squares.rss / (m4 - m2**2)
+    expected = [
+        ("normality", n, normality, 2, float(np.exp(-normality / 2))),
+        ("constant_variance", n, constant_variance, 12, brute_force.chi_square_tail(constant_variance, 12)),
+    ]
+    assert_same_rows(housing_models.residual_assumption_tests(spark, data_dir), expected, absolute=6e-7)
+
+
+def test_residuals_of_no_rows_cannot_be_tested(spark, empty_dir):
+    expected = [("normality", 0, None, 2, None), ("constant_variance", 0, None, 0, None)]
+    assert_same_rows(housing_models.residual_assumption_tests(spark, empty_dir), expected)
+
+
+def test_forest_partial_dependence(spark, sample_dir):
+    complete = query(sample_dir, "FROM housing").dropna()
+    curves = housing_models.forest_partial_dependence(spark, sample_dir).toPandas()
+    places = [-(-point * len(complete) // 10) - 1 for point in range(1, 10)]
+    points = [(name, *at, None) for name in PREDICTORS for at in enumerate(np.sort(complete[name])[places].tolist(), 1)]
+    points += [("var_level", number, None, level) for number, level in enumerate(sorted(set(complete.var_level)), 1)]
+    for model, target in (("regression", complete.medv), ("classification", complete.medv > 20)):
+        own = curves[curves.model == model]
+        assert_same_rows(own[["feature", "point_no", "at_value", "at_level"]], points)
+        means = own.set_index(["feature", "point_no"]).mean_prediction
+        assert min(means["rm", 9] - means["rm", 1], means["lstat", 1] - means["lstat", 9]) >= 0.3 * target.std()
+
+    tracts = read_table(spark, sample_dir, "housing").dropna()
+    forest, curve = Forest.fit_regression(tracts, VALUE_FORMULA), curves[curves.model == "regression"]
+    for point in curve[curve.feature.isin(["tax", "var_level"]) & (curve.point_no == 3)].itertuples():
+        scored = forest.predict(tracts.withColumn(point.feature, F.lit(point.at_level or point.at_value)))
+        assert scored.agg(F.avg("prediction")).first()[0] == pytest.approx(point.mean_prediction, rel=1e-9)

@@ -9,13 +9,13 @@ from pyspark.ml.feature import RFormula
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import functions as F
 
-from tallyfit.models import design, factor
+from tallyfit.models import factor
 from tallyfit.models.components import PrincipalComponents
 from tallyfit.models.design import Design, FitError, resolve_formula
 from tallyfit.models.diagnostics import inflation_factors, with_cooks_distance, with_leverage
 from tallyfit.models.forest import Forest, ForestSettings
+from tallyfit.models.glm import GeneralisedLinearModel, LogisticModel
 from tallyfit.models.linear import LinearModel
-from tallyfit.models.logistic import LogisticModel
 from tallyfit.models.selection import cross_validate, forward_selection
 from tests import brute_force
 from tests.helpers import assert_same_rows
@@ -63,10 +63,25 @@ def test_features_follow_the_formula_and_drop_the_rarest_level(table):
     assert_same_rows(encoded.select("id", "features"), expected)
 
 
-def test_an_id_is_refused_as_a_category(table, monkeypatch):
-    monkeypatch.setattr(design, "MAX_LEVELS", 100)
-    with pytest.raises(FitError, match="over 100 levels"):
-        Design.fit(table.withColumn("name", F.col("id").cast("string")), "y ~ name")
+def test_a_category_may_have_thousands_of_levels(spark):
+    rows = spark.range(15_000).selectExpr("id", "format_string('%04d', id % 5000) AS code", "sin(id) AS a")
+    rows = rows.selectExpr("*", "2 * a + id % 5000 AS y")
+    model = LinearModel.fit(rows, "y ~ code + a")
+    assert model.solution.coefficients == pytest.approx([4999, *range(-4999, 0), 2])
+    assert model.predict(rows).where("abs(prediction - y) < 1e-6").count() == 15_000
+    features = model.design.encode(rows.where("id = 7")).first().features
+    assert len(features) == 5_000 and np.flatnonzero(features).tolist() == [7, 4_999]
+
+
+def test_an_absorbed_category_gives_the_fit_that_its_indicators_would(spark, table):
+    rows = table.withColumns({"code": (F.col("id") % 11).cast("string"), "sign": (F.col("id") % 11 - 5) / 3})
+    model = LinearModel.fit(rows, "y ~ a + code + kind + sign + blend")
+    local = with_leverage(rows, model).toPandas()
+    matrix = brute_force.design_matrix(local, ["a", "blend"], model.design.levels)
+    expected = brute_force.least_squares(matrix, local.y)
+    terms = [*zip(matrix, expected.coefficients, expected.std_errors), ("sign", None, None)]
+    assert_same_rows(model.coefficient_table(spark).select("term", "estimate", "std_error"), terms)
+    assert local.leverage.to_numpy() == pytest.approx(expected.leverage)
 
 
 def test_known_coefficients_are_recovered(spark, table):
@@ -95,6 +110,11 @@ def test_many_tasks_merge_in_stages_to_the_same_fit(table, monkeypatch):
     assert staged.residual_ss == pytest.approx(whole.residual_ss, rel=1e-11)
 
 
+def test_one_triangle_per_group_leaves_the_executors(table):
+    compressed = factor.compress_table(table.repartition(9), F.array("a", "y"), F.col("id") % 2, factor._compress)
+    assert sum(map(len, compressed)) == 2 * 3
+
+
 def test_nearly_collinear_terms_far_from_zero_all_stay(spark):
     powers = spark.range(500).selectExpr("100 + id / 100 AS x").selectExpr("x", "x * x AS x2", "x * x * x AS x3")
     model = LinearModel.fit(powers.selectExpr("*", "1 + x - x2 + x3 / 100 AS y"), "y ~ .")
@@ -206,6 +226,39 @@ def test_logistic_model_without_a_unique_finite_maximum_fails_clearly(table, lab
         LogisticModel.fit(table.withColumn("hit", F.expr(label)), f"hit ~ {terms}")
 
 
+def test_converging_on_the_last_allowed_step_is_not_running_out_of_steps(table):
+    rows = table.withColumn("hit", F.expr("a + 2 * noise > 0"))
+    needed = LogisticModel.fit(rows, "hit ~ a").n_iterations
+    assert LogisticModel.fit(rows, "hit ~ a", max_iterations=needed).n_iterations == needed
+    with pytest.raises(FitError, match="still moving"):
+        LogisticModel.fit(rows, "hit ~ a", max_iterations=needed - 1)
+
+
+def test_the_gaussian_family_is_the_linear_model(table):
+    general = GeneralisedLinearModel.fit(table, "y ~ a + kind", "gaussian")
+    linear = LinearModel.fit(table, "y ~ a + kind")
+    assert general.deviance == pytest.approx(linear.solution.residual_ss)
+    assert_same_rows(*(model.predict(table).select("id", "prediction") for model in (general, linear)))
+    with pytest.raises(ValueError, match="family"):
+        GeneralisedLinearModel.fit(table, "y ~ a", "cauchy")
+
+
+def test_a_level_whose_counts_are_all_zero_has_no_finite_poisson_estimate(table):
+    rows = table.withColumn("n", F.expr("if(kind = 'middle', 0, `b.b`)"))
+    with pytest.raises(FitError, match="no finite maximum"):
+        GeneralisedLinearModel.fit(rows, "n ~ kind", "poisson")
+
+
+def test_one_seed_gives_one_forest_whatever_the_partitions(spark, table):
+    forests = (Forest.fit_regression(table.repartition(n), "y ~ a + blend + kind", SMALL_FOREST) for n in (1, 8))
+    assert_same_rows(*(forest.importance_table(spark) for forest in forests))
+
+
+def test_a_forest_takes_any_number_of_classes(table):
+    forest = Forest.fit_classification(table.withColumn("pair", F.col("id") % 150), "pair ~ a", SMALL_FOREST)
+    assert forest.classes == list(range(150))
+
+
 def test_importances_stay_with_their_names_when_one_is_zero(spark, table):
     forest = Forest.fit_regression(table, "y ~ flat + kind + a", SMALL_FOREST)
     importance = dict(forest.importance_table(spark).collect())

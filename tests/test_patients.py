@@ -41,6 +41,18 @@ def test_logistic_regression(spark, data_dir, screenings, out):
     assert report.converged and 1 < report.n_iterations < 15
 
 
+def test_glm_family_fit(spark, data_dir, out):
+    screenings = query(data_dir, "FROM patients").replace(dict.fromkeys(["plas", "test", "mass"], 0), np.nan)
+    expected = []
+    for family, label, *predictors in (("poisson", "preg", "age", "outcome"), ("gamma", "test", "plas", "mass", "age")):
+        rows = screenings[(screenings[[label, *predictors]] >= 0).all(axis=1)]
+        matrix = brute_force.design_matrix(rows, predictors)
+        estimates, errors, *figures = brute_force.log_link(matrix, rows[label], family)
+        expected += [(family, *term, len(rows), *figures) for term in zip(matrix, estimates, errors)]
+    assert_same_rows(patients.glm_family_fit(spark, data_dir, out.path), expected, rel=1e-6)
+    assert out.read("convergence").where("converged AND n_iterations > 1").count() == 2
+
+
 def test_hosmer_lemeshow_test(spark, data_dir, screenings, out):
     rows = screenings.dropna()
     matrix = brute_force.design_matrix(rows, PREDICTORS)
