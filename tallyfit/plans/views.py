@@ -11,18 +11,21 @@ from tallyfit.sources.tables import HOUSING_CSV, read_table, register_views
 
 DEFAULT_VIEWS = ("auction_bids", "housing")
 
-# A starting point for ad hoc work: what things go for, by item and by kind of neighbourhood.
+# A starting point for ad hoc work: what things go for, by auction and item and by kind of neighbourhood.
 GOING_RATES = """
 WITH amounts AS (
-    SELECT 'closing_price' AS measure, item AS category, price AS amount FROM auction_bids
+    SELECT 'bid' AS measure, auctionid, item AS category, nanvl(bid, NULL) AS amount FROM auction_bids
     UNION ALL
-    SELECT 'home_value', var_level, medv FROM housing
+    SELECT 'home_value', NULL, var_level, nanvl(medv, NULL) FROM housing
 )
-SELECT measure, category, count(*) AS n_values, avg(amount) AS mean, max(amount) - min(amount) AS range_width
+SELECT measure, auctionid, category, count(amount) AS n_values, avg(amount) AS mean,
+       min(amount) AS lowest, max(amount) AS highest
 FROM amounts
-WHERE amount IS NOT NULL AND NOT isnan(amount)
-GROUP BY measure, category
+GROUP BY measure, auctionid, category
+HAVING count(amount) >= :min_values
 """
+GOING_RATE_PARAMETERS = {"min_values": 2}
+GOING_RATE_EXPRESSIONS = ("*", "highest - lowest AS range_width", "split(category, ' ')[0] AS first_word")
 
 TRACTS_VIEW = "delivered_tracts"
 
@@ -45,17 +48,21 @@ _HOUSING_REPORTS = {
 def adhoc_sql(
     spark: SparkSession,
     data_dir: str,
-    statement: str = GOING_RATES,
+    statement: str | None = None,
     tables: Sequence[str] = DEFAULT_VIEWS,
     parameters: Mapping[str, object] | None = None,
-    expressions: Sequence[str] = ("*",),
+    expressions: Sequence[str] = (),
 ) -> DataFrame:
     """Run your own statement over the named tables, and project its result through SQL expressions.
 
-    Values for ``:name`` markers go in ``parameters``, so they never have to be pasted into the text.
+    Values for ``:name`` markers go in ``parameters``, so they never have to be pasted into the text. Without a
+    statement, the going-rates example runs, with its own parameters and expressions unless others are given.
     """
+    if statement is None:
+        statement = GOING_RATES
+        parameters, expressions = parameters or GOING_RATE_PARAMETERS, expressions or GOING_RATE_EXPRESSIONS
     register_views(spark, data_dir, *tables)
-    return spark.sql(statement, args=dict(parameters or {})).selectExpr(*expressions)
+    return spark.sql(statement, args=dict(parameters or {})).selectExpr(*expressions or ["*"])
 
 
 def housing_sql_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
