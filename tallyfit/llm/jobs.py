@@ -31,6 +31,7 @@ PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 PACKER = BestFit(max_tokens=2048)
 END_ID = 0
+ARROW_BATCH_BYTES = 1_800_000
 
 # The grades that the two yes-or-no labels amount to.
 JUNK, TOXIC_PROSE, CLEAN_PROSE = range(3)
@@ -134,8 +135,19 @@ def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     return pieces.withColumn("ids_crc32", F.crc32("tokens"))
 
 
+def ready_for_python(docs: DataFrame) -> DataFrame:
+    """Spread the documents over idle cores, and ask for small Arrow batches unless the session has a size of its own.
+
+    The JVM keeps several copies of a batch outside its heap. At Spark's default size, texts overfill a small executor.
+    """
+    setting, settings = "spark.sql.execution.arrow.maxBytesPerBatch", docs.sparkSession.conf
+    if settings.get(setting, None) is None:
+        settings.set(setting, ARROW_BATCH_BYTES)
+    return fan_out(docs)
+
+
 def _documents(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
-    return fan_out(read_table(spark, data_dir, "documents").select("doc_id", "text", *more_columns))
+    return ready_for_python(read_table(spark, data_dir, "documents").select("doc_id", "text", *more_columns))
 
 
 def _held_out() -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import column
-from tallyfit.llm.texts import offsets_of, run_sums, slices, text_of, with_text_columns
+from tallyfit.llm.texts import gathered, offsets_of, run_sums, slices, text_of, with_text_columns
 from tallyfit.sources.storage import checkpoint
 
 UNDETERMINED = "und"
@@ -177,7 +177,7 @@ def _look_up(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray) -> tuple[
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in gathered(batches):
         for lang in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], lang))
             counted = [np.unique(_windows(part, order)[0], return_counts=True) for part in slices(texts)]

@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import column
-from tallyfit.llm.texts import row_key, text_of, unused_name
+from tallyfit.llm.texts import gathered, row_key, text_of, unused_name
 
 # A sentence ends at a line break, at a full-width stop, or at a stop followed by closing marks and white space.
 _SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[。！？\n])|["'”’»)\]]*\s)\s*""")
 _SPAN_SCHEMA = "id long, digest long, start int, end int, span_hash binary"
+_CUT_SCHEMA = "text string, spans array<struct<start: int, end: int>>, n_chars long"
 
 Span = tuple[int, int]
 
@@ -83,7 +84,8 @@ def with_repeats_removed(
         .groupBy(F.struct("id", "digest").alias(key))
         .agg(F.collect_set(F.array("start", "end")).alias(cuts))
     )
-    cut_out = F.arrow_udf(_cut_out_all, "text string, spans array<struct<start: int, end: int>>, n_chars long")
+    # Unless told not to, the optimizer copies the call into any filter on its result and runs it twice.
+    cut_out = F.arrow_udf(_cut_out_all, _CUT_SCHEMA).asNondeterministic()
     # Only the texts that lose something are sent to Python a second time.
     affected_text = F.when(F.col(cuts).isNotNull(), text_of(text_col))
     return (
@@ -111,7 +113,7 @@ def _repeats(docs: DataFrame, id_col: str, text_col: str, rule: SpanRule) -> Dat
     """The spans that are not the first of their kind."""
 
     def hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_hashed_spans(batch, rule) for batch in batches)
+        return (_hashed_spans(batch, rule) for batch in gathered(batches))
 
     keyed = docs.select(row_key(id_col, text_col).alias("key"), text_of(text_col).alias("text"))
     spans = keyed.select("key.*", "text").mapInArrow(hash_spans, _SPAN_SCHEMA)

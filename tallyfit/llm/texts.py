@@ -1,8 +1,8 @@
 """Handing texts to Python in Arrow slices of bounded size, and taking them apart there."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import Self, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +17,12 @@ from tallyfit.functions.columns import column
 # Work that takes tens of bytes of memory per byte of text is done on the first size. Work that is done once per
 # distinct word gains from the second.
 SLICE_BYTES = 2 << 20
-WORD_SLICE_BYTES = 24 << 20
+WORD_SLICE_BYTES = 16 << 20
 
 _LARGEST_ID = 2**63 - 1
 
 TextStep = Callable[[pa.Array], Sequence]
+Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
 
 
 def text_of(name: str) -> Column:
@@ -63,10 +64,9 @@ def with_text_columns(
     @F.arrow_udf(struct)
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         step = start()
-        for batch in batches:
-            for texts in slices(batch, slice_bytes):
-                arrays = [pa.array(values, field.type) for values, field in zip(step(texts), fields, strict=True)]
-                yield pa.StructArray.from_arrays(arrays, fields=fields)
+        for texts in gathered((part for batch in batches for part in slices(batch)), slice_bytes):
+            arrays = [pa.array(values, field.type) for values, field in zip(step(texts), fields, strict=True)]
+            yield pa.StructArray.from_arrays(arrays, fields=fields)
 
     # Unless told not to, the optimizer copies the call into any filter on its result and runs it twice.
     return with_fields(docs, run.asNondeterministic()(text_of(text_col)))
@@ -87,6 +87,25 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     return (texts[run] for run in runs_within(pc.binary_length(texts).to_numpy(), max_bytes))
 
 
+def gathered(batches: Iterable[Batch], max_bytes: int = WORD_SLICE_BYTES) -> Iterator[Batch]:
+    """Consecutive arrays or record batches, joined for as long as they stay within the size."""
+
+    def take_all() -> Batch:
+        joined = (pa.concat_arrays if isinstance(held[0], pa.Array) else pa.concat_batches)(held)
+        held.clear()
+        return joined
+
+    held, n_bytes = [], 0
+    for batch in batches:
+        if held and n_bytes + batch.nbytes > max_bytes:
+            yield take_all()
+            n_bytes = 0
+        held.append(batch)
+        n_bytes += batch.nbytes
+    if held:
+        yield take_all()
+
+
 def offsets_of(sizes: Sequence[int]) -> np.ndarray:
     """Where each of several consecutive runs starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

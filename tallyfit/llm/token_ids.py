@@ -13,7 +13,7 @@ import tokenizers
 from pyspark.sql import DataFrame
 
 from tallyfit.functions.columns import column, quoted
-from tallyfit.llm.texts import WORD_SLICE_BYTES, Words, offsets_of, runs_within, slices, text_of
+from tallyfit.llm.texts import WORD_SLICE_BYTES, Words, gathered, offsets_of, runs_within, slices, text_of
 
 TOKEN_TYPE = np.dtype("<u4")
 
@@ -123,7 +123,7 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in batches:
+        for batch in gathered(batches):
             encoder, done = encoder or TextEncoder(definition), 0
             for encoded in encoder.encode(batch["text"]):
                 rows, pieces = _cut(encoded, max_tokens, end_id)
