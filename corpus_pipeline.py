@@ -8,8 +8,7 @@ columns they were given, with ``n_chars`` brought up to date where a text change
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.concurrency import fan_out
-from tallyfit.llm.jobs import PACKER, checked_pieces
+from tallyfit.llm.jobs import PACKER, checked_pieces, ready_for_python
 from tallyfit.llm.language_id import LanguageModel
 from tallyfit.llm.packing import with_sequences
 from tallyfit.llm.repeated_spans import with_repeats_removed
@@ -27,7 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Texts that are null or have no letter go. If no document has a language, nothing else can be rejected.
     """
-    docs = fan_out(docs)
+    docs = ready_for_python(docs)
     model = LanguageModel.fit(docs)
     if not model.trees:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -36,25 +35,25 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id from each group of copies and near copies, and a repeated row once."""
-    return drop_near_duplicates(fan_out(docs), shingle_words=4, max_distance=4)
+    return drop_near_duplicates(ready_for_python(docs), shingle_words=4, max_distance=4)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage that came earlier, and drop the documents that held nothing else."""
-    trimmed = with_repeats_removed(_set_aside(fan_out(docs)))
+    trimmed = with_repeats_removed(_set_aside(ready_for_python(docs)))
     return _with_new_text(trimmed.where((F.col("n_removed_chars") == 0) | F.col("text").rlike(r"\S")))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every credential by a placeholder. No document goes, and one without secrets is unchanged."""
-    docs = fan_out(docs)
+    docs = ready_for_python(docs)
     model = SecretModel.fit(rule_labelled_findings(docs))
     return _with_new_text(with_secrets_redacted(_set_aside(docs), model))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document: its place in a training sequence, and its ids as ``tokens``."""
-    packed = with_sequences(checked_pieces(fan_out(docs)), PACKER)
+    packed = with_sequences(checked_pieces(ready_for_python(docs)), PACKER)
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "tokens")
 
 
