@@ -119,18 +119,20 @@ class LanguageModel:
         return cls(trees, order)
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """The bits that each language needs for each whole text, by text and language."""
+        """The bits needed for each whole text: a column for each language, and a last one for no model at all."""
         windows, offsets = _windows(texts, self.order)
         encoded = pa.array(windows).dictionary_encode()
         distinct, rank = np.unique(encoded.dictionary, return_inverse=True)
         codes = rank[encoded.indices.to_numpy()]
-        return np.column_stack([run_sums(tree.code_lengths(distinct)[codes], offsets) for tree in self.trees.values()])
+        by_language = [run_sums(tree.code_lengths(distinct)[codes], offsets) for tree in self.trees.values()]
+        return np.column_stack([*by_language, np.log2(_ALPHABET) * np.diff(offsets)])
 
     def with_languages(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
-        """Add ``lang_pred`` and its ``score``: its probability if all learned languages are equally likely beforehand.
+        """Add ``lang_pred``, the language that needs the fewest bits, and its ``score``. A tie goes to the first name.
 
-        A tie goes to the first name. A text that is null or has no letter is ``und`` with a score of 0, and so is
-        every text if no language was learned.
+        The score is that language's probability against the other learned ones and against "none of them", which
+        takes eight bits for every byte. It is therefore near 0 for a text that no tree can compress. A text that is
+        null or has no letter is ``und`` with a score of 0, and so is every text if no language was learned.
         """
         return with_text_columns(docs, text_col, "lang_pred string, score double", lambda: self._identify)
 
@@ -138,9 +140,10 @@ class LanguageModel:
         if not self.trees:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         bits = self.code_lengths(texts)
-        scores = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
+        likelihoods = np.exp2(bits.min(axis=1, keepdims=True) - bits)
+        scores = likelihoods[:, :-1].max(axis=1) / likelihoods.sum(axis=1)
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        names = np.where(has_letter, np.array(list(self.trees), object)[bits.argmin(axis=1)], UNDETERMINED)
+        names = np.where(has_letter, np.array(list(self.trees), object)[bits[:, :-1].argmin(axis=1)], UNDETERMINED)
         return names.tolist(), scores * has_letter
 
 
