@@ -10,6 +10,9 @@ WORD_MARK = "▁"
 
 _SPACE = ord(" ")
 
+# By start offset: where a rule's match ends, and what replaces it.
+Matches = dict[int, tuple[int, bytes]]
+
 
 class CharacterMap:
     """A model's compiled rewrite rules: the size of a double-array trie, the trie, and zero-ended replacements.
@@ -27,7 +30,7 @@ class CharacterMap:
         self._places = units & 0x7FFFFFFF
         self._replacements = compiled[4 + size :]
 
-    def longest_matches(self, data: np.ndarray, starts: np.ndarray) -> dict[int, tuple[int, bytes]]:
+    def longest_matches(self, data: np.ndarray, starts: np.ndarray) -> Matches:
         """The end and replacement of the longest rule at each start that has one. All starts walk the trie in step."""
         if not len(self._labels):
             return {}
@@ -59,20 +62,22 @@ class Normalizer:
 
     def __call__(self, source: bytes) -> tuple[bytes, np.ndarray]:
         """The normalised UTF-8 text, and the source offset of each of its bytes followed by that of its end."""
-        parts, part_origins = zip(*self._rewritten(source))
+        matches = self._matches(source)
+        first = _after_leading_spaces(source, matches) if self._spec.remove_extra_whitespaces else 0
+        if first == len(source):
+            return b"", np.array([first])
+        parts, part_origins = zip(*_rewritten(source, matches))
         data, origins = np.frombuffer(b"".join(parts), np.uint8), np.concatenate(part_origins)
         if self._spec.remove_extra_whitespaces:
             needed = (data != _SPACE) | np.append(False, data != _SPACE)[:-1]
             data, origins = data[needed], origins[np.append(needed, True)]
-        if not source or self._spec.remove_extra_whitespaces and not len(data):
-            return b"", origins[-1:]
 
         space = WORD_MARK if self._spec.escape_whitespaces else " "
         mark = space.encode()
         text = data.tobytes().replace(b" ", mark)
         origins = np.repeat(origins, np.append(np.where(data == _SPACE, len(mark), 1), 1))
         if self._spec.add_dummy_prefix and not self._mark_word_ends:
-            text, origins = mark + text, np.append(np.full(len(mark), origins[0]), origins)
+            text, origins = mark + text, np.append(np.full(len(mark), first), origins)
         if self._spec.remove_extra_whitespaces:
             text = text.decode().rstrip(space).encode()
             origins = origins[: len(text) + 1]
@@ -80,18 +85,35 @@ class Normalizer:
             text, origins = text + mark, np.append(origins, np.full(len(mark), origins[-1]))
         return text, origins
 
-    def _rewritten(self, source: bytes) -> Iterator[tuple[bytes, np.ndarray]]:
-        """The text in parts, left to right. A byte comes from the start of its character or of the rule's match."""
+    def _matches(self, source: bytes) -> Matches:
+        """The longest rule at each character. A symbol that the model reserves wins, and stays as it is."""
         data = np.frombuffer(source, np.uint8)
-        starts_character = np.append(data & 0xC0 != 0x80, True)
-        origins = np.maximum.accumulate(np.arange(len(data) + 1) * starts_character)
-        matches = self._map.longest_matches(data, np.flatnonzero(starts_character))
+        matches = self._map.longest_matches(data, np.flatnonzero(_starts_character(source)))
         if self._reserved:
             matches |= {match.start(): (match.end(1), match[1]) for match in self._reserved.finditer(source)}
-        position = 0
-        for start, (end, replacement) in sorted(matches.items()):
-            if start >= position:
-                yield source[position:start], origins[position:start]
-                yield replacement, np.full(len(replacement), start)
-                position = end
-        yield source[position:], origins[position:]
+        return matches
+
+
+def _starts_character(source: bytes) -> np.ndarray:
+    return np.frombuffer(source, np.uint8) & 0xC0 != 0x80
+
+
+def _after_leading_spaces(source: bytes, matches: Matches) -> int:
+    position = 0
+    while True:
+        end, rewritten = matches.get(position, (position + 1, source[position : position + 1]))
+        if rewritten != b" ":
+            return position
+        position = end
+
+
+def _rewritten(source: bytes, matches: Matches) -> Iterator[tuple[bytes, np.ndarray]]:
+    """The text in parts, left to right. A byte comes from the start of its character or of the rule's match."""
+    origins = np.append(np.maximum.accumulate(np.arange(len(source)) * _starts_character(source)), len(source))
+    position = 0
+    for start, (end, replacement) in sorted(matches.items()):
+        if start >= position:
+            yield source[position:start], origins[position:start]
+            yield replacement, np.full(len(replacement), start)
+            position = end
+    yield source[position:], origins[position:]
