@@ -19,6 +19,7 @@ from tallyfit.sources.storage import checkpoint
 
 MIN_RECALL = 0.99
 MAX_EXAMPLES_PER_CLASS = 2_000
+MAX_EXAMPLE_CHARS = 1_000
 
 _HELD_OUT_ONE_IN = 4
 _EXAMPLES_PER_CLASS_AND_STEP = 16
@@ -49,13 +50,14 @@ class SecretModel:
         findings: DataFrame,
         min_recall: float = MIN_RECALL,
         max_examples_per_class: int = MAX_EXAMPLES_PER_CLASS,
+        max_example_chars: int = MAX_EXAMPLE_CHARS,
         seed: int = 0,
     ) -> Self | None:
         """Learn from findings that have the text ``before``, the ``value``, the text ``after`` and ``is_secret``.
 
-        A quarter of the values are held out. The network is trained on a bounded sample of the others; calibration
-        and the threshold use all that are held out. The threshold is one half, or lower if that is needed to catch
-        ``min_recall`` of the held-out secrets.
+        A quarter of the values are held out. The network is trained on a sample of the others that is bounded in
+        number and length; calibration and the threshold use all that are held out. The threshold is one half, or
+        lower if that is needed to catch ``min_recall`` of the held-out secrets.
 
         Repeated findings count once, and those without a label or a value are ignored. There is no model unless
         both parts have secrets and harmless findings.
@@ -65,9 +67,10 @@ class SecretModel:
         labelled = findings.select(*(text_of(name).alias(name) for name in Snippet._fields), "is_secret")
         distinct = checkpoint(labelled.where("is_secret IS NOT NULL AND value != ''").distinct())
         held_out = F.pmod(F.xxhash64("value", F.lit(seed)), F.lit(_HELD_OUT_ONE_IN)) == 0
+        is_short = F.length(F.concat(*Snippet._fields)) <= max_example_chars
 
         def sample(is_secret: bool) -> list[Snippet]:
-            own = distinct.where(~held_out & (F.col("is_secret") == is_secret)).select(*Snippet._fields)
+            own = distinct.where(~held_out & is_short & (F.col("is_secret") == is_secret)).select(*Snippet._fields)
             chosen = own.orderBy(F.xxhash64(*Snippet._fields)).limit(max_examples_per_class)
             return [Snippet(*row) for row in chosen.collect()]
 

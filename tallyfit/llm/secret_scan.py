@@ -35,7 +35,8 @@ BASE_PATTERNS = {
 }
 
 _CONTEXT_CHARS = 24
-# A candidate is a long run of key characters that has a digit, or a capital after a small letter.
+# A candidate is a long run of key characters that has a digit, or a capital after a small letter. The second
+# branch only steps over a ruled line in one go, which would otherwise take quadratic time.
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_.@-]{11,}[A-Za-z0-9+/_]={0,2}|[.@-]{12,}")
 _UNLIKE_A_WORD = re.compile(r"[0-9]|[a-z][A-Z]")
 # Every finding and candidate contains one of these. Arrow looks for them far faster than the patterns run.
