@@ -35,6 +35,8 @@ ARROW_BATCH_BYTES = 1_800_000
 
 # The grades that the two yes-or-no labels amount to.
 JUNK, TOXIC_PROSE, CLEAN_PROSE = range(3)
+# Keeping a bad document counts as three times worse than losing a clean one.
+MIN_CHANCE_OF_CLEAN = 0.75
 
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,17 +51,10 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grade every document as junk (0), toxic prose (1) or clean prose (2), and keep those likely to be clean.
-
-    The ratings of the held-out fifth of the documents are not learned from, so they can measure the result.
-    """
-    quality, toxic = F.col("quality"), F.col("toxic")
-    prose_grade = F.when(toxic == 1, TOXIC_PROSE).when(toxic == 0, CLEAN_PROSE)
-    grade = F.when(quality == 0, JUNK).when(quality == 1, prose_grade)
-    ratings = read_table(spark, data_dir, "labels").where(~_held_out()).select("doc_id", grade.alias("grade"))
+    """Grade every document as junk (0), toxic prose (1) or clean prose (2), and keep those likely to be clean."""
     docs = _documents(spark, data_dir)
-    graded = QualityModel.fit(docs, ratings).with_grades(docs, min_grade=CLEAN_PROSE)
-    return graded.drop("text").withColumn("held_out", _held_out())
+    model = QualityModel.fit(docs, graded_ratings(read_table(spark, data_dir, "labels")))
+    return model.with_grades(docs, CLEAN_PROSE, min_probability=MIN_CHANCE_OF_CLEAN).drop("text")
 
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -104,7 +99,8 @@ def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language from its text, having learned from all but a held-out fifth."""
-    docs = _documents(spark, data_dir, "lang").withColumn("held_out", _held_out())
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = _documents(spark, data_dir, "lang").withColumn("held_out", held_out)
     model = LanguageModel.fit(docs.where(~F.col("held_out")))
     return model.with_languages(docs).select("doc_id", "held_out", "lang_pred", "score")
 
@@ -129,6 +125,27 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+JOBS = (
+    simhash_near_dedup,
+    substring_dedup,
+    quality_classifier,
+    sentencepiece_round_trip,
+    quality_rules,
+    best_fit_packing,
+    token_counts,
+    embedding_near_dedup,
+    language_id,
+    secret_scan,
+)
+
+
+def graded_ratings(labels: DataFrame) -> DataFrame:
+    """The ``grade`` that each document's labels amount to; null where a missing label leaves it open."""
+    quality, toxic = F.col("quality"), F.col("toxic")
+    prose_grade = F.when(toxic == 1, TOXIC_PROSE).when(toxic == 0, CLEAN_PROSE)
+    return labels.select("doc_id", F.when(quality == 0, JUNK).when(quality == 1, prose_grade).alias("grade"))
+
+
 def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents as pieces of token ids that ``PACKER`` can place, each with the CRC-32 of its ids."""
     pieces = token_pieces(docs, _tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), PACKER.max_tokens, END_ID)
@@ -150,9 +167,5 @@ def _documents(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFr
     return ready_for_python(read_table(spark, data_dir, "documents").select("doc_id", "text", *more_columns))
 
 
-def _held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-
-
 def _tokenizer_file(name: str, folder: str | None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
