@@ -31,8 +31,9 @@ class _LevelSummary:
     def batches(self) -> Iterator[pa.RecordBatch]:
         """The summary as rows from which it can be built again, alone or together with others."""
         seen, triangle = np.flatnonzero(self.sizes), self.deviations.triangle
-        groups, counts = [_DEVIATIONS] * len(triangle), [0] * len(triangle)
-        yield pack(np.append(seen, groups), np.append(self.sizes[seen], counts), np.vstack([self.means[seen], triangle]))
+        groups = np.append(seen, [_DEVIATIONS] * len(triangle))
+        counts = np.append(self.sizes[seen], [0] * len(triangle))
+        yield pack(groups, counts, np.vstack([self.means[seen], triangle]))
 
     def _move_means(self, levels: np.ndarray, counts: np.ndarray, points: np.ndarray) -> np.ndarray:
         """Take in weighted points, and give the deviations of those and of the old means from the new means."""
@@ -52,7 +53,8 @@ def regress_by_level(df: DataFrame, cells: Column, n_cells: int, level: Column,
     coefficients are to stand among the others.
     """
     shape = len(indicators) + 1, n_cells + 1
-    summary = _LevelSummary(compress_table(df, cells, level, lambda rows: _LevelSummary(rows, *shape).batches()), *shape)
+    compressed = compress_table(df, cells, level, lambda batches: _LevelSummary(batches, *shape).batches())
+    summary = _LevelSummary(compressed, *shape)
     sizes, means, n_rows = summary.sizes, summary.means, int(summary.sizes.sum())
     between = np.sqrt(sizes)[:, None] * means
     # The intercept takes up this one row. It restores each column's length, against which dependence is judged.

@@ -50,7 +50,7 @@ def observed_quantiles(
 
 
 def cut_points(df: DataFrame, columns: Sequence[str], n_parts: int) -> dict[str, Quantiles]:
-    """The values that end each but the last of so many equal parts: those at sorted position ``ceil(k * n / parts)``."""
+    """The values that cut a column into equal parts: from 1, those at sorted position ``ceil(k * n / parts)``."""
     shares = [Fraction(part, n_parts) for part in range(1, n_parts)]
     return _quantiles(df, columns, shares, lambda share, n: math.ceil(share * n) - 1, relative_error=0.0)
 

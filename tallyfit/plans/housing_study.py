@@ -126,7 +126,7 @@ def run_study(lines: DataFrame, out: Folder) -> DataFrame:
 
 
 def _resume_for(lines: DataFrame, out: Folder) -> Folder:
-    """Tie the folder to the input's files as they are now, so that a restart cannot mix the results of two deliveries."""
+    """Tie the folder to the input's files as they are now, so that a restart cannot mix two deliveries."""
     source = {"input_files": input_fingerprint(lines)}
     if not out.has_manifest():
         if out.finished("*"):

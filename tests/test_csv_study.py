@@ -33,8 +33,10 @@ def cleaned_by_hand(data_dir, source):
 
 def test_both_deliveries_are_studied_as_by_hand(spark, data_root, out):
     data_dir, expected = str(data_root / "sf0.001"), []
-    studies = {"housing_csv": ["medv", "tract_id", "dis", "tax"], "auction_csv": ["price", "auctionid", "bid", "bidder"]}
-    for source, (label, *unused) in studies.items():
+    for source, label, *unused in (
+        ("housing_csv", "medv", "tract_id", "dis", "tax"),
+        ("auction_csv", "price", "auctionid", "bid", "bidder"),
+    ):
         rows, trains = cleaned_by_hand(data_dir, source)
         predictors = rows.drop(columns=[label, *unused])
         levels = {name: brute_force.levels_of(rows[name][trains]) for name in predictors.select_dtypes(object)}

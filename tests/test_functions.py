@@ -95,7 +95,8 @@ def test_the_f_tail_keeps_its_digits_at_any_degrees_of_freedom(evaluate):
     dofs = [10.0**power for power in range(1, 16)]
     # With two degrees of freedom between the groups, the tail has a closed form.
     expected = [math.exp(-dof / 2 * math.log1p(6 / dof)) for dof in dofs]
-    assert evaluate(lambda dof: f_p_value(F.lit(3.0), F.lit(2), dof), dofs, "double") == pytest.approx(expected, abs=1e-9)
+    tails = evaluate(lambda dof: f_p_value(F.lit(3.0), F.lit(2), dof), dofs, "double")
+    assert tails == pytest.approx(expected, abs=1e-9)
 
 
 def test_tails_at_the_extremes(check):

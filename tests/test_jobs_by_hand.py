@@ -38,7 +38,12 @@ ANSWERS = {
         (5, None, 12345678.0, None, 0, "123", 24691356.0, None),
         (6, 0, None, None, 0, None, None, None),
     ],
-    "auction_purchase_join": [(WATCHED, 3, 1450.5, 2), (1, 1, 400.0, None), (None, 1, 12345678.0, None), (0, 0, None, None)],
+    "auction_purchase_join": [
+        (WATCHED, 3, 1450.5, 2),
+        (1, 1, 400.0, None),
+        (None, 1, 12345678.0, None),
+        (0, 0, None, None),
+    ],
     "per_item_regression": [("a b", 4, 2 / 3, 8 / 3, 2 / 3), (" b\t", 2, None, None, None)],
     "top_bidders": [
         (ranking, row_no, bidder, *LEADERS[bidder])

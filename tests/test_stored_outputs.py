@@ -96,7 +96,7 @@ def test_both_sets_are_stored_whole_with_their_sizes(spark, awkward_dir, out):
 
 
 @pytest.mark.parametrize("n_deliveries", [1, 2])
-def test_a_copy_that_differs_in_any_column_is_noticed_also_in_a_repeated_row(spark, tmp_path, monkeypatch, n_deliveries):
+def test_damage_to_a_copy_is_noticed_also_in_a_repeated_row(spark, tmp_path, monkeypatch, n_deliveries):
     def lossy_export(df, out, file_format):
         return export(df.fillna(0, "openbid") if file_format == "json" else df, out, file_format)
 
