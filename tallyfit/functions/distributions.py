@@ -15,7 +15,7 @@ def chi_square_p_value(statistic: Column, dof: Column) -> Column:
 def f_p_value(statistic: Column, dof_between: Column, dof_within: Column) -> Column:
     """Upper tail of the F distribution, for any degrees of freedom.
 
-    When those within vastly outnumber those between, the beta function's argument rounds towards 1. Bartlett's
+    When those within vastly outnumber those between, the beta function's argument gets too near 1. Bartlett's
     chi-square form, whose error falls with the square of that ratio, has no such trouble.
     """
     odds = F.try_divide(dof_between * statistic, dof_within)

@@ -2,13 +2,17 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame
 
-from tallyfit.operators.impute import median_fills
+from tallyfit.concurrency import concurrently
+from tallyfit.functions.columns import numeric_columns
+from tallyfit.operators.impute import mode_fills, typed_fill
 from tallyfit.operators.missing import Fill, fill_missing
-from tallyfit.operators.outliers import DEFAULT_REACH, Fences, apply_fences, learn_fences
+from tallyfit.operators.outliers import DEFAULT_REACH, FENCE_TOLERANCE, Fences, apply_fences
+from tallyfit.operators.quantiles import SortedColumn, ask_columns
 from tallyfit.sources.storage import Folder
 
 
@@ -22,8 +26,13 @@ class Cleaner:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str], reach: float = DEFAULT_REACH) -> Self:
         """Learn the columns' fences, then the lower median or the mode of what the fences let through."""
-        fences = learn_fences(df, columns, reach)
-        return cls(fences, median_fills(apply_fences(df, fences), columns))
+        numeric, text_fills = concurrently(
+            df.sparkSession,
+            lambda: ask_columns(df, numeric_columns(df, columns), partial(_fences_and_median, reach=reach)),
+            lambda: mode_fills(df, columns),
+        )
+        fences = {name: pair for name, (pair, _) in numeric.items() if pair}
+        return cls(fences, {name: typed_fill(df, name, median) for name, (_, median) in numeric.items()} | text_fills)
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Replace outliers and missing cells. A column of which nothing was learned is left alone."""
@@ -40,3 +49,13 @@ class Cleaner:
         """Read what ``save`` wrote."""
         saved = folder.read_manifest()
         return cls({name: Fences(**pair) for name, pair in saved["fences"].items()}, saved["fills"])
+
+
+def _fences_and_median(values: SortedColumn, reach: float) -> tuple[Fences | None, float | None]:
+    """Asked as one question, so that the median is narrowed down in the same passes as the quartiles."""
+    if not values.n_values:
+        return None, None
+    fences = Fences.around(*(values.value_at(p * (values.n_values - 1)) for p in (0.25, 0.75)), reach)
+    first = values.n_below(fences.lower - FENCE_TOLERANCE)
+    stop = values.n_below(fences.upper + FENCE_TOLERANCE, or_equal=True)
+    return fences, values.value_at((first + stop - 1) // 2) if first < stop else None

@@ -29,14 +29,23 @@ def median_fills(df: DataFrame, columns: Sequence[str], relative_error: float =
     """Like ``mean_fills`` with the lower median, which occurs in the data, so that columns keep their types."""
 
     def medians(numeric: Sequence[str]) -> dict[str, Fill]:
-        fills = {}
-        for name, (n_values, (median,)) in observed_quantiles(df, numeric, [0.5], relative_error).items():
-            fills[name] = int(median) if n_values and isinstance(df.schema[name].dataType, IntegralType) else median
-        return fills
+        found = observed_quantiles(df, numeric, [0.5], relative_error)
+        return {name: typed_fill(df, name, median) for name, (_, (median,)) in found.items()}
 
     return _with_modes(df, columns, medians)
 
 
+def mode_fills(df: DataFrame, columns: Sequence[str]) -> dict[str, Fill]:
+    """The mode of each of the columns that holds text."""
+    text = text_columns(df, columns)
+    return {row.column_name: row.mode_value for row in modes(df, text).collect()} if text else {}
+
+
+def typed_fill(df: DataFrame, name: str, value: float | None) -> Fill:
+    """One of a numeric column's own values, as a fill that leaves the column's type as it is."""
+    return int(value) if value is not None and isinstance(df.schema[name].dataType, IntegralType) else value
+
+
 def fill_table(spark: SparkSession, fills: Mapping[str, Fill]) -> DataFrame:
     """Fill values as a table, for the record."""
     rows = [(name, None, fill) if isinstance(fill, str) else (name, fill, None) for name, fill in fills.items()]
@@ -46,10 +55,8 @@ def fill_table(spark: SparkSession, fills: Mapping[str, Fill]) -> DataFrame:
 def _with_modes(
     df: DataFrame, columns: Sequence[str], learn_numbers: Callable[[Sequence[str]], dict[str, Fill]]
 ) -> dict[str, Fill]:
-    numeric, text = numeric_columns(df, columns), text_columns(df, columns)
+    numeric = numeric_columns(df, columns)
     number_fills, text_fills = concurrently(
-        df.sparkSession,
-        lambda: learn_numbers(numeric) if numeric else {},
-        lambda: {row.column_name: row.mode_value for row in modes(df, text).collect()} if text else {},
+        df.sparkSession, lambda: learn_numbers(numeric) if numeric else {}, lambda: mode_fills(df, columns)
     )
     return number_fills | text_fills

@@ -9,10 +9,12 @@ Values are compared as doubles, so integers beyond 2**53 lose their last digits.
 """
 
 import math
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
-from typing import NamedTuple
+from itertools import accumulate
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +28,8 @@ DEFAULT_RELATIVE_ERROR = 1e-4
 _BUCKETS_PER_POWER_OF_E = 64
 _BUCKETS_PER_CUT = 4096
 
+Answer = TypeVar("Answer")
+
 
 class Quantiles(NamedTuple):
     """How many values a column has, and its quantile for each probability; these are None if it has none."""
@@ -68,27 +72,70 @@ def approx_group_medians(
 
 
 class _Bucket(NamedTuple):
-    """The values of one column from ``low`` to ``high``, which take the sorted positions ``first`` to ``last``."""
+    """The smallest and largest of some neighbouring values, and how many they are."""
 
-    column: str
     low: float
     high: float
-    first: int
-    last: int
+    size: int
 
-    def value_at(self, position: int, slack: float) -> float | None:
-        """A value known to lie within ``slack`` places of the position, or None if the bucket must be cut first."""
-        if self.low == self.high or position - self.first <= slack:
-            return self.low
-        return self.high if self.last - position <= slack else None
 
+class SortedColumn:
+    """What is known so far about a column's present values in order.
 
-class _Count(NamedTuple):
-    """What a pass reports about a bucket: its smallest and largest value, and how many it holds."""
+    Where a bucket is too coarse for a question, the answer is a guess and the bucket is noted in ``guessed``.
+    """
 
-    low: float
-    high: float
-    size: int
+    def __init__(self, buckets: Sequence[_Bucket]):
+        self.buckets, self.guessed = sorted(buckets), set()
+        self._starts = [0, *accumulate(bucket.size for bucket in self.buckets)]
+        self.n_values = self._starts[-1]
+
+    def value_at(self, position: float, slack: float = 0.0) -> float:
+        """The value within ``slack`` places of a position from 0; between two positions, it is interpolated."""
+        below, above = (self._value_near(place, slack) for place in (math.floor(position), math.ceil(position)))
+        return below if below == above else below * (1 - position % 1) + above * (position % 1)
+
+    def n_below(self, value: float, or_equal: bool = False) -> int:
+        """How many values are smaller than this one, or no larger."""
+        index = (bisect_right if or_equal else bisect_left)(self.buckets, value, key=lambda bucket: bucket.high)
+        if index == len(self.buckets):
+            return self.n_values
+        low, high, size = bucket = self.buckets[index]
+        if not (low <= value if or_equal else low < value):
+            return self._starts[index]
+        self.guessed.add(bucket)
+        return self._starts[index] + int((value - low) / (high - low) * size)
+
+    def _value_near(self, position: int, slack: float) -> float:
+        index = bisect_right(self._starts, position) - 1
+        low, high, size = bucket = self.buckets[index]
+        inside = position - self._starts[index]
+        if low == high or inside <= slack:
+            return low
+        if size - 1 - inside <= slack:
+            return high
+        self.guessed.add(bucket)
+        return low + (high - low) * (inside / (size - 1))
+
+
+def ask_columns(df: DataFrame, columns: Sequence[str], question: Callable[[SortedColumn], Answer]) -> dict[str, Answer]:
+    """The exact answer to a question about each column's order. All columns share each pass.
+
+    The question is put again and again, and the buckets that it guessed in are cut, until it needs no guess. One
+    whose later steps depend on earlier ones thus has all of them narrowed down in the same passes.
+    """
+    buckets = dict(zip(columns, _count_by_magnitude(df, columns))) if columns else {}
+    while True:
+        known = {name: SortedColumn(own) for name, own in buckets.items()}
+        answers = {name: question(values) for name, values in known.items()}
+        coarse = [(name, bucket) for name, values in known.items() for bucket in sorted(values.guessed)]
+        if not coarse:
+            return answers
+        for (name, bucket), parts in zip(coarse, _count_within(df, coarse)):
+            if sum(part.size for part in parts) != bucket.size:
+                raise RuntimeError(f"column {name!r} changed between passes; store or checkpoint the table first")
+            buckets[name].remove(bucket)
+            buckets[name] += parts
 
 
 def _quantiles(
@@ -100,75 +147,40 @@ def _quantiles(
 ) -> dict[str, Quantiles]:
     if not all(0 <= p <= 1 for p in probabilities):
         raise ValueError(f"probabilities must lie between 0 and 1, not {list(probabilities)}")
-    if not columns:
-        return {}
-    counts = dict(zip(columns, _count_by_magnitude(df, columns)))
-    sizes = {name: sum(count.size for count in counts[name]) for name in columns}
-    positions = {name: [position_of(p, size) for p in probabilities] for name, size in sizes.items() if size}
-    searches = {
-        (name, neighbour): _bucket_holding(name, neighbour, counts[name], first=0)
-        for name in positions
-        for position in positions[name]
-        for neighbour in (math.floor(position), math.ceil(position))
-    }
-    found = _narrow_down(df, searches, {name: relative_error * size for name, size in sizes.items()})
-
-    def interpolate(name: str, position: float) -> float:
-        below, above = found[name, math.floor(position)], found[name, math.ceil(position)]
-        return below if below == above else below * (1 - position % 1) + above * (position % 1)
 
-    values = {name: tuple(interpolate(name, position) for position in positions[name]) for name in positions}
-    return {name: Quantiles(sizes[name], values.get(name, (None,) * len(probabilities))) for name in columns}
+    def question(values: SortedColumn) -> Quantiles:
+        n = values.n_values
+        found = (values.value_at(position_of(p, n), relative_error * n) if n else None for p in probabilities)
+        return Quantiles(n, tuple(found))
 
-
-def _narrow_down(
-    df: DataFrame, searches: dict[tuple[str, int], _Bucket], slack: dict[str, float]
-) -> dict[tuple[str, int], float]:
-    """The value at each (column, position), given a bucket that holds it. All searches share each pass."""
-    while True:
-        found = {key: bucket.value_at(key[1], slack[bucket.column]) for key, bucket in searches.items()}
-        unsettled = {key: searches[key] for key, value in found.items() if value is None}
-        if not unsettled:
-            return found
-        buckets = sorted(set(unsettled.values()))
-        parts = dict(zip(buckets, _count_within(df, buckets)))
-        for (name, position), bucket in unsettled.items():
-            searches[name, position] = _bucket_holding(name, position, parts[bucket], bucket.first)
+    return ask_columns(df, columns, question)
 
 
-def _bucket_holding(name: str, position: int, counts: Iterable[_Count], first: int) -> _Bucket:
-    for low, high, size in counts:
-        if position < first + size:
-            return _Bucket(name, low, high, first, first + size - 1)
-        first += size
-    raise RuntimeError(f"column {name!r} changed between passes; store or checkpoint the table first")
-
-
-def _count_by_magnitude(df: DataFrame, columns: Sequence[str]) -> list[list[_Count]]:
+def _count_by_magnitude(df: DataFrame, columns: Sequence[str]) -> list[list[_Bucket]]:
     value = F.col("value")
     magnitude = F.floor(F.log(F.abs(value)) * _BUCKETS_PER_POWER_OF_E)
     return _count(_values(df, columns), len(columns), F.signum(value).cast("int"), F.coalesce(magnitude, F.lit(0)))
 
 
-def _count_within(df: DataFrame, buckets: Sequence[_Bucket]) -> list[list[_Count]]:
-    value = F.col("value")
-    low = lookup((bucket.low for bucket in buckets), "slot")
-    high = lookup((bucket.high for bucket in buckets), "slot")
+def _count_within(df: DataFrame, coarse: Sequence[tuple[str, _Bucket]]) -> list[list[_Bucket]]:
     # A row with no cell in any of the buckets is dropped before it is taken apart into cells.
-    hits = (f"double({quoted(name)}) BETWEEN {least!r}D AND {most!r}D" for name, least, most, *_ in buckets)
-    rows = df.where(" OR ".join(hits))
-    inside = _values(rows, [bucket.column for bucket in buckets]).where(value.between(low, high))
-    return _count(inside, len(buckets), F.floor((value - low) / (high - low) * _BUCKETS_PER_CUT))
+    hits = (f"double({quoted(name)}) BETWEEN {bucket.low!r}D AND {bucket.high!r}D" for name, bucket in coarse)
+    cells = _values(df.where(" OR ".join(hits)), [name for name, _ in coarse])
+    value = F.col("value")
+    low = lookup((bucket.low for _, bucket in coarse), "slot")
+    high = lookup((bucket.high for _, bucket in coarse), "slot")
+    part = F.floor((value - low) / (high - low) * _BUCKETS_PER_CUT)
+    return _count(cells.where(value.between(low, high)), len(coarse), part)
 
 
 def _values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return stack_cells(df, (F.expr(f"double({quoted(name)})") for name in columns)).where(~F.isnan("value"))
 
 
-def _count(values: DataFrame, n_slots: int, *bucket: Column) -> list[list[_Count]]:
-    """Per slot, the range and size of every bucket in ascending order. Buckets must not overlap."""
+def _count(values: DataFrame, n_slots: int, *bucket: Column) -> list[list[_Bucket]]:
+    """Per slot, the range and size of every bucket. Buckets must not overlap."""
     by_slot = defaultdict(list)
     totals = values.groupBy("slot", *bucket).agg(F.min("value"), F.max("value"), F.count("*"))
     for slot, *_, low, high, size in totals.collect():
-        by_slot[slot].append(_Count(low, high, size))
-    return [sorted(by_slot[slot]) for slot in range(n_slots)]
+        by_slot[slot].append(_Bucket(low, high, size))
+    return [by_slot[slot] for slot in range(n_slots)]

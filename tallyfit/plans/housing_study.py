@@ -16,10 +16,10 @@ from tallyfit.models.forest import Forest
 from tallyfit.models.linear import LinearModel
 from tallyfit.operators.cleaner import Cleaner
 from tallyfit.operators.metrics import classification_summary, regression_summary, with_confusion_flags, with_residuals
-from tallyfit.operators.profile import describe_columns, histogram, summarise
+from tallyfit.operators.profile import histogram, profile_columns
 from tallyfit.operators.reshape import stack_tables
 from tallyfit.operators.sampling import SPLIT, TEST, TRAIN, assign_split, split_part
-from tallyfit.plans.housing import ATTRIBUTES, CLASS_FORMULA, MEASURES, N_BINS, VALUE_FORMULA, with_value_class
+from tallyfit.plans.housing import ATTRIBUTES, CLASS_FORMULA, N_BINS, VALUE_FORMULA, with_value_class
 from tallyfit.sources.csv_load import load_csv
 from tallyfit.sources.storage import Folder, input_fingerprint
 from tallyfit.sources.tables import HOUSING_CSV, read_table
@@ -58,7 +58,7 @@ def run_preparation(lines: DataFrame, out: Folder) -> DataFrame:
     cleaner, _ = concurrently(
         out.spark,
         lambda: out.learn("cleaner", Cleaner, lambda: Cleaner.fit(tracts, ATTRIBUTES)),
-        lambda: out.write_all(input_columns=describe_columns(tracts), input_summary=summarise(tracts, MEASURES)),
+        lambda: out.write("input_summary", profile_columns(tracts).withColumn("n_columns", F.lit(len(tracts.columns)))),
     )
     prepared = assign_split(_with_model_terms(cleaner.transform(tracts)), "tract_id")
     return out.write("prepared", prepared, partition_by=SPLIT)

@@ -41,8 +41,8 @@ def test_preparation_records_what_it_did_and_a_rerun_replaces_it(spark, awkward_
     for _ in range(2):
         housing_study.housing_prepare(spark, awkward_dir, out.path)
     assert out.read("prepared").count() == n_rows
-    assert_same_rows(out.read("input_columns").select("n_rows", "n_columns").distinct(), [(n_rows, 15)])
-    assert out.read("input_summary").count() == len(MEASURES)
+    assert_same_rows(out.read("input_summary").select("n_rows", "n_columns").distinct(), [(n_rows, 15)])
+    assert out.read("input_summary").where("mean IS NOT NULL").count() == len(["tract_id", *MEASURES])
     cleaner = Cleaner.load(out / "cleaner")
     assert (tuple(cleaner.fences), tuple(cleaner.fills)) == (MEASURES, ATTRIBUTES)
 

@@ -7,6 +7,7 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 
 from tallyfit.operators import quantiles
+from tallyfit.operators.cleaner import Cleaner
 from tallyfit.operators.quantiles import approx_group_medians, exact_quantiles, observed_quantiles
 from tallyfit.sources.local import local_table
 
@@ -41,6 +42,16 @@ def test_exact_quantiles_equal_a_full_sort_in_few_passes(hard_table, hard_column
     assert len(passes) <= 5
 
 
+def test_the_median_inside_the_fences_shares_the_passes_of_the_quartiles(hard_table, hard_columns, monkeypatch):
+    passes, count = [], quantiles._count
+    monkeypatch.setattr(quantiles, "_count", lambda *args: passes.append(args) or count(*args))
+    cleaner = Cleaner.fit(hard_table, hard_table.columns)
+    for name, (lower, upper) in cleaner.fences.items():
+        inside = np.sort([value for value in hard_columns[name] if lower - 1e-9 <= value <= upper + 1e-9])
+        assert cleaner.fills[name] == inside[(len(inside) - 1) // 2]
+    assert len(cleaner.fences) == len(hard_table.columns) and len(passes) <= 6
+
+
 def test_observed_quantiles_are_the_lower_neighbours(hard_table, hard_columns):
     for name, found in observed_quantiles(hard_table, list(hard_columns), PROBABILITIES).items():
         assert list(found.values) == np.quantile(hard_columns[name], PROBABILITIES, method="lower").tolist()
