@@ -4,7 +4,6 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-from sentencepiece import sentencepiece_model_pb2
 
 WORD_MARK = "▁"
 
@@ -50,9 +49,9 @@ class CharacterMap:
 
 
 class Normalizer:
-    """Rewrites a text as the model prescribes: its character map first, then its rules for white space."""
+    """Rewrites a text as a parsed ``ModelProto`` prescribes: by its character map, then its white space rules."""
 
-    def __init__(self, model: "sentencepiece_model_pb2.ModelProto"):
+    def __init__(self, model):
         self._spec = model.normalizer_spec
         self._mark_word_ends = model.trainer_spec.treat_whitespace_as_suffix
         self._map = CharacterMap(self._spec.precompiled_charsmap)

@@ -70,7 +70,8 @@ class TextEncoder:
             self._bare.pre_tokenizer = splitters.Sequence(
                 [splitters.WhitespaceSplit(), splitters.ByteLevel(add_prefix_space=False, use_regex=False)]
             )
-            self._word_ends = [number for token, number in settings["model"]["vocab"].items() if token.endswith(word_end)]
+            vocabulary = settings["model"]["vocab"]
+            self._word_ends = [number for token, number in vocabulary.items() if token.endswith(word_end)]
 
     def encode(self, texts: pa.Array) -> Iterator[pa.LargeListArray]:
         """The ids of the texts, in order, in blocks of bounded size."""
