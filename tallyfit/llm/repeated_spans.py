@@ -8,7 +8,7 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from tallyfit.llm.texts import gathered, row_key, text_of, unused_name
 
 # A sentence ends at a line break, at a full-width stop, or at a stop followed by closing marks and white space.
 _SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[。！？\n])|["'”’»)\]]*\s)\s*""")
+_WORD = re.compile(r"\S+")
 _SPAN_SCHEMA = "id long, digest long, start int, end int, span_hash binary"
 _CUT_SCHEMA = "text string, spans array<struct<start: int, end: int>>, n_chars long"
 
@@ -34,29 +35,50 @@ class SpanRule:
 
     A run has ``sentences`` sentences, and more where it takes more to reach ``min_words``, since a few short
     sentences recur by chance. A run of fewer sentences is compared too if it already has ``long_words`` words.
+
+    A passage that begins and ends inside long sentences holds no whole run. Wherever ``passage_words`` words hold
+    none, ``long_words`` of them stand in for one, so no repeat of that length can go unnoticed.
     """
 
     sentences: int = 3
     min_words: int = 16
     long_words: int = 25
+    passage_words: int = 50
 
     def __post_init__(self) -> None:
-        if min(self.sentences, self.min_words, self.long_words) < 1:
-            raise ValueError("a span needs at least one sentence and one word")
+        if min(self.sentences, self.min_words, self.long_words) < 1 or self.long_words > self.passage_words:
+            raise ValueError("a span needs at least one sentence and one word, and must fit into a passage")
 
     def spans(self, text: str) -> Iterator[tuple[int, int, bytes]]:
-        """Start, end and 128-bit hash of each run. Case counts in the hash; the kind of white space does not."""
-        bounds = sentence_bounds(text)
-        words = [text[start:end].split() for start, end in pairwise(bounds)]
-        sentences = [" ".join(sentence).encode() for sentence in words]
-        words_before = [0, *accumulate(map(len, words))]
-        for first, n_before in enumerate(words_before):
-            stop = max(first + self.sentences, bisect_left(words_before, n_before + self.min_words))
-            if stop <= len(sentences):
-                yield bounds[first], bounds[stop], xxhash.xxh3_128_digest(b" ".join(sentences[first:stop]))
-            stop = bisect_left(words_before, n_before + self.long_words)
-            if stop < first + self.sentences and stop <= len(sentences):
-                yield bounds[first], bounds[stop], xxhash.xxh3_128_digest(b" ".join(sentences[first:stop]))
+        """Each span's range of words and 128-bit hash. Case counts in the hash; the kind of white space does not."""
+        sentences = [text[start:end].split() for start, end in pairwise(sentence_bounds(text))]
+        words = list(chain.from_iterable(sentences))
+        runs = list(self._runs([0, *accumulate(map(len, sentences))]))
+        for start, end in sorted({*runs, *self._stand_ins(words, runs)}):
+            yield start, end, xxhash.xxh3_128_digest(" ".join(words[start:end]).encode())
+
+    def _runs(self, words_before: list[int]) -> Iterator[Span]:
+        for first, start in enumerate(words_before):
+            stop = bisect_left(words_before, start + self.long_words)
+            if stop < first + self.sentences and stop < len(words_before):
+                yield start, words_before[stop]
+            stop = max(first + self.sentences, bisect_left(words_before, start + self.min_words))
+            if stop < len(words_before):
+                yield start, words_before[stop]
+
+    def _stand_ins(self, words: list[str], runs: list[Span]) -> list[Span]:
+        """A stand-in starts at the first longest word that it can, which is the same in every copy of its passage."""
+        lacks_run = np.ones(max(len(words) - self.passage_words + 1, 0), bool)
+        for start, end in runs:
+            # A passage must have a word on either side of a run, or a copy of it may see other sentence ends.
+            lacks_run[max(end + 1 - self.passage_words, 0) : start] = False
+        passages = np.flatnonzero(lacks_run)
+        if not len(passages):
+            return []
+        lengths = np.fromiter(map(len, words), np.int32, len(words))
+        choices = np.lib.stride_tricks.sliding_window_view(lengths, self.passage_words - self.long_words + 1)
+        starts = np.unique(passages + choices[passages].argmax(axis=1))
+        return [(start, start + self.long_words) for start in starts.tolist()]
 
 
 def sentence_bounds(text: str) -> list[int]:
@@ -110,7 +132,7 @@ def merge_spans(spans: Sequence[Span]) -> list[Span]:
 
 
 def _repeats(docs: DataFrame, id_col: str, text_col: str, rule: SpanRule) -> DataFrame:
-    """The spans that are not the first of their kind."""
+    """The ranges of words that spans cover which are not the first of their kind."""
 
     def hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_hashed_spans(batch, rule) for batch in gathered(batches))
@@ -126,7 +148,8 @@ def _repeats(docs: DataFrame, id_col: str, text_col: str, rule: SpanRule) -> Dat
 def _hashed_spans(batch: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
     """The spans of a batch of rows. One that is not even the first in the batch is a known repeat and has no hash.
 
-    However common a passage is, each batch thus sends one row to the task that finds its first occurrence.
+    However common a passage is, each batch thus sends one row to the task that finds its first occurrence. Known
+    repeats that overlap leave as one.
     """
     rows, starts, ends, hashes = [], [], [], bytearray()
     keys = zip(batch["id"].to_pylist(), batch["digest"].to_pylist())
@@ -139,23 +162,33 @@ def _hashed_spans(batch: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
     span_hashes = pa.Array.from_buffers(pa.binary(16), len(rows), [None, pa.py_buffer(hashes)]).cast(pa.binary())
     is_first = np.zeros(len(rows), bool)
     is_first[np.unique(span_hashes.dictionary_encode().indices, return_index=True)[1]] = True
+
+    rows, starts, ends = (np.array(values, np.int32) for values in (rows, starts, ends))
+    extends_previous = np.zeros(len(rows), bool)
+    extends_previous[1:] = ~is_first[1:] & ~is_first[:-1] & (rows[1:] == rows[:-1])
+    extends_previous[1:] &= (starts[:-1] <= starts[1:]) & (starts[1:] <= ends[:-1])
+    sent = np.flatnonzero(~extends_previous)
     return (
         batch.select(["id", "digest"])
-        .take(pa.array(rows, pa.int32()))
-        .append_column("start", pa.array(starts, pa.int32()))
-        .append_column("end", pa.array(ends, pa.int32()))
-        .append_column("span_hash", pc.if_else(is_first, span_hashes, None))
+        .take(rows[sent])
+        .append_column("start", pa.array(starts[sent]))
+        .append_column("end", pa.array(np.maximum.reduceat(ends, sent)))
+        .append_column("span_hash", pc.if_else(is_first, span_hashes, None).take(sent))
     )
 
 
 def _cut_out_all(texts: pa.Array, cuts: pa.Array) -> pa.Array:
-    spans = [merge_spans(ranges or []) for ranges in cuts.to_pylist()]
-    columns = {
-        "text": pa.array((_cut_out(t.as_py(), s) if s else None for t, s in zip(texts, spans)), pa.string()),
-        "spans": pa.array(spans, pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))),
-        "n_chars": pa.array([sum(end - start for start, end in ranges) for ranges in spans], pa.int64()),
-    }
-    return pa.StructArray.from_arrays(list(columns.values()), list(columns))
+    def trim(text: str | None, word_ranges: list[Span] | None) -> tuple:
+        if text is None:
+            return None, [], 0
+        words = (word for bounds in pairwise(sentence_bounds(text)) for word in _WORD.finditer(text, *bounds))
+        offsets = [*map(re.Match.start, words), len(text)]
+        spans = [(offsets[start], offsets[end]) for start, end in merge_spans(word_ranges)]
+        return _cut_out(text, spans), spans, sum(end - start for start, end in spans)
+
+    span_type = pa.struct({"start": pa.int32(), "end": pa.int32()})
+    result_type = pa.struct({"text": pa.string(), "spans": pa.list_(span_type), "n_chars": pa.int64()})
+    return pa.array(map(trim, texts.to_pylist(), cuts.to_pylist()), result_type)
 
 
 def _cut_out(text: str, spans: Sequence[Span]) -> str:
