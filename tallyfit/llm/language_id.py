@@ -7,6 +7,8 @@ Compression Scheme", 1990).
 A gram, which is a context followed by a byte, is held as the number whose bytes are a 1 followed by the gram's own.
 """
 
+import json
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -15,7 +17,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import column
@@ -197,8 +199,12 @@ def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
     """Each language's grams from some count upwards. A suffix is never rarer than its gram, so none goes missing."""
-    n_grams = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("n")))
-    fitting = counts.groupBy("lang", "n").count().withColumn("n_grams", n_grams).where(F.col("n_grams") <= max_grams)
-    floors = fitting.groupBy("lang").agg(F.min("n").alias("floor"))
-    # One row per language.
-    return counts.join(F.broadcast(floors), "lang").where("n >= floor").drop("floor")
+    # Eight steps for each doubling of a count make about five hundred rows per language at the very most.
+    step = F.floor(8 * F.log2("n"))
+    n_grams, lowest_step = Counter(), {}
+    for lang, number, size in sorted(counts.groupBy("lang", step).count().collect(), reverse=True):
+        n_grams[lang] += size
+        if n_grams[lang] <= max_grams:
+            lowest_step[lang] = number
+    floors = F.from_json(F.lit(json.dumps(lowest_step)), "map<string, bigint>")
+    return counts.where(step >= F.try_element_at(floors, "lang"))
