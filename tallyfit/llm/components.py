@@ -1,6 +1,6 @@
 """Connected components of a link graph that never leaves the executors.
 
-The rounds alternate the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
+The passes alternate the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
 Beyond" (2014). The small-star step is strengthened to a full merge of the links that a task holds at one time.
 """
 
@@ -17,7 +17,6 @@ from tallyfit.sources.storage import checkpoint
 LINK_SCHEMA = "node long, root long"
 
 _LINKS_PER_MERGE = 500_000
-_SALTS = 1024
 
 
 class DisjointSets:
@@ -61,10 +60,11 @@ def with_component_ids(rows: DataFrame, links: DataFrame) -> DataFrame:
 
     A row without a node is a component by itself.
     """
+    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rooted = (
         rows.join(component_roots(links), "node", "left")
         .withColumn("root", F.coalesce("root", "node"))
-        .withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(_SALTS)))
+        .withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(n_salts)))
     )
     # Salted, so that neither finding the smallest id of a huge component nor handing it out falls to one task.
     smallest = (
