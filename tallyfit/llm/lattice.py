@@ -65,11 +65,13 @@ class LatticeIndex:
         steps = (multipliers @ (2 * E8_ROOTS).astype(np.int64).T).reshape(self.tables, -1)
         scale = self.spread / np.sqrt(2 - 2 * min_cosine)
         projection = random.normal(0, scale, (directions.shape[1], np.prod(shape)))
+        # Projections lie around the origin. Without a random shift, they would crowd into the cell that it centres.
+        shift = random.uniform(0, 2, shape)
 
         keys = np.empty((len(directions), self.tables, self.cells_per_table), np.int64)
         for start in range(0, len(directions), _ROWS_PER_BLOCK):
             rows = slice(start, start + _ROWS_PER_BLOCK)
-            points = (directions[rows] @ projection).reshape(-1, *shape)
+            points = (directions[rows] @ projection).reshape(-1, *shape) + shift
             centres = nearest_e8(points)
             keys[rows, :, 0] = ((2 * centres).astype(np.int64) * multipliers).sum(axis=(2, 3)) + table_keys
             nearness = ((points - centres).reshape(-1, 8) @ E8_ROOTS.T).reshape(len(points), self.tables, -1)
