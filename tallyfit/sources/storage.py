@@ -21,7 +21,7 @@ _SUCCESS_MARKER = "_SUCCESS"
 # The files that Spark leaves in a folder that it wrote, or began to write, a table or model to, by relative path.
 _SPARK_FILE = re.compile(
     r"((data|metadata|treesMetadata|[^/]+=[^/]*)/)*"
-    r"(_temporary/.*|\.?(_SUCCESS|part-\d{5,}-[0-9a-f-]{36}[-.]c\d{3,}(\.\w+)?\.(parquet|orc|json|txt))(\.crc)?)"
+    r"(_temporary/.*|\.?(_SUCCESS|part-\d{5,}-[0-9a-f-]{36}[-.]c\d{3,}(\.\w+)*)(\.crc)?)"
 )
 _MANIFEST = "manifest"
 # Replacing and resuming rely on these, whatever the cluster's own defaults are.
