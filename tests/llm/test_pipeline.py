@@ -12,7 +12,7 @@ from tallyfit.sources.tables import read_table
 from tests.llm.corpus import CLASHING_NAMES, ODD_TEXTS, by_id, odd_documents, prose, with_clashing_columns
 
 
-@pytest.mark.parametrize("job", [*jobs.JOBS, corpus_pipeline.run])
+@pytest.mark.parametrize("job", jobs.JOBS)
 def test_empty_tables_give_an_empty_result(spark, empty_corpus_dir, job):
     assert job(spark, empty_corpus_dir).collect() == []
 

@@ -1,6 +1,7 @@
 """The documented ways to run the corpus operators."""
 
 import re
+import runpy
 from pathlib import Path
 
 from tallyfit import llm
@@ -17,3 +18,9 @@ def test_the_example_runs(spark, small_corpus_dir, tokenizer_dir, out):
 def test_a_job_stores_its_result_from_the_command_line(spark, small_corpus_dir, out):
     main(["token_counts", "--data", small_corpus_dir, "--output", out.path])
     assert out.read("token_counts").count() == spark.read.parquet(f"{small_corpus_dir}/documents.parquet").count()
+
+
+def test_the_pipeline_stores_every_stage_from_the_command_line(empty_corpus_dir, out, monkeypatch):
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", empty_corpus_dir, out.path])
+    stages = runpy.run_module("corpus_pipeline", run_name="__main__")["STAGES"]
+    assert all(out.read(name).isEmpty() for name, _ in stages)
