@@ -5,6 +5,8 @@ costs at most the stage under way, and every stage's output can be inspected. Al
 columns they were given, with ``n_chars`` brought up to date where a text changed.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = LanguageModel.fit(docs)
     if not model.trees:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return model.with_languages(_set_aside(docs)).where(F.col("score") >= MIN_LANGUAGE_SCORE).select("original.*")
+    return _restored(model.with_languages(_set_aside(docs)).where(F.col("score") >= MIN_LANGUAGE_SCORE))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,14 +43,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage that came earlier, and drop the documents that held nothing else."""
     trimmed = with_repeats_removed(_set_aside(ready_for_python(docs)))
-    return _with_new_text(trimmed.where((F.col("n_removed_chars") == 0) | F.col("text").rlike(r"\S")))
+    return _restored(trimmed.where((F.col("n_removed_chars") == 0) | F.col("text").rlike(r"\S")))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every credential by a placeholder. No document goes, and one without secrets is unchanged."""
     docs = ready_for_python(docs)
     model = SecretModel.fit(rule_labelled_findings(docs))
-    return _with_new_text(with_secrets_redacted(_set_aside(docs), model))
+    return _restored(with_secrets_redacted(_set_aside(docs), model))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,14 +78,23 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
-    """Keep each whole row as ``original``, where the columns that an operator adds cannot replace any of its own."""
-    return docs.select("doc_id", "text", F.struct("*").alias("original"))
+    """Put each row in ``original``, safe from the columns that an operator adds, with a hash in place of its text."""
+    rows = docs.select("doc_id", "text", F.struct("*").alias("original"))
+    return rows.withColumn("original", F.col("original").withField("text", F.xxhash64("text")))
 
 
-def _with_new_text(edited: DataFrame) -> DataFrame:
-    """The original rows with the edited text and its length."""
+def _restored(edited: DataFrame) -> DataFrame:
+    """The rows that were set aside, with their text as it is now."""
     row = F.col("original").withField("text", F.col("text"))
     if "n_chars" in edited.schema["original"].dataType.names:
-        unchanged = F.col("text").eqNullSafe(F.col("original.text"))
+        unchanged = F.xxhash64("text") == F.col("original.text")
         row = row.withField("n_chars", F.when(unchanged, F.col("original.n_chars")).otherwise(F.length("text")))
     return edited.select(row.alias("edited")).select("edited.*")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="folder for the result of each stage")
+    folders = parser.parse_args()
+    run(SparkSession.builder.appName("corpus_pipeline").getOrCreate(), folders.data, folders.output)
