@@ -16,7 +16,7 @@ from tallyfit.functions.columns import quoted
 from tallyfit.sources.local import local_table
 from tallyfit.sources.storage import Folder
 
-SNAPSHOT_EVERY = 32
+MERGE_EVERY = 32
 
 # Without a watermark the state grows with the keys seen, so it belongs on disk and not on the executors' heaps.
 _STATE_DEFAULTS = {
@@ -41,15 +41,22 @@ class UpsertTable:
     """A table with one row per key, which a streaming aggregate inserts into and updates.
 
     Every batch stores only the rows it changed, in a folder of its own, and reading takes each key's latest row.
-    A batch that is run again replaces its folder, so nothing counts twice. Every ``snapshot_every`` batches store the
-    whole table instead, which bounds the cost of reading; folders before the last two snapshots may be expired.
+    A batch that is run again replaces its folder, so nothing counts twice.
+
+    Every ``merge_every`` batches, a folder also takes in the changes of that many batches; likewise at the square
+    of that number, its cube and so on. A row is thus rewritten once per tier and a read opens few folders per tier,
+    however large the table grows. Folders that a committed batch has taken in may be expired.
     """
 
     out: Folder
     name: str
     schema: StructType
     keys: Sequence[str]
-    snapshot_every: int = SNAPSHOT_EVERY
+    merge_every: int = MERGE_EVERY
+
+    def __post_init__(self) -> None:
+        if self.merge_every < 2:
+            raise ValueError("merge_every must be at least 2")
 
     def follow(self, aggregate: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start keeping the table equal to a streaming aggregate that has its schema."""
@@ -57,9 +64,10 @@ class UpsertTable:
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Store one batch's new and changed rows."""
-        if batch_id and batch_id % self.snapshot_every == 0:
+        first = self._first_held_by(batch_id)
+        if first < batch_id:
             newest = changes.withColumn("batch", F.lit(batch_id))
-            changes = self._latest(self._history(batch_id - 1).unionByName(newest))
+            changes = self._latest(self._history(first, batch_id - 1).unionByName(newest))
         self._folder.store(f"batch={batch_id}", changes)
 
     def read(self) -> DataFrame:
@@ -67,16 +75,25 @@ class UpsertTable:
         stored = [int(folder.removeprefix("batch=")) for folder in self._folder.finished("batch=*")]
         if not stored:
             return local_table(self.out.spark, [], self.schema.toDDL())
-        return self._latest(self._history(max(stored)))
+        return self._latest(self._history(0, max(stored)))
 
     @property
     def _folder(self) -> Folder:
         return self.out / self.name
 
-    def _history(self, batch_id: int) -> DataFrame:
-        since_snapshot = range(batch_id - batch_id % self.snapshot_every, batch_id + 1)
-        reader = self.out.spark.read.schema(self.schema).option("basePath", self._folder.path)
-        return reader.parquet(*(self._folder.path_of(f"batch={number}") for number in since_snapshot))
+    def _first_held_by(self, batch_id: int) -> int:
+        """The earliest batch whose changes this batch's folder holds. The first merge of a tier reaches back to 0."""
+        span = 1
+        while batch_id and batch_id % (span * self.merge_every) == 0:
+            span *= self.merge_every
+        return 0 if batch_id == span > 1 else batch_id - span + 1
+
+    def _history(self, first: int, last: int) -> DataFrame:
+        paths = []
+        while last >= first:
+            paths.append(self._folder.path_of(f"batch={last}"))
+            last = self._first_held_by(last) - 1
+        return self.out.spark.read.schema(self.schema).option("basePath", self._folder.path).parquet(*paths)
 
     def _latest(self, history: DataFrame) -> DataFrame:
         values = [F.max_by(quoted(name), "batch").alias(name) for name in self.schema.names if name not in self.keys]

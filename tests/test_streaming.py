@@ -54,9 +54,9 @@ def forget_last_commit(folder):
     return last
 
 
-def test_totals_survive_restarts_redelivery_and_snapshots(bids, deliver, out):
+def test_totals_survive_restarts_redelivery_and_merges(bids, deliver, out):
     totals = jobs.running_bidder_totals(bids)
-    table = UpsertTable(out, "bidders", totals.schema, ["bidder"], snapshot_every=2)
+    table = UpsertTable(out, "bidders", totals.schema, ["bidder"], merge_every=2)
     assert_same_rows(catch_up(table, totals), [])
 
     deliver((1, "ann", 10.0, NEW_YEAR), (1, "ann", 10.0, NEW_YEAR), (2, None, 1.0, None), (3, "once", None, None))
@@ -74,6 +74,20 @@ def test_totals_survive_restarts_redelivery_and_snapshots(bids, deliver, out):
     assert {Path(file).parent.name for file in current.inputFiles()} == {"batch=2", "batch=3"}
 
 
+def test_a_merge_rewrites_only_the_keys_that_changed_in_its_tier(spark, out):
+    def changes(batch_id):
+        return spark.range(1).selectExpr(f"explode(array(null, {batch_id})) AS key", f"{batch_id} AS value")
+
+    table = UpsertTable(out, "latest", changes(0).schema, ["key"], merge_every=2)
+    for batch_id in (0, 1, 2, 3, 4, 4, 5, 6, 6, 7):
+        table.upsert(changes(batch_id), batch_id)
+        assert_same_rows(table.read(), [(None, batch_id), *((key, key) for key in range(batch_id + 1))])
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=4", "batch=6", "batch=7"}
+    assert_same_rows(spark.read.parquet(out.path_of("latest/batch=6")), [(None, 6), (5, 5), (6, 6)])
+    with pytest.raises(ValueError, match="at least 2"):
+        UpsertTable(out, "latest", table.schema, ["key"], merge_every=1)
+
+
 def test_a_flood_of_copies_is_thinned_before_the_shuffle(bids, deliver, out):
     deliver(*[(1, "ann", 10.0, NEW_YEAR)] * 5000, (2, "ann", 1.0, NEW_YEAR))
     totals = jobs.running_bidder_totals(bids)
