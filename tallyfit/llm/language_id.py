@@ -1,98 +1,51 @@
 """Language identification by prediction by partial matching (PPM).
 
 Each language has a tree of byte contexts with frozen counts. A text belongs to the language whose tree would
-compress it into the fewest bits. Escapes follow method C with exclusion (Moffat, "Implementing the PPM Data
-Compression Scheme", 1990).
+compress it into the fewest bits.
 
-A gram, which is a context followed by a byte, is held as the number whose bytes are a 1 followed by the gram's own.
+Contexts of less than two bytes form a tree's *trunk*, which the alphabet bounds. Every longer context lies on the
+*branch* of its last two bytes, and coding a byte needs only the trunk and one branch. The trees can therefore grow
+with the corpus: the busiest branches travel with the tasks, and the others stay in a table that texts are joined to.
 """
 
-import json
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import column
-from tallyfit.llm.texts import gathered, offsets_of, run_sums, slices, text_of, with_text_columns
+from tallyfit.llm.buckets import whole_groups
+from tallyfit.llm.context_tree import ALPHABET, ContextTree, last_bytes, trees_from_counts
+from tallyfit.llm.texts import gathered, offsets_of, run_sums, slices, text_of, unused_name, with_text_columns
 from tallyfit.sources.storage import checkpoint
 
 UNDETERMINED = "und"
 ORDER = 3
-MAX_GRAMS = 200_000
+RESIDENT_GRAMS = 1_000_000
 
 _HIGHEST_ORDER = 6
-_ALPHABET = 256
+_N_BRANCHES = ALPHABET**2
+_ROWS_PER_LOOKUP = 500_000
 _SPACE = ord(" ")
 # ASCII digits, punctuation and layout say little about the language, so they are all read as a space.
-_FOLDED = np.array([byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in range(_ALPHABET)], np.uint8)
-
-
-@dataclass(frozen=True)
-class Level:
-    """The contexts of one length, sorted: the bits to code each gram seen, and to escape from each context."""
-
-    grams: np.ndarray
-    gram_bits: np.ndarray
-    contexts: np.ndarray
-    escape_bits: np.ndarray
-
-
-@dataclass(frozen=True)
-class ContextTree:
-    """One language's frozen statistics, from the empty context to the longest."""
-
-    levels: list[Level]
-
-    @classmethod
-    def from_counts(cls, grams: np.ndarray, counts: np.ndarray, order: int) -> Self:
-        """Build the tree from counted grams of all lengths, among which every gram's suffixes must be."""
-        by_gram = np.argsort(grams)
-        grams, counts = grams[by_gram], counts[by_gram].astype(float)
-        levels: list[Level] = []
-        for length in range(1, order + 2):
-            chosen = grams >> (8 * length) == 1
-            if not chosen.any():
-                break
-            contexts, owner, n_distinct = np.unique(grams[chosen] >> 8, return_inverse=True, return_counts=True)
-            totals = np.bincount(owner, counts[chosen]) + n_distinct
-            # After an escape, the bytes seen in this context are ruled out in the next shorter one. That scales
-            # all its other probabilities by one factor, which is folded into the cost of the escape.
-            if levels:
-                shorter = np.searchsorted(levels[-1].grams, _last_bytes(grams[chosen], length - 1))
-                excluded = np.bincount(owner, np.exp2(-levels[-1].gram_bits[shorter]))
-            else:
-                excluded = n_distinct / _ALPHABET
-            escape_bits = -np.log2(n_distinct / totals / (1 - excluded))
-            levels.append(Level(grams[chosen], -np.log2(counts[chosen] / totals[owner]), contexts, escape_bits))
-        return cls(levels)
-
-    def code_lengths(self, windows: np.ndarray) -> np.ndarray:
-        """The bits needed for the last byte of each window, given the bytes before it."""
-        bits, pending = np.zeros(len(windows)), np.arange(len(windows))
-        for length, level in reversed(list(enumerate(self.levels, start=1))):
-            grams = _last_bytes(windows[pending], length)
-            seen, gram_bits = _look_up(grams, level.grams, level.gram_bits)
-            bits[pending] += gram_bits
-            pending = pending[~seen]
-            bits[pending] += _look_up(grams[~seen] >> 8, level.contexts, level.escape_bits)[1]
-        bits[pending] += np.log2(_ALPHABET)
-        return bits
+_FOLDED = np.array([byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in range(ALPHABET)], np.uint8)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A context tree for each language, in the order of their names."""
+    """Each language's trunk and resident branches, which branches are stored instead, and their counts, if any."""
 
     trees: dict[str, ContextTree]
     order: int
+    trunk_counts: pa.Table
+    is_stored: np.ndarray
+    stored_counts: DataFrame | None
 
     @classmethod
     def fit(
@@ -101,33 +54,49 @@ class LanguageModel:
         text_col: str = "text",
         lang_col: str = "lang",
         order: int = ORDER,
-        max_grams: int = MAX_GRAMS,
+        resident_grams: int = RESIDENT_GRAMS,
     ) -> Self:
         """Count the contexts of up to ``order`` bytes in all texts that have a language, in one scan.
 
-        A tree holds the language's most frequent grams, ``max_grams`` at most, which bounds the model that is sent
-        to the executors. A rarer gram is coded through an escape like an unseen one. Repeated rows count again.
+        No count is dropped. Branches of ``resident_grams`` grams in all travel with the tasks; that number decides
+        where a byte is looked up, and never what it costs. Repeated rows count again.
         """
         if not 0 <= order <= _HIGHEST_ORDER:
             raise ValueError(f"order must be between 0 and {_HIGHEST_ORDER}")
         labelled = docs.select(column(lang_col).cast("string").alias("lang"), text_of(text_col).alias("text")).dropna()
         partial_counts = labelled.mapInArrow(partial(_count_grams, order=order), "lang string, gram long, n long")
-        counts = checkpoint(partial_counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-        kept = _most_frequent(counts, max_grams).toArrow()
-        trees = {}
-        for lang in sorted(kept["lang"].unique().to_pylist()):
-            own = kept.filter(pc.equal(kept["lang"], lang))
-            trees[lang] = ContextTree.from_counts(own["gram"].to_numpy(), own["n"].to_numpy(), order)
-        return cls(trees, order)
-
-    def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """The bits needed for each whole text: a column for each language, and a last one for no model at all."""
-        windows, offsets = _windows(texts, self.order)
-        encoded = pa.array(windows).dictionary_encode()
-        distinct, rank = np.unique(encoded.dictionary, return_inverse=True)
-        codes = rank[encoded.indices.to_numpy()]
-        by_language = [run_sums(tree.code_lengths(distinct)[codes], offsets) for tree in self.trees.values()]
-        return np.column_stack([*by_language, np.log2(_ALPHABET) * np.diff(offsets)])
+        totals = partial_counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+        branch = F.when(F.col("gram") >= ALPHABET * _N_BRANCHES, _branch_of("gram"))
+        counts = checkpoint(totals.withColumn("branch", branch))
+
+        stored_branches = _quietest_branches(counts, resident_grams)
+        stored = F.broadcast(docs.sparkSession.createDataFrame(stored_branches))
+        resident = counts.join(stored, "branch", "left_anti").toArrow()
+        return cls(
+            trees=trees_from_counts(resident, order),
+            order=order,
+            trunk_counts=resident.filter(resident["branch"].is_null()).drop_columns("branch"),
+            is_stored=np.isin(np.arange(_N_BRANCHES), stored_branches["branch"].to_numpy()),
+            stored_counts=counts.join(stored, "branch", "left_semi") if len(stored_branches) else None,
+        )
+
+    def with_code_lengths(self, docs: DataFrame, text_col: str = "text", bits_col: str = "bits") -> DataFrame:
+        """Add the bits needed for each whole text: an entry for each language, and a last one for no model at all.
+
+        A null text is empty and needs none. Rows are shuffled only if the model has stored branches.
+        """
+        travelling = replace(self, stored_counts=None)
+        coded = with_text_columns(docs, text_col, f"{bits_col} array<double>", lambda: travelling._resident_bits)
+        if self.stored_counts is None:
+            return coded
+        key, more = unused_name(coded, "digest"), unused_name(coded, "more_bits")
+        total = F.zip_with(bits_col, more, lambda resident, stored: resident + F.coalesce(stored, F.lit(0.0)))
+        return (
+            coded.withColumn(key, _digest(text_col))
+            .join(self._stored_bits(docs, text_col).toDF(key, more), key, "left")
+            .withColumn(bits_col, F.coalesce(total, bits_col))
+            .drop(key, more)
+        )
 
     def with_languages(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``lang_pred``, the language that needs the fewest bits, and its ``score``. A tie goes to the first name.
@@ -136,17 +105,73 @@ class LanguageModel:
         takes eight bits for every byte. It is therefore near 0 for a text that no tree can compress. A text that is
         null or has no letter is ``und`` with a score of 0, and so is every text if no language was learned.
         """
-        return with_text_columns(docs, text_col, "lang_pred string, score double", lambda: self._identify)
-
-    def _identify(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         if not self.trees:
-            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        bits = self.code_lengths(texts)
-        likelihoods = np.exp2(bits.min(axis=1, keepdims=True) - bits)
-        scores = likelihoods[:, :-1].max(axis=1) / likelihoods.sum(axis=1)
-        has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        names = np.where(has_letter, np.array(list(self.trees), object)[bits[:, :-1].argmin(axis=1)], UNDETERMINED)
-        return names.tolist(), scores * has_letter
+            return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+        bits, lettered = unused_name(docs, "bits"), unused_name(docs, "has_letter")
+        coded = self.with_code_lengths(docs.withColumn(lettered, text_of(text_col).rlike(r"\p{L}")), text_col, bits)
+        fewest = F.array_min(F.slice(bits, 1, len(self.trees)))
+        name = F.element_at(F.lit(list(self.trees)), F.array_position(bits, fewest).cast("int"))
+        score = 1 / F.aggregate(bits, F.lit(0.0), lambda odds, other: odds + F.pow(2.0, fewest - other))
+        return coded.withColumns(
+            {
+                "lang_pred": F.when(F.col(lettered), name).otherwise(UNDETERMINED),
+                "score": F.when(F.col(lettered), score).otherwise(0.0),
+            }
+        ).drop(bits, lettered)
+
+    def _resident_bits(self, texts: pa.Array) -> list[list]:
+        """Each text's bits for all its bytes but those on stored branches."""
+        windows, offsets = _windows(texts, self.order)
+        encoded = pa.array(windows).dictionary_encode()
+        distinct, rank = np.unique(encoded.dictionary, return_inverse=True)
+        codes, is_resident = rank[encoded.indices.to_numpy()], ~self._on_stored_branch(distinct)
+        bits = [run_sums((tree.code_lengths(distinct) * is_resident)[codes], offsets) for tree in self.trees.values()]
+        return [np.column_stack([*bits, np.log2(ALPHABET) * np.diff(offsets)]).tolist()]
+
+    def _stored_bits(self, docs: DataFrame, text_col: str) -> DataFrame:
+        """For the digest of each text that has bytes on stored branches, their bits in each language."""
+        travelling = replace(self, stored_counts=None)
+        texts = docs.select(_digest(text_col).alias("digest"), text_of(text_col).alias("text"))
+        uses = checkpoint(texts.mapInArrow(travelling._stored_windows, "digest binary, window long, n long").distinct())
+        wanted = uses.select("window").distinct().withColumn("branch", _branch_of("window"))
+        by_branch = wanted.unionByName(self.stored_counts, allowMissingColumns=True).repartition("branch")
+        costs = by_branch.sortWithinPartitions("branch").mapInArrow(travelling._code, "window long, bits array<double>")
+        totals = (F.sum(F.col("n") * F.col("bits")[language]) for language in range(len(self.trees)))
+        return uses.join(costs, "window").groupBy("digest").agg(F.array(*totals))
+
+    def _on_stored_branch(self, windows: np.ndarray) -> np.ndarray:
+        return self.is_stored[(windows >> 8) % _N_BRANCHES]
+
+    def _stored_windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """How often each text has each window that lies on a stored branch."""
+        for batch in batches:
+            digests = batch["digest"]
+            for texts in slices(batch["text"]):
+                windows, offsets = _windows(texts, self.order)
+                places = np.flatnonzero(self._on_stored_branch(windows))
+                found = pa.table({"row": np.searchsorted(offsets, places, "right") - 1, "window": windows[places]})
+                uses = found.group_by(["row", "window"], use_threads=False).aggregate([([], "count_all")])
+                columns = {"digest": digests.take(uses["row"]), "window": uses["window"], "n": uses["count_all"]}
+                yield from pa.table(columns).to_batches()
+                digests = digests[len(texts) :]
+
+    def _code(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """From counts and windows sorted by branch, each window's bits under trees of a few whole branches."""
+        for table in whole_groups(batches, ["branch"], _ROWS_PER_LOOKUP):
+            counts = table.select(self.trunk_counts.column_names).drop_null().cast(self.trunk_counts.schema)
+            trees = trees_from_counts(pa.concat_tables([self.trunk_counts, counts]), self.order)
+            windows = table["window"].drop_null().to_numpy()
+            bits = np.column_stack([tree.code_lengths(windows) for tree in trees.values()])
+            offsets = np.arange(len(windows) + 1) * len(trees)
+            yield pa.record_batch({"window": windows, "bits": pa.ListArray.from_arrays(offsets, bits.ravel())})
+
+
+def _digest(text_col: str) -> Column:
+    return F.unhex(F.md5(text_of(text_col)))
+
+
+def _branch_of(name: str) -> Column:
+    return F.shiftright(name, 8) % _N_BRANCHES
 
 
 def _windows(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -169,25 +194,13 @@ def _windows(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return windows, offsets
 
 
-def _last_bytes(values: np.ndarray, length: int) -> np.ndarray:
-    marker = 1 << 8 * length
-    return values & (marker - 1) | marker
-
-
-def _look_up(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each wanted key is among the sorted keys, and its value or else zero."""
-    places = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
-    found = keys[places] == wanted
-    return found, values[places] * found
-
-
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in gathered(batches):
         for lang in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], lang))
             counted = [np.unique(_windows(part, order)[0], return_counts=True) for part in slices(texts)]
             windows, counts = _sum_by_key(*map(np.concatenate, zip(*counted)))
-            suffixes = np.concatenate([_last_bytes(windows, length) for length in range(1, order + 2)])
+            suffixes = np.concatenate([last_bytes(windows, length) for length in range(1, order + 2)])
             grams, counts = _sum_by_key(suffixes, np.tile(counts, order + 1))
             yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "n": counts})
 
@@ -197,14 +210,8 @@ def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nd
     return distinct, np.bincount(codes, counts).astype(np.int64)
 
 
-def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
-    """Each language's grams from some count upwards. A suffix is never rarer than its gram, so none goes missing."""
-    # Eight steps for each doubling of a count make about five hundred rows per language at the very most.
-    step = F.floor(8 * F.log2("n"))
-    n_grams, lowest_step = Counter(), {}
-    for lang, number, size in sorted(counts.groupBy("lang", step).count().collect(), reverse=True):
-        n_grams[lang] += size
-        if n_grams[lang] <= max_grams:
-            lowest_step[lang] = number
-    floors = F.from_json(F.lit(json.dumps(lowest_step)), "map<string, bigint>")
-    return counts.where(step >= F.try_element_at(floors, "lang"))
+def _quietest_branches(counts: DataFrame, resident_grams: int) -> pa.Table:
+    """The branches that are left when the busiest have taken up the room. There are 65,536 at the very most."""
+    sizes = counts.dropna(subset="branch").groupBy("branch").agg(F.count("*").alias("n_grams"), F.sum("n").alias("n"))
+    busiest_first = sizes.toArrow().sort_by([("n", "descending"), ("branch", "ascending")])
+    return busiest_first.select(["branch"]).filter(np.cumsum(busiest_first["n_grams"].to_numpy()) > resident_grams)

@@ -4,7 +4,6 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from tallyfit.llm import jobs
@@ -43,19 +42,23 @@ def bits_by_hand(training_texts, text, order):
 
 
 @pytest.mark.usefixtures("many_tasks")
-@pytest.mark.parametrize("order", [0, 3, 6])
-def test_code_lengths_are_exact(spark, order):
+@pytest.mark.parametrize(("order", "resident_grams"), [(0, 0), (3, 10**6), (6, 10**6), (3, 300), (6, 0)])
+def test_code_lengths_are_exact_wherever_the_branches_are_kept(spark, order, resident_grams):
     rows = [*TRAINING, TRAINING[0], (None, "aa"), ("", "cc"), ("unlabelled", None)]
-    model = LanguageModel.fit(local_table(spark, rows, SCHEMA), order=order)
-    texts = ["", prose(50), "  x", prose(51, lang="bb"), "t", "Zebra 12, 😀 ", " ", ""]
+    model = LanguageModel.fit(local_table(spark, rows, SCHEMA), order=order, resident_grams=resident_grams)
+    texts = ["", prose(50), "  x", prose(51, lang="bb"), "t", "Zebra 12, 😀 ", " ", "", None, prose(50)] * 3
     known = {lang: [text for text, own in rows if own == lang and text] for lang in ("aa", "bb")}
-    expected = [[bits_by_hand(known[lang], text, order) for lang in known] for text in texts]
-    assert model.code_lengths(pa.array(["skipped", *texts])[1:])[:, :-1] == pytest.approx(np.array(expected))
+    expected = [[bits_by_hand(known[lang], text or "", order) for lang in known] for text in texts]
+    docs = numbered(spark, texts).coalesce(2).selectExpr("*", "'mine' AS digest")
+    coded = sorted(model.with_code_lengths(docs).collect())
+    assert [row[:-1] for row in coded] == [(doc_id, text, "mine") for doc_id, text in enumerate(texts)]
+    assert np.array([row.bits[:-1] for row in coded]) == pytest.approx(np.array(expected))
 
 
-def test_a_pruned_tree_is_bounded_and_still_a_complete_code(spark):
-    tree = LanguageModel.fit(local_table(spark, TRAINING, SCHEMA), max_grams=100).trees["aa"]
-    assert 50 < sum(len(level.grams) for level in tree.levels) <= 100
+def test_the_resident_trees_are_bounded_and_complete_codes(spark):
+    trees = LanguageModel.fit(local_table(spark, TRAINING, SCHEMA), resident_grams=100).trees
+    assert 50 < sum(len(level.grams) for tree in trees.values() for level in tree.levels[2:]) <= 100
+    tree = trees["aa"]
     for context in (b" ta", b"aki", b"xyz"):
         windows = (int.from_bytes(context) << 8) + np.arange(256)
         assert np.exp2(-tree.code_lengths(windows)).sum() == pytest.approx(1)
