@@ -22,18 +22,21 @@ _PAIRS_PER_BLOCK = 1 << 14
 Pairs = tuple[np.ndarray, np.ndarray]
 
 
+def in_company(entries: DataFrame) -> DataFrame:
+    """The entries, each a ``node`` in a ``bucket``, that are not alone in theirs, with the ``count`` of its entries."""
+    # Stored, so that the join reads two plain shuffles and Spark can split a dominant bucket.
+    return entries.join(checkpoint(entries.groupBy("bucket").count().where("count > 1")), "bucket")
+
+
 def into_tiles(entries: DataFrame, slice_size: int = SLICE_SIZE) -> DataFrame:
-    """Copy each entry, a ``node`` in a ``bucket``, to its tiles. An entry that is alone in its bucket has none.
+    """Copy each of the entries ``in_company`` to its tiles.
 
     ``side`` is 0 in a tile that pairs a slice with itself, and -1 or 1 in a tile of two slices.
     """
-    # Stored, so that the join below reads two plain shuffles and Spark can split a dominant bucket.
-    shared = checkpoint(entries.groupBy("bucket").count().where("count > 1"))
     n_slices = F.ceil(F.col("count") / slice_size)
     own, other = F.pmod(F.xxhash64("node"), n_slices), F.col("other_slice")
     return (
-        entries.join(shared, "bucket")
-        .withColumn("other_slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
+        entries.withColumn("other_slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
         .withColumn("tile", F.least(own, other) * n_slices + F.greatest(own, other))
         .withColumn("side", F.signum(own - other).cast("byte"))
         .drop("count", "other_slice")

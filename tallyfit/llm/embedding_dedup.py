@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
 from tallyfit.functions.columns import column
-from tallyfit.llm.buckets import SLICE_SIZE, Pairs, into_tiles, map_pairs
+from tallyfit.llm.buckets import SLICE_SIZE, Pairs, in_company, into_tiles, map_pairs
 from tallyfit.llm.components import LINK_SCHEMA, DisjointSets, with_component_ids
 from tallyfit.llm.lattice import LatticeIndex
 from tallyfit.sources.storage import checkpoint
@@ -50,13 +50,14 @@ def near_duplicate_vectors(
     entries = nodes.select("node", "label", "vector", F.posexplode("cells").alias("slot", "cell")).select(
         "node", "slot", F.xxhash64("label", F.size("vector"), "cell").alias("bucket")
     )
-    tiles = into_tiles(entries, slice_size).join(nodes.drop("label"), "node")
+    tiles = into_tiles(_in_new_company(entries, index), slice_size).join(nodes.drop("label"), "node")
     verify = partial(_verify, min_cosine=min_cosine, index=index)
     found = checkpoint(map_pairs(tiles, verify, f"{LINK_SCHEMA}, n_near long"))
 
     n_near = found.groupBy("node").agg(F.sum("n_near").alias("n_near"))
-    counted = nodes.join(n_near, "node", "left").withColumn("n_links", F.expr("n_copies - 1 + coalesce(n_near, 0)"))
-    placed = rows.join(counted, ["label", "vector"], "left").select("id", "node", "n_links")
+    counted = nodes.select("node", "n_copies", _content_key()).join(n_near, "node", "left")
+    n_links = F.expr("n_copies - 1 + coalesce(n_near, 0)").alias("n_links")
+    placed = rows.select("id", _content_key()).join(counted, "content", "left").select("id", "node", n_links)
     return with_component_ids(placed, found.where("node != root").select("node", "root")).select(
         F.col("id").alias(id_col),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
@@ -74,15 +75,39 @@ def _distinct_vectors(rows: DataFrame, min_cosine: float, index: LatticeIndex) -
         offsets = np.arange(len(keys) + 1, dtype=np.int32) * index.tables * index.cells_per_table
         return pa.ListArray.from_arrays(offsets, keys.ravel())
 
-    usable = rows.where(F.col("label").isNotNull() & _has_direction(F.col("vector")))
-    copies = usable.groupBy("label", "vector").agg(F.count("*").alias("n_copies"))
+    copies = rows.where(_is_usable()).groupBy("label", "vector").agg(F.count("*").alias("n_copies"))
     return checkpoint(copies.withColumns({"node": F.monotonically_increasing_id(), "cells": cells_of("vector")}))
 
 
-def _has_direction(vector: Column) -> Column:
+def _is_usable() -> Column:
     # Spark orders NaN above infinity, so one comparison rules out both.
-    finite = F.forall(vector, lambda value: value.isNotNull() & (F.abs(value) < float("inf")))
-    return finite & F.exists(vector, lambda value: value != 0)
+    finite = F.forall("vector", lambda value: value.isNotNull() & (F.abs(value) < float("inf")))
+    return F.col("label").isNotNull() & finite & F.exists("vector", lambda value: value != 0)
+
+
+def _content_key() -> Column:
+    """A 128-bit hash of a usable row's label and vector, so that rows find their node without shuffling a vector."""
+    halves = (F.xxhash64(F.lit(half), "label", "vector").alias(half) for half in ("high", "low"))
+    return F.when(_is_usable(), F.struct(*halves)).alias("content")
+
+
+def _in_new_company(entries: DataFrame, index: LatticeIndex) -> DataFrame:
+    """The entries of the cells in which two vectors can meet for the first time.
+
+    Near copies share most of their cells. A cell adds nothing if all its vectors merely probe it, or if an earlier
+    table has a cell with the same vectors in the same roles.
+    """
+    shared = checkpoint(in_company(entries))
+    at_home = F.col("slot") % index.cells_per_table == 0
+    members = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "node", at_home)) for half in ("high", "low")))
+    first_of_their_kind = (
+        shared.groupBy("bucket")
+        .agg(members.alias("members"), F.min("slot").alias("slot"), F.bool_or(at_home).alias("has_host"))
+        .where("has_host")
+        .groupBy("members")
+        .agg(F.min_by("bucket", "slot").alias("bucket"))
+    )
+    return shared.join(first_of_their_kind, "bucket", "left_semi")
 
 
 def _directions(vectors: pa.ListArray) -> np.ndarray:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import column
-from tallyfit.llm.buckets import SLICE_SIZE, Pairs, into_tiles, map_pairs
+from tallyfit.llm.buckets import SLICE_SIZE, Pairs, in_company, into_tiles, map_pairs
 from tallyfit.llm.components import LINK_SCHEMA, DisjointSets, with_component_ids
 from tallyfit.llm.texts import row_key, unused_name, with_text_columns
 from tallyfit.sources.storage import checkpoint
@@ -87,7 +87,7 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int, slice_size: i
         .withColumn("mask", F.explode(masks))
         .select("node", F.xxhash64("mask", F.col("node").bitwiseAND(F.col("mask"))).alias("bucket"))
     )
-    return map_pairs(into_tiles(entries, slice_size), verify, LINK_SCHEMA)
+    return map_pairs(into_tiles(in_company(entries), slice_size), verify, LINK_SCHEMA)
 
 
 def near_duplicate_texts(
