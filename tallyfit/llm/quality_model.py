@@ -3,6 +3,7 @@
 import string
 from dataclasses import dataclass
 from functools import partial
+from itertools import repeat
 from typing import Self
 
 import numpy as np
@@ -21,6 +22,7 @@ MAX_TRAINING_ROWS = 12_000
 
 _SLICE_BYTES = 8 << 20
 _ROWS_PER_STEP = 64
+_STEM_LENGTHS = (4, 6)
 _MARKS = pa.array(list(string.punctuation))
 # The first columns hold the shapes of words (three kinds of case, by last mark) and the variety of a text's words.
 _N_SHAPES = 3 * (len(_MARKS) + 1)
@@ -29,30 +31,43 @@ _FIRST_WORD_COLUMN = _N_SHAPES + _N_VARIETIES
 
 
 def text_features(texts: pa.Array, n_features: int) -> SparseRows:
-    """For each whole text, the square roots of the shares of its hashed words and of their shapes.
+    """For each whole text, the square roots of the shares of its hashed words, their stems and their shapes.
 
-    Words are lower-cased and stripped of punctuation; a shape is a word's case and final mark. One more feature tells
-    how varied the words are. Shares make the features independent of length. A text without words has none.
+    Words are lower-cased and stripped of punctuation. A stem is the start of a longer word, and lets a word that was
+    never rated count like its relatives. A shape is a word's case and final mark. One more feature tells how varied
+    the words are. Shares make the features independent of length. A text without words has none.
     """
     words = Words.of(texts)
     n_words = np.diff(words.offsets)
-    bare = pc.utf8_lower(pc.utf8_trim(words.distinct, string.punctuation)).cast(pa.large_binary())
-    hashes = np.fromiter(map(xxhash.xxh32_intdigest, bare.to_numpy(zero_copy_only=False)), np.int64)
-    word_columns = _FIRST_WORD_COLUMN + hashes % (n_features - _FIRST_WORD_COLUMN)
+    bare = pc.utf8_lower(pc.utf8_trim(words.distinct, string.punctuation))
     case = pc.if_else(pc.utf8_is_lower(words.distinct), 0, pc.if_else(pc.utf8_is_title(words.distinct), 1, 2))
     mark = pc.index_in(pc.utf8_slice_codeunits(words.distinct, -1), _MARKS).fill_null(len(_MARKS))
     shape_columns = 3 * mark.to_numpy() + case.to_numpy()
 
     row_starts = np.repeat(np.arange(len(texts)) * n_features, n_words)
-    word_cells, word_counts = np.unique(row_starts + word_columns[words.codes], return_counts=True)
-    shape_cells, shape_counts = np.unique(row_starts + shape_columns[words.codes], return_counts=True)
+
+    def hashed(terms: pa.Array, seed: int = 0) -> np.ndarray:
+        data = terms.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh32_intdigest, data, repeat(seed)), np.int64)
+        return _FIRST_WORD_COLUMN + hashes % (n_features - _FIRST_WORD_COLUMN)
+
+    def counted(columns: np.ndarray, chosen: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(row_starts[chosen] + columns[words.codes[chosen]], return_counts=True)
+
+    word_cells, word_counts = counted(hashed(bare))
     worded, n_distinct = np.unique(word_cells // n_features, return_counts=True)
     variety = (np.log1p(n_distinct) / np.log1p(n_words[worded]) * (_N_VARIETIES - 1)).astype(np.int64)
-
-    cells = np.concatenate([word_cells, shape_cells, worded * n_features + _N_SHAPES + variety])
+    variety_cells = worded * n_features + _N_SHAPES + variety
+    parts = [(word_cells, word_counts), counted(shape_columns), (variety_cells, n_words[worded])]
+    lengths = pc.utf8_length(bare).to_numpy()[words.codes]
+    for length in _STEM_LENGTHS:
+        stems = pc.utf8_slice_codeunits(bare, 0, length).dictionary_encode()
+        parts.append(counted(hashed(stems.dictionary, length)[stems.indices.to_numpy()], lengths > length))
+
+    cells, counts = map(np.concatenate, zip(*parts))
     by_row = np.argsort(cells, kind="stable")
     rows, columns = np.divmod(cells[by_row], n_features)
-    shares = np.concatenate([word_counts, shape_counts, n_words[worded]])[by_row] / n_words[rows]
+    shares = counts[by_row] / n_words[rows]
     return SparseRows(rows, columns, np.sqrt(shares), len(texts))
 
 

@@ -3,11 +3,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyfit.llm import jobs
 from tallyfit.llm.ordinal import SparseRows, fit_ordinal, gradients, tail_probabilities
-from tallyfit.llm.quality_model import QualityModel
+from tallyfit.llm.quality_model import N_FEATURES, QualityModel, text_features
 from tallyfit.sources.local import local_table
 from tests.helpers import assert_same_rows, query
 from tests.llm.corpus import numbered, prose, with_clashing_columns
@@ -48,6 +49,12 @@ def test_known_weights_and_thresholds_are_recovered():
     assert np.concatenate(fit_ordinal(batches, 3, l1=0.0)) == pytest.approx([*weights, *thresholds], abs=0.2)
 
 
+def test_words_share_a_feature_for_each_stem_that_they_have_in_common():
+    matrix = text_features(pa.array(["blundering", "blunderer", "blunt", "careful"]), N_FEATURES)
+    first, *others = (set(matrix.columns[matrix.rows == row]) for row in range(matrix.n_rows))
+    assert [len(first & other - others[-1]) for other in others] == [2, 1, 0]
+
+
 def test_unseen_texts_get_their_grades_from_a_bounded_sample_whatever_the_layout(spark):
     grades = [1, 3, 5, 5] * 100
     docs = with_clashing_columns(numbered(spark, map(text_of_grade, range(400), grades)))
@@ -82,7 +89,7 @@ def test_job_on_documents_whose_labels_it_was_not_given(spark, data_root, tmp_pa
     (tmp_path / "documents.parquet").symlink_to(data_root / "sf0.1" / "documents.parquet")
     graded = jobs.quality_classifier(spark, str(tmp_path)).toPandas().merge(labels[labels.doc_id % 5 == 0])
     kept = graded.groupby(["quality", "toxic"]).kept.mean()
-    assert kept[1, 0] >= 0.98 and kept[0].max() <= 0.05 and kept[1, 1] <= 0.25
+    assert kept[1, 0] >= 0.98 and kept[0].max() <= 0.05 and kept[1, 1] <= 0.05
 
 
 def test_job_gives_texts_without_words_the_lowest_grade(spark, odd_corpus_dir):
