@@ -28,18 +28,25 @@ def in_company(entries: DataFrame) -> DataFrame:
     return entries.join(checkpoint(entries.groupBy("bucket").count().where("count > 1")), "bucket")
 
 
-def into_tiles(entries: DataFrame, slice_size: int = SLICE_SIZE) -> DataFrame:
+def into_tiles(entries: DataFrame, slice_size: int = SLICE_SIZE, roots: DataFrame | None = None) -> DataFrame:
     """Copy each of the entries ``in_company`` to its tiles.
 
     ``side`` is 0 in a tile that pairs a slice with itself, and -1 or 1 in a tile of two slices.
+
+    ``roots`` gives nodes that are known to be connected the same ``root``. The largest such set in a bucket is its
+    core, whose entries meet all the others but not each other. A bucket that is all core has no tiles.
     """
-    n_slices = F.ceil(F.col("count") / slice_size)
-    own, other = F.pmod(F.xxhash64("node"), n_slices), F.col("other_slice")
+    in_core, draw, other = F.col("in_core"), F.xxhash64("node"), F.col("other_slice")
+    n_outer, n_inner = F.ceil(F.expr("count - n_core") / slice_size), F.ceil(F.col("n_core") / slice_size)
+    n_slices = n_outer + n_inner
+    own = F.when(in_core, n_outer + F.pmod(draw, n_inner)).otherwise(F.pmod(draw, n_outer))
     return (
-        entries.withColumn("other_slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
+        _with_cores(entries, roots)
+        .where(n_outer > 0)
+        .withColumn("other_slice", F.explode(F.sequence(F.lit(0), F.when(in_core, n_outer).otherwise(n_slices) - 1)))
         .withColumn("tile", F.least(own, other) * n_slices + F.greatest(own, other))
         .withColumn("side", F.signum(own - other).cast("byte"))
-        .drop("count", "other_slice")
+        .drop("count", "in_core", "n_core", "other_slice")
     )
 
 
@@ -70,6 +77,16 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str], min_row
         yield pa.Table.from_batches(held)
 
 
+def _with_cores(entries: DataFrame, roots: DataFrame | None) -> DataFrame:
+    if roots is None:
+        return entries.withColumns({"in_core": F.lit(False), "n_core": F.lit(0)})
+    rooted = entries.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    sizes = rooted.groupBy("bucket", "root").agg(F.count("*").alias("size")).where("size > 1")
+    cores = checkpoint(sizes.groupBy("bucket").agg(F.max(F.struct("size", "root")).alias("core")))
+    marks = {"in_core": F.expr("root <=> core.root"), "n_core": F.expr("coalesce(core.size, 0)")}
+    return rooted.join(cores, "bucket", "left").withColumns(marks).drop("root", "core")
+
+
 def _group_starts(table: pa.Table, keys: Sequence[str]) -> np.ndarray:
     columns = [table[key].to_numpy() for key in keys]
     return np.flatnonzero(np.append(True, np.any([values[1:] != values[:-1] for values in columns], axis=0)))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import column
 from tallyfit.llm.buckets import SLICE_SIZE, Pairs, in_company, into_tiles, map_pairs
-from tallyfit.llm.components import LINK_SCHEMA, DisjointSets, with_component_ids
+from tallyfit.llm.components import LINK_SCHEMA, DisjointSets, component_roots, with_component_ids
 from tallyfit.llm.texts import row_key, unused_name, with_text_columns
 from tallyfit.sources.storage import checkpoint
 
@@ -26,6 +26,7 @@ MAX_DISTANCE = 4
 _BITS = 64
 _SEED = 42
 _SHINGLES_PER_VOTE = 1 << 15
+_SORTED_NEIGHBOURS = 64
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -70,9 +71,13 @@ def block_masks(n_fingerprints: int, max_distance: int) -> list[int]:
 
 
 def close_fingerprints(fingerprints: DataFrame, max_distance: int, slice_size: int = SLICE_SIZE) -> DataFrame:
-    """Links that connect the values of ``node`` exactly as all pairs within the Hamming distance would."""
+    """Links that connect the values of ``node`` exactly as all pairs within the Hamming distance would.
 
-    def verify(table: pa.Table, candidates: Iterator[Pairs]) -> list[pa.RecordBatch]:
+    A crowd of near copies overfills its buckets. Comparing neighbours in sorted order connects most of it in linear
+    time, after which only the fingerprints left outside have to be compared with the whole bucket.
+    """
+
+    def verify(table: pa.Table | pa.RecordBatch, candidates: Iterator[Pairs]) -> list[pa.RecordBatch]:
         nodes = table["node"].to_numpy()
         sets, bits = DisjointSets(nodes), nodes.view(np.uint64)
         for left, right in candidates:
@@ -80,6 +85,11 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int, slice_size: i
             sets.link(left[close], right[close])
         return [sets.links()]
 
+    def link_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = np.arange(len(batch))
+            yield from verify(batch, ((rows[:-step], rows[step:]) for step in range(1, _SORTED_NEIGHBOURS + 1)))
+
     masks = F.array(*(F.lit(mask).cast("long") for mask in block_masks(fingerprints.count(), max_distance)))
     entries = (
         fingerprints.select("node")
@@ -87,7 +97,12 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int, slice_size: i
         .withColumn("mask", F.explode(masks))
         .select("node", F.xxhash64("mask", F.col("node").bitwiseAND(F.col("mask"))).alias("bucket"))
     )
-    return map_pairs(into_tiles(in_company(entries), slice_size), verify, LINK_SCHEMA)
+    shared = checkpoint(in_company(entries))
+    crowded = shared.where(F.col("count") > slice_size)
+    if crowded.isEmpty():
+        return map_pairs(into_tiles(shared, slice_size), verify, LINK_SCHEMA)
+    roots = component_roots(crowded.orderBy("bucket", "node").mapInArrow(link_neighbours, LINK_SCHEMA))
+    return roots.unionByName(map_pairs(into_tiles(shared, slice_size, roots), verify, LINK_SCHEMA))
 
 
 def near_duplicate_texts(

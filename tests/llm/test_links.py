@@ -6,7 +6,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from tallyfit.llm.buckets import into_tiles, map_pairs
+from tallyfit.llm.buckets import in_company, into_tiles, map_pairs
 from tallyfit.llm.components import LINK_SCHEMA, component_roots
 from tallyfit.sources.local import local_table
 from tests.helpers import assert_same_rows
@@ -14,21 +14,40 @@ from tests.helpers import assert_same_rows
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
 
-def test_every_two_entries_of_a_bucket_meet_once_in_tiles_of_bounded_size(spark):
+def entries_of(spark, buckets):
+    rows = [(bucket, node) for bucket, nodes in buckets.items() for node in nodes]
+    return in_company(local_table(spark, rows, "bucket long, node long"))
+
+
+def meetings(tiles):
     def list_pairs(table, candidates):
         for left, right in candidates:
             columns = [table["bucket"].take(left), table["node"].take(left), table["node"].take(right)]
             yield from pa.table(columns, ["bucket", "a", "b"]).to_batches()
 
-    buckets = {1: range(120), 2: range(100, 103), 3: [7]}
-    rows = [(bucket, node) for bucket, nodes in buckets.items() for node in nodes]
-    tiles = into_tiles(local_table(spark, rows, "bucket long, node long"), slice_size=10)
     met = map_pairs(tiles, list_pairs, "bucket long, a long, b long")
-    met = met.selectExpr("bucket", "least(a, b)", "greatest(a, b)")
-    assert_same_rows(met, [(bucket, *pair) for bucket, nodes in buckets.items() for pair in combinations(nodes, 2)])
+    return met.selectExpr("bucket", "least(a, b)", "greatest(a, b)")
+
+
+def all_pairs(buckets):
+    return [(bucket, *pair) for bucket, nodes in buckets.items() for pair in combinations(nodes, 2)]
+
+
+def test_every_two_entries_of_a_bucket_meet_once_in_tiles_of_bounded_size(spark):
+    buckets = {1: range(120), 2: range(100, 103), 3: [7]}
+    tiles = into_tiles(entries_of(spark, buckets), slice_size=10)
+    assert_same_rows(meetings(tiles), all_pairs(buckets))
     assert tiles.groupBy("bucket", "tile").count().where("count > 40").isEmpty()
 
 
+def test_only_the_pairs_within_a_buckets_largest_connected_set_are_skipped(spark):
+    buckets = {1: range(120), 2: range(5, 50), 3: range(200, 203)}
+    roots = local_table(spark, [*((node, 0) for node in range(1, 95)), (101, 100)], LINK_SCHEMA)
+    tiles = into_tiles(entries_of(spark, buckets), slice_size=10, roots=roots)
+    assert_same_rows(meetings(tiles), [(bucket, low, high) for bucket, low, high in all_pairs(buckets) if high >= 95])
+    assert tiles.where("bucket = 2").isEmpty()
+
+
 def test_a_long_chain_a_large_star_and_a_cycle_each_become_one_component(spark):
     chain = random.Random(0).sample(range(-150, 150), 300)
     star = [(2_000, node) for node in range(1_000, 1_400)]
