@@ -1,14 +1,27 @@
-"""Partial dependence: how a forest's mean prediction moves as one predictor is varied and the others are not."""
+"""Partial dependence: how a forest's mean prediction moves as one predictor is varied and the others are not.
 
-from pyspark.sql import DataFrame
+With a predictor set to a point, a row reaches a leaf if the point passes the path's splits on that predictor and the
+row passes all the others. The first does not depend on the row, nor the second on the point. So counting the rows
+once per leaf and predictor gives the exact mean at every point, and no row is scored point by point.
+"""
+
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.concurrency import fan_out
-from tallyfit.functions.columns import column, lookup, quoted
-from tallyfit.models.forest import Forest
+from tallyfit.functions.columns import quoted
+from tallyfit.models.forest import Forest, tree_input
+from tallyfit.models.forest_rules import read_trees
 from tallyfit.operators.metrics import Label
 from tallyfit.operators.quantiles import cut_points
 from tallyfit.sources.local import local_table
+from tallyfit.sources.storage import Folder
 
 
 def partial_dependence(df: DataFrame, forest: Forest, score_for: Label | None = None, n_parts: int = 10) -> DataFrame:
@@ -16,32 +29,104 @@ def partial_dependence(df: DataFrame, forest: Forest, score_for: Label | None =
 
     A number is set to the values that cut it into ``n_parts`` equal parts (``at_value``), and a text to each of its
     levels by code point (``at_level``). For a classifier, the output is the probability of the class ``score_for``.
-    All points share one pass, in which a row's variants exist only inside its task.
+    All points share one pass, whose cost per row does not depend on their number. MLlib shows a forest's leaves only
+    in its saved form, so a copy of the forest is written to the shared folder.
     """
     if bool(forest.classes) == (score_for is None):
         raise ValueError("name a class in score_for if the forest is a classifier, and only then")
     design = forest.design
     rows = design.complete_rows(df).select(*map(quoted, design.predictors))
     cuts = cut_points(rows, [name for name in design.predictors if name not in design.levels], n_parts)
-    settings = {name: [(value, None) for value in values] for name, (_, values) in cuts.items()}
-    settings |= {name: [(None, level) for level in sorted(levels)] for name, levels in design.levels.items()}
+    # Each setting is the number that the trees see, then its ``at_value`` and ``at_level``.
+    settings = {name: [(value, value, None) for value in values] for name, (_, values) in cuts.items()}
+    for name, levels in design.levels.items():
+        settings[name] = [(number, None, level) for level, number in sorted(zip(levels, range(len(levels))))]
 
     # Equal points are one variant, which is scored once.
     variants, points = {}, []
     for slot, name in enumerate(design.predictors):
-        for point_no, setting in enumerate(settings[name], start=1):
-            points.append((variants.setdefault((slot, *setting), len(variants)), name, point_no, *setting))
-    slots, values, levels = (lookup(part, "_variant") for part in zip(*variants))
-    varied = (
-        fan_out(rows)
-        .withColumn("_variant", F.explode(F.sequence(F.lit(0), F.lit(len(variants) - 1))))
-        .withColumns({"_slot": slots, "_value": values, "_level": levels})
-    )
-    replaced = {
-        name: F.when(F.col("_slot") == slot, F.col("_value" if name in cuts else "_level")).otherwise(column(name))
-        for slot, name in enumerate(design.predictors)
-    }
-    scored = forest.predict(varied.withColumns(replaced), score_for)
-    means = scored.groupBy("_variant").agg(F.avg("score" if forest.classes else "prediction").alias("mean_prediction"))
+        for point_no, (number, *setting) in enumerate(settings[name], start=1):
+            points.append((variants.setdefault((slot, number), len(variants)), name, point_no, *setting))
+    slots, numbers = zip(*variants)
+    trees = _voting_trees(df.sparkSession, forest, score_for)
+    add_up = partial(_add_up_votes, trees, np.array(slots), np.array(numbers, float))
+    inputs = (tree_input(design, name).alias(f"_{slot}") for slot, name in enumerate(design.predictors))
+    votes = fan_out(rows).select(*inputs).mapInArrow(add_up, "_variant int, total double, n_votes bigint")
+    means = votes.groupBy("_variant").agg(F.try_divide(F.sum("total"), F.sum("n_votes")).alias("mean_prediction"))
     schema = "_variant int, feature string, point_no int, at_value double, at_level string"
     return local_table(df.sparkSession, points, schema).join(means, "_variant").drop("_variant")
+
+
+class _Split(NamedTuple):
+    """A test of one predictor against a threshold or a list of level numbers. A child that is a leaf is its vote."""
+
+    slot: int
+    boundary: float | list[float]
+    left: "_Split | float"
+    right: "_Split | float"
+
+    def goes_left(self, values: np.ndarray) -> np.ndarray:
+        return np.isin(values, self.boundary) if isinstance(self.boundary, list) else values <= self.boundary
+
+
+def _voting_trees(spark: SparkSession, forest: Forest, score_for: Label | None) -> list[_Split | float]:
+    """The trees whose mean vote is the forest's output."""
+
+    def vote(leaf: Row) -> float:
+        if score_for in forest.classes:
+            return leaf.impurityStats[forest.classes.index(score_for)] / sum(leaf.impurityStats)
+        return 0.0 if forest.classes else leaf.prediction
+
+    def link(nodes: Mapping[int, Row], number: int) -> _Split | float:
+        node = nodes[number]
+        if node.leftChild < 0:
+            return vote(node)
+        listed = node.split.leftCategoriesOrThreshold
+        boundary = listed[0] if node.split.numCategories < 0 else listed
+        return _Split(node.split.featureIndex, boundary, link(nodes, node.leftChild), link(nodes, node.rightChild))
+
+    folder = Folder.at(spark, None)
+    forest.save(folder)
+    # A classification tree whose bootstrap sample drew no row has no vote.
+    return [link(nodes, 0) for nodes in read_trees(folder) if not forest.classes or any(nodes[0].impurityStats)]
+
+
+def _add_up_votes(
+    trees: Sequence[_Split | float], slots: np.ndarray, numbers: np.ndarray, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Per variant, which sets the predictor in its slot to its number, the sum and count of a task's votes."""
+    totals, n_rows = np.zeros(len(slots)), 0
+    for batch in batches:
+        inputs = [column.to_numpy() for column in batch.columns]
+        totals += sum(_tree_totals(tree, slots, numbers, inputs) for tree in trees)
+        n_rows += batch.num_rows
+    if n_rows:
+        variants, n_votes = np.arange(len(slots), dtype=np.int32), np.full(len(slots), n_rows * len(trees), np.int64)
+        yield pa.record_batch([variants, totals, n_votes], names=["_variant", "total", "n_votes"])
+
+
+def _tree_totals(
+    tree: _Split | float, slots: np.ndarray, numbers: np.ndarray, inputs: Sequence[np.ndarray]
+) -> np.ndarray:
+    """Per variant, the sum of one tree's votes on a batch of rows.
+
+    A node is visited with masks of the variants that its path admits, of the rows that pass all of the path's splits
+    and, for each predictor on the path, of the rows that pass once that predictor's splits are waived.
+    """
+    totals = np.zeros(len(slots))
+    pending = [(tree, np.ones(len(slots), bool), np.ones(len(inputs[0]), bool), {})]
+    while pending:
+        node, admitted, passing, waived = pending.pop()
+        if isinstance(node, float):
+            n_reaching = np.full(len(inputs), np.count_nonzero(passing))
+            for slot, rows in waived.items():
+                n_reaching[slot] = np.count_nonzero(rows)
+            totals[admitted] += node * n_reaching[slots[admitted]]
+            continue
+        rows_left, points_left = node.goes_left(inputs[node.slot]), node.goes_left(numbers)
+        branches = (node.left, rows_left, points_left), (node.right, ~rows_left, ~points_left)
+        for child, own_rows, own_points in branches:
+            narrowed = {slot: rows & own_rows for slot, rows in waived.items() if slot != node.slot}
+            narrowed[node.slot] = waived.get(node.slot, passing)
+            pending.append((child, admitted & (own_points | (slots != node.slot)), passing & own_rows, narrowed))
+    return totals

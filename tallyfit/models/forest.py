@@ -116,6 +116,13 @@ class Forest:
         return cls(Design(**saved["design"]), saved["classes"], saved["n_rows"], kind.load(folder.path_of(TREES)))
 
 
+def tree_input(design: Design, predictor: str) -> Column:
+    """The double that a tree's splits test: the predictor's value or, for a text, the number of its level."""
+    if predictor in design.levels:
+        return F.coalesce(design.by_level(predictor, range(len(design.levels[predictor]))), F.lit(0.0))
+    return F.expr(f"coalesce(double({quoted(predictor)}), double('NaN'))")
+
+
 def _survey(df: DataFrame, formula: str, has_classes: bool) -> tuple[Design, list[Label], int]:
     """The design, the classes in order and the number of complete rows, from one scan."""
     label, predictors = resolve_formula(formula, df.columns)
@@ -148,12 +155,10 @@ def _features(design: Design) -> Column:
     """The predictors as an MLlib vector, with the metadata that marks the level numbers in it as categories."""
     cells, attributes = [], {"numeric": [], "nominal": []}
     for position, name in enumerate(design.predictors):
+        cells.append(tree_input(design, name))
         if name in design.levels:
-            n_levels = len(design.levels[name])
-            cells.append(F.coalesce(design.by_level(name, range(n_levels)), F.lit(0.0)))
-            attributes["nominal"].append({"idx": position, "name": name, "num_vals": n_levels})
+            attributes["nominal"].append({"idx": position, "name": name, "num_vals": len(design.levels[name])})
         else:
-            cells.append(F.expr(f"coalesce(double({quoted(name)}), double('NaN'))"))
             attributes["numeric"].append({"idx": position, "name": name})
     described = {"attrs": {kind: listed for kind, listed in attributes.items() if listed}, "num_attrs": len(cells)}
     return array_to_vector(F.array(*cells)).alias("_features", metadata={"ml_attr": described})

@@ -26,17 +26,22 @@ def node_table(folder: Folder) -> DataFrame:
     """
     saved = folder.read_manifest()
     design = Design(**saved["design"])
-    trees = {}
-    for tree_id, node in (folder / TREES).read("data").select("treeID", "nodeData").collect():
-        trees.setdefault(tree_id, {})[node.id] = node
     rows = [
-        (tree_id + 1, *described)
-        for tree_id, nodes in sorted(trees.items())
+        (tree_no, *described)
+        for tree_no, nodes in enumerate(read_trees(folder), start=1)
         for described in _describe(nodes, design, saved["classes"])
     ]
     return local_table(folder.spark, rows, _SCHEMA)
 
 
+def read_trees(folder: Folder) -> list[dict[int, Row]]:
+    """Per tree of the forest saved in the folder, its nodes by number as MLlib stores them. The root is node 0."""
+    trees = {}
+    for tree_id, node in (folder / TREES).read("data").select("treeID", "nodeData").collect():
+        trees.setdefault(tree_id, {})[node.id] = node
+    return [nodes for _, nodes in sorted(trees.items())]
+
+
 def _describe(nodes: Mapping[int, Row], design: Design, classes: Sequence[Label]) -> Iterator[tuple]:
     pending = [(nodes[0], None, [])]
     while pending:
